@@ -1,0 +1,32 @@
+"""Joining and grouping on keys of which one may hold a large share of all rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from pairplay import limits
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose integer or string key may be skewed, to a table of any size.
+
+    Nothing is forced into a broadcast: Spark broadcasts ``lookup`` only if its size is under the
+    session's threshold. Beyond that both sides are shuffled, and adaptive execution splits a hot key's
+    partition over many tasks. It declines to do so when a neighbouring aggregation shares the join's
+    partitioning, which is the usual case for a lookup table. Comparing a one-to-one image of the key
+    gives the join a partitioning of its own, so the split always applies.
+    """
+    is_text = isinstance(lookup.schema[key].dataType, StringType)
+    image = "CAST({} AS BINARY)" if is_text else "~{}"
+    same_key = F.expr(f"{image.format(key)} = {image.format('lookup_key')}")
+    return rows.join(lookup.withColumnRenamed(key, "lookup_key"), same_key, how).drop("lookup_key")
+
+
+def split_large_groups(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """Add a ``part`` that divides each group of distinct members into pieces of bounded size.
+
+    Only the groups that need it are divided; all other rows get part 0.
+    """
+    large = rows.groupBy(key).count().where(f"count > {limits.ROWS_PER_GROUP}").toDF(key, "group_size")
+    part = f"pmod(xxhash64({member}), ceil(coalesce(group_size, 1) / {limits.ROWS_PER_GROUP}))"
+    return skew_join(rows, large, key, "left").selectExpr(*rows.columns, f"{part} AS part")
