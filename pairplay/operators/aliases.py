@@ -92,10 +92,9 @@ def audit(aliases: DataFrame, artists: DataFrame, plays: DataFrame) -> DataFrame
     listed = artists.selectExpr("artist_id AS canonical_id", "true AS listed").distinct()
     played = plays.groupBy("artist_id").sum("plays").toDF("alias_id", "plays")
 
-    entries = skew_join(entries, played, "alias_id", "left")
     entries = skew_join(entries, onward, "canonical_id", "left")
     entries = skew_join(entries, listed, "canonical_id", "left")
-    return entries.selectExpr(
+    return entries.join(played, "alias_id", "left").selectExpr(
         "alias_id",
         "canonical_id",
         "n_targets",

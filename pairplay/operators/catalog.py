@@ -19,9 +19,9 @@ def first_names(artists: DataFrame) -> DataFrame:
     return artists.groupBy("artist_id").agg(*named(name="min_by(name, pos)"))
 
 
-def attach_names(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``name`` to every row, null for an unknown artist. No row is added or lost."""
-    return skew_join(rows, names, "artist_id", "left")
+def attach_names(rows: DataFrame, names: DataFrame, costly: bool = False) -> DataFrame:
+    """Add ``name`` to every row, null for an unknown artist. ``costly`` is as in ``skew_join``."""
+    return skew_join(rows, names, "artist_id", "left", costly)
 
 
 def answer_requests(requests: DataFrame, names: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def unnamed_artists(totals: DataFrame, names: DataFrame) -> DataFrame:
     played = totals.groupBy("artist_id").agg(*named(n_users="count(*)", plays="sum(plays)"))
     listed = names.selectExpr("artist_id", "name = '' AS is_empty")
     return (
-        skew_join(played, listed, "artist_id", "left")
+        played.join(listed, "artist_id", "left")
         .where("is_empty IS NOT FALSE")
         .selectExpr("artist_id", "IF(is_empty, 'empty_name', 'not_listed') AS reason", "n_users", "plays")
     )

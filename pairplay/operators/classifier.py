@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairplay.operators.ingest import SCORE_COUNT
-from pairplay.operators.scores import ALL_SCORES, score_at, score_rows
+from pairplay.operators.scores import score_rows
 
 # A gap, ten equal bands of similarity, and full agreement.
 _BANDS = 10
@@ -32,10 +32,11 @@ def cross_validated_probabilities(pairs: DataFrame, folds: int = 5) -> DataFrame
     pairs = pairs.withColumn("fold", F.expr(f"int(pmod(id1 + id2, {folds}))"))
     counts = _count_levels(pairs, folds)
     models = [{"fold": fold, **_fit(np.delete(counts, fold, axis=0).sum(axis=0))} for fold in range(folds)]
-    evidence = " + ".join(f"weights[{i}][{_level(score_at(i))}]" for i in ALL_SCORES)
+    evidence = f"zip_with(scores, weights, (score, by_level) -> by_level[{_level('score')}])"
+    log_odds = f"aggregate({evidence}, prior, (so_far, weight) -> so_far + weight)"
     return (
         pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(pa.Table.from_pylist(models))), "fold", "left")
-        .selectExpr("pos", "fold", "matched", f"1 / (1 + exp(-(prior + {evidence}))) AS probability")
+        .selectExpr("pos", "fold", "matched", f"1 / (1 + exp(-{log_odds})) AS probability")
         .selectExpr("*", "probability >= 0.5 AS predicted")
     )
 

@@ -16,7 +16,7 @@ def match_clusters(pairs: DataFrame) -> DataFrame:
     """Every record of any pair with its ``cluster_id``, the smallest id it is connected to, and ``cluster_size``."""
     pairs = stage(pairs.select("id1", "id2", "matched"))
     records = pairs.selectExpr("stack(2, id1, id2) AS record_id").distinct()
-    return skew_join(records, linked_records(pairs.where("matched")), "record_id", "left").selectExpr(
+    return records.join(linked_records(pairs.where("matched")), "record_id", "left").selectExpr(
         "record_id", "coalesce(cluster_id, record_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )
 
@@ -25,14 +25,14 @@ def contradictions(pairs: DataFrame) -> DataFrame:
     """The non-matches whose two records lie in one cluster; ``is_direct`` if a match has the very same ids."""
     pairs = stage(pairs.select("pos", "id1", "id2", "matched"))
     matches, doubtful = pairs.where("matched"), pairs.where("NOT matched")
-    clusters = linked_records(matches).select("record_id", "cluster_id")
+    clusters = stage(linked_records(matches).select("record_id", "cluster_id"))
     for end in ("id1", "id2"):
         doubtful = skew_join(doubtful, clusters.toDF(end, f"cluster_of_{end}"), end, "left")
 
     both_ids = "concat(least(id1, id2), ' ', greatest(id1, id2)) AS both_ids"
     doubtful = doubtful.where("id1 = id2 OR cluster_of_id1 = cluster_of_id2").selectExpr("*", both_ids)
     direct = matches.selectExpr(both_ids, "true AS is_direct").distinct()
-    return skew_join(doubtful, direct, "both_ids", "left").selectExpr(
+    return skew_join(doubtful, direct, "both_ids", "left", costly=True).selectExpr(
         "pos", "id1", "id2", "coalesce(cluster_of_id1, id1) AS cluster_id", "is_direct IS NOT NULL AS is_direct"
     )
 

@@ -77,6 +77,9 @@ def map_tiles(
     down, across = _grid(queries, items)
     row, column = f"pmod(xxhash64(query), {down})", f"pmod(xxhash64(item), {across})"
     tile_count = down * across
+    if links is not None:
+        # Spark hands long runs of null arrays to Python very slowly, but not empty ones.
+        links = links.withColumn("features", F.expr("CAST(array() AS ARRAY<DOUBLE>)"))
     placements = [
         (queries.table, f"explode(sequence({row} * {across}, {row} * {across} + {across - 1}))"),
         (items.table, f"explode(sequence({column}, {tile_count - 1}L, {across}L))"),

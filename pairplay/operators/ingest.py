@@ -21,7 +21,8 @@ class LineFormat:
 
     ``faults`` maps each reason for which a line gives no row to its condition; the first that holds
     counts. ``everyday`` is a pattern that only well-formed lines match, and spares nearly all of them
-    those field-by-field checks. Lines with a ``tolerated`` fault never fail a strict job.
+    those field-by-field checks. Lines with a ``tolerated`` fault never fail a strict job. A format
+    ``is_costly`` if parsing a line takes longer than shuffling it.
     """
 
     table: str
@@ -29,6 +30,7 @@ class LineFormat:
     faults: Mapping[str, str]
     columns: Mapping[str, str]
     tolerated: Sequence[str] = ()
+    is_costly: bool = False
 
     @property
     def fault(self) -> str:
@@ -92,6 +94,7 @@ PAIRS = LineFormat(
         "scores": f"array({', '.join(_SCORES)})",
         "matched": fields.to_flag(f"get({_PAIR_FIELDS}, {_FLAG_INDEX})"),
     },
+    is_costly=True,
 )
 
 _PLAY_FIELDS = "split(rtrim(line), ' ')"

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from pairplay.functions.expressions import named
-from pairplay.operators.skew import skew_join
 from pairplay.operators.ranking import top_per_group, top_rows
+from pairplay.operators.skew import skew_join
+from pairplay.sources.scratch import stage
 
 TOTALS_SCHEMA = "user_id BIGINT, artist_id BIGINT, plays BIGINT"
+SKETCH_SCHEMA = "artist_id BIGINT, n_rows BIGINT, sketch BINARY"
 
 # How many of a user's most played artists count as favourites.
 FAVOURITES = 5
@@ -122,7 +124,7 @@ def favourite_pairs(totals: DataFrame) -> DataFrame:
 
     Five favourites make ten combinations, so the work stays proportional to the number of users.
     """
-    favourites = top_played(totals)
+    favourites = stage(top_played(totals).select("user_id", "artist_id"))
     fans = favourites.groupBy("artist_id").count()
     shared = (
         favourites.groupBy("user_id")
@@ -134,7 +136,7 @@ def favourite_pairs(totals: DataFrame) -> DataFrame:
         .agg(*named(n_users="count(*)"))
     )
     for side in "ab":
-        shared = skew_join(shared, fans.toDF(f"artist_{side}", f"fans_{side}"), f"artist_{side}")
+        shared = skew_join(shared, fans.toDF(f"artist_{side}", f"fans_{side}"), f"artist_{side}", costly=True)
     return shared.selectExpr("artist_a", "artist_b", "n_users", "n_users / (fans_a + fans_b - n_users) AS jaccard")
 
 
@@ -144,7 +146,11 @@ def listener_sketches(plays: DataFrame) -> DataFrame:
     return plays.where("plays > 0").groupBy("artist_id").agg(*named(n_rows="count(*)", sketch=sketch))
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per artist out of any number; a user who is in several counts once."""
+    return sketches.groupBy("artist_id").agg(*named(n_rows="sum(n_rows)", sketch="hll_union_agg(sketch)"))
+
+
 def estimate_listeners(sketches: DataFrame) -> DataFrame:
-    """Combine the sketches of any number of inputs; a user who is in several counts once."""
-    estimate = "hll_sketch_estimate(hll_union_agg(sketch))"
-    return sketches.groupBy("artist_id").agg(*named(n_rows="sum(n_rows)", listeners=estimate))
+    """Every artist's rows and estimated distinct listeners over all the sketches."""
+    return merge_sketches(sketches).selectExpr("artist_id", "n_rows", "hll_sketch_estimate(sketch) AS listeners")

@@ -44,7 +44,7 @@ def _describe(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def summarize(pairs: DataFrame, indexes: Sequence[int] = ALL_SCORES) -> DataFrame:
     """One row for each chosen score, even without pairs: its statistics as figures and as a line of text."""
-    scores = score_rows(pairs.select("scores"), indexes=indexes).union(score_rows(blank_pair(pairs), indexes=indexes))
+    scores = score_rows(pairs, indexes=indexes).union(score_rows(blank_pair(pairs), indexes=indexes))
     figures = ["n_present", "mean", "stdev", "max_score", "min_score"]
     summary = f"IF(n_present > 0, format_string('{_SUMMARY}', {', '.join(figures)}), NULL)"
     return _describe(scores).selectExpr("score_index", *figures, f"{summary} AS summary")

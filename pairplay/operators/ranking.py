@@ -26,8 +26,10 @@ def top_rows(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """The ``count`` rows with the smallest ``keys``, for a short report. The table is not sorted."""
     leading = rows.orderBy(*map(F.expr, keys)).limit(max(count, 0))
     ordered = f"sort_array(collect_list(struct({', '.join(keys)}, struct(*) AS item))).item"
-    return leading.selectExpr(f"{ordered} AS items").selectExpr("posexplode(items) AS (i, item)").selectExpr(
-        "i + 1 AS place", "item.*"
+    return (
+        leading.selectExpr(f"{ordered} AS items")
+        .selectExpr("posexplode(items) AS (i, item)")
+        .selectExpr("i + 1 AS place", "item.*")
     )
 
 
@@ -40,6 +42,6 @@ def preview(lines: DataFrame, count: int, parse: Callable[[DataFrame], DataFrame
     count = min(count, PREVIEW_LIMIT)
     if parse is None:
         return top_rows(lines, ["pos"], count)
-    last = lines.select("pos").orderBy("pos").limit(_LOOK_AHEAD).collect()[-1:]
-    leading = parse(lines.where(f"pos <= {last[0].pos}") if last else lines)
+    last = lines.select("pos").orderBy("pos").limit(_LOOK_AHEAD).selectExpr("coalesce(max(pos), 0)").collect()[0][0]
+    leading = parse(lines.where(f"pos <= {last}"))
     return top_rows(leading if leading.count() >= count else parse(lines), ["pos"], count)

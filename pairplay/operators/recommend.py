@@ -83,7 +83,7 @@ def similar_artists(artists: DataFrame, names: DataFrame, count: int = LIST_LENG
     units = directions(artists)
     themselves = artists.selectExpr("artist_id AS origin", "artist_id")
     nearest = VectorSearch(units).top(units.toDF("origin", "features"), count, themselves, _SIMILARITY_DECIMALS)
-    return attach_names(nearest, names).selectExpr(
+    return attach_names(nearest, names, costly=True).selectExpr(
         "origin AS artist_id", "place", "artist_id AS similar_id", "name AS similar_name", "score AS similarity"
     )
 
@@ -94,7 +94,7 @@ def spot_check(model: Model, totals: DataFrame, names: DataFrame) -> DataFrame:
     ``preferred`` holds the five most played artists. ``predicted`` holds the first five of the ten best
     scored that are not preferred, which are just the five best that are not.
     """
-    favourites = stage(listening.top_played(totals).join(model.users, "user_id", "left_semi"))
+    favourites = stage(listening.top_played(totals).join(model.users.select("user_id"), "user_id"))
     audience = Model(model.users.join(favourites.where("place = 1"), "user_id", "left_semi"), model.artists)
     predictions = best_artists(audience, listening.FAVOURITES, known=favourites)
     entries = favourites.selectExpr("user_id", "place", "artist_id", "true AS is_preferred").union(
@@ -106,7 +106,7 @@ def spot_check(model: Model, totals: DataFrame, names: DataFrame) -> DataFrame:
         return f"sort_array(collect_list({entry}) FILTER (WHERE {condition})).artist"
 
     return (
-        attach_names(entries, names)
+        attach_names(entries, names, costly=True)
         .groupBy("user_id")
         .agg(*named(preferred=ordered("is_preferred"), predicted=ordered("NOT is_preferred")))
     )

@@ -8,7 +8,7 @@ import math
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairplay.functions.expressions import double, uniform
@@ -60,6 +60,11 @@ def _poisson_quantile(probability: str, mean: float) -> str:
     return search(0, len(values) - 1)
 
 
+def pick_one(rows: DataFrame, seed: int = DEFAULT_SEED, key: str = "pos") -> Row | None:
+    """Draw a single row in one pass; ``None`` from an empty table."""
+    return rows.orderBy(F.expr(uniform(seed, key)), key).first()
+
+
 def exact(rows: DataFrame, count: int = DEFAULT_COUNT, seed: int = DEFAULT_SEED, key: str = "pos") -> DataFrame:
     """Draw exactly ``count`` different rows, every set being equally likely; all rows if there are fewer."""
     drawn, _ = _random_prefix(rows, count, seed, key)

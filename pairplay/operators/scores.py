@@ -22,13 +22,17 @@ def score_rows(pairs: DataFrame, keep: Sequence[str] = (), indexes: Sequence[int
     """One ``score_index, score`` row per pair and chosen index, after the columns to ``keep``."""
     if not indexes:
         raise ValueError("choose at least one score index")
-    cells = [f"{index}, {score_at(index)}" for index in dict.fromkeys(indexes)]
-    return pairs.selectExpr(*keep, f"stack({len(cells)}, {', '.join(cells)}) AS (score_index, score)")
+    # Picking the scores first lets the optimizer skip parsing the others.
+    chosen = {index: f"{score_at(index)} AS score_{index}" for index in indexes}
+    cells = ", ".join(f"{index}, score_{index}" for index in chosen)
+    picked = pairs.selectExpr(*keep, *chosen.values())
+    return picked.selectExpr(*keep, f"stack({len(chosen)}, {cells}) AS (score_index, score)")
 
 
 def present_scores(pairs: DataFrame, index: int) -> DataFrame:
     """The pairs that have the score at ``index``, with that ``score`` in place of their vector."""
-    return pairs.selectExpr("pos", "id1", "id2", f"{score_at(index)} AS score", "matched").where("score IS NOT NULL")
+    scored = score_rows(pairs, keep=["pos", "id1", "id2", "matched"], indexes=[index])
+    return scored.where("score IS NOT NULL").select("pos", "id1", "id2", "score", "matched")
 
 
 def fill_missing(pairs: DataFrame, fill: float = math.nan) -> DataFrame:

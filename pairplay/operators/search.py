@@ -23,6 +23,9 @@ from pairplay.sources.scratch import stage
 _LIST_SCHEMA = "query BIGINT, place INT, item BIGINT, score DOUBLE"
 _LENGTH = vectors.length("features")
 
+# With more items than this a query is so much work that splitting the queries by bytes leaves cores idle.
+_HEAD_WORTH_A_SHUFFLE = 50_000
+
 
 class VectorSearch:
     """A catalogue of items, prepared once for any number of queries.
@@ -51,12 +54,16 @@ class VectorSearch:
         return lists.toDF(query_key, "place", self._item_key, "score")
 
     def _search_head(self, queries: DataFrame, count: int, exclude: DataFrame | None, decimals: int | None) -> DataFrame:
-        if exclude is None:
-            queries = queries.withColumn("banned", F.expr("CAST(array() AS ARRAY<BIGINT>)"))
-        else:
+        if self._head.count > _HEAD_WORTH_A_SHUFFLE:
+            spark = queries.sparkSession
+            tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            queries = queries.repartition(tasks, "query")
+        banned = "CAST(array() AS ARRAY<BIGINT>)"
+        if exclude is not None:
             # The head is within the broadcast limit, which bounds both this broadcast and each set.
             in_head = exclude.join(F.broadcast(self._head.table.select("item")), "item", "left_semi")
             queries = queries.join(in_head.groupBy("query").agg(*named(banned="collect_set(item)")), "query", "left")
+            banned = f"coalesce(banned, {banned})"
         block, rank = self._block, self._head.rank
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +74,7 @@ class VectorSearch:
                     banned = (batch["banned"].value_parent_indices().to_numpy(), batch["banned"].flatten().to_numpy())
                     yield matrices.best_items(items, ids, features, banned, np.full(len(ids), -np.inf), count, decimals)
 
-        return queries.mapInArrow(search, _LIST_SCHEMA)
+        return queries.withColumn("banned", F.expr(banned)).mapInArrow(search, _LIST_SCHEMA)
 
     def _search_tail(
         self, lists: DataFrame, queries: DataFrame, count: int, exclude: DataFrame | None, decimals: int | None

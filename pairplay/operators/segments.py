@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pairplay.functions import vectors
 from pairplay.functions.expressions import named
-from pairplay.operators.factors import Factors
 from pairplay.operators.recommend import directions
 from pairplay.sources.scratch import stage
 
@@ -18,14 +17,16 @@ _MOST_ITERATIONS = 50
 
 def taste_segments(users: DataFrame, count: int, seed: int) -> DataFrame:
     """Each user's k-means ``segment`` by the direction of their vector, and the ``distance`` to its mean."""
-    units = Factors.measure(stage(directions(users)))
-    if not units.count:
-        return units.table.selectExpr("user_id", "0 AS segment", "0D AS distance")
-    points = units.table.withColumn("point", array_to_vector("features"))
+    units = stage(directions(users))
+    rank, tastes_differ = units.selectExpr("max(size(features))", "min(features) < max(features)").collect()[0]
+    if not tastes_differ:
+        # Spark's k-means fails unless there are two different points.
+        return units.selectExpr("user_id", "0 AS segment", "0D AS distance")
+    points = units.withColumn("point", array_to_vector("features"))
     k_means = KMeans(featuresCol="point", predictionCol="segment", k=count, seed=seed)
     members = k_means.setTol(_SETTLED).setMaxIter(_MOST_ITERATIONS).fit(points).transform(points)
     # The model's centres predate its last assignment, so take the means afresh: one row per segment.
-    means = ", ".join(f"avg(features[{i}])" for i in range(units.rank))
+    means = ", ".join(f"avg(features[{i}])" for i in range(rank))
     centres = members.groupBy("segment").agg(*named(centre=f"array({means})"))
     distance = vectors.length("zip_with(features, centre, (own, mean) -> own - mean)")
     return members.join(F.broadcast(centres), "segment").selectExpr("user_id", "segment", f"{distance} AS distance")

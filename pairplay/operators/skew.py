@@ -1,25 +1,67 @@
 """Joining and grouping on keys of which one may hold a large share of all rows."""
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pairplay import limits
+from pairplay.functions.expressions import named
+from pairplay.sources.scratch import stage
+
+# Only this many of the most frequent keys are salted. Any other holds less than a 10,000th of the rows.
+_MOST_HOT_KEYS = 10_000
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose integer or string key may be skewed, to a table of any size.
+def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", costly: bool = False) -> DataFrame:
+    """An ``inner``, ``left`` or ``left_semi`` join of ``rows``, whose key may be skewed, to a table of any size.
 
-    Nothing is forced into a broadcast: Spark broadcasts ``lookup`` only if its size is under the
-    session's threshold. Beyond that both sides are shuffled, and adaptive execution splits a hot key's
-    partition over many tasks. It declines to do so when a neighbouring aggregation shares the join's
-    partitioning, which is the usual case for a lookup table. Comparing a one-to-one image of the key
-    gives the join a partitioning of its own, so the split always applies.
+    If either side is within the session's broadcast threshold, no task can get large and this is a plain
+    join. Otherwise a sample of ``rows`` shows the hot keys, and those alone are salted: their rows are
+    dealt to many tasks, each of which gets a copy of the key's lookup rows. The sample only decides
+    where rows go, never what is returned. ``costly`` rows are stored first rather than computed twice.
     """
-    is_text = isinstance(lookup.schema[key].dataType, StringType)
-    image = "CAST({} AS BINARY)" if is_text else "~{}"
-    same_key = F.expr(f"{image.format(key)} = {image.format('lookup_key')}")
-    return rows.join(lookup.withColumnRenamed(key, "lookup_key"), same_key, how).drop("lookup_key")
+    columns = rows.columns + [name for name in lookup.columns if name != key and how != "left_semi"]
+    if _is_small(lookup) or _is_small(rows):
+        return rows.join(lookup, key, how).select(columns)
+    rows = stage(rows) if costly else rows
+    hot = _hot_keys(rows, key)
+    if hot is None:
+        return rows.join(lookup, key, how).select(columns)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.expr(f"{key} <=> hot_key"), "left")
+        return marked.selectExpr(*side.columns, f"{salt} AS salt")
+
+    # The number of the partition tells even identical rows apart, and is the same when a task is retried.
+    dealt = salted(rows, "spark_partition_id() % coalesce(salts, 1)")
+    copied = salted(lookup, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    return dealt.join(copied, [key, "salt"], how).select(columns)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the optimizer's size for the rows is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """``hot_key, salts`` for the keys, null included, that would fill more than half a shuffle partition."""
+    spark = rows.sparkSession
+    counts = (
+        rows.select(key)
+        .sample(limits.SKEW_SAMPLE_FRACTION, seed=0)
+        .rollup(key)
+        .agg(*named(is_total=f"grouping({key})", n="count(*)"))
+        .orderBy("is_total", "n", ascending=False)
+        .take(1 + _MOST_HOT_KEYS)
+    )
+    pieces = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = {row[key]: math.ceil(pieces * row.n / counts[0].n) for row in counts[1:]}
+    hot = [{"hot_key": value, "salts": count} for value, count in salts.items() if count > 1]
+    schema = f"hot_key {rows.schema[key].dataType.simpleString()}, salts INT"
+    return spark.createDataFrame(pa.Table.from_pylist(hot), schema) if hot else None
 
 
 def split_large_groups(rows: DataFrame, key: str, member: str) -> DataFrame:
@@ -27,6 +69,6 @@ def split_large_groups(rows: DataFrame, key: str, member: str) -> DataFrame:
 
     Only the groups that need it are divided; all other rows get part 0.
     """
-    large = rows.groupBy(key).count().where(f"count > {limits.ROWS_PER_GROUP}").toDF(key, "group_size")
+    large = stage(rows.groupBy(key).agg(*named(group_size="count(*)")).where(f"group_size > {limits.ROWS_PER_GROUP}"))
     part = f"pmod(xxhash64({member}), ceil(coalesce(group_size, 1) / {limits.ROWS_PER_GROUP}))"
     return skew_join(rows, large, key, "left").selectExpr(*rows.columns, f"{part} AS part")

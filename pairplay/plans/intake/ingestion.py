@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairplay.operators.ingest import ALIASES, ARTISTS, PAIRS, PLAYS, LineFormat
-from pairplay.plans.lines import open_lines, set_malformed_aside
+from pairplay.plans.lines import RawInput, set_malformed_aside
 from pairplay.sources.location import Location
 from pairplay.sources.quarantine import read_quarantine
 from pairplay.sources.scratch import output_location
-from pairplay.sources.tables import ALIAS_LINES, ARTIST_LINES, PAIR_LINES, PLAY_LINES, Input, is_parquet
+from pairplay.sources.tables import PAIR_LINES, is_parquet
 from pairplay.sources.text import read_text_lines, write_text_files
 
 
@@ -30,32 +30,29 @@ def ingest_pairs(spark: SparkSession, source: str, *, strict: bool = False, quar
 
     Headers are dropped wherever they are, missing scores become null and malformed lines are quarantined.
     """
-    return _ingest(spark, source, PAIR_LINES, PAIRS, strict, quarantine)
+    return _ingest(RawInput.open(spark, source, PAIRS), strict, quarantine)
 
 
 def ingest_plays(spark: SparkSession, source: str, *, strict: bool = False, quarantine: str | None = None) -> DataFrame:
     """Turn play lines into user, artist and count. Nothing is summed; malformed lines are quarantined."""
-    return _ingest(spark, source, PLAY_LINES, PLAYS, strict, quarantine)
+    return _ingest(RawInput.open(spark, source, PLAYS), strict, quarantine)
 
 
 def ingest_aliases(
     spark: SparkSession, source: str, *, strict: bool = False, quarantine: str | None = None
 ) -> DataFrame:
     """Turn alias lines into a wrong and a right artist id. Unusable lines are quarantined."""
-    return _ingest(spark, source, ALIAS_LINES, ALIASES, strict, quarantine)
+    return _ingest(RawInput.open(spark, source, ALIASES), strict, quarantine)
 
 
 def ingest_artists(spark: SparkSession, source: str) -> DataFrame:
     """Turn artist lines into ids and trimmed names, skipping broken lines. Repeated ids stay."""
-    return ARTISTS.parse(open_lines(spark, source, ARTIST_LINES))
+    return RawInput.open(spark, source, ARTISTS).rows()
 
 
-def _ingest(
-    spark: SparkSession, source: str, table: Input, line_format: LineFormat, strict: bool, quarantine: str | None
-) -> DataFrame:
-    lines = open_lines(spark, source, table)
-    set_malformed_aside({line_format: lines}, strict, output_location(spark, quarantine))
-    return line_format.parse(lines)
+def _ingest(raw: RawInput, strict: bool, quarantine: str | None) -> DataFrame:
+    set_malformed_aside(raw, strict=strict, quarantine=output_location(raw.location.spark, quarantine))
+    return raw.rows()
 
 
 def quarantine_bad_lines(spark: SparkSession, source: str, *, quarantine: str | None = None) -> DataFrame:
@@ -64,7 +61,6 @@ def quarantine_bad_lines(spark: SparkSession, source: str, *, quarantine: str |
     A rerun adds only the lines that the quarantine does not hold yet.
     """
     folder, table = Location(spark, source), output_location(spark, quarantine)
-    inputs = {PAIRS: PAIR_LINES, PLAYS: PLAY_LINES, ARTISTS: ARTIST_LINES, ALIASES: ALIAS_LINES}
-    lines = {line_format: raw.read_from(folder) for line_format, raw in inputs.items()}
-    set_malformed_aside(lines, strict=False, quarantine=table)
+    inputs = [RawInput.in_folder(folder, line_format) for line_format in (PAIRS, PLAYS, ARTISTS, ALIASES)]
+    set_malformed_aside(*inputs, strict=False, quarantine=table)
     return read_quarantine(table).select("source_table", "pos", "line", "reason")

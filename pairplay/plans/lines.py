@@ -1,6 +1,9 @@
 """What all jobs on raw lines share: opening an input, setting bad lines aside and loading new files once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,58 +16,93 @@ from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.location import Location
 from pairplay.sources.quarantine import add_to_quarantine
 from pairplay.sources.scratch import stage
-from pairplay.sources.tables import PAIR_LINES, Input
+from pairplay.sources.tables import INPUTS, spread_small_file
+
+
+@dataclass(frozen=True)
+class RawInput:
+    """The ``lines`` of one input, with their format and the place they are read from."""
+
+    format: LineFormat
+    location: Location
+    lines: DataFrame
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, source: str, line_format: LineFormat, unwanted_files: DataFrame | None = None
+    ) -> RawInput:
+        """Open a data folder's input, or the Parquet table, text file or folder of text files at ``source``."""
+        table = INPUTS[line_format.table]
+        location = table.locate(Location(spark, source))
+        return cls(line_format, location, table.read(location, unwanted_files))
+
+    @classmethod
+    def in_folder(cls, folder: Location, line_format: LineFormat) -> RawInput:
+        """Open one of several inputs, which the data folder must hold under its name."""
+        table = INPUTS[line_format.table]
+        location = table.require(folder)
+        return cls(line_format, location, table.read(location))
+
+    def rows(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The typed rows of all well-formed lines, with the line columns to ``keep``."""
+        lines = spread_small_file(self.lines, self.location) if self.format.is_costly else self.lines
+        if lines is not self.lines:
+            # A filter is not pushed below a generator, so this keeps the checks behind the shuffle.
+            lines = lines.withColumn("line", F.expr("explode(array(line))"))
+        return self.format.parse(lines, keep)
 
 
-def open_lines(spark: SparkSession, source: str, table: Input) -> DataFrame:
-    """The lines of one input, from a data folder, a Parquet table, a text file or a folder of text files."""
-    return table.read(table.locate(Location(spark, source)))
+def read_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """The well-formed pairs of the linkage input."""
+    return RawInput.open(spark, source, PAIRS).rows()
 
 
-def set_malformed_aside(
-    inputs: Mapping[LineFormat, DataFrame], strict: bool, quarantine: Location | str | None
-) -> None:
+def set_malformed_aside(*inputs: RawInput, strict: bool, quarantine: Location | str | None) -> None:
     """Fail on any malformed line if ``strict``; keep the unusable lines in ``quarantine`` if there is one."""
     if strict:
-        for line_format, lines in inputs.items():
-            line_format.require_well_formed(lines)
+        for raw in inputs:
+            raw.format.require_well_formed(raw.lines)
     if quarantine:
-        rejects = reduce(DataFrame.union, (line_format.rejects(lines) for line_format, lines in inputs.items()))
+        rejects = reduce(DataFrame.union, (raw.format.rejects(raw.lines) for raw in inputs))
         add_to_quarantine(rejects, Location(rejects.sparkSession, quarantine))
 
 
-def read_pairs(spark: SparkSession, source: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The well-formed pairs of the linkage input, with the line columns to ``keep``."""
-    return PAIRS.parse(open_lines(spark, source, PAIR_LINES), keep)
-
-
 class NewFiles:
-    """The files of an input that a stored table has not taken in yet. Files go by their name."""
+    """The files of an input that a stored table has not taken in yet, divided by name into up to ``loads`` loads."""
 
-    def __init__(self, table: Input, location: Location, target: KeyedTable):
+    def __init__(self, source: str, line_format: LineFormat, target: KeyedTable, loads: int = 1):
+        if loads < 1:
+            raise ValueError(f"loads must be positive, not {loads}")
         applied = target.applied_files()
         self._target = target
-        self._lines = table.read(location, unwanted_files=applied)
-        self._names = stage(self._lines.select("file_name").distinct().join(applied, "file_name", "left_anti"))
-
-    def lines(self) -> DataFrame:
-        """The lines of all new files."""
-        first, last = self._names.selectExpr("min(file_name)", "max(file_name)").collect()[0]
-        return self._between(first, last)[0]
-
-    def load(self, to_rows: Callable[[DataFrame], DataFrame], loads: int = 1) -> None:
-        """Upsert ``to_rows(lines)`` in up to ``loads`` loads of whole files, each recorded with its rows."""
+        self._input = RawInput.open(target.folder.spark, source, line_format, unwanted_files=applied)
+        self._names = stage(self._input.lines.select("file_name").distinct().join(applied, "file_name", "left_anti"))
         ranges = (
             self._names.repartitionByRange(loads, "file_name")
             .groupBy(F.spark_partition_id())
-            .agg(*named(first="min(file_name)", last="max(file_name)"))
+            .agg(*named(first="min(file_name)", last="max(file_name)", unnamed="count_if(file_name IS NULL)"))
+            .collect()
         )
-        for _, first, last in sorted(ranges.collect()):
-            lines, names = self._between(first, last)
-            self._target.upsert(to_rows(lines), files=names)
+        if any(load.unnamed for load in ranges):
+            raise ValueError(f"{self._input.location} has lines without a file_name, which cannot be loaded once only")
+        self._ranges = sorted((load.first, load.last) for load in ranges)
+
+    def __bool__(self) -> bool:
+        return bool(self._ranges)
+
+    def together(self) -> RawInput:
+        """All new files, of which there must be some, as one input."""
+        return self._between(self._ranges[0][0], self._ranges[-1][1])[0]
+
+    def load(self, to_rows: Callable[[RawInput], DataFrame]) -> None:
+        """Upsert ``to_rows(files)`` load by load, recording each load's files together with its rows."""
+        for first, last in self._ranges:
+            files, names = self._between(first, last)
+            self._target.upsert(to_rows(files), files=names)
 
-    def _between(self, first: str | None, last: str | None) -> tuple[DataFrame, DataFrame]:
-        """The lines and names of the new files in a range of names. The range lets the scan skip old row groups."""
+    def _between(self, first: str, last: str) -> tuple[RawInput, DataFrame]:
+        """The new files in a range of names, and their names. The range lets the scan skip old row groups."""
         in_range = F.col("file_name").between(first, last)
         names = self._names.where(in_range)
-        return skew_join(self._lines.where(in_range), names, "file_name", "left_semi"), names
+        lines = skew_join(self._input.lines.where(in_range), names, "file_name", "left_semi")
+        return replace(self._input, lines=lines), names

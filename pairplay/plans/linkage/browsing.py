@@ -6,15 +6,14 @@ from pairplay.operators import sampling
 from pairplay.operators.ingest import PAIRS
 from pairplay.operators.ranking import preview
 from pairplay.operators.sampling import DEFAULT_SEED
-from pairplay.plans.lines import open_lines, set_malformed_aside
+from pairplay.plans.lines import RawInput, set_malformed_aside
 from pairplay.sources import records
 from pairplay.sources.location import Location
-from pairplay.sources.tables import PAIR_LINES
 
 
 def count_linkage_rows(spark: SparkSession, source: str, *, strict: bool = False) -> DataFrame:
     """Count the raw lines, and account for all of them as headers, pairs and malformed lines."""
-    lines = open_lines(spark, source, PAIR_LINES)
+    lines = RawInput.open(spark, source, PAIRS).lines
     if strict:
         PAIRS.require_well_formed(lines)
     return PAIRS.tally(lines).toDF("n_lines", "n_headers", "n_pairs", "n_malformed")
@@ -22,7 +21,7 @@ def count_linkage_rows(spark: SparkSession, source: str, *, strict: bool = False
 
 def first_linkage_row(spark: SparkSession, source: str) -> DataFrame:
     """Show the first ``raw`` line and the first ``parsed`` pair in source order."""
-    lines = open_lines(spark, source, PAIR_LINES).select("pos", "line")
+    lines = RawInput.open(spark, source, PAIRS).lines.select("pos", "line")
     raw = preview(lines, 1).selectExpr("'raw' AS kind", "pos", "line")
     parsed = preview(lines, 1, lambda leading: PAIRS.parse(leading, keep=["line"]))
     return raw.unionByName(parsed.selectExpr("'parsed' AS kind", "* EXCEPT (place)"), allowMissingColumns=True)
@@ -30,12 +29,12 @@ def first_linkage_row(spark: SparkSession, source: str) -> DataFrame:
 
 def preview_raw_lines(spark: SparkSession, source: str, *, count: int = 250) -> DataFrame:
     """Show the first ``count`` lines as they are, but never more than 100."""
-    return preview(open_lines(spark, source, PAIR_LINES).select("pos", "line"), count)
+    return preview(RawInput.open(spark, source, PAIRS).lines.select("pos", "line"), count)
 
 
 def preview_pairs(spark: SparkSession, source: str, *, count: int = 50, output: str | None = None) -> DataFrame:
     """Show the first ``count`` pairs, but never more than 100; ``output`` gets them in order as a JSON array."""
-    pairs = preview(open_lines(spark, source, PAIR_LINES), count, PAIRS.parse)
+    pairs = preview(RawInput.open(spark, source, PAIRS).lines, count, PAIRS.parse)
     if output:
         records.PAIR.publish_array(pairs, "place", Location(spark, output))
     return pairs
@@ -43,14 +42,14 @@ def preview_pairs(spark: SparkSession, source: str, *, count: int = 50, output:
 
 def sample_raw_lines(spark: SparkSession, source: str, *, fraction: float = 0.02, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each raw line, whatever it holds, with probability ``fraction``."""
-    return sampling.bernoulli(open_lines(spark, source, PAIR_LINES).select("pos", "line"), fraction, seed)
+    return sampling.bernoulli(RawInput.open(spark, source, PAIRS).lines.select("pos", "line"), fraction, seed)
 
 
 def sample_raw_lines_with_replacement(
     spark: SparkSession, source: str, *, fraction: float = 1.5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Resample the raw lines: each appears ``fraction`` times on average, which may be more than once."""
-    return sampling.poisson(open_lines(spark, source, PAIR_LINES).select("pos", "line"), fraction, seed)
+    return sampling.poisson(RawInput.open(spark, source, PAIRS).lines.select("pos", "line"), fraction, seed)
 
 
 def sample_pairs(
@@ -67,9 +66,9 @@ def sample_pairs(
 
     Lines are drawn before they are parsed, so a small sample costs little more than the scan.
     """
-    lines = open_lines(spark, source, PAIR_LINES)
-    sample = PAIRS.parse(sampling.bernoulli(lines, fraction, seed))
-    set_malformed_aside({PAIRS: lines}, strict, quarantine)
+    raw = RawInput.open(spark, source, PAIRS)
+    sample = PAIRS.parse(sampling.bernoulli(raw.lines, fraction, seed))
+    set_malformed_aside(raw, strict=strict, quarantine=quarantine)
     if output:
         records.PAIR.publish(sample, Location(spark, output))
     return sample
@@ -89,9 +88,9 @@ def sample_pairs_with_replacement(
 
     ``output`` gets the sample as JSON lines. ``sample_raw_lines_with_replacement`` does the same for lines.
     """
-    lines = open_lines(spark, source, PAIR_LINES)
-    sample = sampling.poisson(PAIRS.parse(lines), fraction, seed)
-    set_malformed_aside({PAIRS: lines}, strict, quarantine)
+    raw = RawInput.open(spark, source, PAIRS)
+    sample = sampling.poisson(raw.rows(), fraction, seed)
+    set_malformed_aside(raw, strict=strict, quarantine=quarantine)
     if output:
         records.PAIR.publish(sample, Location(spark, output))
     return sample

@@ -6,9 +6,7 @@ from pairplay.operators import clusters, pair_versions
 from pairplay.operators.ingest import PAIRS
 from pairplay.plans.lines import NewFiles, read_pairs, set_malformed_aside
 from pairplay.sources.keyed_table import KeyedTable
-from pairplay.sources.location import Location
 from pairplay.sources.scratch import output_location
-from pairplay.sources.tables import PAIR_LINES
 
 
 def repeated_pairs(spark: SparkSession, source: str) -> DataFrame:
@@ -27,9 +25,10 @@ def upsert_latest_pairs(
     """
     folder = output_location(spark, output)
     table = KeyedTable(folder / "latest_pairs", pair_versions.VERSION_SCHEMA, pair_versions.newest_versions)
-    delivery = NewFiles(PAIR_LINES, PAIR_LINES.locate(Location(spark, source)), table)
-    set_malformed_aside({PAIRS: delivery.lines()}, strict, folder / "quarantine")
-    delivery.load(lambda lines: pair_versions.as_versions(PAIRS.parse(lines, keep=["file_time"])), loads)
+    delivery = NewFiles(source, PAIRS, table, loads)
+    if delivery:
+        set_malformed_aside(delivery.together(), strict=strict, quarantine=folder / "quarantine")
+        delivery.load(lambda files: pair_versions.as_versions(files.rows(keep=["file_time"])))
     return table.read().drop("file_time")
 
 

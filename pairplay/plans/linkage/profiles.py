@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pairplay.operators import profiling, sampling
 from pairplay.operators.ingest import PAIRS
 from pairplay.operators.scores import ALL_SCORES
-from pairplay.plans.lines import NewFiles, open_lines, read_pairs, set_malformed_aside
+from pairplay.plans.lines import NewFiles, RawInput, read_pairs, set_malformed_aside
 from pairplay.session import run_together
 from pairplay.sources import records
 from pairplay.sources.keyed_table import KeyedTable
-from pairplay.sources.location import Location
 from pairplay.sources.scratch import output_location, stage
-from pairplay.sources.tables import PAIR_LINES
 
 
 def profile_linkage_files(
@@ -27,10 +25,10 @@ def profile_linkage_files(
     folder = output_location(spark, output)
     report = folder / "profile.json"
     report.require_absent()
-    lines = open_lines(spark, source, PAIR_LINES)
-    set_malformed_aside({PAIRS: lines}, strict, folder / "quarantine")
+    raw = RawInput.open(spark, source, PAIRS)
+    set_malformed_aside(raw, strict=strict, quarantine=folder / "quarantine")
 
-    pairs = PAIRS.parse(lines)
+    pairs = raw.rows()
     profile, n_pairs = run_together(spark, [lambda: stage(profiling.profile(pairs)), pairs.count])
     profiling.reconcile(profile, n_pairs)
     records.SCORE_PROFILE.publish_array(profile, "score_index", report)
@@ -46,19 +44,19 @@ def score_stats_report(
     quarantine: str | None = None,
 ) -> DataFrame:
     """Summarise the present values of the scores at the zero-based ``indexes``, as figures and as text."""
-    lines = open_lines(spark, source, PAIR_LINES)
-    report = profiling.summarize(PAIRS.parse(lines), indexes)
-    set_malformed_aside({PAIRS: lines}, strict, quarantine)
+    raw = RawInput.open(spark, source, PAIRS)
+    report = profiling.summarize(raw.rows(), indexes)
+    set_malformed_aside(raw, strict=strict, quarantine=quarantine)
     return report
 
 
 def profile_by_file(spark: SparkSession, source: str) -> DataFrame:
     """Profile every score separately for each delivered file."""
-    return _file_profiles(open_lines(spark, source, PAIR_LINES))
+    return _file_profiles(RawInput.open(spark, source, PAIRS))
 
 
-def _file_profiles(lines: DataFrame) -> DataFrame:
-    return profiling.profile(PAIRS.parse(lines, keep=["file_name"]), by=["file_name"])
+def _file_profiles(raw: RawInput) -> DataFrame:
+    return profiling.profile(raw.rows(keep=["file_name"]), by=["file_name"])
 
 
 def merge_profiles(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -69,7 +67,7 @@ def merge_profiles(spark: SparkSession, source: str, *, output: str | None = Non
     schema = f"file_name STRING, score_index INT, {profiling.FIGURES_SCHEMA}"
     # A file is only ever profiled once, so there are no rows of one key to combine.
     stored = KeyedTable(output_location(spark, output), schema, combine=lambda profiles: profiles)
-    NewFiles(PAIR_LINES, PAIR_LINES.locate(Location(spark, source)), stored).load(_file_profiles)
+    NewFiles(source, PAIRS, stored).load(_file_profiles)
     return profiling.merge(stored.read()).withColumnRenamed("n_parts", "n_files")
 
 
@@ -89,5 +87,5 @@ def sampled_score_profile(
     spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:
     """Estimate each score's mean and gaps from a random sample, parsing only the lines that were drawn."""
-    sample = sampling.bernoulli(open_lines(spark, source, PAIR_LINES), fraction, seed)
+    sample = sampling.bernoulli(RawInput.open(spark, source, PAIRS).lines, fraction, seed)
     return profiling.estimate_means(PAIRS.parse(sample))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairplay.operators import aliases, catalog, listening
 from pairplay.operators.ingest import ALIASES, ARTISTS
-from pairplay.plans.lines import open_lines
+from pairplay.plans.lines import RawInput
 from pairplay.plans.music.inputs import MusicData
-from pairplay.sources.tables import ALIAS_LINES, ARTIST_LINES
 
 
 def lookup_artists(spark: SparkSession, source: str, *, artist_id: int | None = None) -> DataFrame:
@@ -14,7 +13,7 @@ def lookup_artists(spark: SparkSession, source: str, *, artist_id: int | None =
 
     The answer is the first name listed for the id; aliases are not followed.
     """
-    artists = ARTISTS.parse(open_lines(spark, source, ARTIST_LINES))
+    artists = RawInput.open(spark, source, ARTISTS).rows()
     if artist_id is None:
         requests = MusicData(spark, source).requests()
     else:
@@ -25,7 +24,7 @@ def lookup_artists(spark: SparkSession, source: str, *, artist_id: int | None =
 
 def resolve_aliases(spark: SparkSession, source: str) -> DataFrame:
     """Reduce the alias file to one target per wrong id. The last well-formed line wins."""
-    return aliases.resolve(ALIASES.parse(open_lines(spark, source, ALIAS_LINES))).drop("pos")
+    return aliases.resolve(RawInput.open(spark, source, ALIASES).rows()).drop("pos")
 
 
 def alias_closure(spark: SparkSession, source: str) -> DataFrame:
@@ -36,7 +35,7 @@ def alias_closure(spark: SparkSession, source: str) -> DataFrame:
 def alias_audit(spark: SparkSession, source: str) -> DataFrame:
     """Check every alias for conflicts, self-maps, chains and unlisted targets, and show the plays it moves."""
     data = MusicData(spark, source)
-    return aliases.audit(data.aliases(), data.artists(), data.plays())
+    return aliases.audit(data.raw_aliases.rows(), data.raw_artists.rows(), data.plays())
 
 
 def alias_candidates(spark: SparkSession, source: str) -> DataFrame:

@@ -1,29 +1,45 @@
 """The music inputs of a data folder, in the forms that jobs start from."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairplay.operators import aliases, catalog, listening
-from pairplay.operators.ingest import ALIASES, ARTISTS, PLAYS
-from pairplay.sources import tables
+from pairplay.operators.ingest import ALIASES, ARTISTS, PLAYS, LineFormat
+from pairplay.plans.lines import RawInput
 from pairplay.sources.location import Location
 from pairplay.sources.models import Model, ModelStore
+from pairplay.sources.scratch import stage
+from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES, REQUESTS, Input, is_parquet
 
 
 class MusicData:
-    """Nothing is opened until it is asked for, so a folder needs only the inputs that a job reads."""
+    """Nothing is opened until it is asked for, so a folder needs only the inputs that a job reads.
+
+    ``play_path`` and ``alias_path`` name play and alias lines that lie outside the folder.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, play_path: str | None = None, alias_path: str | None = None):
+        self._folder = Location(spark, source)
+        self._elsewhere = {PLAYS: play_path, ALIASES: alias_path}
 
-    def __init__(self, spark: SparkSession, source: str):
-        self.folder = Location(spark, source)
+    @cached_property
+    def raw_plays(self) -> RawInput:
+        return self._open(PLAYS)
 
-    def read(self, table: tables.Input, path: str | None = None) -> DataFrame:
-        """An input as it is stored: in the folder, or at its own ``path``."""
-        return table.read(Location(self.folder.spark, path)) if path else table.read_from(self.folder)
+    @cached_property
+    def raw_aliases(self) -> RawInput:
+        return self._open(ALIASES)
+
+    @cached_property
+    def raw_artists(self) -> RawInput:
+        return self._open(ARTISTS)
 
     def play_counts(self) -> DataFrame:
         """All rows of the listening history. A folder that has only raw files so far gives its play lines."""
-        if tables.PLAY_COUNTS.find(self.folder) is None and tables.PLAY_LINES.find(self.folder):
+        if PLAY_COUNTS.find(self._folder) is None and PLAY_LINES.find(self._folder):
             return self.delivered_plays()
-        return self.read(tables.PLAY_COUNTS)
+        return self._read(PLAY_COUNTS)
 
     def plays(self) -> DataFrame:
         """The rows of the listening history that have no null."""
@@ -33,33 +49,43 @@ class MusicData:
         """The listening history summed per user and artist, without aliases."""
         return listening.sum_plays(self.plays())
 
+    def stored_plays(self) -> DataFrame:
+        """The stored play counts without any null, for jobs that must not take the delivery for them."""
+        return listening.complete_rows(self._read(PLAY_COUNTS))
+
     def delivered_plays(self) -> DataFrame:
         """The well-formed play lines: the delivery that is not in the stored play counts yet."""
-        return PLAYS.parse(self.read(tables.PLAY_LINES))
+        return self.raw_plays.rows()
 
     def delivered_totals(self) -> DataFrame:
         """The delivery summed per user and artist, with aliases applied."""
         return listening.sum_plays(aliases.apply_aliases(self.delivered_plays(), self.alias_map()))
 
-    def stored_and_delivered_plays(self) -> tuple[DataFrame, DataFrame]:
-        """Both generations of plays, for jobs that must not take one for the other."""
-        return listening.complete_rows(self.read(tables.PLAY_COUNTS)), self.delivered_plays()
-
-    def aliases(self) -> DataFrame:
-        return ALIASES.parse(self.read(tables.ALIAS_LINES))
-
     def alias_map(self) -> DataFrame:
-        return aliases.resolve(self.aliases())
-
-    def artists(self) -> DataFrame:
-        return ARTISTS.parse(self.read(tables.ARTIST_LINES))
+        """One target per wrong artist id."""
+        return _with_known_size(aliases.resolve(self.raw_aliases.rows()), self.raw_aliases)
 
     def names(self) -> DataFrame:
-        return catalog.first_names(self.artists())
+        """One name per artist id."""
+        return _with_known_size(catalog.first_names(self.raw_artists.rows()), self.raw_artists)
 
     def requests(self) -> DataFrame:
-        return self.read(tables.REQUESTS)
+        """The log of the users and artists that callers asked about."""
+        return self._read(REQUESTS)
 
     def model(self, name: str, store: str | None = None) -> Model:
         """The model of that name in the folder ``store``, by default the data folder."""
-        return ModelStore(Location(self.folder.spark, store) if store else self.folder).load(name)
+        return ModelStore(Location(self._folder.spark, store or self._folder)).load(name)
+
+    def _open(self, line_format: LineFormat) -> RawInput:
+        if path := self._elsewhere.get(line_format):
+            return RawInput.open(self._folder.spark, path, line_format)
+        return RawInput.in_folder(self._folder, line_format)
+
+    def _read(self, table: Input) -> DataFrame:
+        return table.read(table.require(self._folder))
+
+
+def _with_known_size(lookup: DataFrame, origin: RawInput) -> DataFrame:
+    """Spark cannot estimate the size of numbered text, and would shuffle all plays to join even a tiny lookup."""
+    return lookup if is_parquet(origin.location) else stage(lookup)

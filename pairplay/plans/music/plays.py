@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairplay.functions.expressions import named
 from pairplay.operators import aliases, catalog, listening, sampling
-from pairplay.operators.ingest import ALIASES, PLAYS
+from pairplay.operators.ingest import PLAYS
 from pairplay.operators.sampling import DEFAULT_SEED
 from pairplay.plans.lines import NewFiles, set_malformed_aside
 from pairplay.plans.music.inputs import MusicData
@@ -13,7 +13,7 @@ from pairplay.sources import records
 from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import output_location
-from pairplay.sources.tables import ALIAS_LINES, PLAY_COUNTS, PLAY_LINES
+from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES
 
 
 def sample_plays(
@@ -71,23 +71,26 @@ def favourite_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_artist_listeners(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Estimate every artist's distinct listeners across the stored plays and the new delivery.
+    """Estimate every artist's distinct listeners across the stored plays and the new deliveries.
 
-    ``output`` gets one table of small sketches per input, and the estimate reads only those. A table
-    that is already there is used as it is, without going back to its input.
+    ``output`` keeps a small sketch per artist for each of the two inputs, and the estimate reads only
+    those. The first run sketches the stored plays; a later one reads nothing but new play files.
     """
     folder = output_location(spark, output)
-    stored, delivered = MusicData(spark, source).stored_and_delivered_plays()
+    stored, delivered = (
+        KeyedTable(folder / table.name, listening.SKETCH_SCHEMA, listening.merge_sketches)
+        for table in (PLAY_COUNTS, PLAY_LINES)
+    )
 
-    def summarize(plays: DataFrame, table: Location) -> DataFrame:
-        sketches = listening.listener_sketches(plays)
-        return table.read_parquet(sketches.schema) if table.exists() else table.publish_parquet(sketches)
+    def sketch_stored() -> None:
+        if not stored.versions():
+            stored.replace(listening.listener_sketches(MusicData(spark, source).stored_plays()))
 
-    old, new = run_together(
-        spark,
-        [lambda: summarize(stored, folder / PLAY_COUNTS.name), lambda: summarize(delivered, folder / PLAY_LINES.name)],
-    )
-    return listening.estimate_listeners(old.union(new))
+    def sketch_delivered() -> None:
+        NewFiles(source, PLAYS, delivered).load(lambda files: listening.listener_sketches(files.rows()))
+
+    run_together(spark, [sketch_stored, sketch_delivered])
+    return listening.estimate_listeners(stored.read().union(delivered.read()))
 
 
 def canonicalize_plays(spark: SparkSession, source: str) -> DataFrame:
@@ -106,18 +109,18 @@ def merge_new_plays(spark: SparkSession, source: str, *, output: str | None = No
     data, folder = MusicData(spark, source), output_location(spark, output)
     schema = f"{listening.TOTALS_SCHEMA}, was_stored BOOLEAN, was_delivered BOOLEAN"
     table = KeyedTable(folder / "merged_plays", schema, _sum_with_origin)
-    delivery = NewFiles(PLAY_LINES, PLAY_LINES.locate(data.folder), table)
-    alias_lines = data.read(ALIAS_LINES)
-    set_malformed_aside({PLAYS: delivery.lines(), ALIASES: alias_lines}, strict, folder / "quarantine")
-    alias_map = aliases.resolve(ALIASES.parse(alias_lines))
+    delivery = NewFiles(source, PLAYS, table)
+    if delivery:
+        set_malformed_aside(delivery.together(), data.raw_aliases, strict=strict, quarantine=folder / "quarantine")
+    alias_map = data.alias_map()
 
     def as_changes(plays: DataFrame, is_delivery: bool) -> DataFrame:
         origin = [f"{not is_delivery} AS was_stored", f"{is_delivery} AS was_delivered"]
         return aliases.apply_aliases(plays, alias_map).selectExpr("user_id", "artist_id", "plays", *origin)
 
     if not table.versions():
-        table.replace(as_changes(listening.complete_rows(data.read(PLAY_COUNTS)), is_delivery=False))
-    delivery.load(lambda lines: as_changes(PLAYS.parse(lines), is_delivery=True))
+        table.replace(as_changes(data.stored_plays(), is_delivery=False))
+    delivery.load(lambda files: as_changes(files.rows(), is_delivery=True))
     outcome = "CASE WHEN NOT was_delivered THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
     return table.read().selectExpr("user_id", "artist_id", "plays", f"{outcome} AS outcome")
 

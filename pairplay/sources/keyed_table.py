@@ -62,14 +62,14 @@ class KeyedTable:
         stream batch harmless. ``files`` are recorded in the same step as the rows they brought.
         """
         upcoming = self.next_version()
-        if version is not None and version < upcoming:
+        version = upcoming if version is None else version
+        if version < upcoming:
             return
         parts = self._current_parts()
         if self._should_rewrite(parts):
-            kind, rows = _FULL, rows.unionByName(self._scan(parts, self.schema)) if parts else rows
+            self._publish(version, _FULL, rows.unionByName(self._scan(parts, self.schema)), files)
         else:
-            kind = _CHANGES
-        self._publish(upcoming if version is None else version, kind, rows, files)
+            self._publish(version, _CHANGES, rows, files)
 
     def _should_rewrite(self, parts: list[Location]) -> bool:
         if not parts or len(parts) >= _MAX_PARTS:
@@ -95,4 +95,7 @@ class KeyedTable:
         return parts
 
     def _scan(self, parts: list[Location], schema: str) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet(*(part.path for part in parts))
+        spark = self.folder.spark
+        if not parts:
+            return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        return spark.read.schema(schema).parquet(*(part.path for part in parts))

@@ -36,8 +36,8 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._system.isDirectory(self._path)
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -80,7 +80,7 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
+    def make_application_folder(self, prefix: str) -> Location:
         """Create a uniquely named subfolder that is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()

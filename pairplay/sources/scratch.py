@@ -20,7 +20,7 @@ def scratch_folder(spark: SparkSession) -> Location:
     key = (context.applicationId, shared)
     if key not in _scratch_folders:
         parent = Location(spark, shared or _local_fallback(context.master))
-        _scratch_folders[key] = parent.make_temporary_folder("pairplay").path
+        _scratch_folders[key] = parent.make_application_folder("pairplay").path
     return Location(spark, _scratch_folders[key])
 
 

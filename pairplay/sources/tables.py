@@ -7,7 +7,6 @@ lines of text may instead be a text file or a folder of text files.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairplay.sources.location import Location
 from pairplay.sources.text import read_text_lines
@@ -27,26 +26,23 @@ class Input:
     name: str
     schema: str
     text_name: str | None = None
-    costly_column: str | None = None
 
     def find(self, folder: Location) -> Location | None:
         """Where a data folder keeps this input, if it has it."""
         names = [f"{self.name}.parquet", self.name, self.text_name]
         return next((folder / name for name in names if name and (folder / name).exists()), None)
 
-    def read_from(self, folder: Location) -> DataFrame:
-        """Read this input from a data folder."""
+    def require(self, folder: Location) -> Location:
+        """Where a data folder keeps this input, which it must have."""
         found = self.find(folder)
         if found is None:
             raise FileNotFoundError(f"{folder} holds no {self.name}")
-        return self.read(found)
+        return found
 
     def locate(self, source: Location) -> Location:
         """Resolve the source of a job that reads only this input: a data folder, or the input itself."""
-        found = self.find(source)
-        if found is None and any(other.find(source) for other in INPUTS):
-            raise FileNotFoundError(f"{source} holds no {self.name}")
-        return found or source
+        is_data_folder = any(table.find(source) for table in (self, *INPUTS.values()))
+        return self.require(source) if is_data_folder else source
 
     def read(self, location: Location, unwanted_files: DataFrame | None = None) -> DataFrame:
         """Read this input from its own table, text file or folder of text files.
@@ -55,20 +51,20 @@ class Input:
         """
         if self.text_name and not is_parquet(location):
             return read_text_lines(location, unwanted_files)
-        rows = location.read_parquet(self.schema)
-        return _spread_small_file(rows, location, self.costly_column) if self.costly_column else rows
+        return location.read_parquet(self.schema)
 
 
-PAIR_LINES = Input("pair_lines", LINE_SCHEMA, "linkage", costly_column="line")
+PAIR_LINES = Input("pair_lines", LINE_SCHEMA, "linkage")
 PLAY_LINES = Input("play_lines", LINE_SCHEMA, "user_artist_data.txt")
 ARTIST_LINES = Input("artist_lines", LINE_SCHEMA, "artist_data.txt")
 ALIAS_LINES = Input("alias_lines", LINE_SCHEMA, "artist_alias.txt")
 PLAY_COUNTS = Input("play_counts", "pos BIGINT, user_id BIGINT, artist_id BIGINT, plays BIGINT")
-USER_FACTORS = Input("user_factors", "user_id BIGINT, features ARRAY<DOUBLE>", costly_column="features")
+USER_FACTORS = Input("user_factors", "user_id BIGINT, features ARRAY<DOUBLE>")
 ARTIST_FACTORS = Input("artist_factors", "artist_id BIGINT, features ARRAY<DOUBLE>")
 REQUESTS = Input("lookup_requests", "request_id BIGINT, requested_at TIMESTAMP_NTZ, user_id BIGINT, artist_id BIGINT")
 
-INPUTS = (PAIR_LINES, PLAY_LINES, ARTIST_LINES, ALIAS_LINES, PLAY_COUNTS, USER_FACTORS, ARTIST_FACTORS, REQUESTS)
+_LINE_INPUTS = (PAIR_LINES, PLAY_LINES, ARTIST_LINES, ALIAS_LINES)
+INPUTS = {table.name: table for table in (*_LINE_INPUTS, PLAY_COUNTS, USER_FACTORS, ARTIST_FACTORS, REQUESTS)}
 
 
 def is_parquet(location: Location) -> bool:
@@ -76,14 +72,10 @@ def is_parquet(location: Location) -> bool:
     return location.path.rstrip("/").endswith(".parquet") or location.count("*.parquet") > 0
 
 
-def _spread_small_file(rows: DataFrame, location: Location, costly_column: str) -> DataFrame:
-    """Share the rows of a single small file among the cores. Larger inputs are never shuffled here."""
-    if location.is_folder():
+def spread_small_file(rows: DataFrame, location: Location) -> DataFrame:
+    """Share the rows of a single small file among the cores, ahead of costly work. Other inputs stay as they are."""
+    if not location.is_file():
         return rows
     size = location.size()
     tasks = min(size // _BYTES_WORTH_A_TASK, location.spark.sparkContext.defaultParallelism)
-    if size > _SMALL_FILE_BYTES or tasks < 2:
-        return rows
-    # Filters are not pushed below a generator, so the work on this column stays behind the shuffle.
-    fenced = F.expr(f"explode(array({costly_column}))")
-    return rows.repartition(tasks, rows.columns[0]).withColumn(costly_column, fenced)
+    return rows.repartition(tasks, rows.columns[0]) if size <= _SMALL_FILE_BYTES and tasks > 1 else rows

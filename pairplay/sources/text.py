@@ -19,6 +19,8 @@ LINE_NUMBER_BITS = 40
 # Endings by which Spark takes a file to be compressed or still being copied.
 _SPECIAL_ENDINGS = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_"
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 _SPLIT = ["path", "split_start", "split_length"]
@@ -120,18 +122,11 @@ def write_text_files(lines: DataFrame, folder: Location) -> None:
     A file too long for one task becomes a folder of ordered parts under the file's name. Characters
     that would make Spark skip or misread a file are URL-encoded in its name; ``url_decode`` restores it.
     """
-    long_files = stage(lines.groupBy("file_name").count().where(f"count > {limits.LINES_PER_WRITER}"))
-    n_long_files = long_files.count()
-    if n_long_files:
-        marked = lines.join(_broadcast_if_small(long_files, n_long_files), "file_name", "left")
-        spread = marked.repartitionByRange("file_name", F.expr("IF(count IS NULL, 0, pos)"))
-    else:
-        spread = lines.repartition("file_name")
-
     with folder.publishing() as draft:
         parts = draft / "_parts"
         (
-            spread.selectExpr(f"{_safe_name('file_name')} AS name", "pos", "line")
+            _assign_to_writers(lines)
+            .selectExpr(f"{_safe_name('file_name')} AS name", "pos", "line")
             .sortWithinPartitions("name", "pos")
             .drop("pos")
             .write.partitionBy("name")
@@ -145,6 +140,31 @@ def write_text_files(lines: DataFrame, folder: Location) -> None:
             content.move_to(draft / unquote(partition.removeprefix("name=")))
 
 
+def _assign_to_writers(lines: DataFrame) -> DataFrame:
+    """Bring each file's lines to one task, or to consecutive tasks if the file is long.
+
+    Readers drop a byte order mark at the start of a file, so a first line that begins with one gets a second.
+    """
+    special = stage(
+        lines.groupBy("file_name")
+        .agg(
+            *named(
+                is_long=f"count(*) > {limits.LINES_PER_WRITER}",
+                marked_pos=f"IF(min_by(startswith(line, '{_BYTE_ORDER_MARK}'), pos), min(pos), NULL)",
+            )
+        )
+        .where("is_long OR marked_pos IS NOT NULL")
+    )
+    n_special = special.count()
+    if not n_special:
+        return lines.repartition("file_name")
+    return (
+        lines.join(_broadcast_if_small(special, n_special), "file_name", "left")
+        .withColumn("line", F.expr(f"IF(pos = marked_pos, '{_BYTE_ORDER_MARK}' || line, line)"))
+        .repartitionByRange("file_name", F.expr("IF(is_long, pos, 0)"))
+    )
+
+
 def _safe_name(name: str) -> str:
     encoded = f"replace(url_encode({name}), '*', '%2A')"
     encoded = rf"regexp_replace({encoded}, r'\A\.|(?i)\.(?=(?:{_SPECIAL_ENDINGS})\z)', '%2E')"

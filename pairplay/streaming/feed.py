@@ -1,7 +1,8 @@
 """Reading arriving files as a stream, and running the queries that consume it."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,7 +27,7 @@ class Feed:
         self.folder = output_location(spark, output)
         self._poll_seconds = poll_seconds
         inbox = table.locate(Location(spark, source))
-        if not inbox.is_folder():
+        if inbox.is_file():
             inbox = self._replay(inbox, table)
         backlog = math.ceil(inbox.count("[!_.]*") / _BACKLOG_BATCHES)
         files_per_batch = _MOST_FILES_PER_BATCH if poll_seconds else min(max(backlog, 1), _MOST_FILES_PER_BATCH)
@@ -53,16 +54,36 @@ class Feed:
         """Upsert ``to_rows(batch)`` as the table version of the batch's number, so that a replay is skipped."""
         return self.rows.writeStream.foreachBatch(lambda batch, number: table.upsert(to_rows(batch), version=number))
 
-    def run(self, **writers: DataStreamWriter) -> None:
-        """Run the writers side by side, each with the checkpoint of its name, until all are done or one fails."""
+    def run(self, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None) -> None:
+        """Run the writers side by side, each with the checkpoint of its name, until all are done or one fails.
+
+        ``settings`` apply to these queries only.
+        """
         trigger = {"processingTime": f"{self._poll_seconds} seconds"} if self._poll_seconds else {"availableNow": True}
         running = []
         try:
-            for name, writer in writers.items():
-                checkpoint = self.folder / "checkpoints" / name
-                running.append(writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start())
+            with _changed_settings(self.folder.spark, settings or {}):
+                for name, writer in writers.items():
+                    checkpoint = self.folder / "checkpoints" / name
+                    running.append(writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start())
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in running:
                 query.stop()
+
+
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need to hold no longer than that."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

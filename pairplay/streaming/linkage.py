@@ -15,7 +15,7 @@ def stream_ingest_pairs(
     """Turn arriving linkage lines into the typed table ``pairs``, and append malformed ones to ``quarantine``."""
     feed = Feed(spark, source, PAIR_LINES, output, poll_seconds)
     pairs = PAIRS.parse(feed.rows, keep=["file_name"])
-    feed.run(pairs=feed.appending(pairs, "pairs"), quarantine=feed.quarantining(PAIRS))
+    feed.run({"pairs": feed.appending(pairs, "pairs"), "quarantine": feed.quarantining(PAIRS)})
     return (feed.folder / "pairs").read_parquet(pairs.schema)
 
 
@@ -24,11 +24,13 @@ def stream_score_profile(
 ) -> DataFrame:
     """Keep the score profiles of matches and non-matches current, publishing ``profile`` after each batch.
 
-    The stream's state is one row per flag and score, however many lines have passed.
+    Tasks send on one row per flag and score, and the stream's state is those 18 rows however many lines
+    have passed, so it is kept in a single partition.
     """
     feed = Feed(spark, source, PAIR_LINES, output, poll_seconds)
     schema = f"matched BOOLEAN, score_index INT, {profiling.FIGURES_SCHEMA}"
     published = KeyedTable(feed.folder / "profile", schema, combine=lambda profile: profile)
     running = profiling.profile(PAIRS.parse(feed.rows), by=["matched"]).writeStream.outputMode("complete")
-    feed.run(profile=running.foreachBatch(lambda profile, _number: published.replace(profile)))
+    publishing = running.foreachBatch(lambda profile, _number: published.replace(profile))
+    feed.run({"profile": publishing}, settings={"spark.sql.shuffle.partitions": "1"})
     return published.read()

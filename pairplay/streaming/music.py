@@ -4,9 +4,6 @@ Totals per user, artist or day grow without bound and may be corrected at any ti
 stored tables rather than in the stream's state.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pairplay.functions.expressions import named
@@ -24,6 +21,14 @@ from pairplay.streaming.feed import Feed
 
 _ANSWER_SCHEMA = "request_id BIGINT, user_id BIGINT, place INT, artist_id BIGINT, score DOUBLE"
 
+# Keeps a stream's state off the executors' heap, and checkpoints only what each batch adds to it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_training_table(
     spark: SparkSession, source: str, *, output: str | None = None, poll_seconds: int | None = None
@@ -41,7 +46,7 @@ def stream_training_table(
         plays = aliases.apply_aliases(PLAYS.parse(lines), alias_map)
         return plays.selectExpr("user_id", "artist_id", "plays", "1L AS n_lines")
 
-    feed.run(training_table=feed.upserting(table, changes), quarantine=feed.quarantining(PLAYS))
+    feed.run({"training_table": feed.upserting(table, changes), "quarantine": feed.quarantining(PLAYS)})
     return table.read()
 
 
@@ -60,7 +65,7 @@ def stream_daily_artist_plays(
         plays = PLAYS.parse(lines.where("file_time IS NOT NULL"), keep=["file_time"])
         return plays.selectExpr("date(file_time) AS play_day", "artist_id", "plays", "1L AS n_lines")
 
-    feed.run(daily_plays=feed.upserting(table, changes))
+    feed.run({"daily_plays": feed.upserting(table, changes)})
     return table.read().select("play_day", "artist_id", "n_lines", "plays")
 
 
@@ -74,7 +79,7 @@ def stream_alias_map(
     """Keep ``alias_map`` current as corrections arrive. The greatest ``pos`` wins, whatever the order of arrival."""
     feed = Feed(spark, source, ALIAS_LINES, output, poll_seconds)
     table = KeyedTable(feed.folder / "alias_map", aliases.MAP_SCHEMA, aliases.resolve)
-    feed.run(alias_map=feed.upserting(table, ALIASES.parse))
+    feed.run({"alias_map": feed.upserting(table, ALIASES.parse)})
     return table.read()
 
 
@@ -100,26 +105,15 @@ def stream_recommend_requests(
     answers.make_folder()
 
     def answer(requests: DataFrame, number: int) -> None:
-        # Counting runs the batch, and so commits its request ids, even if its answers are already stored.
         part = answers / f"batch-{number:010d}"
-        if requests.persist().count() and not part.exists():
-            users = loaded.users.join(requests.select("user_id").distinct(), "user_id", "left_semi")
-            part.publish_parquet(skew_join(requests, catalogue.top(users, count), "user_id"))
-        requests.unpersist()
-
-    first_attempts = feed.rows.where("user_id IS NOT NULL").select("request_id", "user_id").dropDuplicates(["request_id"])
-    with _state_on_disk(spark):
-        feed.run(answers=first_attempts.writeStream.foreachBatch(answer))
+        try:
+            # Counting runs the batch, and so commits its ids to the state, even if its answers are already stored.
+            if requests.persist().count() and not part.exists():
+                users = loaded.users.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+                part.publish_parquet(skew_join(requests, catalogue.top(users, count), "user_id"))
+        finally:
+            requests.unpersist()
+
+    attempts = feed.rows.where("user_id IS NOT NULL").select("request_id", "user_id")
+    feed.run({"answers": attempts.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)}, _STATE_ON_DISK)
     return spark.read.schema(_ANSWER_SCHEMA).parquet(answers.path, recursiveFileLookup=True)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries that start in the block keep their state in RocksDB instead of the executors' heap."""
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
