@@ -1,6 +1,5 @@
 """Dense arithmetic on the block of vectors that one task holds."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,104 +43,133 @@ class ItemBlock(NamedTuple):
     by_id: np.ndarray
 
 
+class Ranking(NamedTuple):
+    """Lists of ``count`` items by falling score, rounded to ``decimals`` if given; ties go to the smaller id."""
+
+    count: int
+    decimals: int | None = None
+
+    @property
+    def tie_width(self) -> float:
+        """How far apart two tied scores can be."""
+        return 0.0 if self.decimals is None else 10.0**-self.decimals
+
+
 def arrange_items(ids: np.ndarray, vectors: np.ndarray) -> ItemBlock:
-    lengths = np.hypot.reduce(vectors, axis=1, initial=0.0)
+    """Put item vectors in the order in which they are searched."""
+    lengths = _lengths(vectors)
     order = np.lexsort((ids, vectors.sum(axis=1), -lengths))
     ids, vectors, index = ids[order], vectors[order], np.arange(len(ids))
     differs = (vectors != np.roll(vectors, 1, axis=0)).any(axis=1)
     return ItemBlock(ids, vectors, lengths[order], index - np.maximum.accumulate(index * differs), np.argsort(ids))
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(vectors, axis=1, initial=0.0)
+
+
 def best_items(
     items: ItemBlock,
     query_ids: np.ndarray,
     queries: np.ndarray,
     banned: tuple[np.ndarray, np.ndarray],
-    floors: np.ndarray,
-    count: int,
-    decimals: int | None,
+    ranking: Ranking,
+    floors: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    """Each query's ``count`` best items as ``query, place, item, score``; ties go to the smaller id.
+    """Each query's best items as ``query, place, item, score``.
 
     ``banned`` pairs query rows with ids of items that they must not get. Items that score below a
-    query's floor may be left out. With ``decimals``, scores that agree when so rounded are tied.
+    query's floor may be left out.
     """
+    floors = np.full(len(queries), -np.inf) if floors is None else floors.copy()
     order = np.argsort(banned[0], kind="stable")
     banned_rows, banned_columns = banned[0][order], positions(items.ids, banned[1][order], items.by_id)
     found = []
     for start in range(0, max(len(queries), 1), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
         own = slice(*np.searchsorted(banned_rows, [part.start, part.stop]))
-        own_banned = (banned_rows[own] - start, banned_columns[own])
-        rows, places, columns, scores = _search(items, queries[part], own_banned, floors[part], count, decimals)
-        found.append((query_ids[start + rows], places.astype(np.int32), items.ids[columns], scores))
+        lists = _Lists(items, queries[part], floors[part], banned_rows[own] - start, banned_columns[own], ranking)
+        lists.search()
+        found.append((query_ids[part][lists.rows], lists.places, items.ids[lists.columns], lists.scores))
     return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query", "place", "item", "score"])
 
 
-def _search(
-    items: ItemBlock,
-    queries: np.ndarray,
-    banned: tuple[np.ndarray, np.ndarray],
-    floors: np.ndarray,
-    count: int,
-    decimals: int | None,
-) -> tuple[np.ndarray, ...]:
-    """Walk from long items to short ones until none is long enough to beat a query's last place.
-
-    A matrix product shortlists the candidates. Their scores are then added up term by term, so that
-    equal vectors tie exactly wherever they lie in a block.
-    """
-    banned_rows, banned_columns = banned
-    lengths = np.hypot.reduce(queries, axis=1, initial=0.0)
-    tie_width = 0.0 if decimals is None else 10.0**-decimals
-    # Among items that tie, a query can only ever need this many with the smallest ids.
-    needed = count + np.bincount(banned_rows, minlength=len(queries))
-    floors = floors.copy()
-
-    def keep_best(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-        scores = sum((queries[rows] * items.vectors[columns]).T, np.zeros(len(rows)))
-        order = np.lexsort((items.ids[columns], -(scores if decimals is None else scores.round(decimals)), rows))
-        places = np.arange(1, len(rows) + 1) - np.searchsorted(rows[order], rows[order])
-        kept = order[places <= count]
-        return rows[kept], places[places <= count], columns[kept], scores[kept]
-
-    rows, places, columns, scores = keep_best(*_lists_of_zero_vectors(items, lengths, banned, needed))
-    start = 0
-    while start < len(items.ids):
-        stop = start + min(max(_FIRST_ITEMS, 3 * start), _MOST_ITEMS)
-        ceilings = lengths * items.lengths[start]
-        margins = ceilings * _ROUNDING + tie_width
-        is_open = (lengths > 0) & (ceilings + margins >= floors)
-        if not is_open.any():
-            break
-        open_rows = np.flatnonzero(is_open)
-        products = queries[open_rows] @ items.vectors[start:stop].T
-        hit = is_open[banned_rows] & (banned_columns >= start) & (banned_columns < stop)
-        products[np.searchsorted(open_rows, banned_rows[hit]), banned_columns[hit] - start] = -np.inf
-
-        bar = floors[open_rows]
-        if start == 0 and products.shape[1] >= count:
+class _Lists:
+    """The best items found so far for a slice of queries. Queries are rows and items are columns."""
+
+    def __init__(
+        self,
+        items: ItemBlock,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        banned_rows: np.ndarray,
+        banned_columns: np.ndarray,
+        ranking: Ranking,
+    ):
+        self._items, self._queries, self._floors, self._ranking = items, queries, floors, ranking
+        self._banned_rows, self._banned_columns = banned_rows, banned_columns
+        self._lengths = _lengths(queries)
+        # Of any number of items that tie, a query can only need this many: those with the smallest ids.
+        self._needed = ranking.count + np.bincount(banned_rows, minlength=len(queries))
+        self.rows = self.columns = self.places = np.empty(0, np.int32)
+        self.scores = np.empty(0)
+
+    def search(self) -> None:
+        """Walk from long items to short ones, until none is long enough to beat any query's last place."""
+        self._offer(*self._shortlist_for_zero_vectors())
+        start = 0
+        while start < len(self._items.ids):
+            ceilings = self._lengths * self._items.lengths[start]
+            margins = ceilings * _ROUNDING + self._ranking.tie_width
+            unsettled = np.flatnonzero((self._lengths > 0) & (ceilings + margins >= self._floors))
+            if not len(unsettled):
+                return
+            stop = start + min(max(_FIRST_ITEMS, 3 * start), _MOST_ITEMS)
+            self._offer(*self._shortlist(unsettled, start, stop, margins[unsettled]))
+            start = stop
+
+    def _shortlist(self, rows: np.ndarray, start: int, stop: int, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The combinations of these queries and this range of items that may deserve a place, by a matrix product."""
+        products = self._queries[rows] @ self._items.vectors[start:stop].T
+        hit = (self._banned_columns >= start) & (self._banned_columns < stop)
+        hit[hit] = np.isin(self._banned_rows[hit], rows)
+        products[np.searchsorted(rows, self._banned_rows[hit]), self._banned_columns[hit] - start] = -np.inf
+
+        bar, count, width = self._floors[rows], self._ranking.count, products.shape[1]
+        if start == 0 and width >= count:
             bar = np.maximum(bar, np.partition(products, -count, axis=1)[:, -count])
-        bar = np.maximum(bar - margins[open_rows], np.finfo(float).min)
-        new_rows, new_columns = np.divmod(np.flatnonzero(products >= bar[:, None]), products.shape[1])
-        new_rows, new_columns = open_rows[new_rows], start + new_columns
-        useful = items.copy_no[new_columns] < needed[new_rows]
-        if useful.any():
-            rows, places, columns, scores = keep_best(np.r_[rows, new_rows[useful]], np.r_[columns, new_columns[useful]])
-            np.maximum.at(floors, rows[places == count], scores[places == count])
-        start = stop
-    return rows, places, columns, scores
-
-
-def _lists_of_zero_vectors(
-    items: ItemBlock, lengths: np.ndarray, banned: tuple[np.ndarray, np.ndarray], needed: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """All items tie for a zero vector, so its candidates are simply the smallest ids that are not banned."""
-    sizes = np.where(lengths == 0, np.minimum(needed, len(items.ids)), 0)
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    columns = items.by_id[np.arange(len(rows)) - np.searchsorted(rows, rows)]
-    allowed = ~np.isin(columns * len(sizes) + rows, (banned[1] * len(sizes) + banned[0])[sizes[banned[0]] > 0])
-    return rows[allowed], columns[allowed]
+        bar = np.maximum(bar - margins, np.finfo(float).min)
+        down, across = np.divmod(np.flatnonzero(products >= bar[:, None]), width)
+        useful = self._items.copy_no[start + across] < self._needed[rows[down]]
+        return rows[down[useful]], start + across[useful]
+
+    def _shortlist_for_zero_vectors(self) -> tuple[np.ndarray, np.ndarray]:
+        """All items tie for a zero vector, so its candidates are simply the smallest ids that are not banned."""
+        sizes = np.where(self._lengths == 0, np.minimum(self._needed, len(self._items.ids)), 0)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        columns = self._items.by_id[_places(rows) - 1]
+        banned = (self._banned_columns * len(sizes) + self._banned_rows)[sizes[self._banned_rows] > 0]
+        allowed = ~np.isin(columns * len(sizes) + rows, banned)
+        return rows[allowed], columns[allowed]
+
+    def _offer(self, rows: np.ndarray, columns: np.ndarray) -> None:
+        """Rank candidates among the items found so far, and raise the floor of every full list to its last place."""
+        if not len(rows):
+            return
+        rows, columns = np.r_[self.rows, rows], np.r_[self.columns, columns]
+        count, decimals = self._ranking
+        # Added up term by term, so that equal vectors tie exactly; a matrix product does not promise that.
+        scores = sum((self._queries[rows] * self._items.vectors[columns]).T, np.zeros(len(rows)))
+        order = np.lexsort((self._items.ids[columns], -(scores if decimals is None else scores.round(decimals)), rows))
+        kept = order[_places(rows[order]) <= count]
+        self.rows, self.columns, self.scores = rows[kept], columns[kept], scores[kept]
+        self.places = _places(self.rows)
+        np.maximum.at(self._floors, self.rows[self.places == count], self.scores[self.places == count])
+
+
+def _places(sorted_rows: np.ndarray) -> np.ndarray:
+    """Number the entries of each row from 1."""
+    return (np.arange(1, len(sorted_rows) + 1) - np.searchsorted(sorted_rows, sorted_rows)).astype(np.int32)
 
 
 def count_beaten(queries: np.ndarray, items: np.ndarray, marks: pa.ListArray) -> np.ndarray:

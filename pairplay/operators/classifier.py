@@ -7,12 +7,12 @@ counting, so one pass over the pairs fits the models of all folds and a second a
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairplay.operators.ingest import SCORE_COUNT
 from pairplay.operators.scores import score_rows
+from pairplay.session import small_table
 
 # A gap, ten equal bands of similarity, and full agreement.
 _BANDS = 10
@@ -31,11 +31,12 @@ def cross_validated_probabilities(pairs: DataFrame, folds: int = 5) -> DataFrame
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
     pairs = pairs.withColumn("fold", F.expr(f"int(pmod(id1 + id2, {folds}))"))
     counts = _count_levels(pairs, folds)
-    models = [{"fold": fold, **_fit(np.delete(counts, fold, axis=0).sum(axis=0))} for fold in range(folds)]
+    fits = [(fold, *_fit(np.delete(counts, fold, axis=0).sum(axis=0))) for fold in range(folds)]
+    models = small_table(pairs.sparkSession, fits, "fold INT, prior DOUBLE, weights ARRAY<ARRAY<DOUBLE>>")
     evidence = f"zip_with(scores, weights, (score, by_level) -> by_level[{_level('score')}])"
     log_odds = f"aggregate({evidence}, prior, (so_far, weight) -> so_far + weight)"
     return (
-        pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(pa.Table.from_pylist(models))), "fold", "left")
+        pairs.join(F.broadcast(models), "fold", "left")
         .selectExpr("pos", "fold", "matched", f"1 / (1 + exp(-{log_odds})) AS probability")
         .selectExpr("*", "probability >= 0.5 AS predicted")
     )
@@ -56,10 +57,10 @@ def _count_levels(pairs: DataFrame, folds: int) -> np.ndarray:
     return counts
 
 
-def _fit(counts: np.ndarray) -> dict:
+def _fit(counts: np.ndarray) -> tuple[float, list[list[float]]]:
     """The prior log odds and the weight of every score's levels, from counts by flag, score and level."""
     pooled = counts.sum(axis=0) + 1
     padded = counts + _PADDING * pooled / pooled.sum(axis=-1, keepdims=True)
     among_others, among_matches = padded / padded.sum(axis=-1, keepdims=True)
     n_others, n_matches = counts[:, 0].sum(axis=-1) + 0.5
-    return {"prior": np.log(n_matches / n_others), "weights": np.log(among_matches / among_others).tolist()}
+    return np.log(n_matches / n_others), np.log(among_matches / among_others).tolist()

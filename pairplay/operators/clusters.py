@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from pairplay import limits
 from pairplay.functions.expressions import named
+from pairplay.operators.pair_versions import PAIR_KEY
 from pairplay.operators.skew import skew_join
 from pairplay.sources.scratch import stage
 
@@ -37,6 +38,30 @@ def contradictions(pairs: DataFrame) -> DataFrame:
     )
 
 
+def cohesion(pairs: DataFrame) -> DataFrame:
+    """How tightly each cluster of several records is linked, and how much of that rests on its busiest record.
+
+    ``density`` is the share of all possible links that exist. The ``hub_id`` has the most links, the
+    smaller id winning a tie, and ``hub_share`` is the share of the cluster's links that it is part of.
+    """
+    links = stage(pairs.where("matched AND id1 != id2").selectExpr(*PAIR_KEY).distinct().toDF("id1", "id2"))
+    degrees = links.selectExpr("stack(2, id1, id2) AS record_id").groupBy("record_id").agg(*named(degree="count(*)"))
+    return (
+        linked_records(links)
+        .join(degrees, "record_id")
+        .groupBy("cluster_id")
+        .agg(
+            *named(
+                cluster_size="count(*)",
+                n_links="sum(degree) DIV 2",
+                density="sum(degree) / count(*) / (count(*) - 1)",
+                hub_id="min(struct(-degree, record_id)).record_id",
+                hub_share="2 * max(degree) / sum(degree)",
+            )
+        )
+    )
+
+
 def linked_records(matches: DataFrame) -> DataFrame:
     """``record_id, cluster_id, cluster_size`` for the records that ``id1, id2`` rows link to another.
 

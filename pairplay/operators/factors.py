@@ -23,7 +23,7 @@ _MOST_TASKS = 20_000
 
 @dataclass(frozen=True)
 class Factors:
-    """A table whose first column is an id and which has ``features``, with its measured size."""
+    """A table whose first column is an id and which has ``features``, with a measured bound on its size."""
 
     table: DataFrame
     count: int
@@ -31,7 +31,7 @@ class Factors:
 
     @classmethod
     def measure(cls, table: DataFrame) -> Factors:
-        count, rank = table.selectExpr("count(*)", "coalesce(max(size(features)), 0)").collect()[0]
+        count, rank = table.selectExpr("count(*)", "coalesce(max(size(features)), 0)").first()
         return cls(table, count, rank)
 
     @property

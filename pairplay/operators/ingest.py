@@ -54,9 +54,10 @@ class LineFormat:
             place = f"{bad.file_name}, line {bad.line_no}" if bad.line_no else f"pos {bad.pos}"
             raise MalformedLineError(f"{bad.reason} in {self.table} at {place}: {bad.line!r}")
 
-    def tally(self, lines: DataFrame) -> DataFrame:
-        """One row that accounts for all lines as headers, well-formed rows and rejects."""
-        return lines.selectExpr(f"{self.fault} AS fault").agg(
+    def tally(self, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Account for all lines as headers, well-formed rows and rejects, overall or per group ``by``."""
+        judged = lines.selectExpr(*by, f"{self.fault} AS fault")
+        return judged.groupBy(*by).agg(
             *named(
                 n_lines="count(*)",
                 n_headers=f"count_if(fault = '{_HEADER}')",
@@ -97,19 +98,17 @@ PAIRS = LineFormat(
     is_costly=True,
 )
 
-_PLAY_FIELDS = "split(rtrim(line), ' ')"
+_PLAY_FIELDS = {name: fields.field("line", " ", i) for i, name in enumerate(["user_id", "artist_id", "plays"])}
 
 # User, artist and count, separated by single spaces. Trailing spaces are ignored.
 PLAYS = LineFormat(
     table="play_lines",
     everyday=r"\A\d{1,9}+ \d{1,9}+ \d{1,9}+\z",
     faults={
-        "field_count": f"size({_PLAY_FIELDS}) != 3",
-        "bad_integer": " OR ".join(f"NOT {fields.is_integer(fields.field('line', ' ', i))}" for i in range(3)),
-    },
-    columns={
-        name: fields.to_integer(fields.field("line", " ", i)) for i, name in enumerate(["user_id", "artist_id", "plays"])
+        "field_count": f"size(split(rtrim(line), ' ')) != {len(_PLAY_FIELDS)}",
+        "bad_integer": " OR ".join(f"NOT {fields.is_integer(field)}" for field in _PLAY_FIELDS.values()),
     },
+    columns={name: fields.to_integer(field) for name, field in _PLAY_FIELDS.items()},
 )
 
 _NO_TAB = r"NOT contains(line, '\t')"

@@ -14,8 +14,9 @@ FIGURES_SCHEMA = (
     "total DOUBLE, sum_squares DOUBLE, min_score DOUBLE, max_score DOUBLE"
 )
 
-# The one-line form of a score's statistics.
+# The one-line form of a score's statistics, and the longer one that adds the squares and the gaps.
 _SUMMARY = "(count: %d, mean: %f, stdev: %f, max: %f, min: %f)"
+_DETAILED_SUMMARY = "stats: %s sum(x^2): %s NaN: %d"
 
 
 def profile(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -42,12 +43,15 @@ def _describe(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def summarize(pairs: DataFrame, indexes: Sequence[int] = ALL_SCORES) -> DataFrame:
+def summarize(pairs: DataFrame, indexes: Sequence[int] = ALL_SCORES, detailed: bool = False) -> DataFrame:
     """One row for each chosen score, even without pairs: its statistics as figures and as a line of text."""
     scores = score_rows(pairs, indexes=indexes).union(score_rows(blank_pair(pairs), indexes=indexes))
     figures = ["n_present", "mean", "stdev", "max_score", "min_score"]
-    summary = f"IF(n_present > 0, format_string('{_SUMMARY}', {', '.join(figures)}), NULL)"
-    return _describe(scores).selectExpr("score_index", *figures, f"{summary} AS summary")
+    summary = f"format_string('{_SUMMARY}', {', '.join(figures)})"
+    if detailed:
+        # The blank pair is not a real gap.
+        summary = f"format_string('{_DETAILED_SUMMARY}', {summary}, sum_squares, n_missing - 1)"
+    return _describe(scores).selectExpr("score_index", *figures, f"IF(n_present > 0, {summary}, NULL) AS summary")
 
 
 def blank_pair(pairs: DataFrame) -> DataFrame:

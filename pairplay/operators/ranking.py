@@ -42,6 +42,6 @@ def preview(lines: DataFrame, count: int, parse: Callable[[DataFrame], DataFrame
     count = min(count, PREVIEW_LIMIT)
     if parse is None:
         return top_rows(lines, ["pos"], count)
-    last = lines.select("pos").orderBy("pos").limit(_LOOK_AHEAD).selectExpr("coalesce(max(pos), 0)").collect()[0][0]
+    last = lines.select("pos").orderBy("pos").limit(_LOOK_AHEAD).selectExpr("coalesce(max(pos), 0)").first()[0]
     leading = parse(lines.where(f"pos <= {last}"))
     return top_rows(leading if leading.count() >= count else parse(lines), ["pos"], count)

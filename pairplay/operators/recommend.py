@@ -52,7 +52,7 @@ def nearly_best_artists(
             .groupBy("artist_id")
             .agg(*named(nominations="count(*)", places=f"count_if(place <= {count})"))
         )
-        expected = pool.selectExpr("try_divide(sum(IF(nominations > 1, places, 0)), sum(places))").collect()[0][0]
+        expected = pool.selectExpr("try_divide(sum(IF(nominations > 1, places, 0)), sum(places))").first()[0]
         if fraction == 1 or (expected is not None and expected >= recall):
             break
         fraction = min(1.0, fraction * 4)
@@ -88,6 +88,30 @@ def similar_artists(artists: DataFrame, names: DataFrame, count: int = LIST_LENG
     )
 
 
+def with_reasons(lists: DataFrame, model: Model, totals: DataFrame) -> DataFrame:
+    """Add to each recommendation the user's favourite that is nearest to it, as ``because_id`` and ``similarity``.
+
+    Favourites are here the five artists with the highest positive totals among those that have a
+    direction in the model, so each recommendation is compared with five vectors at most. Both columns
+    are null if the user has no such favourite or the recommended artist has no direction.
+    """
+    units = directions(model.artists)
+    liked = skew_join(totals.where("plays > 0"), units.select("artist_id"), "artist_id", "left_semi", costly=True)
+    favourites = (
+        skew_join(listening.top_played(liked), units, "artist_id", costly=True)
+        .groupBy("user_id")
+        .agg(*named(favourites="collect_list(struct(artist_id AS id, features))"))
+    )
+    cosines = f"transform(favourites, f -> struct(f.id, {vectors.dot('f.features', 'features', model.rank)} AS cosine))"
+    ranked = f"transform({cosines}, f -> struct(-round(f.cosine, {_SIMILARITY_DECIMALS}), f.id, f.cosine))"
+    return (
+        skew_join(lists, units, "artist_id", "left", costly=True)
+        .join(favourites, "user_id", "left")
+        .selectExpr(*lists.columns, f"IF(features IS NULL, NULL, array_min({ranked})) AS nearest")
+        .selectExpr(*lists.columns, "nearest.id AS because_id", "nearest.cosine AS similarity")
+    )
+
+
 def spot_check(model: Model, totals: DataFrame, names: DataFrame) -> DataFrame:
     """For every user with totals and a vector, the lists ``preferred`` and ``predicted`` of ``id, name``.
 

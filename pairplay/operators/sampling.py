@@ -7,12 +7,12 @@ however the table is split or ordered, and a task that is run again draws what i
 import math
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairplay.functions.expressions import double, uniform
 from pairplay.operators.skew import skew_join
+from pairplay.session import small_table
 
 DEFAULT_SEED = 42
 DEFAULT_FRACTION = 0.000001
@@ -107,9 +107,9 @@ def _random_prefix(rows: DataFrame, count: int, seed: int, key: str) -> tuple[Da
     # Luck has 53 bits, which bounds the number of bands whatever the size of the table.
     sizes = sorted(banded.groupBy("band").count().collect())
     starts = list(accumulate((size for _, size in sizes), initial=0))
-    needed = [{"band": band, "start": start} for (band, _), start in zip(sizes, starts) if start < count]
-    bands = pa.Table.from_pylist(needed, pa.schema({"band": pa.int64(), "start": pa.int64()}))
-    numbered = banded.join(F.broadcast(rows.sparkSession.createDataFrame(bands)), "band").selectExpr(
+    needed = [(band, start) for (band, _), start in zip(sizes, starts) if start < count]
+    bands = small_table(rows.sparkSession, needed, "band BIGINT, start BIGINT")
+    numbered = banded.join(F.broadcast(bands), "band").selectExpr(
         *rows.columns, f"start + row_number() OVER (PARTITION BY band ORDER BY luck, {key}) AS slot"
     )
     return numbered.where(f"slot <= {count}"), starts[-1]

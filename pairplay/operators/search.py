@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pairplay.functions import matrices, vectors
 from pairplay.functions.expressions import double, named
+from pairplay.functions.matrices import Ranking
 from pairplay.operators.factors import Factors, map_tiles
 from pairplay.operators.ranking import top_per_group
 from pairplay.operators.skew import skew_join
@@ -22,6 +23,8 @@ from pairplay.sources.scratch import stage
 
 _LIST_SCHEMA = "query BIGINT, place INT, item BIGINT, score DOUBLE"
 _LENGTH = vectors.length("features")
+_NO_FLOOR = double(-np.inf)
+_NO_ITEMS = "CAST(array() AS ARRAY<BIGINT>)"
 
 # With more items than this a query is so much work that splitting the queries by bytes leaves cores idle.
 _HEAD_WORTH_A_SHUFFLE = 50_000
@@ -46,25 +49,18 @@ class VectorSearch:
         self, queries: DataFrame, count: int, exclude: DataFrame | None = None, decimals: int | None = None
     ) -> DataFrame:
         """Each query's ``count`` best items. With ``decimals``, the ranking uses rounded scores."""
-        query_key = queries.columns[0]
+        query_key, ranking = queries.columns[0], Ranking(count, decimals)
         queries, exclude = _standardize(queries, self._item_key, count, exclude)
-        lists = self._search_head(queries, count, exclude, decimals)
+        lists = self._search_head(queries, exclude, ranking)
         if self._tail is not None:
-            lists = self._search_tail(stage(lists), queries, count, exclude, decimals)
+            lists = self._search_tail(stage(lists), queries, exclude, ranking)
         return lists.toDF(query_key, "place", self._item_key, "score")
 
-    def _search_head(self, queries: DataFrame, count: int, exclude: DataFrame | None, decimals: int | None) -> DataFrame:
+    def _search_head(self, queries: DataFrame, exclude: DataFrame | None, ranking: Ranking) -> DataFrame:
+        spark, block, rank = queries.sparkSession, self._block, self._head.rank
         if self._head.count > _HEAD_WORTH_A_SHUFFLE:
-            spark = queries.sparkSession
             tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
             queries = queries.repartition(tasks, "query")
-        banned = "CAST(array() AS ARRAY<BIGINT>)"
-        if exclude is not None:
-            # The head is within the broadcast limit, which bounds both this broadcast and each set.
-            in_head = exclude.join(F.broadcast(self._head.table.select("item")), "item", "left_semi")
-            queries = queries.join(in_head.groupBy("query").agg(*named(banned="collect_set(item)")), "query", "left")
-            banned = f"coalesce(banned, {banned})"
-        block, rank = self._block, self._head.rank
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = matrices.ItemBlock(*block.value)
@@ -72,41 +68,49 @@ class VectorSearch:
                 if len(items.ids):
                     ids, features = batch["query"].to_numpy(), matrices.to_matrix(batch["features"], rank)
                     banned = (batch["banned"].value_parent_indices().to_numpy(), batch["banned"].flatten().to_numpy())
-                    yield matrices.best_items(items, ids, features, banned, np.full(len(ids), -np.inf), count, decimals)
+                    yield matrices.best_items(items, ids, features, banned, ranking)
 
-        return queries.withColumn("banned", F.expr(banned)).mapInArrow(search, _LIST_SCHEMA)
+        return self._with_banned(queries, exclude).mapInArrow(search, _LIST_SCHEMA)
+
+    def _with_banned(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
+        """Add the excluded items of the head. Its size limit bounds both the broadcast and each query's set."""
+        if exclude is None:
+            return queries.selectExpr("*", f"{_NO_ITEMS} AS banned")
+        in_head = exclude.join(F.broadcast(self._head.table.select("item")), "item", "left_semi")
+        marked = queries.join(in_head.groupBy("query").agg(*named(banned="collect_set(item)")), "query", "left")
+        return marked.selectExpr("query", "features", f"coalesce(banned, {_NO_ITEMS}) AS banned")
 
     def _search_tail(
-        self, lists: DataFrame, queries: DataFrame, count: int, exclude: DataFrame | None, decimals: int | None
+        self, lists: DataFrame, queries: DataFrame, exclude: DataFrame | None, ranking: Ranking
     ) -> DataFrame:
-        tie_width = 0 if decimals is None else 10.0**-decimals
-        best_possible = f"{_LENGTH} * {double(self._tail_length * (1 + 1e-9))} + {double(tie_width)}"
-        last_places = lists.where(f"place = {count}").select("query", "score")
+        best_possible = f"{_LENGTH} * {double(self._tail_length * (1 + 1e-9))} + {double(ranking.tie_width)}"
+        last_places = lists.where(f"place = {ranking.count}").select("query", "score")
         unsettled = stage(
             queries.join(last_places, "query", "left")
-            .selectExpr("query", "features", f"coalesce(score, {double(-np.inf)}) AS floor")
+            .selectExpr("query", "features", f"coalesce(score, {_NO_FLOOR}) AS floor")
             .where(f"floor <= {best_possible}")
         )
         n_unsettled = unsettled.count()
         if not n_unsettled:
             return lists
-        rivals = _tile_lists(Factors(unsettled, n_unsettled, self._tail.rank), self._tail, count, exclude, decimals)
-        revised = _merge(lists.join(unsettled, "query", "left_semi").union(rivals), count, decimals)
+        rivals = _tile_lists(Factors(unsettled, n_unsettled, self._tail.rank), self._tail, exclude, ranking)
+        revised = _merge(lists.join(unsettled, "query", "left_semi").union(rivals), ranking)
         return lists.join(unsettled, "query", "left_anti").union(revised)
 
 
 def top_among_many(queries: DataFrame, items: DataFrame, count: int, exclude: DataFrame | None = None) -> DataFrame:
     """Each query's ``count`` best items when the items are the large side: all in tiles, with no broadcast."""
-    query_key, item_key = queries.columns[0], items.columns[0]
+    query_key, item_key, ranking = queries.columns[0], items.columns[0], Ranking(count)
     queries, exclude = _standardize(queries, item_key, count, exclude)
-    queries = queries.withColumn("floor", F.expr(double(-np.inf)))
-    lists = _tile_lists(Factors.measure(queries), Factors.measure(items.toDF("item", "features")), count, exclude, None)
-    return _merge(lists, count, None).toDF(query_key, "place", item_key, "score")
+    sides = queries.selectExpr("*", f"{_NO_FLOOR} AS floor"), items.toDF("item", "features")
+    lists = _tile_lists(*map(Factors.measure, sides), exclude, ranking)
+    return _merge(lists, ranking).toDF(query_key, "place", item_key, "score")
 
 
 def _standardize(
     queries: DataFrame, item_key: str, count: int, exclude: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
+    """Check the request, and call the two kinds of id ``query`` and ``item``."""
     if count < 1:
         raise ValueError(f"count must be positive, not {count}")
     if exclude is not None:
@@ -120,16 +124,14 @@ def _split(items: Factors) -> tuple[Factors, Factors | None, float]:
         return items, None, 0.0
     # Aim at half the capacity, with a guaranteed rank error of less than the other half.
     half = items.broadcast_capacity // 2
-    accuracy = max(10_000, 2 * items.count // max(half, 1))
-    cut = items.table.selectExpr(f"percentile_approx({_LENGTH}, {double(1 - half / items.count)}, {accuracy})").first()[0]
+    share, accuracy = 1 - half / items.count, max(10_000, 2 * items.count // max(half, 1))
+    cut = items.table.selectExpr(f"percentile_approx({_LENGTH}, {double(share)}, {accuracy})").first()[0]
     head = Factors(items.table.where(f"{_LENGTH} > {double(cut)}"), items.broadcast_capacity, items.rank)
     tail = Factors(items.table.where(f"{_LENGTH} <= {double(cut)}"), items.count, items.rank)
     return head, tail, cut
 
 
-def _tile_lists(
-    queries: Factors, items: Factors, count: int, exclude: DataFrame | None, decimals: int | None
-) -> DataFrame:
+def _tile_lists(queries: Factors, items: Factors, exclude: DataFrame | None, ranking: Ranking) -> DataFrame:
     """Each query's best items within every tile, as far as they reach its ``floor``."""
     if exclude is not None:
         exclude = skew_join(exclude, queries.table.select("query"), "query", "left_semi")
@@ -140,11 +142,11 @@ def _tile_lists(
         block = matrices.arrange_items(own_items["item"].to_numpy(), matrices.to_matrix(own_items["features"], rank))
         ids, features = own_queries["query"].to_numpy(), matrices.to_matrix(own_queries["features"], rank)
         banned = (matrices.positions(ids, links["query"].to_numpy(), np.argsort(ids)), links["item"].to_numpy())
-        return matrices.best_items(block, ids, features, banned, own_queries["floor"].to_numpy(), count, decimals)
+        return matrices.best_items(block, ids, features, banned, ranking, own_queries["floor"].to_numpy())
 
     return map_tiles(queries, items, search, _LIST_SCHEMA, exclude)
 
 
-def _merge(lists: DataFrame, count: int, decimals: int | None) -> DataFrame:
-    score = "score" if decimals is None else f"round(score, {decimals})"
-    return top_per_group(lists, "query", f"{score} DESC, item", count)
+def _merge(lists: DataFrame, ranking: Ranking) -> DataFrame:
+    score = "score" if ranking.decimals is None else f"round(score, {ranking.decimals})"
+    return top_per_group(lists, "query", f"{score} DESC, item", ranking.count)

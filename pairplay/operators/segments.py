@@ -18,7 +18,7 @@ _MOST_ITERATIONS = 50
 def taste_segments(users: DataFrame, count: int, seed: int) -> DataFrame:
     """Each user's k-means ``segment`` by the direction of their vector, and the ``distance`` to its mean."""
     units = stage(directions(users))
-    rank, tastes_differ = units.selectExpr("max(size(features))", "min(features) < max(features)").collect()[0]
+    rank, tastes_differ = units.selectExpr("max(size(features))", "min(features) < max(features)").first()
     if not tastes_differ:
         # Spark's k-means fails unless there are two different points.
         return units.selectExpr("user_id", "0 AS segment", "0D AS distance")

@@ -2,12 +2,12 @@
 
 import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairplay import limits
 from pairplay.functions.expressions import named
+from pairplay.session import small_table
 from pairplay.sources.scratch import stage
 
 # Only this many of the most frequent keys are salted. Any other holds less than a 10,000th of the rows.
@@ -59,9 +59,9 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     )
     pieces = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     salts = {row[key]: math.ceil(pieces * row.n / counts[0].n) for row in counts[1:]}
-    hot = [{"hot_key": value, "salts": count} for value, count in salts.items() if count > 1]
+    hot = [(value, count) for value, count in salts.items() if count > 1]
     schema = f"hot_key {rows.schema[key].dataType.simpleString()}, salts INT"
-    return spark.createDataFrame(pa.Table.from_pylist(hot), schema) if hot else None
+    return small_table(spark, hot, schema) if hot else None
 
 
 def split_large_groups(rows: DataFrame, key: str, member: str) -> DataFrame:

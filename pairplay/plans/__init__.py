@@ -5,7 +5,7 @@ accepts that input itself. Options that recur:
 
 ``output``
     Where the job stores what it makes. Without it, results go to a scratch folder that lasts as long
-    as the application. No job deletes or overwrites anything.
+    as the application. No job deletes or overwrites anything that was there before it ran.
 ``strict``
     Fail on a malformed line before anything is written, instead of setting the line aside.
 ``quarantine``

@@ -10,12 +10,13 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent.parent
+_TABLE_NAME = re.compile(r"(?:FROM|JOIN) (\w+)")
 
 
 def sql_definitions() -> dict[str, str]:
     """Every statement by name, made self-contained by a ``WITH`` clause of the statements it builds on."""
     statements = {file.stem: file.read_text(encoding="utf-8").strip() for file in sorted(_PACKAGE.rglob("sql/*.sql"))}
-    uses = {name: sorted(set(re.findall(r"(?:FROM|JOIN) (\w+)", sql)) & set(statements)) for name, sql in statements.items()}
+    uses = {name: sorted(statements.keys() & _TABLE_NAME.findall(sql)) for name, sql in statements.items()}
 
     needs: dict[str, list[str]] = {}
     for name in TopologicalSorter(uses).static_order():

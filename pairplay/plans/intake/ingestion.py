@@ -64,3 +64,13 @@ def quarantine_bad_lines(spark: SparkSession, source: str, *, quarantine: str |
     inputs = [RawInput.in_folder(folder, line_format) for line_format in (PAIRS, PLAYS, ARTISTS, ALIASES)]
     set_malformed_aside(*inputs, strict=False, quarantine=table)
     return read_quarantine(table).select("source_table", "pos", "line", "reason")
+
+
+def delivery_report(spark: SparkSession, source: str) -> DataFrame:
+    """Account for the lines of every delivered linkage and play file, to find the sender whose files are broken."""
+
+    def per_file(line_format: LineFormat) -> DataFrame:
+        lines = RawInput.in_folder(Location(spark, source), line_format).lines
+        return line_format.tally(lines, by=["file_name"]).selectExpr(f"'{line_format.table}' AS source_table", "*")
+
+    return per_file(PAIRS).union(per_file(PLAYS)).selectExpr("*", "n_rejects / n_lines AS reject_share")

@@ -1,7 +1,8 @@
 -- Every linkage line that is not a header, with its fields and the reason, if any, why it is malformed.
 SELECT *,
        CASE WHEN len(f) < 12 THEN 'field_count'
-            WHEN NOT list_bool_and([regexp_full_match(x, '[+-]?[0-9]+') AND try_cast(x AS INTEGER) IS NOT NULL FOR x IN f[1:2]])
+            WHEN NOT list_bool_and([regexp_full_match(x, '[+-]?[0-9]+') AND try_cast(x AS INTEGER) IS NOT NULL
+                                    FOR x IN f[1:2]])
                 THEN 'bad_integer'
             WHEN NOT list_bool_and([x IN ('?', 'NaN')
                                     OR (regexp_full_match(x, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')

@@ -40,7 +40,9 @@ def preview_pairs(spark: SparkSession, source: str, *, count: int = 50, output:
     return pairs
 
 
-def sample_raw_lines(spark: SparkSession, source: str, *, fraction: float = 0.02, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_raw_lines(
+    spark: SparkSession, source: str, *, fraction: float = 0.02, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Keep each raw line, whatever it holds, with probability ``fraction``."""
     return sampling.bernoulli(RawInput.open(spark, source, PAIRS).lines.select("pos", "line"), fraction, seed)
 

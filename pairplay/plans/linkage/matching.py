@@ -40,3 +40,8 @@ def match_clusters(spark: SparkSession, source: str) -> DataFrame:
 def cluster_contradictions(spark: SparkSession, source: str) -> DataFrame:
     """List the pairs flagged as non-matches although matches connect their records, for a person to settle."""
     return clusters.contradictions(read_pairs(spark, source))
+
+
+def cluster_cohesion(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how well each cluster holds together, to find persons merged by a thin chain or a placeholder record."""
+    return clusters.cohesion(read_pairs(spark, source))

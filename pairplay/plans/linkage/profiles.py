@@ -40,12 +40,16 @@ def score_stats_report(
     source: str,
     *,
     indexes: Sequence[int] = ALL_SCORES,
+    detailed: bool = False,
     strict: bool = False,
     quarantine: str | None = None,
 ) -> DataFrame:
-    """Summarise the present values of the scores at the zero-based ``indexes``, as figures and as text."""
+    """Summarise the present values of the scores at the zero-based ``indexes``, as figures and as text.
+
+    A ``detailed`` text also gives the sum of squares and the number of missing values.
+    """
     raw = RawInput.open(spark, source, PAIRS)
-    report = profiling.summarize(raw.rows(), indexes)
+    report = profiling.summarize(raw.rows(), indexes, detailed)
     set_malformed_aside(raw, strict=strict, quarantine=quarantine)
     return report
 

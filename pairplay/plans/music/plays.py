@@ -99,6 +99,13 @@ def canonicalize_plays(spark: SparkSession, source: str) -> DataFrame:
     return aliases.canonicalize(data.plays(), data.alias_map())
 
 
+def canonicalize_plays_through_chains(spark: SparkSession, source: str) -> DataFrame:
+    """Repair the play counts by following each alias to the end of its chain. Ids caught in a cycle stay."""
+    data = MusicData(spark, source)
+    final_ids = aliases.closure(data.alias_map()).where("NOT is_cyclic")
+    return aliases.canonicalize(data.plays(), final_ids.withColumnRenamed("final_id", "canonical_id"))
+
+
 def merge_new_plays(spark: SparkSession, source: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
     """Add newly delivered play files to the stored totals in ``output/merged_plays``, exactly once.
 

@@ -1,11 +1,14 @@
-"""Spark session set-up and concurrent actions."""
+"""Setting up a Spark session, and two conveniences on it."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
@@ -15,6 +18,13 @@ def build_session(name: str = "pairplay", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few rows. Passed as Arrow, it has a known size and needs no Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 4) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -1,7 +1,7 @@
 """A Parquet table with one row per key that is updated in all-or-nothing loads."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -15,21 +15,27 @@ _FULL, _CHANGES = "full", "changes"
 # Readers never have to combine more folders than this.
 _MAX_PARTS = 64
 
+# A long run keeps this many of its own full versions, so that reads in progress can finish.
+_FULL_VERSIONS_KEPT = 10
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A folder of numbered versions, each published by a single rename.
 
     ``combine`` reduces rows of ``schema`` to one per key, and must give the same result in any order
-    and grouping, as sums and maxima do. A load into a small table rewrites it. A load into a large
-    one stores only its changes, which ``read`` applies, and the table is rewritten once the changes
-    outweigh it; so the cost of a load follows the size of the load, not of the table. Versions before
-    the latest full one stay for readers that still use them.
+    and grouping, as sums and maxima do. A load into a small table rewrites it. A load into a large one
+    stores only its changes, which ``read`` applies, and the table is rewritten once the changes outweigh
+    it; so the cost of a load follows the size of the load, not of the table.
+
+    A long run, such as a stream, removes the superseded versions that it wrote itself. Those of earlier
+    runs stay, and so do all that record files.
     """
 
     folder: Location
     schema: str
     combine: Callable[[DataFrame], DataFrame]
+    _own_versions: list[Location] = field(default_factory=list, init=False, repr=False)
 
     def versions(self) -> list[str]:
         """The names of all finished versions, oldest first."""
@@ -78,11 +84,16 @@ class KeyedTable:
         return full <= max(limits.REWRITE_BYTES, sum(changes))
 
     def _publish(self, version: int, kind: str, rows: DataFrame, files: DataFrame | None = None) -> None:
-        with (self.folder / f"{version:010d}-{kind}").publishing() as draft:
+        target = self.folder / f"{version:010d}-{kind}"
+        with target.publishing() as draft:
             writes = [lambda: self.combine(rows).write.parquet((draft / "rows").path)]
             if files is not None:
                 writes.append(lambda: files.write.parquet((draft / "files").path))
             run_together(self.folder.spark, writes)
+        if files is None:
+            self._own_versions.append(target)
+        while sum(own.name.endswith(_FULL) for own in self._own_versions[1:]) >= _FULL_VERSIONS_KEPT:
+            self._own_versions.pop(0).withdraw()
 
     def _current_parts(self) -> list[Location]:
         """The rows of the latest full version, followed by those of all later changes."""

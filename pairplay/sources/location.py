@@ -18,6 +18,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str | PathLike | Location):
         self.spark = spark
         self.path = str(path)
+        self._published_here = False
 
     def __str__(self) -> str:
         return self.path
@@ -25,6 +26,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -109,6 +114,13 @@ class Location:
         draft = parent / f"_draft-{uuid.uuid4().hex}"
         yield draft
         draft.move_to(self)
+        self._published_here = True
+
+    def withdraw(self) -> None:
+        """Remove an output again. Only the very object that published it in this run may do so."""
+        if not self._published_here:
+            raise PermissionError(f"{self} was not published by this run")
+        self._system.delete(self._path, True)
 
     def publish_parquet(self, rows: DataFrame) -> DataFrame:
         """Publish the rows here as a Parquet table and return the stored copy."""

@@ -69,7 +69,7 @@ INPUTS = {table.name: table for table in (*_LINE_INPUTS, PLAY_COUNTS, USER_FACTO
 
 def is_parquet(location: Location) -> bool:
     """Whether the location is a Parquet file or a folder of them."""
-    return location.path.rstrip("/").endswith(".parquet") or location.count("*.parquet") > 0
+    return location.name.endswith(".parquet") or location.count("*.parquet") > 0
 
 
 def spread_small_file(rows: DataFrame, location: Location) -> DataFrame:

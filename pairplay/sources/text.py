@@ -4,12 +4,13 @@ import posixpath
 import re
 from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pairplay import limits
 from pairplay.functions.expressions import named
+from pairplay.session import small_table
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import stage
 
@@ -25,6 +26,10 @@ _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 _SPLIT = ["path", "split_start", "split_length"]
 
+# When a file was last changed, in UTC whatever the session's time zone.
+_FILE_TIME = """
+    timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01') AS file_time"""
+
 
 def read_text_lines(source: Location, skip: DataFrame | None = None) -> DataFrame:
     """Read a file or a folder of files as ``pos, file_name, file_time, line_no, line``.
@@ -46,7 +51,7 @@ def read_text_lines(source: Location, skip: DataFrame | None = None) -> DataFram
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "_metadata.file_block_length AS split_length",
-        "unix_micros(_metadata.file_modification_time) AS modified",
+        _FILE_TIME,
         "monotonically_increasing_id() AS row_id",
         "value AS line",
     )
@@ -61,13 +66,24 @@ def read_text_lines(source: Location, skip: DataFrame | None = None) -> DataFram
         .selectExpr(
             f"shiftleft(file_no, {LINE_NUMBER_BITS}) + line_no AS pos",
             "file_name",
-            "timestampadd(MICROSECOND, modified, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS file_time",
+            "file_time",
             "line_no",
             "line",
         )
     )
 
 
+def stream_text_lines(reader: DataStreamReader, folder: Location) -> DataFrame:
+    """The lines of arriving text files. A stream has no second pass, so ``pos`` and ``line_no`` are null."""
+    return reader.text(folder.path).selectExpr(
+        "bigint(NULL) AS pos",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        _FILE_TIME,
+        "bigint(NULL) AS line_no",
+        "value AS line",
+    )
+
+
 def _pin_split_size(spark: SparkSession) -> None:
     """By default the split size follows the number of live executors; both passes must see the same one."""
     setting = "spark.sql.files.minPartitionNum"
@@ -87,11 +103,8 @@ def _list_files(source: Location, uris: list[str]) -> DataFrame:
     paths = [urlsplit(uri).path for uri in uris]
     names = [file_name(path) for path in paths]
     numbers = {name: number for number, name in enumerate(sorted(set(names)))}
-    listing = pa.table(
-        [uris, paths, names, [numbers[name] for name in names]],
-        schema=pa.schema({"uri": pa.string(), "uri_path": pa.string(), "file_name": pa.string(), "file_no": pa.int64()}),
-    )
-    return source.spark.createDataFrame(listing)
+    listing = zip(uris, paths, names, map(numbers.get, names))
+    return small_table(source.spark, listing, "uri STRING, uri_path STRING, file_name STRING, file_no BIGINT")
 
 
 def _number_splits(lines: DataFrame, files: DataFrame) -> DataFrame:

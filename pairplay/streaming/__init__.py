@@ -1,9 +1,10 @@
-"""Jobs that keep a stored result current while Parquet files of input rows arrive.
+"""Jobs that keep a stored result current while files of input arrive.
 
 ``source`` is a data folder or the folder in which the files arrive. ``output`` is the job's own folder,
 with its result and its checkpoint; a job that is started on it again resumes where it stopped, and
 takes in every file exactly once. By default a job catches up with the files that are there and returns
 the stored result. With ``poll_seconds`` it keeps watching for more.
 
+Files are Parquet with the input's declared schema, or plain text; streamed text has no ``pos``.
 No job has a watermark: late and undated input always counts.
 """

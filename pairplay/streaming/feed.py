@@ -11,12 +11,16 @@ from pairplay.operators.ingest import LineFormat
 from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import output_location
-from pairplay.sources.tables import Input
+from pairplay.sources.tables import Input, is_parquet
+from pairplay.sources.text import stream_text_lines
 
-# A backlog is worked off in at least this many batches, so that a stop loses only a part of the work.
+# A backlog is worked off in about this many batches, so that a stop loses only a part of the work.
 _BACKLOG_BATCHES = 3
 _MOST_FILES_PER_BATCH = 10_000
 
+# By default Spark silently ignores a file that is a week older than the newest it has seen.
+_FOREVER = "36500d"
+
 _BYTES_PER_REPLAYED_FILE = 256 << 10
 
 
@@ -29,9 +33,16 @@ class Feed:
         inbox = table.locate(Location(spark, source))
         if inbox.is_file():
             inbox = self._replay(inbox, table)
-        backlog = math.ceil(inbox.count("[!_.]*") / _BACKLOG_BATCHES)
-        files_per_batch = _MOST_FILES_PER_BATCH if poll_seconds else min(max(backlog, 1), _MOST_FILES_PER_BATCH)
-        self.rows = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox.path)
+        waiting = inbox.count("[!_.]*")
+        files_per_batch = min(max(math.ceil(waiting / _BACKLOG_BATCHES), 1), _MOST_FILES_PER_BATCH)
+        reader = spark.readStream.options(
+            maxFilesPerTrigger=_MOST_FILES_PER_BATCH if poll_seconds else files_per_batch, maxFileAge=_FOREVER
+        )
+        self.is_text = inbox.name == table.text_name or bool(table.text_name and waiting and not is_parquet(inbox))
+        if self.is_text:
+            self.rows = stream_text_lines(reader, inbox)
+        else:
+            self.rows = reader.schema(table.schema).parquet(inbox.path)
 
     def _replay(self, archive: Location, table: Input) -> Location:
         """A stream cannot take part of a file, so an archive in a single file is dealt out to several, once."""
@@ -39,7 +50,7 @@ class Feed:
         if not inbox.exists():
             cores = archive.spark.sparkContext.defaultParallelism
             files_per_batch = min(math.ceil(archive.size() / _BACKLOG_BATCHES / _BYTES_PER_REPLAYED_FILE), cores)
-            inbox.publish_parquet(archive.read_parquet(table.schema).repartition(_BACKLOG_BATCHES * files_per_batch))
+            inbox.publish_parquet(table.read(archive).repartition(_BACKLOG_BATCHES * files_per_batch))
         return inbox
 
     def appending(self, rows: DataFrame, name: str) -> DataStreamWriter:

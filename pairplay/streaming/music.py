@@ -78,6 +78,8 @@ def stream_alias_map(
 ) -> DataFrame:
     """Keep ``alias_map`` current as corrections arrive. The greatest ``pos`` wins, whatever the order of arrival."""
     feed = Feed(spark, source, ALIAS_LINES, output, poll_seconds)
+    if feed.is_text:
+        raise ValueError("corrections must arrive as Parquet files, whose pos tells which of two is the later")
     table = KeyedTable(feed.folder / "alias_map", aliases.MAP_SCHEMA, aliases.resolve)
     feed.run({"alias_map": feed.upserting(table, ALIASES.parse)})
     return table.read()
@@ -92,11 +94,13 @@ def stream_recommend_requests(
     model: str = CURRENT,
     store: str | None = None,
     count: int = LIST_LENGTH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Append to ``answers`` the best artists for each arriving request whose user the model knows.
 
-    A retry may come at any time, so the ids of all requests are remembered, in state kept on disk. A
-    user who is asked about many times in a batch is scored once.
+    A user who is asked about many times in a batch is scored once. A retry may come at any time, so the
+    ids of all requests are remembered, on disk, in ``state_partitions`` parts: by default one per core.
+    The first run fixes that number for good.
     """
     loaded = MusicData(spark, source).model(model, store)
     catalogue = VectorSearch(loaded.artists)
@@ -115,5 +119,7 @@ def stream_recommend_requests(
             requests.unpersist()
 
     attempts = feed.rows.where("user_id IS NOT NULL").select("request_id", "user_id")
-    feed.run({"answers": attempts.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)}, _STATE_ON_DISK)
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    answering = attempts.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)
+    feed.run({"answers": answering}, settings=_STATE_ON_DISK | partitions)
     return spark.read.schema(_ANSWER_SCHEMA).parquet(answers.path, recursiveFileLookup=True)

@@ -67,19 +67,24 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     plays = [f"{skewed(users)} {skewed(artists)} {count()}" for _ in range(300)]
     plays += ["1 2 3 ", "+01 002 +3   ", "90 91 0", "92 93 -1", "", " ", "1 2", "1 2 3 4", "1  2 3", " 1 2 3", "1  2"]
-    plays += ["1\t2\t3", "1 2 3\t", "1 2 3.5", "x 2 3", "1 2 2147483648", "1 2 \u0663", "1 2 3\u2028", "1 2 3\u00a0", "1 2 -"]
+    plays += ["1\t2\t3", "1 2 3\t", "1 2 3.5", "x 2 3", "1 2 2147483648"]
+    plays += ["1 2 \u0663", "1 2 3\u2028", "1 2 3\u00a0", "1 2 -"]
 
     counts = [(sometimes(skewed(wide_users)), sometimes(skewed(wide_artists)), sometimes(count())) for _ in range(500)]
     counts += [(user, artist, 1) for user in (2, 38) for artist in wide_artists[:-3]]
-    counts += [(4, artist, 1000) for artist in [*wide_artists, 500]] + [(60, 5, 0), (61, 200, -1), (6, 201, 3), (6, 201, -3)]
+    counts += [(4, artist, 1000) for artist in [*wide_artists, 500]]
+    counts += [(60, 5, 0), (61, 200, -1), (6, 201, 3), (6, 201, -3)]
 
     aliases = [f"{i}\t{i + 1}" for i in range(100, 190)] + [f"{i}\t1" for i in range(300, 340)]
-    aliases += ["9\t8", "8\t7", "09\t+8", "20\t21", "20\t22", "30\t30", "31\t30", "40\t41", "41\t42", "42\t40", "43\t40"]
+    aliases += ["9\t8", "8\t7", "09\t+8", "20\t21", "20\t22", "30\t30", "31\t30"]
+    aliases += ["40\t41", "41\t42", "42\t40", "43\t40"]
     aliases += ["50\t999\tnote", "51\t1\t", "\t8", "", "\t", "9", "9\t", "x\t8", " 9\t8", "9\t 8", "9\t2147483648"]
 
-    names = [f"{i}\tBand {i % 23}" for i in range(1, 55)] + ["3\tSecond name", "55\t", "55\tToo late", "56\t \x00\x1f\t"]
-    names += ["57\t  BAND \t 1 ", "58\tCafé", "59\tCAFE\u0301", "60\tCafe", "61\t\u00a0Band 1\u3000", '62\t"q" \\ 🎵\x01x']
-    names += ["+063\tA\u2028B\u0085", "-7\t" + "long " * 1000, "64 No tab", "x\tName", "\tName", " 65\tName", "2147483648\tN", ""]
+    names = [f"{i}\tBand {i % 23}" for i in range(1, 55)]
+    names += ["3\tSecond name", "55\t", "55\tToo late", "56\t \x00\x1f\t"]
+    names += ["57\t  BAND \t 1 ", "58\tCafé", "59\tCAFE\u0301", "60\tCafe", "61\t\u00a0Band 1\u3000"]
+    names += ['62\t"q" \\ 🎵\x01x', "+063\tA\u2028B\u0085", "-7\t" + "long " * 1000]
+    names += ["64 No tab", "x\tName", "\tName", " 65\tName", "2147483648\tN", ""]
 
     requests = [
         (i, sometimes(datetime(2024, 3, 1 + i % 28)), sometimes(skewed(wide_users)), sometimes(skewed(wide_artists)))
@@ -108,13 +113,17 @@ def _awkward_pair_lines(rng: random.Random) -> list[str]:
     chain = rng.sample(range(1000, 1100), 100)
     lines = [scored(a, b, True) for a, b in zip(chain, chain[1:])] + [scored(0, i, True) for i in range(200, 260)]
     lines += [scored(rng.randrange(40), rng.randrange(40), rng.random() < 0.1) for _ in range(200)]
-    lines += [scored(chain[0], chain[-1], False), scored(200, 0, False), scored(900, 900, False), scored(901, 901, True)]
-    lines += [scored(901, 901, False), pair_line("+07", "-2147483648"), pair_line(2147483647, "000000000001")]
-    lines += [pair_line(70, 71, score) for score in (".5", "5.", "5E-1", " 0.5  ", "+0.50", "-3", "1e2", "0", "-0", "NaN")]
-    lines += [pair_line(1, 2, score) for score in ("", " ?", "nan", "inf", "1e999", "9" * 400, "1d", "0x1", ".", "1\t", "\uff11")]
-    lines += [pair_line(1, 2, flag=flag) for flag in ("tRuE", "false,", "true," + "x" * 8000, "1", "yes", "true ", "fal\u017fe")]
+    lines += [scored(chain[0], chain[-1], False), scored(200, 0, False), scored(900, 900, False)]
+    lines += [scored(901, 901, True), scored(901, 901, False)]
+    lines += [pair_line("+07", "-2147483648"), pair_line(2147483647, "000000000001")]
+    good_scores = [".5", "5.", "5E-1", " 0.5  ", "+0.50", "-3", "1e2", "0", "-0", "NaN"]
+    bad_scores = ["", " ?", "nan", "inf", "1e999", "9" * 400, "1d", "0x1", ".", "1\t", "\uff11"]
+    flags = ["tRuE", "false,", "true," + "x" * 8000, "1", "yes", "true ", "fal\u017fe"]
+    lines += [pair_line(70, 71, score) for score in good_scores] + [pair_line(1, 2, score) for score in bad_scores]
+    lines += [pair_line(1, 2, flag=flag) for flag in flags]
     lines += [pair_line(1, 2, flag="true\u2028"), pair_line(" 1", 2), pair_line(1, 2147483648), pair_line("1.0", 2)]
-    lines += ["id_1,id_2", pair_line(1, 2) + ",id_1", "ID_1,ID_2", "", "", " \t", "1;2;3", "," * 11, "1,2,1,1,1,1,1,1,1,1,true"]
+    lines += ["id_1,id_2", pair_line(1, 2) + ",id_1", "ID_1,ID_2"]
+    lines += ["", "", " \t", "1;2;3", "," * 11, "1,2,1,1,1,1,1,1,1,1,true"]
     rng.shuffle(lines)
     return lines + lines[:10]
 

@@ -57,7 +57,8 @@ def test_listener_estimates_count_a_user_in_both_inputs_once(spark, folder):
             users[artist].append(user)
     estimates = plays.approx_artist_listeners(spark, folder).collect()
     assert {artist: n_rows for artist, n_rows, _ in estimates} == {artist: len(rows) for artist, rows in users.items()}
-    assert all(listeners == pytest.approx(len(set(users[artist])), rel=0.05, abs=1) for artist, _, listeners in estimates)
+    for artist, _, listeners in estimates:
+        assert listeners == pytest.approx(len(set(users[artist])), rel=0.05, abs=1)
 
 
 def test_approximate_lists_are_nearly_the_exact_ones_with_true_scores(spark, folder):

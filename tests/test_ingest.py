@@ -100,7 +100,9 @@ def test_a_strict_failure_names_the_file_and_line(spark, tmp_path):
         ingestion.ingest_plays(spark, str(tmp_path / "plays.txt"), strict=True)
 
 
-@pytest.mark.parametrize("name", ["ingest_pairs", "ingest_plays", "ingest_aliases", "sample_pairs", "score_stats_report"])
+@pytest.mark.parametrize(
+    "name", ["ingest_pairs", "ingest_plays", "ingest_aliases", "sample_pairs", "score_stats_report"]
+)
 def test_lines_set_aside_are_kept_with_their_position(spark, awkward, tmp_path, name):
     JOBS[name](spark, awkward, quarantine=str(tmp_path / "bad"))
     kept = rows_of(read_quarantine(Location(spark, tmp_path / "bad")).drop("file_name", "line_no"))

@@ -38,8 +38,8 @@ def test_best_items_are_those_of_a_full_sort(search, count, decimals):
         expected += [(query, place, ids[item], scores[item]) for place, item in enumerate(best, 1)]
 
     rows, columns = np.nonzero(banned)
-    block, floors = matrices.arrange_items(ids, items), np.full(len(queries), -np.inf)
-    found = matrices.best_items(block, np.arange(len(queries)), queries, (rows, ids[columns]), floors, count, decimals)
+    block, ranking = matrices.arrange_items(ids, items), matrices.Ranking(count, decimals)
+    found = matrices.best_items(block, np.arange(len(queries)), queries, (rows, ids[columns]), ranking)
     assert list(zip(*found.to_pydict().values())) == expected
 
 

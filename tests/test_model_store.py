@@ -10,6 +10,7 @@ from pairplay.errors import IncompleteOutputError, ModelNotFoundError
 from pairplay.jobs import JOBS
 from pairplay.sources.location import Location
 from pairplay.sources.models import Model, ModelStore
+from pairplay.sources.tables import ARTIST_FACTORS, USER_FACTORS
 from tests.checks import assert_same_rows, defined_rows, rows_of
 from tests.stops import Stop, stop_at
 
@@ -22,8 +23,8 @@ def store(spark, tmp_path):
 
 
 def model_of(spark, user_features=(1.0, 2.0)):
-    users = spark.createDataFrame([(1, user_features and list(user_features))], "user_id BIGINT, features ARRAY<DOUBLE>")
-    return Model(users, spark.createDataFrame([(1, [0.0, 0.0])], "artist_id BIGINT, features ARRAY<DOUBLE>"))
+    users = spark.createDataFrame([(1, user_features and list(user_features))], USER_FACTORS.schema)
+    return Model(users, spark.createDataFrame([(1, [0.0, 0.0])], ARTIST_FACTORS.schema))
 
 
 def test_the_rank_is_stored_and_the_name_is_taken(spark, store, tmp_path):

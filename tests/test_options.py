@@ -1,5 +1,7 @@
 """Jobs with other than their default parameters, and the command line."""
 
+from itertools import permutations
+
 import pytest
 
 from pairplay import cli
@@ -24,8 +26,15 @@ def test_the_summary_rounds_halves_away_from_zero(spark, tmp_path):
     assert row.summary == "(count: 2, mean: 1000.000000, stdev: 1000.007813, max: 2000.007813, min: -0.007813)"
 
 
+def test_the_detailed_summary_adds_the_squares_and_the_gaps(spark, tmp_path):
+    folder = write_folder(tmp_path, pair_lines=filed([pair_line(1, 2, score) for score in ("1", "?", "3", "5")]))
+    (row,) = profiles.score_stats_report(spark, folder, indexes=[0], detailed=True).collect()
+    assert row.summary.startswith("stats: (count: 3, mean: 3.0") and row.summary.endswith(") sum(x^2): 35.0 NaN: 1")
+
+
 def test_gaps_take_the_chosen_fill(spark, tmp_path):
-    filled = scoring.fill_missing_scores(spark, write_folder(tmp_path, pair_lines=filed([pair_line(1, 2, "NaN")])), fill=-1)
+    folder = write_folder(tmp_path, pair_lines=filed([pair_line(1, 2, "NaN")]))
+    filled = scoring.fill_missing_scores(spark, folder, fill=-1)
     assert rows_of(filled) == [(0, [-1, -1, 1, -1, 1, 0, 1, 1, 0], 3)]
 
 
@@ -51,7 +60,7 @@ def test_the_command_line_runs_a_job_with_options(spark, tiny, tmp_path, capsys)
 
 def test_the_command_line_trains_on_text_files_and_checks_the_model(spark, tmp_path, capsys):
     # Two made-up circles of listeners, in which everybody has heard all but one of their circle's artists.
-    heard = [f"{user} {artist} 5\n" for user in range(12) for artist in range(12) if user // 6 == artist // 6 and user != artist]
+    heard = [f"{user} {artist} 5\n" for circle in (range(6), range(6, 12)) for user, artist in permutations(circle, 2)]
     (tmp_path / "user_artist_data.txt").write_text("".join(heard))
     (tmp_path / "artist_data.txt").write_text("".join(f"{artist}\tArtist {artist}\n" for artist in range(12)))
     (tmp_path / "artist_alias.txt").write_text("")

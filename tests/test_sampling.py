@@ -10,7 +10,7 @@ from pairplay.operators import sampling
 from pairplay.plans.linkage import browsing
 from pairplay.plans.music import plays, recommendations
 from tests.checks import assert_same_rows, defined_rows, rows_of, within_sampling_error
-from tests.datasets import filed, numbered, pair_line, write_folder
+from tests.datasets import filed, pair_line, write_folder
 
 SAMPLERS = [
     (sampling.bernoulli, 0.3),
@@ -125,7 +125,8 @@ def test_a_random_spot_check_is_one_users_part_of_the_full_one(spark, awkward):
 
 
 def test_a_random_spot_check_weighs_users_by_rows_not_plays(spark, tmp_path):
-    rows = [(pos, 1, 5, 1) for pos in range(2000)] + [(2000, 2, 5, 10**9)] + [(pos, 3, 5, 1) for pos in range(3000, 9000)]
+    rows = [(pos, 1, 5, 1) for pos in range(2000)] + [(2000, 2, 5, 10**9)]
+    rows += [(pos, 3, 5, 1) for pos in range(3000, 9000)]
     vectors = [(i, [1.0] * 10) for i in (1, 2, 5)]
-    folder = write_folder(tmp_path, play_counts=rows, user_factors=vectors, artist_factors=vectors, artist_lines=numbered([]))
+    folder = write_folder(tmp_path, play_counts=rows, user_factors=vectors, artist_factors=vectors, artist_lines=[])
     assert {recommendations.random_spot_check(spark, folder, seed=seed).first().user_id for seed in range(3)} == {1}

@@ -70,7 +70,9 @@ def test_score_reports_scan_one_column_once_and_stay_in_the_jvm(spark, tiny, nam
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-@pytest.mark.parametrize("name", ["ingest_pairs", "sample_pairs_with_replacement", "standardize_scores", "recommend_top_n"])
+@pytest.mark.parametrize(
+    "name", ["ingest_pairs", "sample_pairs_with_replacement", "standardize_scores", "recommend_top_n"]
+)
 def test_row_by_row_jobs_do_not_shuffle(spark, tiny, name):
     assert "Exchange" not in executed_plan(JOBS[name](spark, tiny))
 

@@ -9,6 +9,7 @@ from pairplay.errors import IncompleteOutputError, ReconciliationError
 from pairplay.operators import listening, profiling
 from pairplay.plans.linkage import matching, profiles
 from pairplay.plans.music import modelling, plays
+from pairplay.sources import keyed_table
 from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.location import Location
 from tests.checks import assert_same_rows, defined_rows, rows_of
@@ -104,7 +105,8 @@ def test_a_half_written_training_table_is_refused(spark, tiny, tmp_path):
 def test_training_inputs_may_lie_anywhere(spark, tmp_path):
     (tmp_path / "p").write_text("1 9 3\n1 8 4\n")
     (tmp_path / "a").write_text("9\t8\n")
-    table = modelling.prepare_training_table(spark, str(tmp_path), play_path=f"{tmp_path}/p", alias_path=f"{tmp_path}/a")
+    paths = {"play_path": f"{tmp_path}/p", "alias_path": f"{tmp_path}/a"}
+    table = modelling.prepare_training_table(spark, str(tmp_path), **paths)
     assert rows_of(table) == [(1, 8, 7)]
 
 
@@ -114,5 +116,18 @@ def test_a_large_table_takes_small_loads_without_being_rewritten(spark, tmp_path
     for size in (20_000, 10, 10, 30_000, 10):
         table.upsert(spark.range(size).selectExpr("id AS user_id", "id AS artist_id", "1L AS plays"))
         assert table.read().where("user_id = 0").first().plays == len(table.versions())
-    assert [version.partition("-")[2] for version in table.versions()] == ["full", "changes", "changes", "changes", "full"]
+    kinds = [version.partition("-")[2] for version in table.versions()]
+    assert kinds == ["full", "changes", "changes", "changes", "full"]
     assert tuple(table.read().selectExpr("count(*)", "sum(plays)").first()) == (30_000, 50_030)
+
+
+def test_a_long_run_removes_only_its_own_superseded_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_FULL_VERSIONS_KEPT", 2)
+    for loads in (1, 4):
+        table = KeyedTable(Location(spark, tmp_path), listening.TOTALS_SCHEMA, listening.sum_plays)
+        for _ in range(loads):
+            table.upsert(spark.sql("SELECT 1L AS user_id, 2L AS artist_id, 1L AS plays"))
+    assert [int(version.partition("-")[0]) for version in table.versions()] == [0, 3, 4]
+    assert rows_of(table.read()) == [(1, 2, 5)]
+    with pytest.raises(PermissionError):
+        (table.folder / table.versions()[0]).withdraw()

@@ -1,5 +1,10 @@
 """Streams take in every file exactly once, whatever the order of arrival and wherever they are stopped."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timezone
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -74,7 +79,8 @@ def test_streams_quarantine_malformed_lines_once(spark, awkward, tmp_path, name)
     for _ in range(2):
         JOBS[name](spark, awkward, output=str(tmp_path))
     held = read_quarantine(Location(spark, tmp_path / "quarantine")).drop("file_name", "line_no")
-    assert_same_rows(held, [row for row in defined_rows("quarantine_bad_lines", awkward) if row[0] == STREAMED_TABLES[name]])
+    unusable = defined_rows("quarantine_bad_lines", awkward)
+    assert_same_rows(held, [row for row in unusable if row[0] == STREAMED_TABLES[name]])
 
 
 def test_the_profile_is_published_after_each_batch(spark, tiny, tmp_path):
@@ -88,3 +94,36 @@ def test_a_streamed_training_table_can_be_trained_on(spark, tiny, tmp_path):
     JOBS["stream_training_table"](spark, tiny, output=str(tmp_path))
     table = JOBS["prepare_training_table"](spark, "nowhere", output=str(tmp_path))
     assert_same_rows(table, defined_rows("prepare_training_table", tiny))
+
+
+def test_text_files_are_streamed_and_credited_to_the_day_they_were_written(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    (tmp_path / "in").mkdir()
+    for name, month in (("new.txt", 9), ("very late.txt", 3)):
+        (tmp_path / "in" / name).write_text("1 7 2\n2 7 3\nbroken\n")
+        written = datetime(2024, month, 1, 23, tzinfo=timezone.utc).timestamp()
+        os.utime(tmp_path / "in" / name, (written, written))
+        daily = JOBS["stream_daily_artist_plays"](spark, str(tmp_path / "in"), output=str(tmp_path / "out"))
+    assert_same_rows(daily, [(date(2024, month, 1), 7, 2, 5) for month in (3, 9)])
+
+
+def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    write_table(tmp_path / "in/0.parquet", "alias_lines", [(5, "9\t8")])
+    write_table(tmp_path / "later.parquet", "alias_lines", [(4, "9\t7"), (6, "3\t2")])
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 60
+        while not (tmp_path / f"out/checkpoints/alias_map/commits/{batch}").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_alias_map"], spark, f"{tmp_path}/in", output=f"{tmp_path}/out", poll_seconds=1)
+        try:
+            wait_for(0)
+            (tmp_path / "later.parquet").rename(tmp_path / "in/1.parquet")
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_same_rows(job.result(), [(9, 8, 5), (3, 2, 6)])
