@@ -11,7 +11,7 @@ _QUERIES_AT_ONCE = 256
 _FIRST_ITEMS, _MOST_ITEMS = 512, 4096
 
 # No temporary array holds many more numbers than this.
-_CELLS_AT_ONCE = 1 << 21
+CELLS_AT_ONCE = 1 << 21
 
 # A generous bound on the relative rounding error of a matrix product.
 _ROUNDING = 1e-12
@@ -177,7 +177,7 @@ def count_beaten(queries: np.ndarray, items: np.ndarray, marks: pa.ListArray) ->
     low, high = (bound.to_numpy() for bound in marks.flatten().flatten())
     ends = np.r_[0, np.cumsum(marks.value_lengths().to_numpy())]
     beaten = np.zeros(len(queries))
-    step = max(1, _CELLS_AT_ONCE // max(len(items), 1))
+    step = max(1, CELLS_AT_ONCE // max(len(items), 1))
     for start in range(0, len(queries), step):
         for row, scores in enumerate(queries[start : start + step] @ items.T, start):
             scores.sort()
@@ -193,7 +193,7 @@ def normal_equations(vectors: np.ndarray, picks: np.ndarray, boosts: np.ndarray,
     equations = np.empty((len(sizes), rank, rank + 1))
     for size in np.unique(sizes):
         alike = np.flatnonzero(sizes == size)
-        for groups in np.array_split(alike, 1 + len(alike) * int(size) * rank // _CELLS_AT_ONCE):
+        for groups in np.array_split(alike, 1 + len(alike) * int(size) * rank // CELLS_AT_ONCE):
             members = starts[groups, None] + np.arange(size)
             y = vectors[picks[members]]
             boosted = y * boosts[members][:, :, None]

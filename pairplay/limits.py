@@ -3,7 +3,7 @@
 Each is compared with a measured size, and each has an exact, fully distributed way beyond it.
 """
 
-# A factor table is broadcast as a matrix up to this size. Beyond it, it is joined or cut into tiles.
+# A factor table is broadcast as a matrix up to this size. Beyond it, each task is sent a part of it.
 BROADCAST_BYTES = 64 << 20
 
 # A table with one row per file or split is broadcast up to this many rows, and joined by shuffle beyond.

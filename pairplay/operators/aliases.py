@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from pairplay.functions.expressions import named
-from pairplay.operators.skew import skew_join
+from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
 MAP_SCHEMA = "alias_id BIGINT, canonical_id BIGINT, pos BIGINT"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairplay.functions.expressions import named
-from pairplay.operators.skew import skew_join
+from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
 _BLANKS = re.compile(r"[ \t]+")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pairplay import limits
 from pairplay.functions.expressions import named
 from pairplay.operators.pair_versions import PAIR_KEY
-from pairplay.operators.skew import skew_join
+from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
 

@@ -10,7 +10,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pairplay import limits
@@ -21,6 +21,11 @@ _SCORES_WORTH_A_TASK = 20_000_000
 _MOST_TASKS = 20_000
 
 
+def vectors_per_task(rank: int) -> int:
+    """How many vectors of this rank, with their ids, may be broadcast or sent to one task."""
+    return limits.BROADCAST_BYTES // (8 * (rank + 1))
+
+
 @dataclass(frozen=True)
 class Factors:
     """A table whose first column is an id and which has ``features``, with a measured bound on its size."""
@@ -34,14 +39,9 @@ class Factors:
         count, rank = table.selectExpr("count(*)", "coalesce(max(size(features)), 0)").first()
         return cls(table, count, rank)
 
-    @property
-    def broadcast_capacity(self) -> int:
-        """How many vectors of this rank, with their ids, may be broadcast."""
-        return limits.BROADCAST_BYTES // (8 * (self.rank + 1))
-
     @property
     def fits_broadcast(self) -> bool:
-        return self.count <= self.broadcast_capacity
+        return self.count <= vectors_per_task(self.rank)
 
     def for_broadcast(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids in ascending order and their vectors. A table beyond the limit is refused."""
@@ -50,6 +50,13 @@ class Factors:
         rows = self.table.toArrow().sort_by(self.table.columns[0])
         return rows.column(0).to_numpy(), to_matrix(rows["features"], self.rank)
 
+    def gram(self) -> np.ndarray:
+        """The rank by rank matrix of ``gram_cells``."""
+        matrix = np.zeros((self.rank, self.rank))
+        for i, j, value in gram_cells(self.table).collect():
+            matrix[i, j] = value
+        return matrix
+
 
 def gram_cells(table: DataFrame) -> DataFrame:
     """``i, j, value``: the sum over all vectors of feature i times feature j, which is rank² rows."""
@@ -70,38 +77,36 @@ def map_tiles(
 ) -> DataFrame:
     """Run ``task(queries, items, links)`` on every tile of a blocked matrix product.
 
-    Both sides, keyed by ``query`` and ``item``, are hashed into blocks of bounded size. Each ``query,
-    item`` link goes to the one tile that holds both its ends. Only vectors are shuffled: the scores
-    stay inside the task, which reduces them to a few rows per query.
+    Both sides, keyed by ``query`` and ``item``, are hashed into blocks of bounded size. Only vectors are
+    shuffled: the scores stay inside the task, which reduces them to a few rows per query. Each ``query,
+    item`` link goes to the one tile that holds both its ends, where a query's items are its set ``linked``.
     """
     down, across = _grid(queries, items)
-    row, column = f"pmod(xxhash64(query), {down})", f"pmod(xxhash64(item), {across})"
+    # Tiles are numbered row by row. A query goes to all tiles of a row, and an item to all of a column.
+    first, column = f"pmod(xxhash64(query), {down}) * {across}", f"pmod(xxhash64(item), {across})"
     tile_count = down * across
-    if links is not None:
-        # Spark hands long runs of null arrays to Python very slowly, but not empty ones.
-        links = links.withColumn("features", F.expr("CAST(array() AS ARRAY<DOUBLE>)"))
-    placements = [
-        (queries.table, f"explode(sequence({row} * {across}, {row} * {across} + {across - 1}))"),
-        (items.table, f"explode(sequence({column}, {tile_count - 1}L, {across}L))"),
-        (links, f"{row} * {across} + {column}"),
-    ]
     placed = [
-        rows.selectExpr("*", f"{role} AS role", f"{tile} AS tile")
-        for role, (rows, tile) in enumerate(placements)
-        if rows is not None
+        queries.table.selectExpr("*", "0 AS role", f"explode(sequence({first}, {first} + {across - 1})) AS tile"),
+        items.table.selectExpr("*", "1 AS role", f"explode(sequence({column}, {tile_count - 1}L, {across}L)) AS tile"),
     ]
+    if links is not None:
+        sets = links.groupBy("query", *named(tile=f"{first} + {column}")).agg(*named(linked="collect_set(item)"))
+        # Spark hands long runs of null arrays to Python very slowly, but not empty ones.
+        placed = [side.withColumn("linked", F.expr("CAST(array() AS ARRAY<BIGINT>)")) for side in placed]
+        placed.append(sets.selectExpr("*", "2 AS role", "CAST(array() AS ARRAY<DOUBLE>) AS features"))
 
     def run(tile: pa.Table) -> pa.Table:
         return pa.table(task(*(tile.filter(pc.equal(tile["role"], role)) for role in range(3))))
 
-    tasks = min(tile_count, _MOST_TASKS)
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), placed)
-        .withColumn("task", F.expr(f"int(tile % {tasks})"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "tile")
-        .applyInArrow(run, schema)
-    )
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), placed)
+    return deal_groups(together, "tile", tile_count).applyInArrow(run, schema)
+
+
+def deal_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a ``number`` below ``count``, dealing the groups to tasks in turn. Hashing would leave some idle."""
+    tasks = min(count, _MOST_TASKS)
+    dealt = rows.withColumn("task", F.expr(f"int({number} % {tasks})"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", number)
 
 
 def _grid(queries: Factors, items: Factors) -> tuple[int, int]:

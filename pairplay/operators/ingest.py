@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pairplay.errors import MalformedLineError
 from pairplay.functions import fields
@@ -21,8 +22,7 @@ class LineFormat:
 
     ``faults`` maps each reason for which a line gives no row to its condition; the first that holds
     counts. ``everyday`` is a pattern that only well-formed lines match, and spares nearly all of them
-    those field-by-field checks. Lines with a ``tolerated`` fault never fail a strict job. A format
-    ``is_costly`` if parsing a line takes longer than shuffling it.
+    those field-by-field checks. Lines with a ``tolerated`` fault never fail a strict job.
     """
 
     table: str
@@ -30,7 +30,6 @@ class LineFormat:
     faults: Mapping[str, str]
     columns: Mapping[str, str]
     tolerated: Sequence[str] = ()
-    is_costly: bool = False
 
     @property
     def fault(self) -> str:
@@ -39,17 +38,20 @@ class LineFormat:
         return f"CASE WHEN line RLIKE r'{self.everyday}' THEN NULL {checks} END"
 
     def parse(self, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """One typed row per well-formed line, after ``pos`` and the columns to ``keep``."""
+        """One typed row per well-formed line, after the columns to ``keep``."""
         typed = (f"{value} AS {name}" for name, value in self.columns.items())
-        return lines.where(f"{self.fault} IS NULL").selectExpr("pos", *keep, *typed)
+        return lines.where(f"{self.fault} IS NULL").selectExpr(*keep, *typed)
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """Every line that gives no row, headers apart, as a row of the quarantine."""
-        return self._faulty(lines, ignore=[_HEADER])
+        judged = lines.selectExpr(
+            f"'{self.table}' AS source_table", "pos", "file_name", "line_no", "line", f"{self.fault} AS reason"
+        )
+        return judged.where(f"reason != '{_HEADER}'")
 
     def require_well_formed(self, lines: DataFrame) -> None:
-        """Raise ``MalformedLineError`` if any line is malformed. The scan stops at the first one found."""
-        bad = self._faulty(lines, ignore=[_HEADER, *self.tolerated]).first()
+        """Raise ``MalformedLineError`` if any line has a fault that is not tolerated."""
+        bad = self.rejects(lines).where(~F.col("reason").isin(*self.tolerated)).first()
         if bad:
             place = f"{bad.file_name}, line {bad.line_no}" if bad.line_no else f"pos {bad.pos}"
             raise MalformedLineError(f"{bad.reason} in {self.table} at {place}: {bad.line!r}")
@@ -66,12 +68,6 @@ class LineFormat:
             )
         )
 
-    def _faulty(self, lines: DataFrame, ignore: Sequence[str]) -> DataFrame:
-        judged = lines.selectExpr(
-            f"'{self.table}' AS source_table", "pos", "file_name", "line_no", "line", f"{self.fault} AS reason"
-        )
-        return judged.where(f"reason NOT IN ({', '.join(map(repr, ignore))})")
-
 
 _FLAG_INDEX = 2 + SCORE_COUNT
 _PAIR_FIELDS = f"split(line, ',', {_FLAG_INDEX + 2})"
@@ -95,7 +91,6 @@ PAIRS = LineFormat(
         "scores": f"array({', '.join(_SCORES)})",
         "matched": fields.to_flag(f"get({_PAIR_FIELDS}, {_FLAG_INDEX})"),
     },
-    is_costly=True,
 )
 
 _PLAY_FIELDS = {name: fields.field("line", " ", i) for i, name in enumerate(["user_id", "artist_id", "plays"])}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pairplay.functions.expressions import named
 from pairplay.operators.ranking import top_per_group, top_rows
-from pairplay.operators.skew import skew_join
+from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
 TOTALS_SCHEMA = "user_id BIGINT, artist_id BIGINT, plays BIGINT"

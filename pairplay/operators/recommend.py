@@ -7,7 +7,7 @@ from pairplay.functions.expressions import named
 from pairplay.operators import listening, sampling
 from pairplay.operators.catalog import attach_names
 from pairplay.operators.search import VectorSearch, top_among_many
-from pairplay.operators.skew import skew_join
+from pairplay.skew import skew_join
 from pairplay.sources.models import Model
 from pairplay.sources.scratch import stage
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairplay.functions.expressions import double, uniform
-from pairplay.operators.skew import skew_join
 from pairplay.session import small_table
+from pairplay.skew import skew_join
 
 DEFAULT_SEED = 42
 DEFAULT_FRACTION = 0.000001

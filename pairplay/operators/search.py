@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from pairplay.functions import matrices, vectors
 from pairplay.functions.expressions import double, named
 from pairplay.functions.matrices import Ranking
-from pairplay.operators.factors import Factors, map_tiles
+from pairplay.operators.factors import Factors, map_tiles, vectors_per_task
 from pairplay.operators.ranking import top_per_group
-from pairplay.operators.skew import skew_join
+from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
 _LIST_SCHEMA = "query BIGINT, place INT, item BIGINT, score DOUBLE"
 _LENGTH = vectors.length("features")
 _NO_FLOOR = double(-np.inf)
 _NO_ITEMS = "CAST(array() AS ARRAY<BIGINT>)"
+_NOTHING_BANNED = (np.empty(0, np.int64), np.empty(0, np.int64))
 
 # With more items than this a query is so much work that splitting the queries by bytes leaves cores idle.
 _HEAD_WORTH_A_SHUFFLE = 50_000
@@ -67,8 +68,7 @@ class VectorSearch:
             for batch in batches:
                 if len(items.ids):
                     ids, features = batch["query"].to_numpy(), matrices.to_matrix(batch["features"], rank)
-                    banned = (batch["banned"].value_parent_indices().to_numpy(), batch["banned"].flatten().to_numpy())
-                    yield matrices.best_items(items, ids, features, banned, ranking)
+                    yield matrices.best_items(items, ids, features, _unpack(batch["banned"]), ranking)
 
         return self._with_banned(queries, exclude).mapInArrow(search, _LIST_SCHEMA)
 
@@ -123,10 +123,11 @@ def _split(items: Factors) -> tuple[Factors, Factors | None, float]:
     if items.fits_broadcast:
         return items, None, 0.0
     # Aim at half the capacity, with a guaranteed rank error of less than the other half.
-    half = items.broadcast_capacity // 2
+    capacity = vectors_per_task(items.rank)
+    half = capacity // 2
     share, accuracy = 1 - half / items.count, max(10_000, 2 * items.count // max(half, 1))
     cut = items.table.selectExpr(f"percentile_approx({_LENGTH}, {double(share)}, {accuracy})").first()[0]
-    head = Factors(items.table.where(f"{_LENGTH} > {double(cut)}"), items.broadcast_capacity, items.rank)
+    head = Factors(items.table.where(f"{_LENGTH} > {double(cut)}"), capacity, items.rank)
     tail = Factors(items.table.where(f"{_LENGTH} <= {double(cut)}"), items.count, items.rank)
     return head, tail, cut
 
@@ -135,18 +136,26 @@ def _tile_lists(queries: Factors, items: Factors, exclude: DataFrame | None, ran
     """Each query's best items within every tile, as far as they reach its ``floor``."""
     if exclude is not None:
         exclude = skew_join(exclude, queries.table.select("query"), "query", "left_semi")
-        exclude = skew_join(exclude, items.table.select("item"), "item", "left_semi").distinct()
+        exclude = skew_join(exclude, items.table.select("item"), "item", "left_semi")
     rank = max(queries.rank, items.rank)
 
     def search(own_queries: pa.Table, own_items: pa.Table, links: pa.Table) -> pa.RecordBatch:
         block = matrices.arrange_items(own_items["item"].to_numpy(), matrices.to_matrix(own_items["features"], rank))
         ids, features = own_queries["query"].to_numpy(), matrices.to_matrix(own_queries["features"], rank)
-        banned = (matrices.positions(ids, links["query"].to_numpy(), np.argsort(ids)), links["item"].to_numpy())
+        banned = _NOTHING_BANNED
+        if len(links):
+            link_rows, banned_items = _unpack(links["linked"].combine_chunks())
+            banned = matrices.positions(ids, links["query"].to_numpy(), np.argsort(ids))[link_rows], banned_items
         return matrices.best_items(block, ids, features, banned, ranking, own_queries["floor"].to_numpy())
 
     return map_tiles(queries, items, search, _LIST_SCHEMA, exclude)
 
 
+def _unpack(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every member of a column of sets."""
+    return sets.value_parent_indices().to_numpy(), sets.flatten().to_numpy()
+
+
 def _merge(lists: DataFrame, ranking: Ranking) -> DataFrame:
     score = "score" if ranking.decimals is None else f"round(score, {ranking.decimals})"
     return top_per_group(lists, "query", f"{score} DESC, item", ranking.count)

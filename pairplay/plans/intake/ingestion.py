@@ -1,14 +1,16 @@
 """From text files to typed rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairplay.operators.ingest import ALIASES, ARTISTS, PAIRS, PLAYS, LineFormat
 from pairplay.plans.lines import RawInput, set_malformed_aside
+from pairplay.sources.lines import TextFiles
 from pairplay.sources.location import Location
 from pairplay.sources.quarantine import read_quarantine
 from pairplay.sources.scratch import output_location
 from pairplay.sources.tables import PAIR_LINES, is_parquet
-from pairplay.sources.text import read_text_lines, write_text_files
+from pairplay.sources.text import write_text_files
 
 
 def scan_lines(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -19,10 +21,10 @@ def scan_lines(spark: SparkSession, source: str, *, output: str | None = None) -
     """
     found = PAIR_LINES.locate(Location(spark, source))
     if not is_parquet(found):
-        return read_text_lines(found).select("file_name", "line_no", "line")
+        return TextFiles.at(found).read("file_name", "line_no")
     folder = output_location(spark, output)
     write_text_files(found.read_parquet(PAIR_LINES.schema), folder)
-    return read_text_lines(folder).selectExpr("url_decode(file_name) AS file_name", "line_no", "line")
+    return TextFiles.at(folder).read("file_name", "line_no").withColumn("file_name", F.url_decode("file_name"))
 
 
 def ingest_pairs(spark: SparkSession, source: str, *, strict: bool = False, quarantine: str | None = None) -> DataFrame:
@@ -30,29 +32,30 @@ def ingest_pairs(spark: SparkSession, source: str, *, strict: bool = False, quar
 
     Headers are dropped wherever they are, missing scores become null and malformed lines are quarantined.
     """
-    return _ingest(RawInput.open(spark, source, PAIRS), strict, quarantine)
+    return _ingest(spark, source, PAIRS, strict, quarantine)
 
 
 def ingest_plays(spark: SparkSession, source: str, *, strict: bool = False, quarantine: str | None = None) -> DataFrame:
     """Turn play lines into user, artist and count. Nothing is summed; malformed lines are quarantined."""
-    return _ingest(RawInput.open(spark, source, PLAYS), strict, quarantine)
+    return _ingest(spark, source, PLAYS, strict, quarantine)
 
 
 def ingest_aliases(
     spark: SparkSession, source: str, *, strict: bool = False, quarantine: str | None = None
 ) -> DataFrame:
     """Turn alias lines into a wrong and a right artist id. Unusable lines are quarantined."""
-    return _ingest(RawInput.open(spark, source, ALIASES), strict, quarantine)
+    return _ingest(spark, source, ALIASES, strict, quarantine)
 
 
 def ingest_artists(spark: SparkSession, source: str) -> DataFrame:
     """Turn artist lines into ids and trimmed names, skipping broken lines. Repeated ids stay."""
-    return RawInput.open(spark, source, ARTISTS).rows()
+    return RawInput.open(spark, source, ARTISTS).rows("pos")
 
 
-def _ingest(raw: RawInput, strict: bool, quarantine: str | None) -> DataFrame:
-    set_malformed_aside(raw, strict=strict, quarantine=output_location(raw.location.spark, quarantine))
-    return raw.rows()
+def _ingest(spark: SparkSession, source: str, kind: LineFormat, strict: bool, quarantine: str | None) -> DataFrame:
+    raw = RawInput.open(spark, source, kind)
+    set_malformed_aside(raw, strict=strict, quarantine=output_location(spark, quarantine))
+    return raw.rows("pos")
 
 
 def quarantine_bad_lines(spark: SparkSession, source: str, *, quarantine: str | None = None) -> DataFrame:
@@ -70,7 +73,7 @@ def delivery_report(spark: SparkSession, source: str) -> DataFrame:
     """Account for the lines of every delivered linkage and play file, to find the sender whose files are broken."""
 
     def per_file(line_format: LineFormat) -> DataFrame:
-        lines = RawInput.in_folder(Location(spark, source), line_format).lines
+        lines = RawInput.in_folder(Location(spark, source), line_format).lines.read("file_name")
         return line_format.tally(lines, by=["file_name"]).selectExpr(f"'{line_format.table}' AS source_table", "*")
 
     return per_file(PAIRS).union(per_file(PLAYS)).selectExpr("*", "n_rejects / n_lines AS reject_share")

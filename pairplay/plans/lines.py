@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,59 +11,57 @@ from pyspark.sql import functions as F
 
 from pairplay.functions.expressions import named
 from pairplay.operators.ingest import PAIRS, LineFormat
-from pairplay.operators.skew import skew_join
 from pairplay.sources.keyed_table import KeyedTable
+from pairplay.sources.lines import LineSource, LineTable, open_lines
 from pairplay.sources.location import Location
 from pairplay.sources.quarantine import add_to_quarantine
 from pairplay.sources.scratch import stage
-from pairplay.sources.tables import INPUTS, spread_small_file
+from pairplay.sources.tables import INPUTS
 
 
 @dataclass(frozen=True)
 class RawInput:
-    """The ``lines`` of one input, with their format and the place they are read from."""
+    """The lines of one input, with their format."""
 
     format: LineFormat
-    location: Location
-    lines: DataFrame
+    lines: LineSource
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, source: str, line_format: LineFormat, unwanted_files: DataFrame | None = None
-    ) -> RawInput:
+    def open(cls, spark: SparkSession, source: str, line_format: LineFormat) -> RawInput:
         """Open a data folder's input, or the Parquet table, text file or folder of text files at ``source``."""
-        table = INPUTS[line_format.table]
-        location = table.locate(Location(spark, source))
-        return cls(line_format, location, table.read(location, unwanted_files))
+        return cls(line_format, open_lines(INPUTS[line_format.table].locate(Location(spark, source))))
 
     @classmethod
     def in_folder(cls, folder: Location, line_format: LineFormat) -> RawInput:
         """Open one of several inputs, which the data folder must hold under its name."""
-        table = INPUTS[line_format.table]
-        location = table.require(folder)
-        return cls(line_format, location, table.read(location))
+        return cls(line_format, open_lines(INPUTS[line_format.table].require(folder)))
 
-    def rows(self, keep: Sequence[str] = ()) -> DataFrame:
-        """The typed rows of all well-formed lines, with the line columns to ``keep``."""
-        lines = spread_small_file(self.lines, self.location) if self.format.is_costly else self.lines
-        if lines is not self.lines:
-            # A filter is not pushed below a generator, so this keeps the checks behind the shuffle.
-            lines = lines.withColumn("line", F.expr("explode(array(line))"))
-        return self.format.parse(lines, keep)
+    def rows(self, *origin: str) -> DataFrame:
+        """The typed rows of all well-formed lines, after the chosen columns of their origin, such as ``pos``."""
+        return self.format.parse(self.lines.read(*origin), origin)
 
+    def faulty(self) -> DataFrame:
+        """The lines that give no row, headers included, with their origin."""
+        return self.lines.find(f"{self.format.fault} IS NOT NULL")
 
-def read_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """The well-formed pairs of the linkage input."""
-    return RawInput.open(spark, source, PAIRS).rows()
+    def stored_faulty(self) -> RawInput:
+        """The faulty lines as a small input of their own, which can be checked and counted without another pass."""
+        return RawInput(self.format, LineTable(stage(self.faulty())))
+
+
+def read_pairs(spark: SparkSession, source: str, *origin: str) -> DataFrame:
+    """The well-formed pairs of the linkage input, after the chosen columns of their origin."""
+    return RawInput.open(spark, source, PAIRS).rows(*origin)
 
 
 def set_malformed_aside(*inputs: RawInput, strict: bool, quarantine: Location | str | None) -> None:
     """Fail on any malformed line if ``strict``; keep the unusable lines in ``quarantine`` if there is one."""
     if strict:
+        inputs = tuple(raw.stored_faulty() for raw in inputs)
         for raw in inputs:
-            raw.format.require_well_formed(raw.lines)
+            raw.format.require_well_formed(raw.faulty())
     if quarantine:
-        rejects = reduce(DataFrame.union, (raw.format.rejects(raw.lines) for raw in inputs))
+        rejects = reduce(DataFrame.union, (raw.format.rejects(raw.faulty()) for raw in inputs))
         add_to_quarantine(rejects, Location(rejects.sparkSession, quarantine))
 
 
@@ -73,10 +71,9 @@ class NewFiles:
     def __init__(self, source: str, line_format: LineFormat, target: KeyedTable, loads: int = 1):
         if loads < 1:
             raise ValueError(f"loads must be positive, not {loads}")
-        applied = target.applied_files()
-        self._target = target
-        self._input = RawInput.open(target.folder.spark, source, line_format, unwanted_files=applied)
-        self._names = stage(self._input.lines.select("file_name").distinct().join(applied, "file_name", "left_anti"))
+        self._target, self._applied = target, target.applied_files()
+        self._input = RawInput.open(target.folder.spark, source, line_format)
+        self._names = stage(self._input.lines.file_names().join(self._applied, "file_name", "left_anti"))
         ranges = (
             self._names.repartitionByRange(loads, "file_name")
             .groupBy(F.spark_partition_id())
@@ -84,7 +81,7 @@ class NewFiles:
             .collect()
         )
         if any(load.unnamed for load in ranges):
-            raise ValueError(f"{self._input.location} has lines without a file_name, which cannot be loaded once only")
+            raise ValueError(f"{source} has lines without a file_name, which cannot be loaded once only")
         self._ranges = sorted((load.first, load.last) for load in ranges)
 
     def __bool__(self) -> bool:
@@ -92,17 +89,14 @@ class NewFiles:
 
     def together(self) -> RawInput:
         """All new files, of which there must be some, as one input."""
-        return self._between(self._ranges[0][0], self._ranges[-1][1])[0]
+        return self._between(self._ranges[0][0], self._ranges[-1][1])
 
     def load(self, to_rows: Callable[[RawInput], DataFrame]) -> None:
         """Upsert ``to_rows(files)`` load by load, recording each load's files together with its rows."""
         for first, last in self._ranges:
-            files, names = self._between(first, last)
-            self._target.upsert(to_rows(files), files=names)
-
-    def _between(self, first: str, last: str) -> tuple[RawInput, DataFrame]:
-        """The new files in a range of names, and their names. The range lets the scan skip old row groups."""
-        in_range = F.col("file_name").between(first, last)
-        names = self._names.where(in_range)
-        lines = skew_join(self._input.lines.where(in_range), names, "file_name", "left_semi")
-        return replace(self._input, lines=lines), names
+            names = self._names.where(F.col("file_name").between(first, last))
+            self._target.upsert(to_rows(self._between(first, last)), files=names)
+
+    def _between(self, first: str, last: str) -> RawInput:
+        """The new files in a range of names. Other text files are not opened, and other row groups are skipped."""
+        return RawInput(self._input.format, self._input.lines.between(first, last).without(self._applied))

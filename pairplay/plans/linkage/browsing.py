@@ -1,40 +1,61 @@
 """A first look at the linkage files: counts, previews and samples."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairplay.operators import sampling
 from pairplay.operators.ingest import PAIRS
-from pairplay.operators.ranking import preview
+from pairplay.operators.ranking import top_rows
 from pairplay.operators.sampling import DEFAULT_SEED
 from pairplay.plans.lines import RawInput, set_malformed_aside
 from pairplay.sources import records
+from pairplay.sources.lines import LineSource
 from pairplay.sources.location import Location
 
+# A preview is for reading, so it never shows more rows than this.
+PREVIEW_LIMIT = 100
+
+# Parsing drops lines, so a preview tries more leading lines than it may show.
+_LOOK_AHEAD = 4 * PREVIEW_LIMIT
+
 
 def count_linkage_rows(spark: SparkSession, source: str, *, strict: bool = False) -> DataFrame:
     """Count the raw lines, and account for all of them as headers, pairs and malformed lines."""
-    lines = RawInput.open(spark, source, PAIRS).lines
-    if strict:
-        PAIRS.require_well_formed(lines)
-    return PAIRS.tally(lines).toDF("n_lines", "n_headers", "n_pairs", "n_malformed")
+    raw = RawInput.open(spark, source, PAIRS)
+    set_malformed_aside(raw, strict=strict, quarantine=None)
+    return PAIRS.tally(raw.lines.read()).toDF("n_lines", "n_headers", "n_pairs", "n_malformed")
+
+
+class _Preview:
+    """The first rows of a source. The rest of it is only read if its leading lines give too few."""
+
+    def __init__(self, lines: LineSource):
+        self._lines, self._leading = lines, lines.leading(_LOOK_AHEAD)
+
+    def first(self, count: int, to_rows: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+        count = min(count, PREVIEW_LIMIT)
+        rows = to_rows(self._leading)
+        return top_rows(rows if rows.count() >= count else to_rows(self._lines.read("pos")), ["pos"], count)
 
 
 def first_linkage_row(spark: SparkSession, source: str) -> DataFrame:
     """Show the first ``raw`` line and the first ``parsed`` pair in source order."""
-    lines = RawInput.open(spark, source, PAIRS).lines.select("pos", "line")
-    raw = preview(lines, 1).selectExpr("'raw' AS kind", "pos", "line")
-    parsed = preview(lines, 1, lambda leading: PAIRS.parse(leading, keep=["line"]))
-    return raw.unionByName(parsed.selectExpr("'parsed' AS kind", "* EXCEPT (place)"), allowMissingColumns=True)
+    preview = _Preview(RawInput.open(spark, source, PAIRS).lines)
+    raw = preview.first(1).selectExpr("'raw' AS kind", "*")
+    parsed = preview.first(1, partial(PAIRS.parse, keep=["pos", "line"])).selectExpr("'parsed' AS kind", "*")
+    return raw.unionByName(parsed, allowMissingColumns=True).drop("place")
 
 
 def preview_raw_lines(spark: SparkSession, source: str, *, count: int = 250) -> DataFrame:
     """Show the first ``count`` lines as they are, but never more than 100."""
-    return preview(RawInput.open(spark, source, PAIRS).lines.select("pos", "line"), count)
+    return _Preview(RawInput.open(spark, source, PAIRS).lines).first(count)
 
 
 def preview_pairs(spark: SparkSession, source: str, *, count: int = 50, output: str | None = None) -> DataFrame:
     """Show the first ``count`` pairs, but never more than 100; ``output`` gets them in order as a JSON array."""
-    pairs = preview(RawInput.open(spark, source, PAIRS).lines, count, PAIRS.parse)
+    pairs = _Preview(RawInput.open(spark, source, PAIRS).lines).first(count, partial(PAIRS.parse, keep=["pos"]))
     if output:
         records.PAIR.publish_array(pairs, "place", Location(spark, output))
     return pairs
@@ -44,14 +65,14 @@ def sample_raw_lines(
     spark: SparkSession, source: str, *, fraction: float = 0.02, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Keep each raw line, whatever it holds, with probability ``fraction``."""
-    return sampling.bernoulli(RawInput.open(spark, source, PAIRS).lines.select("pos", "line"), fraction, seed)
+    return sampling.bernoulli(RawInput.open(spark, source, PAIRS).lines.read("pos"), fraction, seed)
 
 
 def sample_raw_lines_with_replacement(
     spark: SparkSession, source: str, *, fraction: float = 1.5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Resample the raw lines: each appears ``fraction`` times on average, which may be more than once."""
-    return sampling.poisson(RawInput.open(spark, source, PAIRS).lines.select("pos", "line"), fraction, seed)
+    return sampling.poisson(RawInput.open(spark, source, PAIRS).lines.read("pos"), fraction, seed)
 
 
 def sample_pairs(
@@ -69,7 +90,7 @@ def sample_pairs(
     Lines are drawn before they are parsed, so a small sample costs little more than the scan.
     """
     raw = RawInput.open(spark, source, PAIRS)
-    sample = PAIRS.parse(sampling.bernoulli(raw.lines, fraction, seed))
+    sample = PAIRS.parse(sampling.bernoulli(raw.lines.read("pos"), fraction, seed), keep=["pos"])
     set_malformed_aside(raw, strict=strict, quarantine=quarantine)
     if output:
         records.PAIR.publish(sample, Location(spark, output))
@@ -91,7 +112,7 @@ def sample_pairs_with_replacement(
     ``output`` gets the sample as JSON lines. ``sample_raw_lines_with_replacement`` does the same for lines.
     """
     raw = RawInput.open(spark, source, PAIRS)
-    sample = sampling.poisson(raw.rows(), fraction, seed)
+    sample = sampling.poisson(raw.rows("pos"), fraction, seed)
     set_malformed_aside(raw, strict=strict, quarantine=quarantine)
     if output:
         records.PAIR.publish(sample, Location(spark, output))

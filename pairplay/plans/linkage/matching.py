@@ -28,7 +28,7 @@ def upsert_latest_pairs(
     delivery = NewFiles(source, PAIRS, table, loads)
     if delivery:
         set_malformed_aside(delivery.together(), strict=strict, quarantine=folder / "quarantine")
-        delivery.load(lambda files: pair_versions.as_versions(files.rows(keep=["file_time"])))
+        delivery.load(lambda files: pair_versions.as_versions(files.rows("pos", "file_time")))
     return table.read().drop("file_time")
 
 
@@ -39,7 +39,7 @@ def match_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 def cluster_contradictions(spark: SparkSession, source: str) -> DataFrame:
     """List the pairs flagged as non-matches although matches connect their records, for a person to settle."""
-    return clusters.contradictions(read_pairs(spark, source))
+    return clusters.contradictions(read_pairs(spark, source, "pos"))
 
 
 def cluster_cohesion(spark: SparkSession, source: str) -> DataFrame:

@@ -19,17 +19,21 @@ def profile_linkage_files(
 ) -> DataFrame:
     """Profile all nine scores of the linkage files, check the profile and publish it.
 
-    The job fails unless present plus missing equals a separate count of the pairs for every score. The
-    folder ``output`` receives ``profile.json``, an array in score order, and the ``quarantine``.
+    The pairs are counted separately, as all lines less the headers and the malformed ones, and the job
+    fails unless present plus missing equals that count for every score. The folder ``output`` receives
+    ``profile.json``, an array in score order, and the ``quarantine``.
     """
     folder = output_location(spark, output)
     report = folder / "profile.json"
     report.require_absent()
     raw = RawInput.open(spark, source, PAIRS)
-    set_malformed_aside(raw, strict=strict, quarantine=folder / "quarantine")
 
-    pairs = raw.rows()
-    profile, n_pairs = run_together(spark, [lambda: stage(profiling.profile(pairs)), pairs.count])
+    def count_pairs() -> int:
+        faulty = raw.stored_faulty()
+        set_malformed_aside(faulty, strict=strict, quarantine=folder / "quarantine")
+        return raw.lines.count() - faulty.lines.count()
+
+    n_pairs, profile = run_together(spark, [count_pairs, lambda: stage(profiling.profile(raw.rows()))])
     profiling.reconcile(profile, n_pairs)
     records.SCORE_PROFILE.publish_array(profile, "score_index", report)
     return profile.selectExpr("*", f"{n_pairs}L AS n_pairs")
@@ -60,7 +64,7 @@ def profile_by_file(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _file_profiles(raw: RawInput) -> DataFrame:
-    return profiling.profile(raw.rows(keep=["file_name"]), by=["file_name"])
+    return profiling.profile(raw.rows("file_name"), by=["file_name"])
 
 
 def merge_profiles(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -91,5 +95,5 @@ def sampled_score_profile(
     spark: SparkSession, source: str, *, fraction: float = 0.1, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:
     """Estimate each score's mean and gaps from a random sample, parsing only the lines that were drawn."""
-    sample = sampling.bernoulli(RawInput.open(spark, source, PAIRS).lines, fraction, seed)
+    sample = sampling.bernoulli(RawInput.open(spark, source, PAIRS).lines.read("pos"), fraction, seed)
     return profiling.estimate_means(PAIRS.parse(sample))

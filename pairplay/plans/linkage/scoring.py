@@ -10,17 +10,17 @@ from pairplay.plans.lines import read_pairs
 
 def present_scores(spark: SparkSession, source: str, *, index: int = 0) -> DataFrame:
     """Extract the score at a zero-based ``index`` from the pairs that have it."""
-    return scores.present_scores(read_pairs(spark, source), index)
+    return scores.present_scores(read_pairs(spark, source, "pos"), index)
 
 
 def fill_missing_scores(spark: SparkSession, source: str, *, fill: float = math.nan) -> DataFrame:
     """Make every score vector dense, for tools that cannot take nulls, and count what was filled."""
-    return scores.fill_missing(read_pairs(spark, source), fill)
+    return scores.fill_missing(read_pairs(spark, source, "pos"), fill)
 
 
 def standardize_scores(spark: SparkSession, source: str) -> DataFrame:
     """Put all scores on a common scale with mean 0, by profiling the pairs and applying the profile to them."""
-    pairs = read_pairs(spark, source)
+    pairs = read_pairs(spark, source, "pos")
     return scores.standardize(pairs, profiling.profile(pairs))
 
 
@@ -51,4 +51,4 @@ def threshold_sweep(spark: SparkSession, source: str, *, steps_per_unit: int = 2
 
 def learn_match_classifier(spark: SparkSession, source: str, *, folds: int = 5) -> DataFrame:
     """Give every pair a match probability, learned from the scores and flags of the other folds only."""
-    return classifier.cross_validated_probabilities(read_pairs(spark, source), folds)
+    return classifier.cross_validated_probabilities(read_pairs(spark, source, "pos"), folds)

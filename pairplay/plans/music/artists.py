@@ -13,7 +13,7 @@ def lookup_artists(spark: SparkSession, source: str, *, artist_id: int | None =
 
     The answer is the first name listed for the id; aliases are not followed.
     """
-    artists = RawInput.open(spark, source, ARTISTS).rows()
+    artists = RawInput.open(spark, source, ARTISTS).rows("pos")
     if artist_id is None:
         requests = MusicData(spark, source).requests()
     else:
@@ -24,7 +24,7 @@ def lookup_artists(spark: SparkSession, source: str, *, artist_id: int | None =
 
 def resolve_aliases(spark: SparkSession, source: str) -> DataFrame:
     """Reduce the alias file to one target per wrong id. The last well-formed line wins."""
-    return aliases.resolve(RawInput.open(spark, source, ALIASES).rows()).drop("pos")
+    return aliases.resolve(RawInput.open(spark, source, ALIASES).rows("pos")).drop("pos")
 
 
 def alias_closure(spark: SparkSession, source: str) -> DataFrame:
@@ -35,7 +35,7 @@ def alias_closure(spark: SparkSession, source: str) -> DataFrame:
 def alias_audit(spark: SparkSession, source: str) -> DataFrame:
     """Check every alias for conflicts, self-maps, chains and unlisted targets, and show the plays it moves."""
     data = MusicData(spark, source)
-    return aliases.audit(data.raw_aliases.rows(), data.raw_artists.rows(), data.plays())
+    return aliases.audit(data.raw_aliases.rows("pos"), data.raw_artists.rows(), data.plays())
 
 
 def alias_candidates(spark: SparkSession, source: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pairplay.operators import aliases, catalog, listening
 from pairplay.operators.ingest import ALIASES, ARTISTS, PLAYS, LineFormat
 from pairplay.plans.lines import RawInput
+from pairplay.sources.lines import LineTable
 from pairplay.sources.location import Location
 from pairplay.sources.models import Model, ModelStore
 from pairplay.sources.scratch import stage
-from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES, REQUESTS, Input, is_parquet
+from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES, REQUESTS, Input
 
 
 class MusicData:
@@ -36,14 +37,12 @@ class MusicData:
         return self._open(ARTISTS)
 
     def play_counts(self) -> DataFrame:
-        """All rows of the listening history. A folder that has only raw files so far gives its play lines."""
-        if PLAY_COUNTS.find(self._folder) is None and PLAY_LINES.find(self._folder):
-            return self.delivered_plays()
-        return self._read(PLAY_COUNTS)
+        """All rows of the listening history, with their ``pos``."""
+        return self._history("pos")
 
-    def plays(self) -> DataFrame:
-        """The rows of the listening history that have no null."""
-        return listening.complete_rows(self.play_counts())
+    def plays(self, *origin: str) -> DataFrame:
+        """The rows of the listening history that have no null; ``origin`` may ask for their ``pos``."""
+        return listening.complete_rows(self._history(*origin))
 
     def totals(self) -> DataFrame:
         """The listening history summed per user and artist, without aliases."""
@@ -63,11 +62,11 @@ class MusicData:
 
     def alias_map(self) -> DataFrame:
         """One target per wrong artist id."""
-        return _with_known_size(aliases.resolve(self.raw_aliases.rows()), self.raw_aliases)
+        return _with_known_size(aliases.resolve(self.raw_aliases.rows("pos")), self.raw_aliases)
 
     def names(self) -> DataFrame:
         """One name per artist id."""
-        return _with_known_size(catalog.first_names(self.raw_artists.rows()), self.raw_artists)
+        return _with_known_size(catalog.first_names(self.raw_artists.rows("pos")), self.raw_artists)
 
     def requests(self) -> DataFrame:
         """The log of the users and artists that callers asked about."""
@@ -77,15 +76,21 @@ class MusicData:
         """The model of that name in the folder ``store``, by default the data folder."""
         return ModelStore(Location(self._folder.spark, store or self._folder)).load(name)
 
+    def _history(self, *origin: str) -> DataFrame:
+        """The stored play counts, or the play lines of a folder that has only raw files so far."""
+        if PLAY_COUNTS.find(self._folder) is None and PLAY_LINES.find(self._folder):
+            return self.raw_plays.rows(*origin)
+        return self._read(PLAY_COUNTS).select(*origin, *PLAYS.columns)
+
     def _open(self, line_format: LineFormat) -> RawInput:
         if path := self._elsewhere.get(line_format):
             return RawInput.open(self._folder.spark, path, line_format)
         return RawInput.in_folder(self._folder, line_format)
 
     def _read(self, table: Input) -> DataFrame:
-        return table.read(table.require(self._folder))
+        return table.require(self._folder).read_parquet(table.schema)
 
 
 def _with_known_size(lookup: DataFrame, origin: RawInput) -> DataFrame:
     """Spark cannot estimate the size of numbered text, and would shuffle all plays to join even a tiny lookup."""
-    return lookup if is_parquet(origin.location) else stage(lookup)
+    return lookup if isinstance(origin.lines, LineTable) else stage(lookup)

@@ -20,7 +20,7 @@ def sample_plays(
     spark: SparkSession, source: str, *, count: int = 1000, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Draw exactly ``count`` different complete rows of the play counts; ``output`` gets them as JSON lines."""
-    sample = sampling.exact(MusicData(spark, source).plays(), count, seed)
+    sample = sampling.exact(MusicData(spark, source).plays("pos"), count, seed)
     if output:
         records.RATING.publish(sample, Location(spark, output))
     return sample
@@ -30,7 +30,7 @@ def sample_plays_with_replacement(
     spark: SparkSession, source: str, *, count: int = 10000, seed: int = DEFAULT_SEED, output: str | None = None
 ) -> DataFrame:
     """Make exactly ``count`` independent draws of complete rows; ``output`` gets them as JSON lines."""
-    sample = sampling.exact_with_replacement(MusicData(spark, source).plays(), count, seed)
+    sample = sampling.exact_with_replacement(MusicData(spark, source).plays("pos"), count, seed)
     if output:
         records.RATING.publish(sample, Location(spark, output))
     return sample

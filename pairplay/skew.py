@@ -15,14 +15,14 @@ _MOST_HOT_KEYS = 10_000
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", costly: bool = False) -> DataFrame:
-    """An ``inner``, ``left`` or ``left_semi`` join of ``rows``, whose key may be skewed, to a table of any size.
+    """An inner, left, semi or anti join of ``rows``, whose key may be skewed, to a table of any size.
 
     If either side is within the session's broadcast threshold, no task can get large and this is a plain
     join. Otherwise a sample of ``rows`` shows the hot keys, and those alone are salted: their rows are
     dealt to many tasks, each of which gets a copy of the key's lookup rows. The sample only decides
     where rows go, never what is returned. ``costly`` rows are stored first rather than computed twice.
     """
-    columns = rows.columns + [name for name in lookup.columns if name != key and how != "left_semi"]
+    columns = rows.columns + [name for name in lookup.columns if name != key and how in ("inner", "left")]
     if _is_small(lookup) or _is_small(rows):
         return rows.join(lookup, key, how).select(columns)
     rows = stage(rows) if costly else rows
@@ -40,6 +40,11 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
     return dealt.join(copied, [key, "salt"], how).select(columns)
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a table of ``count`` short rows for broadcast if they are few enough; otherwise leave it to be shuffled."""
+    return F.broadcast(rows) if count <= limits.BROADCAST_ROWS else rows
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size for the rows is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -67,8 +72,8 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
 def split_large_groups(rows: DataFrame, key: str, member: str) -> DataFrame:
     """Add a ``part`` that divides each group of distinct members into pieces of bounded size.
 
-    Only the groups that need it are divided; all other rows get part 0.
+    Only the groups that need it are divided; in all others it is null.
     """
     large = stage(rows.groupBy(key).agg(*named(group_size="count(*)")).where(f"group_size > {limits.ROWS_PER_GROUP}"))
-    part = f"pmod(xxhash64({member}), ceil(coalesce(group_size, 1) / {limits.ROWS_PER_GROUP}))"
+    part = f"pmod(xxhash64({member}), ceil(group_size / {limits.ROWS_PER_GROUP}))"
     return skew_join(rows, large, key, "left").selectExpr(*rows.columns, f"{part} AS part")

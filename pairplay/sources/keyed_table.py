@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from pairplay import limits
 from pairplay.errors import IncompleteOutputError
-from pairplay.session import run_together
+from pairplay.session import run_together, small_table
 from pairplay.sources.location import Location
 
 _FULL, _CHANGES = "full", "changes"
@@ -108,5 +108,5 @@ class KeyedTable:
     def _scan(self, parts: list[Location], schema: str) -> DataFrame:
         spark = self.folder.spark
         if not parts:
-            return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+            return small_table(spark, [], schema)
         return spark.read.schema(schema).parquet(*(part.path for part in parts))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pairplay.errors import IncompleteOutputError, ModelNotFoundError
 from pairplay.session import run_together
 from pairplay.sources.location import Location
-from pairplay.sources.tables import ARTIST_FACTORS, USER_FACTORS, spread_small_file
+from pairplay.sources.tables import ARTIST_FACTORS, USER_FACTORS
 
 # The name of the model whose two factor tables lie at the top of a data folder.
 CURRENT = "current"
@@ -92,7 +92,7 @@ class ModelStore:
             users, artists = USER_FACTORS.find(self.root), ARTIST_FACTORS.find(self.root)
             if users is None or artists is None:
                 raise ModelNotFoundError(f"{self.root} holds no {USER_FACTORS.name} and {ARTIST_FACTORS.name}")
-            return Model(spread_small_file(USER_FACTORS.read(users), users), ARTIST_FACTORS.read(artists))
+            return Model(users.read_parquet(USER_FACTORS.schema), artists.read_parquet(ARTIST_FACTORS.schema))
 
         folder = self.folder(name)
         if not folder.exists():

@@ -6,18 +6,11 @@ lines of text may instead be a text file or a folder of text files.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from pairplay.sources.location import Location
-from pairplay.sources.text import read_text_lines
 
 # A table of lines needs only ``pos`` and ``line``; the other columns are null where it lacks them.
 LINE_SCHEMA = "pos BIGINT, file_name STRING, file_time TIMESTAMP_NTZ, line_no BIGINT, line STRING"
 
-# Spark reads a Parquet file below this size in a task or two, however much work its rows are.
-_SMALL_FILE_BYTES = 12 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
-
 
 @dataclass(frozen=True)
 class Input:
@@ -44,15 +37,6 @@ class Input:
         is_data_folder = any(table.find(source) for table in (self, *INPUTS.values()))
         return self.require(source) if is_data_folder else source
 
-    def read(self, location: Location, unwanted_files: DataFrame | None = None) -> DataFrame:
-        """Read this input from its own table, text file or folder of text files.
-
-        Text files named in ``unwanted_files`` are not opened; a table is left for the caller to filter.
-        """
-        if self.text_name and not is_parquet(location):
-            return read_text_lines(location, unwanted_files)
-        return location.read_parquet(self.schema)
-
 
 PAIR_LINES = Input("pair_lines", LINE_SCHEMA, "linkage")
 PLAY_LINES = Input("play_lines", LINE_SCHEMA, "user_artist_data.txt")
@@ -70,12 +54,3 @@ INPUTS = {table.name: table for table in (*_LINE_INPUTS, PLAY_COUNTS, USER_FACTO
 def is_parquet(location: Location) -> bool:
     """Whether the location is a Parquet file or a folder of them."""
     return location.name.endswith(".parquet") or location.count("*.parquet") > 0
-
-
-def spread_small_file(rows: DataFrame, location: Location) -> DataFrame:
-    """Share the rows of a single small file among the cores, ahead of costly work. Other inputs stay as they are."""
-    if not location.is_file():
-        return rows
-    size = location.size()
-    tasks = min(size // _BYTES_WORTH_A_TASK, location.spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, rows.columns[0]) if size <= _SMALL_FILE_BYTES and tasks > 1 else rows

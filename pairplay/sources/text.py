@@ -1,134 +1,37 @@
-"""Text files as tables of numbered lines, and back."""
+"""Streaming text files in, and writing lines out as text files."""
 
-import posixpath
-import re
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pairplay import limits
 from pairplay.functions.expressions import named
-from pairplay.session import small_table
+from pairplay.skew import broadcast_if_few
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import stage
 
-# ``pos`` holds the line number in its low bits and the file's place in name order above them.
-LINE_NUMBER_BITS = 40
+# When a line's file was last changed, in UTC whatever the session's time zone.
+FILE_TIME = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
 
 # Endings by which Spark takes a file to be compressed or still being copied.
 _SPECIAL_ENDINGS = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_"
 
 _BYTE_ORDER_MARK = "\ufeff"
 
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
-
-_SPLIT = ["path", "split_start", "split_length"]
-
-# When a file was last changed, in UTC whatever the session's time zone.
-_FILE_TIME = """
-    timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01') AS file_time"""
-
-
-def read_text_lines(source: Location, skip: DataFrame | None = None) -> DataFrame:
-    """Read a file or a folder of files as ``pos, file_name, file_time, line_no, line``.
-
-    ``line_no`` counts from 1 within a file and ``pos`` orders all lines, with files in name order.
-    A subfolder of ``part-*`` files counts as one file. Neither number depends on how files are split
-    for reading: a first pass counts the lines of every split, and the second adds the lines of the
-    splits before it. The text itself is never sorted. Files whose ``file_name`` is in ``skip`` are not opened.
-    """
-    spark = source.spark
-    _pin_split_size(spark)
-    text = spark.read.option("recursiveFileLookup", "true").text(source.path)
-    files = _list_files(source, text.inputFiles())
-    if skip is not None:
-        # A part of the listing that Spark already holds.
-        wanted = files.join(skip, "file_name", "left_anti").select("uri").collect()
-        text = spark.read.text([_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(file.uri)) for file in wanted])
-    lines = text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "_metadata.file_block_length AS split_length",
-        _FILE_TIME,
-        "monotonically_increasing_id() AS row_id",
-        "value AS line",
-    )
-    splits = stage(_number_splits(lines, files))
-    line_no = """
-        IF(row_id - first_row_id BETWEEN 0 AND n_lines - 1,
-           lines_before + row_id - first_row_id + 1,
-           raise_error(concat(path, ' changed or was split differently while it was being read')))"""
-    return (
-        lines.join(_broadcast_if_small(splits, splits.count()), _SPLIT, "left")
-        .withColumn("line_no", F.expr(line_no))
-        .selectExpr(
-            f"shiftleft(file_no, {LINE_NUMBER_BITS}) + line_no AS pos",
-            "file_name",
-            "file_time",
-            "line_no",
-            "line",
-        )
-    )
-
 
 def stream_text_lines(reader: DataStreamReader, folder: Location) -> DataFrame:
     """The lines of arriving text files. A stream has no second pass, so ``pos`` and ``line_no`` are null."""
     return reader.text(folder.path).selectExpr(
         "bigint(NULL) AS pos",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        _FILE_TIME,
+        f"{FILE_TIME} AS file_time",
         "bigint(NULL) AS line_no",
         "value AS line",
     )
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """By default the split size follows the number of live executors; both passes must see the same one."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-
-
-def _list_files(source: Location, uris: list[str]) -> DataFrame:
-    """Spark's file listing as ``uri, uri_path, file_name, file_no``."""
-    prefix = source.absolute_path().rstrip("/") + "/"
-
-    def file_name(uri_path: str) -> str:
-        path = unquote(uri_path)
-        relative = path.removeprefix(prefix) if path.startswith(prefix) else posixpath.basename(path)
-        return re.sub(r"/part-[^/]*\Z", "", relative)
-
-    paths = [urlsplit(uri).path for uri in uris]
-    names = [file_name(path) for path in paths]
-    numbers = {name: number for number, name in enumerate(sorted(set(names)))}
-    listing = zip(uris, paths, names, map(numbers.get, names))
-    return small_table(source.spark, listing, "uri STRING, uri_path STRING, file_name STRING, file_no BIGINT")
-
-
-def _number_splits(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per split, with its file, its range of row ids and the number of lines before it."""
-    return (
-        lines.groupBy(*_SPLIT)
-        .agg(*named(first_row_id="min(row_id)", n_lines="count(*)"))
-        .withColumn("uri_path", F.expr("parse_url(path, 'PATH')"))
-        .join(files, "uri_path", "left")
-        .selectExpr(
-            *_SPLIT,
-            "file_name",
-            "file_no",
-            "first_row_id",
-            "n_lines",
-            "sum(n_lines) OVER (PARTITION BY file_no ORDER BY path, split_start) - n_lines AS lines_before",
-        )
-    )
-
-
-def _broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(rows) if count <= limits.BROADCAST_ROWS else rows
-
-
 def write_text_files(lines: DataFrame, folder: Location) -> None:
     """Lay out ``pos, file_name, line`` rows as a new folder with one UTF-8 file per name, in ``pos`` order.
 
@@ -172,7 +75,7 @@ def _assign_to_writers(lines: DataFrame) -> DataFrame:
     if not n_special:
         return lines.repartition("file_name")
     return (
-        lines.join(_broadcast_if_small(special, n_special), "file_name", "left")
+        lines.join(broadcast_if_few(special, n_special), "file_name", "left")
         .withColumn("line", F.expr(f"IF(pos = marked_pos, '{_BYTE_ORDER_MARK}' || line, line)"))
         .repartitionByRange("file_name", F.expr("IF(is_long, pos, 0)"))
     )

@@ -14,7 +14,7 @@ def stream_ingest_pairs(
 ) -> DataFrame:
     """Turn arriving linkage lines into the typed table ``pairs``, and append malformed ones to ``quarantine``."""
     feed = Feed(spark, source, PAIR_LINES, output, poll_seconds)
-    pairs = PAIRS.parse(feed.rows, keep=["file_name"])
+    pairs = PAIRS.parse(feed.rows, keep=["pos", "file_name"])
     feed.run({"pairs": feed.appending(pairs, "pairs"), "quarantine": feed.quarantining(PAIRS)})
     return (feed.folder / "pairs").read_parquet(pairs.schema)
 

@@ -11,8 +11,8 @@ from pairplay.operators import aliases, listening
 from pairplay.operators.ingest import ALIASES, PLAYS
 from pairplay.operators.recommend import LIST_LENGTH
 from pairplay.operators.search import VectorSearch
-from pairplay.operators.skew import skew_join
 from pairplay.plans.music.inputs import MusicData
+from pairplay.skew import skew_join
 from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.models import CURRENT
 from pairplay.sources.scratch import stage
@@ -81,7 +81,7 @@ def stream_alias_map(
     if feed.is_text:
         raise ValueError("corrections must arrive as Parquet files, whose pos tells which of two is the later")
     table = KeyedTable(feed.folder / "alias_map", aliases.MAP_SCHEMA, aliases.resolve)
-    feed.run({"alias_map": feed.upserting(table, ALIASES.parse)})
+    feed.run({"alias_map": feed.upserting(table, lambda lines: ALIASES.parse(lines, keep=["pos"]))})
     return table.read()
 
 

@@ -73,7 +73,7 @@ def test_each_line_gives_its_row_or_its_reason(spark, configure, line_format, an
     cases = CASES[line_format]
     lines = spark.createDataFrame([(pos, None, None, None, line) for pos, line in enumerate(cases)], LINE_SCHEMA)
     outcomes = dict.fromkeys(cases)
-    outcomes.update({row.line: tuple(row[2:]) for row in line_format.parse(lines, keep=["line"]).collect()})
+    outcomes.update({row.line: tuple(row[1:]) for row in line_format.parse(lines, keep=["line"]).collect()})
     outcomes.update({row.line: row.reason for row in line_format.rejects(lines).collect()})
     assert outcomes == cases
 

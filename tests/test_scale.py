@@ -10,7 +10,7 @@ from pairplay import limits
 from pairplay.jobs import JOBS
 from pairplay.operators import aliases, clusters
 from pairplay.operators.factors import Factors
-from pairplay.operators.skew import skew_join, split_large_groups
+from pairplay.skew import skew_join, split_large_groups
 from pairplay.sources import scratch
 
 
@@ -24,7 +24,14 @@ def a_third_on_one_key(spark):
 
 
 @pytest.mark.parametrize(
-    ("how", "key"), [("inner", "key"), ("left_semi", "string(key)"), ("left", "key"), ("left", "nullif(key, 0)")]
+    ("how", "key"),
+    [
+        ("inner", "key"),
+        ("left_semi", "string(key)"),
+        ("left", "key"),
+        ("left", "nullif(key, 0)"),
+        ("left_anti", "nullif(key, 0)"),
+    ],
 )
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, configure, how, key):
     configure(
