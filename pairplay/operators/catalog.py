@@ -1,17 +1,9 @@
-"""Artist names: choosing one per id, attaching them, and finding the missing and the doubled."""
+"""Artist names: choosing one per id, attaching them, and finding the missing ones."""
 
-import re
-import unicodedata
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairplay.functions.expressions import named
 from pairplay.skew import skew_join
-from pairplay.sources.scratch import stage
-
-_BLANKS = re.compile(r"[ \t]+")
 
 
 def first_names(artists: DataFrame) -> DataFrame:
@@ -39,35 +31,3 @@ def unnamed_artists(totals: DataFrame, names: DataFrame) -> DataFrame:
         .where("is_empty IS NOT FALSE")
         .selectExpr("artist_id", "IF(is_empty, 'empty_name', 'not_listed') AS reason", "n_users", "plays")
     )
-
-
-def alias_candidates(names: DataFrame, alias_map: DataFrame, plays: DataFrame) -> DataFrame:
-    """Suggest, for ids whose names differ only in case, spacing or Unicode form, the most played among them.
-
-    A group is summarised by a partial aggregation and joined back, so its members are never gathered
-    or compared two by two.
-    """
-    corrected = alias_map.selectExpr("alias_id AS artist_id")
-    played = plays.groupBy("artist_id").agg(*named(plays="sum(plays)"))
-    members = stage(
-        names.where("name != ''")
-        .join(corrected, "artist_id", "left_anti")
-        .join(played, "artist_id", "left")
-        .withColumn("spelling", F.arrow_udf(_plain_spellings, "string")("name"))
-    )
-    groups = (
-        members.groupBy("spelling")
-        .agg(*named(suggested_id="min(struct(-coalesce(plays, 0), artist_id)).artist_id", group_size="count(*)"))
-        .where("group_size > 1")
-    )
-    return (
-        skew_join(members, groups, "spelling")
-        .where("artist_id != suggested_id")
-        .select("artist_id", "name", "suggested_id", "group_size")
-    )
-
-
-def _plain_spellings(names: pa.Array) -> pa.Array:
-    """Composed, lower-cased and single-spaced. Spark has no function for Unicode composition."""
-    spellings = [_BLANKS.sub(" ", unicodedata.normalize("NFC", name).lower()) for name in names.to_pylist()]
-    return pa.array(spellings, pa.string())

@@ -1,26 +1,52 @@
-"""A cross-validated classifier for the match flag.
+"""Learning from the scores whether a pair is a match, with or without the flags.
 
 The model is that of Fellegi and Sunter ("A Theory for Record Linkage", 1969). Each score falls into a
 level of agreement, a gap being a level of its own. Each level weighs the log ratio of its frequency
 among matches to that among non-matches, and a pair's weights add up to its log odds. Learning is
-counting, so one pass over the pairs fits the models of all folds and a second applies them.
+counting, so one pass over the pairs fits a model and a second applies it.
 """
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairplay.functions.expressions import named
 from pairplay.operators.ingest import SCORE_COUNT
-from pairplay.operators.scores import score_rows
+from pairplay.operators.scores import ALL_SCORES, score_at
 from pairplay.session import small_table
+from pairplay.sources.scratch import stage
 
-# A gap, ten equal bands of similarity, and full agreement.
+# Levels 0 to 9 are equal bands of similarity, level 10 is full agreement and level 11 is a gap.
 _BANDS = 10
 _LEVELS = _BANDS + 2
 
 # Each class is padded with this many average pairs, so that a level it never showed is rare, not impossible.
 _PADDING = 5.0
 
+# Learning without flags stops once no weight moves further than this.
+_SETTLED = 0.05
+_MOST_ITERATIONS = 50
+
+
+class _Weights(NamedTuple):
+    """A model: the prior log odds, and what each level of each score adds to them."""
+
+    prior: float
+    by_level: np.ndarray
+
+    @classmethod
+    def fit(cls, counts: np.ndarray) -> _Weights:
+        """The model for counts by class (non-matches first), score and level."""
+        pooled = counts.sum(axis=0) + 1
+        padded = counts + _PADDING * pooled / pooled.sum(axis=-1, keepdims=True)
+        among_others, among_matches = padded / padded.sum(axis=-1, keepdims=True)
+        n_others, n_matches = counts[:, 0].sum(axis=-1) + 0.5
+        return cls(np.log(n_matches / n_others), np.log(among_matches / among_others))
+
 
 def cross_validated_probabilities(pairs: DataFrame, folds: int = 5) -> DataFrame:
     """Every pair's match ``probability`` from a model that saw no flag of the pair's ``fold``.
@@ -29,38 +55,74 @@ def cross_validated_probabilities(pairs: DataFrame, folds: int = 5) -> DataFrame
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    pairs = pairs.withColumn("fold", F.expr(f"int(pmod(id1 + id2, {folds}))"))
+    pairs = _with_levels(pairs, folds)
     counts = _count_levels(pairs, folds)
-    fits = [(fold, *_fit(np.delete(counts, fold, axis=0).sum(axis=0))) for fold in range(folds)]
-    models = small_table(pairs.sparkSession, fits, "fold INT, prior DOUBLE, weights ARRAY<ARRAY<DOUBLE>>")
-    evidence = f"zip_with(scores, weights, (score, by_level) -> by_level[{_level('score')}])"
-    log_odds = f"aggregate({evidence}, prior, (so_far, weight) -> so_far + weight)"
-    return (
-        pairs.join(F.broadcast(models), "fold", "left")
-        .selectExpr("pos", "fold", "matched", f"1 / (1 + exp(-{log_odds})) AS probability")
-        .selectExpr("*", "probability >= 0.5 AS predicted")
-    )
+    models = [_Weights.fit(np.delete(counts, fold, axis=0).sum(axis=0)) for fold in range(folds)]
+    return _predict(pairs, models).select("pos", "fold", "matched", "probability", "predicted")
+
 
+def level_weights(pairs: DataFrame) -> DataFrame:
+    """The model learned from all pairs: for every level that occurs, its pairs of either flag and its ``weight``."""
+    others, matches = counts = _count_levels(_with_levels(pairs))[0]
+    weights = _Weights.fit(counts).by_level
+    cells = map(tuple, np.argwhere(others + matches).tolist())
+    rows = [(*cell, int(matches[cell]), int(others[cell]), weights[cell]) for cell in cells]
+    schema = "score_index INT, level INT, n_matched BIGINT, n_unmatched BIGINT, weight DOUBLE"
+    return small_table(pairs.sparkSession, rows, schema)
 
-def _level(score: str) -> str:
-    return f"IF({score} IS NULL, 0, 1 + int(least(greatest({score}, 0D), 1D) * {_BANDS}))"
 
+def unsupervised_probabilities(pairs: DataFrame) -> DataFrame:
+    """Every pair's match ``probability`` from a model that saw no flag at all, fitted by expectation maximisation.
 
-def _count_levels(pairs: DataFrame, folds: int) -> np.ndarray:
-    """The number of pairs by fold, flag, score and level: a table whose size the data cannot change."""
-    cells = score_rows(pairs, ["fold", "matched"]).selectExpr(
-        "fold", "int(matched) AS flag", "score_index", f"{_level('score')} AS level"
+    At first the pairs that agree fully on most scores are taken for the matches. Then a model is fitted
+    to the presumed matches and those are presumed anew from the model, in turn. Pairs with the same
+    levels are counted beforehand, so the iterations read that short table and not the pairs.
+    """
+    pairs = _with_levels(pairs)
+    patterns = stage(pairs.groupBy("fold", "levels").agg(*named(n_pairs="count(*)")))
+    mostly_agree = f"size(filter(levels, level -> level = {_BANDS})) > {SCORE_COUNT / 2}"
+    model = _Weights.fit(_count_levels(patterns, size="n_pairs", match_share=f"int({mostly_agree})")[0])
+    for _ in range(_MOST_ITERATIONS):
+        counts = _count_levels(_predict(patterns, [model]), size="n_pairs", match_share="probability")
+        previous, model = model, _Weights.fit(counts[0])
+        if np.abs(model.by_level - previous.by_level).max() < _SETTLED:
+            break
+    return _predict(pairs, [model]).select("pos", "matched", "probability", "predicted")
+
+
+def _with_levels(pairs: DataFrame, folds: int = 1) -> DataFrame:
+    def level(score: str) -> str:
+        # Naming the score twice would double the code that parses it, beyond what the JVM compiles.
+        return f"int(greatest(coalesce(width_bucket({score}, 0, 1, {_BANDS}), {_LEVELS}) - 1, 0))"
+
+    levels = ", ".join(level(score_at(index)) for index in ALL_SCORES)
+    return pairs.selectExpr("*", f"int(pmod(id1 + id2, {folds})) AS fold", f"array({levels}) AS levels")
+
+
+def _count_levels(rows: DataFrame, folds: int = 1, size: str = "1", match_share: str = "int(matched)") -> np.ndarray:
+    """The number of pairs by fold, class, score and level: a table whose size the data cannot change.
+
+    A row stands for ``size`` pairs, of which ``match_share`` are matches; both are SQL expressions.
+    """
+    cells = (
+        rows.selectExpr("fold", f"{size} AS n", f"{match_share} AS share", "posexplode_outer(levels) AS (i, level)")
+        .groupBy("fold", "i", "level")
+        .agg(*named(others="sum(n * (1 - share))", matches="sum(n * share)"))
     )
     counts = np.zeros((folds, 2, SCORE_COUNT, _LEVELS))
-    for *cell, count in cells.groupBy(*cells.columns).count().collect():
-        counts[tuple(cell)] = count
+    for fold, index, level, others, matches in cells.collect():
+        counts[fold, :, index, level] = others, matches
     return counts
 
 
-def _fit(counts: np.ndarray) -> tuple[float, list[list[float]]]:
-    """The prior log odds and the weight of every score's levels, from counts by flag, score and level."""
-    pooled = counts.sum(axis=0) + 1
-    padded = counts + _PADDING * pooled / pooled.sum(axis=-1, keepdims=True)
-    among_others, among_matches = padded / padded.sum(axis=-1, keepdims=True)
-    n_others, n_matches = counts[:, 0].sum(axis=-1) + 0.5
-    return np.log(n_matches / n_others), np.log(among_matches / among_others).tolist()
+def _predict(rows: DataFrame, models: list[_Weights]) -> DataFrame:
+    """Add ``probability`` and ``predicted`` by the model of each row's fold."""
+    one_per_fold = [(fold, model.prior, model.by_level.tolist()) for fold, model in enumerate(models)]
+    weights = small_table(rows.sparkSession, one_per_fold, "fold INT, prior DOUBLE, weights ARRAY<ARRAY<DOUBLE>>")
+    evidence = "zip_with(levels, weights, (level, by_level) -> by_level[level])"
+    log_odds = f"aggregate({evidence}, prior, (so_far, weight) -> so_far + weight)"
+    return (
+        rows.join(F.broadcast(weights), "fold", "left")
+        .selectExpr(*rows.columns, f"1 / (1 + exp(-{log_odds})) AS probability")
+        .selectExpr("*", "probability >= 0.5 AS predicted")
+    )

@@ -12,6 +12,8 @@ from pairplay.operators.pair_versions import PAIR_KEY
 from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
+MEMBER_SCHEMA = "record_id BIGINT, cluster_id BIGINT, cluster_size BIGINT"
+
 
 def match_clusters(pairs: DataFrame) -> DataFrame:
     """Every record of any pair with its ``cluster_id``, the smallest id it is connected to, and ``cluster_size``."""
@@ -22,6 +24,17 @@ def match_clusters(pairs: DataFrame) -> DataFrame:
     )
 
 
+def as_members(pairs: DataFrame) -> DataFrame:
+    """Each match as a cluster of its two records, and each non-match as two clusters, ready to be merged."""
+    members = "stack(2, id1, id1, id2, IF(matched, id1, id2)) AS (record_id, cluster_id)"
+    return pairs.selectExpr(members, "bigint(NULL) AS cluster_size")
+
+
+def merge(members: DataFrame) -> DataFrame:
+    """Unite the clusters that share a record. A member counts as a match with the record its cluster is named for."""
+    return match_clusters(members.selectExpr("record_id AS id1", "cluster_id AS id2", "true AS matched"))
+
+
 def contradictions(pairs: DataFrame) -> DataFrame:
     """The non-matches whose two records lie in one cluster; ``is_direct`` if a match has the very same ids."""
     pairs = stage(pairs.select("pos", "id1", "id2", "matched"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pairplay.functions.expressions import named
+from pairplay.functions.expressions import double, named
 from pairplay.operators.ranking import top_per_group, top_rows
 from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
@@ -44,6 +44,34 @@ def chart(totals: DataFrame, count: int) -> DataFrame:
     return top_rows(listeners(totals), ["-listeners", "-plays", "artist_id"], count)
 
 
+def trends(earlier_plays: DataFrame, later_plays: DataFrame) -> DataFrame:
+    """Each artist's listeners in both periods, and the ``surprise`` of the later number.
+
+    An artist is expected to keep their share of all listening. The surprise is the excess over that in
+    standard deviations of a Poisson count, damped so that an unknown artist's first listener is no sensation.
+    """
+    periods = earlier_plays.selectExpr("user_id", "artist_id", "plays AS earlier", "0L AS later").union(
+        later_plays.selectExpr("user_id", "artist_id", "0L", "plays")
+    )
+    counts = stage(
+        periods.groupBy("user_id", "artist_id")
+        .agg(*named(listened="sum(earlier) > 0", listens="sum(later) > 0"))
+        .where("listened OR listens")
+        .groupBy("artist_id")
+        .agg(
+            *named(
+                listeners_before="count_if(listened)",
+                listeners_now="count_if(listens)",
+                new_listeners="count_if(NOT listened)",
+            )
+        )
+    )
+    growth = counts.selectExpr("coalesce(try_divide(sum(listeners_now), sum(listeners_before)), 0D)").first()[0]
+    return counts.selectExpr("*", f"listeners_before * {double(growth)} AS expected_listeners").selectExpr(
+        "*", "(listeners_now - expected_listeners) / sqrt(expected_listeners + 1) AS surprise"
+    )
+
+
 def top_played(totals: DataFrame, count: int = FAVOURITES) -> DataFrame:
     """Each user's most played artists; ties go to the smaller id."""
     ranked = top_per_group(totals, "user_id", "plays DESC, artist_id", count)

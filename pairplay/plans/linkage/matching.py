@@ -37,6 +37,22 @@ def match_clusters(spark: SparkSession, source: str) -> DataFrame:
     return clusters.match_clusters(read_pairs(spark, source))
 
 
+def update_match_clusters(
+    spark: SparkSession, source: str, *, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Bring the stored clusters, ``output/clusters``, up to date with the files that arrived since the last run.
+
+    The result is that of ``match_clusters`` on all files so far, but old files are not read again.
+    """
+    folder = output_location(spark, output)
+    table = KeyedTable(folder / "clusters", clusters.MEMBER_SCHEMA, clusters.merge)
+    delivery = NewFiles(source, PAIRS, table)
+    if delivery:
+        set_malformed_aside(delivery.together(), strict=strict, quarantine=folder / "quarantine")
+        delivery.load(lambda files: clusters.as_members(files.rows()))
+    return table.read()
+
+
 def cluster_contradictions(spark: SparkSession, source: str) -> DataFrame:
     """List the pairs flagged as non-matches although matches connect their records, for a person to settle."""
     return clusters.contradictions(read_pairs(spark, source, "pos"))

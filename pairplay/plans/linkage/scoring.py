@@ -52,3 +52,16 @@ def threshold_sweep(spark: SparkSession, source: str, *, steps_per_unit: int = 2
 def learn_match_classifier(spark: SparkSession, source: str, *, folds: int = 5) -> DataFrame:
     """Give every pair a match probability, learned from the scores and flags of the other folds only."""
     return classifier.cross_validated_probabilities(read_pairs(spark, source, "pos"), folds)
+
+
+def match_weights(spark: SparkSession, source: str) -> DataFrame:
+    """Explain the classifier: how much each level of each score, or its absence, adds to the log odds of a match.
+
+    Levels 0 to 9 are the tenths of the range, level 10 is full agreement and level 11 a missing score.
+    """
+    return classifier.level_weights(read_pairs(spark, source))
+
+
+def learn_matches_without_flags(spark: SparkSession, source: str) -> DataFrame:
+    """Give every pair a match probability from the scores alone, as a second opinion when the flags are in doubt."""
+    return classifier.unsupervised_probabilities(read_pairs(spark, source, "pos"))

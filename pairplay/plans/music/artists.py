@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairplay.operators import aliases, catalog, listening
+from pairplay.operators import aliases, catalog, duplicates, listening
 from pairplay.operators.ingest import ALIASES, ARTISTS
 from pairplay.plans.lines import RawInput
 from pairplay.plans.music.inputs import MusicData
@@ -41,7 +41,17 @@ def alias_audit(spark: SparkSession, source: str) -> DataFrame:
 def alias_candidates(spark: SparkSession, source: str) -> DataFrame:
     """Propose new aliases among ids whose names differ only in case, spacing or Unicode form."""
     data = MusicData(spark, source)
-    return catalog.alias_candidates(data.names(), data.alias_map(), data.plays())
+    return duplicates.same_spelling(duplicates.spelled_artists(data.names(), data.alias_map(), data.plays()))
+
+
+def misspelled_artists(spark: SparkSession, source: str, *, min_length: int = 6) -> DataFrame:
+    """Propose new aliases for ids whose name is one typo away from that of a more played artist.
+
+    Names with fewer than ``min_length`` characters resemble each other by chance, and are left alone.
+    """
+    data = MusicData(spark, source)
+    artists = duplicates.spelled_artists(data.names(), data.alias_map(), data.plays())
+    return duplicates.one_typo_apart(artists, min_length)
 
 
 def unnamed_artists(spark: SparkSession, source: str) -> DataFrame:
@@ -55,3 +65,11 @@ def artist_chart(spark: SparkSession, source: str, *, count: int = 100) -> DataF
     data = MusicData(spark, source)
     chart = listening.chart(aliases.canonicalize(data.plays(), data.alias_map()), count)
     return catalog.attach_names(chart, data.names()).select("place", "artist_id", "name", "listeners", "plays")
+
+
+def trending_artists(spark: SparkSession, source: str) -> DataFrame:
+    """Show whose audience in the new delivery is larger or smaller than the stored plays lead one to expect."""
+    data = MusicData(spark, source)
+    alias_map = data.alias_map()
+    before, now = (aliases.apply_aliases(plays, alias_map) for plays in (data.stored_plays(), data.delivered_plays()))
+    return listening.trends(before, now)

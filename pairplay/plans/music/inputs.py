@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairplay.operators import aliases, catalog, listening
 from pairplay.operators.ingest import ALIASES, ARTISTS, PLAYS, LineFormat
 from pairplay.plans.lines import RawInput
+from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.lines import LineTable
 from pairplay.sources.location import Location
 from pairplay.sources.models import Model, ModelStore
@@ -14,6 +15,11 @@ from pairplay.sources.scratch import stage
 from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES, REQUESTS, Input
 
 
+def training_table(folder: Location) -> KeyedTable:
+    """The folder's table of play lines summed per user and corrected artist."""
+    return KeyedTable(folder / "training_table", listening.TOTALS_SCHEMA, listening.sum_plays)
+
+
 class MusicData:
     """Nothing is opened until it is asked for, so a folder needs only the inputs that a job reads.
 
@@ -77,9 +83,14 @@ class MusicData:
         return ModelStore(Location(self._folder.spark, store or self._folder)).load(name)
 
     def _history(self, *origin: str) -> DataFrame:
-        """The stored play counts, or the play lines of a folder that has only raw files so far."""
-        if PLAY_COUNTS.find(self._folder) is None and PLAY_LINES.find(self._folder):
-            return self.raw_plays.rows(*origin)
+        """The stored play counts; failing those, the folder's training table; failing that, its play lines."""
+        if PLAY_COUNTS.find(self._folder) is None:
+            if (table := training_table(self._folder)).versions():
+                # Its ids come from lines and have 32 bits each, so together they identify a row.
+                pos = "shiftleft(user_id, 32) | (artist_id & 4294967295) AS pos"
+                return table.read().selectExpr("*", pos).select(*origin, *PLAYS.columns)
+            if PLAY_LINES.find(self._folder):
+                return self.raw_plays.rows(*origin)
         return self._read(PLAY_COUNTS).select(*origin, *PLAYS.columns)
 
     def _open(self, line_format: LineFormat) -> RawInput:

@@ -1,8 +1,6 @@
 SELECT artist_id,
        name,
-       first_value(artist_id) OVER (PARTITION BY spelling ORDER BY coalesce(plays, 0) DESC, artist_id) AS suggested_id,
+       first_value(artist_id) OVER (PARTITION BY spelling ORDER BY plays DESC, artist_id) AS suggested_id,
        count(*) OVER (PARTITION BY spelling) AS group_size
-FROM (SELECT *, regexp_replace(lower(nfc_normalize(name)), '[ \t]+', ' ', 'g') AS spelling FROM artist_names)
-LEFT JOIN (SELECT artist_id, sum(plays) AS plays FROM complete_plays GROUP BY artist_id) USING (artist_id)
-WHERE name != '' AND artist_id NOT IN (SELECT alias_id FROM resolve_aliases)
+FROM spelled_artists
 QUALIFY artist_id != suggested_id

@@ -74,8 +74,11 @@ class ModelStore:
             raise ValueError(f"the name {CURRENT!r} stands for a data folder's own factor tables")
         self.folder(name).require_absent()
 
-    def save(self, name: str, model: Model, notes: Mapping[str, Any] | None = None) -> None:
-        """Store both factor tables, the rank and any notes. Nothing loads until all of it is in place."""
+    def save(self, name: str, model: Model, notes: Mapping[str, Any] | None = None) -> Model:
+        """Store both factor tables, the rank and any notes, and return the stored copy.
+
+        The vectors are verified as written, and nothing loads until all of it is in place.
+        """
         self.require_free(name)
         with self.folder(name).publishing() as draft:
             users, artists = (draft / table for table in _OWN_LAYOUT)
@@ -85,6 +88,7 @@ class ModelStore:
             )
             _read_own_layout(draft, model.rank).verify()
             (draft / _MANIFEST).write_text(json.dumps({**(notes or {}), "rank": model.rank}))
+        return _read_own_layout(self.folder(name), model.rank)
 
     def load(self, name: str) -> Model:
         """Load a model saved here or by one of Spark's own recommenders, refusing a damaged one."""

@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pairplay.operators import recommend
+from pairplay.operators import classifier, recommend
+from pairplay.plans.lines import read_pairs
 from pairplay.plans.linkage import profiles, scoring
 from pairplay.plans.music import plays, recommendations
 from pairplay.sources.models import Model
-from tests.checks import defined_rows, defined_table, rows_of, within_sampling_error
+from tests.checks import assert_same_rows, defined_rows, defined_table, rows_of, within_sampling_error
 from tests.datasets import filed, pair_line, write_folder
 
 
@@ -89,6 +90,23 @@ def test_the_classifier_separates_matches_it_never_saw(spark, small):
     assert 2 * (result.matched & result.predicted).sum() / (matches + result.predicted.sum()) >= 0.85
 
 
+def test_matches_are_found_without_their_flags(spark, small):
+    result = scoring.learn_matches_without_flags(spark, small).toPandas()
+    matches, others = result.matched.sum(), (~result.matched).sum()
+    assert (result.probability.rank()[result.matched].sum() - matches * (matches + 1) / 2) / matches / others >= 0.97
+    assert 2 * (result.matched & result.predicted).sum() / (matches + result.predicted.sum()) >= 0.75
+
+
+def test_learning_without_flags_ignores_them(spark, awkward):
+    pairs = read_pairs(spark, awkward, "pos")
+    honest, flipped = (
+        rows_of(classifier.unsupervised_probabilities(rows).select("pos", "probability"))
+        for rows in (pairs, pairs.withColumn("matched", ~pairs.matched))
+    )
+    assert len(honest) == pairs.count() and all(0 <= probability <= 1 for _, probability in honest)
+    assert_same_rows(flipped, honest)
+
+
 def test_the_classifier_scores_every_pair(spark, awkward):
     result = scoring.learn_match_classifier(spark, awkward).collect()
     pairs = defined_rows("ingest_pairs", awkward)

@@ -7,7 +7,7 @@ import pytest
 from pairplay import cli
 from pairplay.jobs import JOBS
 from pairplay.plans.linkage import profiles, scoring
-from pairplay.plans.music import artists, plays
+from pairplay.plans.music import artists, plays, recommendations
 from tests.checks import assert_same_rows, defined_rows, rows_of
 from tests.datasets import filed, pair_line, write_folder
 
@@ -51,6 +51,12 @@ def test_a_single_users_history(spark, awkward):
     assert_same_rows(plays.user_history(spark, awkward, user_id=2**63 - 1), own)
 
 
+@pytest.mark.parametrize("user_id", [2**63 - 1, 12345])
+def test_a_single_users_recommendations(spark, awkward, user_id):
+    own = [row for row in defined_rows("recommend_top_n", awkward) if row[0] == user_id]
+    assert_same_rows(recommendations.recommend_top_n(spark, awkward, user_id=user_id), own)
+
+
 def test_the_command_line_runs_a_job_with_options(spark, tiny, tmp_path, capsys):
     assert cli.main(["score_stats_report", tiny, "--indexes", "2", "8", "--result", str(tmp_path / "out")]) == 0
     assert capsys.readouterr().out.count("(count: ") == 2

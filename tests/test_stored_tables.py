@@ -16,7 +16,12 @@ from tests.checks import assert_same_rows, defined_rows, rows_of
 from tests.datasets import AWKWARD_FILE_NAMES, awkward_tables, filed, numbered, pair_line, write_folder
 from tests.stops import Stop, files_in, stop_at
 
-INCREMENTAL_JOBS = [profiles.merge_profiles, matching.upsert_latest_pairs, plays.merge_new_plays]
+INCREMENTAL_JOBS = [
+    profiles.merge_profiles,
+    matching.upsert_latest_pairs,
+    matching.update_match_clusters,
+    plays.merge_new_plays,
+]
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +115,18 @@ def test_training_inputs_may_lie_anywhere(spark, tmp_path):
     assert rows_of(table) == [(1, 8, 7)]
 
 
+def test_aliases_can_be_left_out_of_the_training_table(spark, tmp_path):
+    folder = write_folder(tmp_path, play_lines=filed(["1 9 3", "1 8 4", "1 9 1"]))
+    assert rows_of(modelling.prepare_training_table(spark, folder, ignore_aliases=True)) == [(1, 8, 4), (1, 9, 4)]
+
+
+def test_a_folder_without_play_counts_is_sampled_from_its_training_table(spark, awkward, tmp_path):
+    modelling.prepare_training_table(spark, awkward, output=str(tmp_path))
+    drawn = plays.sample_plays(spark, str(tmp_path), count=10_000).collect()
+    assert len({row.pos for row in drawn}) == len(drawn)
+    assert_same_rows([tuple(row)[1:] for row in drawn], defined_rows("prepare_training_table", awkward))
+
+
 def test_a_large_table_takes_small_loads_without_being_rewritten(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(limits, "REWRITE_BYTES", 0)
     table = KeyedTable(Location(spark, tmp_path), listening.TOTALS_SCHEMA, listening.sum_plays)
