@@ -17,11 +17,11 @@ _STANDING = "struct(-plays AS rank, artist_id)"
 
 
 def spelled_artists(names: DataFrame, alias_map: DataFrame, plays: DataFrame) -> DataFrame:
-    """A stored table of ``artist_id, name, plays, spelling`` for the named ids that are not yet an alias."""
+    """A stored table of the named ids with their ``plays``, plain ``spelling`` and, if any, ``canonical_id``."""
     played = plays.groupBy("artist_id").agg(*named(plays="sum(plays)"))
     return stage(
         names.where("name != ''")
-        .join(alias_map.selectExpr("alias_id AS artist_id"), "artist_id", "left_anti")
+        .join(alias_map.selectExpr("alias_id AS artist_id", "canonical_id"), "artist_id", "left")
         .join(played, "artist_id", "left")
         .fillna(0, "plays")
         .withColumn("spelling", F.arrow_udf(plain_spellings, "string")("name"))
@@ -29,7 +29,8 @@ def spelled_artists(names: DataFrame, alias_map: DataFrame, plays: DataFrame) ->
 
 
 def same_spelling(artists: DataFrame) -> DataFrame:
-    """Suggest, for ids whose names differ only in case, spacing or Unicode form, the most played among them."""
+    """Suggest, for uncorrected ids whose names differ only in case, spacing or Unicode form, the most played."""
+    artists = artists.where("canonical_id IS NULL")
     groups = (
         artists.groupBy("spelling")
         .agg(*named(suggested_id=f"min({_STANDING}).artist_id", group_size="count(*)"))
@@ -68,5 +69,5 @@ def one_typo_apart(artists: DataFrame, min_length: int) -> DataFrame:
     return (
         skew_join(suggestions, targets, "suggested_id", costly=True)
         .where("levenshtein(spelling, right_spelling, 1) = 1")
-        .select("artist_id", "name", "plays", "suggested_id", "suggested_name", "suggested_plays")
+        .select("artist_id", "name", "plays", "suggested_id", "suggested_name", "suggested_plays", "canonical_id")
     )

@@ -45,8 +45,9 @@ def alias_candidates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def misspelled_artists(spark: SparkSession, source: str, *, min_length: int = 6) -> DataFrame:
-    """Propose new aliases for ids whose name is one typo away from that of a more played artist.
+    """Propose aliases for ids whose name is one typo away from that of a more played artist.
 
+    ``canonical_id`` is what the alias list says now: null for a new find, and worth a look if it differs.
     Names with fewer than ``min_length`` characters resemble each other by chance, and are left alone.
     """
     data = MusicData(spark, source)

@@ -4,7 +4,8 @@ WITH patterns AS (SELECT artist_id, md5(left(spelling, i) || chr(10) || substr(s
                   WHERE length(spelling) >= 6),
 neighbours AS (SELECT DISTINCT one.artist_id, other.artist_id AS suggested_id
                FROM patterns AS one JOIN patterns AS other USING (pattern))
-SELECT own.artist_id, own.name, own.plays, suggested_id, best.name AS suggested_name, best.plays AS suggested_plays
+SELECT own.artist_id, own.name, own.plays,
+       suggested_id, best.name AS suggested_name, best.plays AS suggested_plays, own.canonical_id
 FROM neighbours
 JOIN spelled_artists AS own USING (artist_id)
 JOIN spelled_artists AS best ON best.artist_id = suggested_id

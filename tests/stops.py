@@ -5,6 +5,8 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 
 class Stop(Exception):
     """Stands for the application being killed."""
@@ -29,3 +31,11 @@ def stop_at(owner, name: str, call: int = 1, after: bool = False):
 def files_in(folder: Path) -> dict[Path, int]:
     """Everything below a folder, with the time it last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Drop all shuffle output and cached blocks, which is what losing every executor of a cluster does."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

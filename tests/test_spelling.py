@@ -52,5 +52,11 @@ def test_a_misspelled_name_points_to_its_most_played_neighbour(spark, tmp_path,
         alias_lines=numbered(["8\t1"]),
     )
     found = misspelled_artists(spark, folder)
-    assert_same_rows(found.select("artist_id", "suggested_id"), [(2, 1), (3, 1), (4, 2), (10, 9)])
+    expected = [(2, 1, None), (3, 1, None), (4, 2, None), (8, 1, 1), (10, 9, None)]
+    assert_same_rows(found.select("artist_id", "suggested_id", "canonical_id"), expected)
     assert_same_rows(found, defined_rows("misspelled_artists", folder))
+
+
+def test_suggestions_mostly_agree_with_the_aliases_that_people_entered(spark, small):
+    known = misspelled_artists(spark, small).where("canonical_id IS NOT NULL")
+    assert known.where("suggested_id = canonical_id").count() >= 0.8 * known.count() > 0
