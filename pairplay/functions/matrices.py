@@ -125,7 +125,9 @@ class _Lists:
             if not len(unsettled):
                 return
             stop = start + min(max(_FIRST_ITEMS, 3 * start), _MOST_ITEMS)
-            self._offer(*self._shortlist(unsettled, start, stop, margins[unsettled]))
+            # A stretch of nothing but late copies of one vector is of use to few queries, if any.
+            rows = unsettled[self._needed[unsettled] > self._items.copy_no[start:stop].min()]
+            self._offer(*self._shortlist(rows, start, stop, margins[rows]))
             start = stop
 
     def _shortlist(self, rows: np.ndarray, start: int, stop: int, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

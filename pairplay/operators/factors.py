@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 from pairplay import limits
 from pairplay.functions.expressions import named
 from pairplay.functions.matrices import to_matrix
+from pairplay.session import estimated_bytes
 
 _SCORES_WORTH_A_TASK = 20_000_000
 _MOST_TASKS = 20_000
 
+# Searching this many items is far more work than shuffling the query.
+_LARGE_CATALOGUE = 50_000
+
+# Queries of this many bytes take seconds to search, yet Spark reads them in only a few tasks.
+_BYTES_OF_A_FEW_SPLITS = range(512 << 10, 32 << 20)
+
 
 def vectors_per_task(rank: int) -> int:
     """How many vectors of this rank, with their ids, may be broadcast or sent to one task."""
@@ -68,6 +75,15 @@ def gram_cells(table: DataFrame) -> DataFrame:
     )
 
 
+def spread_queries(queries: DataFrame, items: Factors) -> DataFrame:
+    """Share the queries of broadcast items among all cores, where dividing them by bytes would leave many idle."""
+    spark = queries.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if items.count > _LARGE_CATALOGUE:
+        return queries.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), "query")
+    return queries.repartition(cores, "query") if estimated_bytes(queries) in _BYTES_OF_A_FEW_SPLITS else queries
+
+
 def map_tiles(
     queries: Factors,
     items: Factors,

@@ -6,7 +6,7 @@ from pairplay.functions import vectors
 from pairplay.functions.expressions import named
 from pairplay.operators import listening, sampling
 from pairplay.operators.catalog import attach_names
-from pairplay.operators.search import VectorSearch, top_among_many
+from pairplay.operators.search import TiledSearch, VectorSearch
 from pairplay.skew import skew_join
 from pairplay.sources.models import Model
 from pairplay.sources.scratch import stage
@@ -28,7 +28,7 @@ def best_artists(model: Model, count: int = LIST_LENGTH, known: DataFrame | None
 
 def best_users(model: Model, count: int = LIST_LENGTH, known: DataFrame | None = None) -> DataFrame:
     """Every artist's highest-scoring users, apart from the ``user_id, artist_id`` combinations in ``known``."""
-    return top_among_many(model.artists, model.users, count, exclude=known)
+    return TiledSearch(model.users).top(model.artists, count, exclude=known)
 
 
 def nearly_best_artists(
@@ -75,7 +75,9 @@ def directions(factors: DataFrame) -> DataFrame:
     """The vectors scaled to length 1. Zero vectors have no direction and are left out."""
     key = factors.columns[0]
     measured = factors.selectExpr("*", f"{vectors.length('features')} AS length").where("length > 0")
-    return measured.selectExpr(key, "transform(features, x -> x / length) AS features")
+    # Named inside the lambda, the length would be computed again for every feature. And Spark may divide first.
+    scaled = "zip_with(features, array_repeat(length, size(features)), (x, divisor) -> try_divide(x, divisor))"
+    return measured.selectExpr(key, f"{scaled} AS features")
 
 
 def similar_artists(artists: DataFrame, names: DataFrame, count: int = LIST_LENGTH) -> DataFrame:

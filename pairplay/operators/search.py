@@ -4,19 +4,27 @@ No row is ever made for a combination of query and item: scores exist only insid
 matrix product. Queries and items are tables of an id and ``features``; results are ``query id, place,
 item id, score`` with ties going to the smaller item id. ``exclude`` is any table that has both id
 columns. The combinations in it are passed over and use up no places.
+
+A score cannot exceed the product of the two lengths, and in a trained model few vectors are long. So
+items are searched from the longest down, and a query drops out once no shorter item could enter its
+list (Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", 2015).
 """
 
+import math
 from collections.abc import Iterator
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairplay.functions import matrices, vectors
 from pairplay.functions.expressions import double, named
 from pairplay.functions.matrices import Ranking
-from pairplay.operators.factors import Factors, map_tiles, vectors_per_task
+from pairplay.operators.factors import Factors, map_tiles, spread_queries, vectors_per_task
 from pairplay.operators.ranking import top_per_group
 from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
@@ -27,50 +35,72 @@ _NO_FLOOR = double(-np.inf)
 _NO_ITEMS = "CAST(array() AS ARRAY<BIGINT>)"
 _NOTHING_BANNED = (np.empty(0, np.int64), np.empty(0, np.int64))
 
-# With more items than this a query is so much work that splitting the queries by bytes leaves cores idle.
-_HEAD_WORTH_A_SHUFFLE = 50_000
+# With each band, the number of items searched so far grows by this factor.
+_GROWTH = 4
+
+# All items tie for a zero vector. So that it too can be settled there, the head holds this many of the smallest ids.
+_SMALLEST_IDS = 1000
+
+
+class _Band(NamedTuple):
+    """Items outside the head: none is longer than ``longest``, and all have ids above ``ids_above``."""
+
+    items: DataFrame
+    longest: float
+    ids_above: int
 
 
 class VectorSearch:
     """A catalogue of items, prepared once for any number of queries.
 
     The *head* of the catalogue is broadcast and searched where the queries lie. It is the whole
-    catalogue if that is within the broadcast limit, and otherwise the longest vectors that fit. A score
-    cannot exceed the product of the two lengths, so most lists are final after the head. Only queries
-    whose last place the *tail* could still beat go on to search it, in tiles.
+    catalogue if that is within the broadcast limit, and otherwise the longest vectors that fit. The
+    others form *bands* of falling length, each searched in tiles by the queries that are still unsettled.
     """
 
     def __init__(self, items: DataFrame):
         self._item_key = items.columns[0]
-        self._head, self._tail, self._tail_length = _split(Factors.measure(items.toDF("item", "features")))
-        block = matrices.arrange_items(*self._head.for_broadcast())
-        self._block = items.sparkSession.sparkContext.broadcast(tuple(block))
+        self._head, self._bands = _divide(Factors.measure(items.toDF("item", "features")))
 
     def top(
         self, queries: DataFrame, count: int, exclude: DataFrame | None = None, decimals: int | None = None
     ) -> DataFrame:
         """Each query's ``count`` best items. With ``decimals``, the ranking uses rounded scores."""
+        if count < 1:
+            raise ValueError(f"count must be positive, not {count}")
         query_key, ranking = queries.columns[0], Ranking(count, decimals)
-        queries, exclude = _standardize(queries, self._item_key, count, exclude)
-        lists = self._search_head(queries, exclude, ranking)
-        if self._tail is not None:
-            lists = self._search_tail(stage(lists), queries, exclude, ranking)
-        return lists.toDF(query_key, "place", self._item_key, "score")
+        queries = queries.toDF("query", "features")
+        if exclude is not None:
+            exclude = exclude.selectExpr(f"{query_key} AS query", f"{self._item_key} AS item")
+
+        lists, settled = self._search_head(queries, exclude, ranking), []
+        for band in self._bands:
+            lists = stage(lists)
+            queries = stage(_unsettled(queries, lists, band, ranking))
+            unsettled = Factors.measure(queries)
+            if not unsettled.count:
+                break
+            settled.append(lists.join(queries, "query", "left_anti"))
+            rivals = _tile_lists(unsettled, Factors.measure(band.items), exclude, ranking)
+            lists = _merge(lists.join(queries, "query", "left_semi").union(rivals), ranking)
+        return reduce(DataFrame.union, settled, lists).toDF(query_key, "place", self._item_key, "score")
+
+    @cached_property
+    def _shared_head(self) -> Broadcast:
+        block = matrices.arrange_items(*self._head.for_broadcast())
+        return self._head.table.sparkSession.sparkContext.broadcast(tuple(block))
 
     def _search_head(self, queries: DataFrame, exclude: DataFrame | None, ranking: Ranking) -> DataFrame:
-        spark, block, rank = queries.sparkSession, self._block, self._head.rank
-        if self._head.count > _HEAD_WORTH_A_SHUFFLE:
-            tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-            queries = queries.repartition(tasks, "query")
+        head, rank = self._shared_head, self._head.rank
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = matrices.ItemBlock(*block.value)
+            items = matrices.ItemBlock(*head.value)
             for batch in batches:
                 if len(items.ids):
                     ids, features = batch["query"].to_numpy(), matrices.to_matrix(batch["features"], rank)
                     yield matrices.best_items(items, ids, features, _unpack(batch["banned"]), ranking)
 
-        return self._with_banned(queries, exclude).mapInArrow(search, _LIST_SCHEMA)
+        return self._with_banned(spread_queries(queries, self._head), exclude).mapInArrow(search, _LIST_SCHEMA)
 
     def _with_banned(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         """Add the excluded items of the head. Its size limit bounds both the broadcast and each query's set."""
@@ -80,56 +110,49 @@ class VectorSearch:
         marked = queries.join(in_head.groupBy("query").agg(*named(banned="collect_set(item)")), "query", "left")
         return marked.selectExpr("query", "features", f"coalesce(banned, {_NO_ITEMS}) AS banned")
 
-    def _search_tail(
-        self, lists: DataFrame, queries: DataFrame, exclude: DataFrame | None, ranking: Ranking
-    ) -> DataFrame:
-        best_possible = f"{_LENGTH} * {double(self._tail_length * (1 + 1e-9))} + {double(ranking.tie_width)}"
-        last_places = lists.where(f"place = {ranking.count}").select("query", "score")
-        unsettled = stage(
-            queries.join(last_places, "query", "left")
-            .selectExpr("query", "features", f"coalesce(score, {_NO_FLOOR}) AS floor")
-            .where(f"floor <= {best_possible}")
-        )
-        n_unsettled = unsettled.count()
-        if not n_unsettled:
-            return lists
-        rivals = _tile_lists(Factors(unsettled, n_unsettled, self._tail.rank), self._tail, exclude, ranking)
-        revised = _merge(lists.join(unsettled, "query", "left_semi").union(rivals), ranking)
-        return lists.join(unsettled, "query", "left_anti").union(revised)
-
-
-def top_among_many(queries: DataFrame, items: DataFrame, count: int, exclude: DataFrame | None = None) -> DataFrame:
-    """Each query's ``count`` best items when the items are the large side: all in tiles, with no broadcast."""
-    query_key, item_key, ranking = queries.columns[0], items.columns[0], Ranking(count)
-    queries, exclude = _standardize(queries, item_key, count, exclude)
-    sides = queries.selectExpr("*", f"{_NO_FLOOR} AS floor"), items.toDF("item", "features")
-    lists = _tile_lists(*map(Factors.measure, sides), exclude, ranking)
-    return _merge(lists, ranking).toDF(query_key, "place", item_key, "score")
-
-
-def _standardize(
-    queries: DataFrame, item_key: str, count: int, exclude: DataFrame | None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Check the request, and call the two kinds of id ``query`` and ``item``."""
-    if count < 1:
-        raise ValueError(f"count must be positive, not {count}")
-    if exclude is not None:
-        exclude = exclude.selectExpr(f"{queries.columns[0]} AS query", f"{item_key} AS item")
-    return queries.toDF("query", "features"), exclude
 
+class TiledSearch(VectorSearch):
+    """The same search with the head in tiles too, for when there are too few queries to be worth a broadcast."""
+
+    def _search_head(self, queries: DataFrame, exclude: DataFrame | None, ranking: Ranking) -> DataFrame:
+        unsettled = Factors.measure(queries.selectExpr("*", f"{_NO_FLOOR} AS floor"))
+        return _merge(_tile_lists(unsettled, self._head, exclude, ranking), ranking)
 
-def _split(items: Factors) -> tuple[Factors, Factors | None, float]:
-    """The head, the tail if there is one, and a length that no vector of the tail exceeds."""
+
+def _divide(items: Factors) -> tuple[Factors, list[_Band]]:
+    """The head and the bands.
+
+    The head gets half its capacity by length, give or take a quarter, and at most a quarter by id.
+    """
     if items.fits_broadcast:
-        return items, None, 0.0
-    # Aim at half the capacity, with a guaranteed rank error of less than the other half.
-    capacity = vectors_per_task(items.rank)
-    half = capacity // 2
-    share, accuracy = 1 - half / items.count, max(10_000, 2 * items.count // max(half, 1))
-    cut = items.table.selectExpr(f"percentile_approx({_LENGTH}, {double(share)}, {accuracy})").first()[0]
-    head = Factors(items.table.where(f"{_LENGTH} > {double(cut)}"), capacity, items.rank)
-    tail = Factors(items.table.where(f"{_LENGTH} <= {double(cut)}"), items.count, items.rank)
-    return head, tail, cut
+        return items, []
+    table, capacity = items.table, vectors_per_task(items.rank)
+    n_bands = math.ceil(math.log(2 * items.count / capacity, _GROWTH))
+    shares = ", ".join(double(max(0, 1 - capacity / 2 * _GROWTH**band / items.count)) for band in range(n_bands))
+    accuracy = max(10_000, math.ceil(4 * items.count / capacity))
+    cuts = table.selectExpr(f"percentile_approx({_LENGTH}, array({shares}), {accuracy})").first()[0]
+    smallest = table.select("item").orderBy("item").limit(min(_SMALLEST_IDS, math.ceil(capacity / 4)))
+    last_id = smallest.selectExpr("max(item)").first()[0]
+
+    head = table.where(f"{_LENGTH} > {double(cuts[0])} OR item <= {last_id}")
+    bands = []
+    for upper, lower in zip(cuts, [*cuts[1:], -1.0]):
+        if lower < upper:
+            in_band = f"{_LENGTH} <= {double(upper)} AND {_LENGTH} > {double(lower)} AND item > {last_id}"
+            bands.append(_Band(table.where(in_band), upper, last_id))
+    return Factors(head, capacity, items.rank), bands
+
+
+def _unsettled(queries: DataFrame, lists: DataFrame, band: _Band, ranking: Ranking) -> DataFrame:
+    """The queries whose list an item of the band could still enter, with the ``floor`` that it would have to reach."""
+    best_possible = f"{_LENGTH} * {double(band.longest * (1 + 1e-9))} + {double(ranking.tie_width)}"
+    last_places = lists.where(f"place = {ranking.count}")
+    return (
+        queries.join(last_places, "query", "left")
+        .withColumns({"floor": F.expr(f"coalesce(score, {_NO_FLOOR})"), "ceiling": F.expr(best_possible)})
+        .where(f"ceiling > floor OR (ceiling = floor AND item > {band.ids_above})")
+        .select("query", "features", "floor")
+    )
 
 
 def _tile_lists(queries: Factors, items: Factors, exclude: DataFrame | None, ranking: Ranking) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Setting up a Spark session, and two conveniences on it."""
+"""Setting up a Spark session, and a few conveniences on it."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +25,11 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer assumes for the rows, without running anything. PySpark has no public call for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 4) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairplay import limits
 from pairplay.functions.expressions import named
-from pairplay.session import small_table
+from pairplay.session import estimated_bytes, small_table
 from pairplay.sources.scratch import stage
 
 # Only this many of the most frequent keys are salted. Any other holds less than a 10,000th of the rows.
@@ -48,7 +48,7 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 def _is_small(rows: DataFrame) -> bool:
     """Whether the optimizer's size for the rows is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
