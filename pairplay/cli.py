@@ -14,16 +14,43 @@ from pairplay.sources.location import Location
 
 log = logging.getLogger(__name__)
 
-_HELP = {
+# A parameter means the same in every job that has it.
+OPTION_HELP = {
+    "alias_path": "the alias lines, if they are not in the data folder",
+    "alpha": "the confidence that each play adds",
+    "alphas": "the values of alpha to try",
+    "artist_id": "answer for this artist only",
+    "bins": "the number of equal bins from 0 to 1",
+    "count": "how many rows, places or segments to give",
+    "detailed": "add the sum of squares and the number of gaps to the text",
+    "fill": "the value to put in place of a missing score",
+    "folds": "the number of parts for cross-validation",
+    "fraction": "how often each row is drawn on average",
+    "ignore_aliases": "keep the artist ids as they were delivered",
+    "index": "the score to take, from 0 to 8",
+    "indexes": "the scores to take, from 0 to 8",
+    "iterations": "how often to refit users and artists",
+    "loads": "the most loads into which to divide the new files",
+    "min_length": "the shortest name to consider",
+    "model": "the name of the model to load",
+    "name": "the name under which to save the model",
     "output": "where to store what the job makes",
+    "percents": "the percentiles to estimate",
+    "play_path": "the play lines, if they are not in the data folder",
+    "poll_seconds": "keep running, and look for new files this often",
     "quarantine": "the table in which to keep unusable lines",
-    "strict": "fail on a malformed line instead of setting it aside",
-    "name": "the name under which to save the model",
-    "model": "the name of the model to load",
-    "store": "the folder that holds the models, if not the data folder",
+    "rank": "the number of features per user and artist",
+    "ranks": "the ranks to try",
+    "recall": "the share of the exact lists to aim for",
+    "refresh": "build the table again even if there is one",
     "regularization": "lambda, the weight of the penalty on long vectors",
-    "alpha": "the confidence that each play adds",
-    "poll_seconds": "keep running, and look for new files this often",
+    "regularizations": "the values of lambda to try",
+    "seed": "the same seed gives the same result",
+    "state_partitions": "the number of parts in which request ids are remembered",
+    "steps_per_unit": "the number of thresholds between two whole numbers",
+    "store": "the folder that holds the models, if not the data folder",
+    "strict": "fail on a malformed line instead of setting it aside",
+    "user_id": "answer for this user only",
 }
 
 
@@ -43,7 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = job(spark, **options)
         if result_path:
             result = Location(spark, result_path).publish_parquet(result)
-        result.show(shown, truncate=False)
+        # Only the rows to be shown are sorted; the one more lets Spark say that there are others.
+        result.limit(shown + 1).orderBy(result.columns).show(shown, truncate=False)
     except (ValueError, OSError, IncompleteOutputError, ReconciliationError) as error:
         print(f"pairplay: {error}", file=sys.stderr)
         return 1
@@ -67,7 +95,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job, eval_str=True).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
-        flag, kind, explanation = f"--{name.replace('_', '-')}", parameter.annotation, _HELP.get(name, "")
+        flag, kind, explanation = f"--{name.replace('_', '-')}", parameter.annotation, OPTION_HELP.get(name, "")
         if kind is bool:
             command.add_argument(flag, action="store_true", help=explanation)
             continue

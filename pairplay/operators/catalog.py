@@ -16,10 +16,16 @@ def attach_names(rows: DataFrame, names: DataFrame, costly: bool = False) -> Dat
     return skew_join(rows, names, "artist_id", "left", costly)
 
 
+def names_for(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The names of the artists in ``rows``. If those are few, Spark drops all other artist lines before any shuffle."""
+    return names.join(rows.select("artist_id").distinct(), "artist_id", "left_semi")
+
+
 def answer_requests(requests: DataFrame, names: DataFrame) -> DataFrame:
     """One answer per request for an artist's name, however often the request was retried."""
-    asked = requests.where("artist_id IS NOT NULL").select("request_id", "artist_id").distinct()
-    return attach_names(asked, names).selectExpr("request_id", "artist_id", "name IS NOT NULL AS found", "name")
+    asked = requests.where("artist_id IS NOT NULL").select("request_id", "artist_id")
+    answers = attach_names(asked.distinct(), names_for(asked, names))
+    return answers.selectExpr("request_id", "artist_id", "name IS NOT NULL AS found", "name")
 
 
 def unnamed_artists(totals: DataFrame, names: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pairplay.functions import vectors
 from pairplay.functions.expressions import named
 from pairplay.operators import listening, sampling
-from pairplay.operators.catalog import attach_names
+from pairplay.operators.catalog import attach_names, names_for
 from pairplay.operators.search import TiledSearch, VectorSearch
 from pairplay.skew import skew_join
 from pairplay.sources.models import Model
@@ -13,6 +13,9 @@ from pairplay.sources.scratch import stage
 
 LIST_LENGTH = 10
 
+# Hardly anybody has heard this much of the chart, so the rest of it is only consulted for those who have.
+_CHART_HEAD = 50_000
+
 # Cosines that agree to this many decimals are tied.
 _SIMILARITY_DECIMALS = 9
 
@@ -66,8 +69,9 @@ def most_popular(totals: DataFrame, users: DataFrame, count: int = LIST_LENGTH)
     famous artists is followed down the chart as far as it takes.
     """
     artists = stage(listening.listeners(totals).selectExpr("artist_id", "array(double(listeners)) AS features"))
-    known = skew_join(totals, users, "user_id", "left_semi")
-    lists = VectorSearch(artists).top(users.selectExpr("user_id", "array(1D) AS features"), count, exclude=known)
+    users = stage(users.selectExpr("user_id", "array(1D) AS features"))
+    known = skew_join(totals, users.select("user_id"), "user_id", "left_semi")
+    lists = VectorSearch(artists, head_size=_CHART_HEAD).top(users, count, exclude=known)
     return lists.selectExpr("user_id", "place", "artist_id", "bigint(score) AS listeners")
 
 
@@ -85,7 +89,7 @@ def similar_artists(artists: DataFrame, names: DataFrame, count: int = LIST_LENG
     units = directions(artists)
     themselves = artists.selectExpr("artist_id AS origin", "artist_id")
     nearest = VectorSearch(units).top(units.toDF("origin", "features"), count, themselves, _SIMILARITY_DECIMALS)
-    return attach_names(nearest, names, costly=True).selectExpr(
+    return attach_names(nearest, names_for(artists, names), costly=True).selectExpr(
         "origin AS artist_id", "place", "artist_id AS similar_id", "name AS similar_name", "score AS similarity"
     )
 
@@ -126,13 +130,14 @@ def spot_check(model: Model, totals: DataFrame, names: DataFrame) -> DataFrame:
     entries = favourites.selectExpr("user_id", "place", "artist_id", "true AS is_preferred").union(
         predictions.selectExpr("user_id", "place", "artist_id", "false")
     )
+    mentioned = favourites.select("artist_id").union(model.artists.select("artist_id"))
 
     def ordered(condition: str) -> str:
         entry = "struct(place, struct(artist_id AS id, name) AS artist)"
         return f"sort_array(collect_list({entry}) FILTER (WHERE {condition})).artist"
 
     return (
-        attach_names(entries, names, costly=True)
+        attach_names(entries, names_for(mentioned, names), costly=True)
         .groupBy("user_id")
         .agg(*named(preferred=ordered("is_preferred"), predicted=ordered("NOT is_preferred")))
     )

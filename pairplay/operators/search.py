@@ -54,13 +54,15 @@ class VectorSearch:
     """A catalogue of items, prepared once for any number of queries.
 
     The *head* of the catalogue is broadcast and searched where the queries lie. It is the whole
-    catalogue if that is within the broadcast limit, and otherwise the longest vectors that fit. The
-    others form *bands* of falling length, each searched in tiles by the queries that are still unsettled.
+    catalogue if that is within the broadcast limit and ``head_size``, and otherwise the longest vectors
+    that fit. The others form *bands* of falling length, each searched in tiles by the queries that are
+    still unsettled.
     """
 
-    def __init__(self, items: DataFrame):
+    def __init__(self, items: DataFrame, head_size: float = math.inf):
         self._item_key = items.columns[0]
-        self._head, self._bands = _divide(Factors.measure(items.toDF("item", "features")))
+        catalogue = Factors.measure(items.toDF("item", "features"))
+        self._head, self._bands = _divide(catalogue, min(vectors_per_task(catalogue.rank), head_size))
 
     def top(
         self, queries: DataFrame, count: int, exclude: DataFrame | None = None, decimals: int | None = None
@@ -119,14 +121,14 @@ class TiledSearch(VectorSearch):
         return _merge(_tile_lists(unsettled, self._head, exclude, ranking), ranking)
 
 
-def _divide(items: Factors) -> tuple[Factors, list[_Band]]:
+def _divide(items: Factors, capacity: int) -> tuple[Factors, list[_Band]]:
     """The head and the bands.
 
     The head gets half its capacity by length, give or take a quarter, and at most a quarter by id.
     """
-    if items.fits_broadcast:
+    if items.count <= capacity:
         return items, []
-    table, capacity = items.table, vectors_per_task(items.rank)
+    table = items.table
     n_bands = math.ceil(math.log(2 * items.count / capacity, _GROWTH))
     shares = ", ".join(double(max(0, 1 - capacity / 2 * _GROWTH**band / items.count)) for band in range(n_bands))
     accuracy = max(10_000, math.ceil(4 * items.count / capacity))

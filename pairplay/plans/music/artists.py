@@ -6,6 +6,7 @@ from pairplay.operators import aliases, catalog, duplicates, listening
 from pairplay.operators.ingest import ALIASES, ARTISTS
 from pairplay.plans.lines import RawInput
 from pairplay.plans.music.inputs import MusicData
+from pairplay.sources.scratch import stage
 
 
 def lookup_artists(spark: SparkSession, source: str, *, artist_id: int | None = None) -> DataFrame:
@@ -64,8 +65,9 @@ def unnamed_artists(spark: SparkSession, source: str) -> DataFrame:
 def artist_chart(spark: SparkSession, source: str, *, count: int = 100) -> DataFrame:
     """Rank the ``count`` artists with the most listeners, with aliases applied and names attached."""
     data = MusicData(spark, source)
-    chart = listening.chart(aliases.canonicalize(data.plays(), data.alias_map()), count)
-    return catalog.attach_names(chart, data.names()).select("place", "artist_id", "name", "listeners", "plays")
+    chart = stage(listening.chart(aliases.canonicalize(data.plays(), data.alias_map()), count))
+    labelled = catalog.attach_names(chart, catalog.names_for(chart, data.names()))
+    return labelled.select("place", "artist_id", "name", "listeners", "plays")
 
 
 def trending_artists(spark: SparkSession, source: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Factor models, stored and loaded by name."""
 
+from __future__ import annotations
+
 import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pairplay.errors import IncompleteOutputError, ModelNotFoundError
 from pairplay.session import run_together
 from pairplay.sources.location import Location
+from pairplay.sources.scratch import stage
 from pairplay.sources.tables import ARTIST_FACTORS, USER_FACTORS
 
 # The name of the model whose two factor tables lie at the top of a data folder.
@@ -45,6 +48,11 @@ class Model:
         users = self.users.selectExpr("'user' AS side", "user_id AS id", "features")
         return users.union(self.artists.selectExpr("'artist'", "artist_id", "features"))
 
+    def staged(self) -> Model:
+        """A copy in the scratch folder, free of the lineage that produced the vectors."""
+        tables = run_together(self.users.sparkSession, [partial(stage, self.users), partial(stage, self.artists)])
+        return Model(*tables, self.declared_rank)
+
     def verify(self) -> None:
         """Raise ``ValueError`` unless every vector holds exactly ``rank`` finite numbers."""
         finite = "forall(features, x -> abs(x) < CAST('inf' AS DOUBLE))"

@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 def _local_fallback(master: str) -> str:
     """The machine's temporary folder, which is only shared when all of Spark runs on this machine."""
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return f"file://{tempfile.gettempdir()}"
 

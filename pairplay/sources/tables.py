@@ -34,10 +34,15 @@ class Input:
 
     def locate(self, source: Location) -> Location:
         """Resolve the source of a job that reads only this input: a data folder, or the input itself."""
-        is_data_folder = any(table.find(source) for table in (self, *INPUTS.values()))
+        if found := self.find(source):
+            return found
+        if not source.exists():
+            raise FileNotFoundError(f"{source} does not exist")
+        is_data_folder = any(table.find(source) for table in INPUTS.values())
         return self.require(source) if is_data_folder else source
 
 
+# The text forms go by the names under which such data is customarily delivered.
 PAIR_LINES = Input("pair_lines", LINE_SCHEMA, "linkage")
 PLAY_LINES = Input("play_lines", LINE_SCHEMA, "user_artist_data.txt")
 ARTIST_LINES = Input("artist_lines", LINE_SCHEMA, "artist_data.txt")

@@ -45,12 +45,14 @@ class Feed:
             self.rows = reader.schema(table.schema).parquet(inbox.path)
 
     def _replay(self, archive: Location, table: Input) -> Location:
-        """A stream cannot take part of a file, so an archive in a single file is dealt out to several, once."""
+        """A stream cannot take part of a file, so an archive in a single file is cut into several, once."""
         inbox = self.folder / "replayed"
         if not inbox.exists():
-            cores = archive.spark.sparkContext.defaultParallelism
+            rows, cores = archive.read_parquet(table.schema), archive.spark.sparkContext.defaultParallelism
             files_per_batch = min(math.ceil(archive.size() / _BACKLOG_BATCHES / _BYTES_PER_REPLAYED_FILE), cores)
-            inbox.publish_parquet(archive.read_parquet(table.schema).repartition(_BACKLOG_BATCHES * files_per_batch))
+            rows_per_file = math.ceil(rows.count() / _BACKLOG_BATCHES / files_per_batch)
+            with inbox.publishing() as draft:
+                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
         return inbox
 
     def appending(self, rows: DataFrame, name: str) -> DataStreamWriter:

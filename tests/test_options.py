@@ -80,8 +80,14 @@ def test_the_command_line_trains_on_text_files_and_checks_the_model(spark, tmp_p
     assert "'other' was not found" in capsys.readouterr().err
 
 
+def test_the_command_line_reports_a_missing_source(spark, tmp_path, capsys):
+    assert cli.main(["count_linkage_rows", str(tmp_path / "nowhere")]) == 1
+    assert "nowhere does not exist" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit) as stopped:
         cli.main([name, "--help"])
     assert stopped.value.code == 0 and JOBS[name].__doc__.split()[0] in capsys.readouterr().out
+    assert set(JOBS[name].__kwdefaults__ or {}) <= set(cli.OPTION_HELP)
