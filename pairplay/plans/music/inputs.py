@@ -14,10 +14,13 @@ from pairplay.sources.models import Model, ModelStore
 from pairplay.sources.scratch import stage
 from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES, REQUESTS, Input
 
+# Where the training jobs look for their totals, whether those were prepared once, merged or streamed.
+TRAINING_TABLE = "training_table"
+
 
 def training_table(folder: Location) -> KeyedTable:
     """The folder's table of play lines summed per user and corrected artist."""
-    return KeyedTable(folder / "training_table", listening.TOTALS_SCHEMA, listening.sum_plays)
+    return KeyedTable(folder / TRAINING_TABLE, listening.TOTALS_SCHEMA, listening.sum_plays)
 
 
 class MusicData:
@@ -86,8 +89,8 @@ class MusicData:
         """The stored play counts; failing those, the folder's training table; failing that, its play lines."""
         if PLAY_COUNTS.find(self._folder) is None:
             if (table := training_table(self._folder)).versions():
-                # Its ids come from lines and have 32 bits each, so together they identify a row.
-                pos = "shiftleft(user_id, 32) | (artist_id & 4294967295) AS pos"
+                # Totals have no source order; samples only need something that tells them apart.
+                pos = "xxhash64(user_id, artist_id) AS pos"
                 return table.read().selectExpr("*", pos).select(*origin, *PLAYS.columns)
             if PLAY_LINES.find(self._folder):
                 return self.raw_plays.rows(*origin)

@@ -7,7 +7,7 @@ from pairplay.operators import aliases, catalog, listening, sampling
 from pairplay.operators.ingest import PLAYS
 from pairplay.operators.sampling import DEFAULT_SEED
 from pairplay.plans.lines import NewFiles, set_malformed_aside
-from pairplay.plans.music.inputs import MusicData
+from pairplay.plans.music.inputs import TRAINING_TABLE, MusicData
 from pairplay.session import run_together
 from pairplay.sources import records
 from pairplay.sources.keyed_table import KeyedTable
@@ -107,7 +107,7 @@ def canonicalize_plays_through_chains(spark: SparkSession, source: str) -> DataF
 
 
 def merge_new_plays(spark: SparkSession, source: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Add newly delivered play files to the stored totals in ``output/merged_plays``, exactly once.
+    """Add newly delivered play files to ``output/training_table``, exactly once.
 
     The first run starts the table from the repaired play counts. Files are recorded in the same step
     that adds their plays, so neither a rerun nor a stop can count one twice or half. ``outcome`` tells
@@ -115,7 +115,7 @@ def merge_new_plays(spark: SparkSession, source: str, *, output: str | None = No
     """
     data, folder = MusicData(spark, source), output_location(spark, output)
     schema = f"{listening.TOTALS_SCHEMA}, was_stored BOOLEAN, was_delivered BOOLEAN"
-    table = KeyedTable(folder / "merged_plays", schema, _sum_with_origin)
+    table = KeyedTable(folder / TRAINING_TABLE, schema, _sum_with_origin)
     delivery = NewFiles(source, PLAYS, table)
     if delivery:
         set_malformed_aside(delivery.together(), data.raw_aliases, strict=strict, quarantine=folder / "quarantine")

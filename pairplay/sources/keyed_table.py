@@ -25,8 +25,11 @@ class KeyedTable:
 
     ``combine`` reduces rows of ``schema`` to one per key, and must give the same result in any order
     and grouping, as sums and maxima do. A load into a small table rewrites it. A load into a large one
-    stores only its changes, which ``read`` applies, and the table is rewritten once the changes outweigh
-    it; so the cost of a load follows the size of the load, not of the table.
+    stores only its changes, which ``read`` applies, and the table is only rewritten once the changes
+    outweigh it or have become too many to read quickly.
+
+    The first load fixes the schema. Others may read fewer columns, but cannot load, so that two kinds of
+    job never maintain one table.
 
     A long run, such as a stream, removes the superseded versions that it wrote itself. Those of earlier
     runs stay, and so do all that record files.
@@ -84,6 +87,7 @@ class KeyedTable:
         return full <= max(limits.REWRITE_BYTES, sum(changes))
 
     def _publish(self, version: int, kind: str, rows: DataFrame, files: DataFrame | None = None) -> None:
+        self._require_own_schema()
         target = self.folder / f"{version:010d}-{kind}"
         with target.publishing() as draft:
             writes = [lambda: self.combine(rows).write.parquet((draft / "rows").path)]
@@ -95,6 +99,13 @@ class KeyedTable:
         while sum(own.name.endswith(_FULL) for own in self._own_versions[1:]) >= _FULL_VERSIONS_KEPT:
             self._own_versions.pop(0).withdraw()
 
+    def _require_own_schema(self) -> None:
+        declaration = self.folder / "_schema"
+        if not declaration.exists():
+            declaration.publish_text(self.schema)
+        elif (declared := declaration.read_text()) != self.schema:
+            raise FileExistsError(f"{self.folder} is maintained by another job, with the columns {declared}")
+
     def _current_parts(self) -> list[Location]:
         """The rows of the latest full version, followed by those of all later changes."""
         versions = self.versions()

@@ -65,6 +65,8 @@ class Feed:
 
     def upserting(self, table: KeyedTable, to_rows: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
         """Upsert ``to_rows(batch)`` as the table version of the batch's number, so that a replay is skipped."""
+        if table.versions() and not self._checkpoint(table.folder.name).exists():
+            raise FileExistsError(f"{table.folder} exists without a checkpoint that tells which input it holds")
         return self.rows.writeStream.foreachBatch(lambda batch, number: table.upsert(to_rows(batch), version=number))
 
     def run(self, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None) -> None:
@@ -77,7 +79,7 @@ class Feed:
         try:
             with _changed_settings(self.folder.spark, settings or {}):
                 for name, writer in writers.items():
-                    checkpoint = self.folder / "checkpoints" / name
+                    checkpoint = self._checkpoint(name)
                     running.append(writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start())
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
@@ -85,6 +87,9 @@ class Feed:
             for query in running:
                 query.stop()
 
+    def _checkpoint(self, name: str) -> Location:
+        return self.folder / "checkpoints" / name
+
 
 @contextmanager
 def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

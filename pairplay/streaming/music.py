@@ -11,7 +11,7 @@ from pairplay.operators import aliases, listening
 from pairplay.operators.ingest import ALIASES, PLAYS
 from pairplay.operators.recommend import LIST_LENGTH
 from pairplay.operators.search import VectorSearch
-from pairplay.plans.music.inputs import MusicData
+from pairplay.plans.music.inputs import TRAINING_TABLE, MusicData
 from pairplay.skew import skew_join
 from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.models import CURRENT
@@ -40,13 +40,13 @@ def stream_training_table(
     alias_map = stage(MusicData(spark, source).alias_map())
     feed = Feed(spark, source, PLAY_LINES, output, poll_seconds)
     schema = f"{listening.TOTALS_SCHEMA}, n_lines BIGINT"
-    table = KeyedTable(feed.folder / "training_table", schema, lambda rows: _add_up(rows, "user_id", "artist_id"))
+    table = KeyedTable(feed.folder / TRAINING_TABLE, schema, lambda rows: _add_up(rows, "user_id", "artist_id"))
 
     def changes(lines: DataFrame) -> DataFrame:
         plays = aliases.apply_aliases(PLAYS.parse(lines), alias_map)
         return plays.selectExpr("user_id", "artist_id", "plays", "1L AS n_lines")
 
-    feed.run({"training_table": feed.upserting(table, changes), "quarantine": feed.quarantining(PLAYS)})
+    feed.run({TRAINING_TABLE: feed.upserting(table, changes), "quarantine": feed.quarantining(PLAYS)})
     return table.read()
 
 

@@ -107,6 +107,13 @@ def test_a_half_written_training_table_is_refused(spark, tiny, tmp_path):
     assert_same_rows(rebuilt, defined_rows("prepare_training_table", tiny))
 
 
+def test_a_merged_table_can_be_trained_on_but_not_rebuilt_by_another_job(spark, tiny, tmp_path):
+    merged = plays.merge_new_plays(spark, tiny, output=str(tmp_path)).drop("outcome")
+    assert rows_of(modelling.prepare_training_table(spark, tiny, output=str(tmp_path))) == rows_of(merged)
+    with pytest.raises(FileExistsError, match="another job"):
+        modelling.prepare_training_table(spark, tiny, output=str(tmp_path), refresh=True)
+
+
 def test_training_inputs_may_lie_anywhere(spark, tmp_path):
     (tmp_path / "p").write_text("1 9 3\n1 8 4\n")
     (tmp_path / "a").write_text("9\t8\n")

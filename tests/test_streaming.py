@@ -96,6 +96,12 @@ def test_a_streamed_training_table_can_be_trained_on(spark, tiny, tmp_path):
     assert_same_rows(table, defined_rows("prepare_training_table", tiny))
 
 
+def test_a_stream_does_not_take_over_a_table_it_has_no_checkpoint_for(spark, tiny, tmp_path):
+    JOBS["prepare_training_table"](spark, tiny, output=str(tmp_path))
+    with pytest.raises(FileExistsError, match="without a checkpoint"):
+        JOBS["stream_training_table"](spark, tiny, output=str(tmp_path))
+
+
 def test_text_files_are_streamed_and_credited_to_the_day_they_were_written(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     (tmp_path / "in").mkdir()
