@@ -29,6 +29,11 @@ def sum_plays(plays: DataFrame) -> DataFrame:
     return plays.groupBy("user_id", "artist_id").agg(*named(plays="sum(plays)"))
 
 
+def positive_totals(plays: DataFrame, artists: DataFrame) -> DataFrame:
+    """The positive totals for the given distinct artists. Plays of all others are dropped before they are summed."""
+    return sum_plays(skew_join(plays, artists.select("artist_id"), "artist_id", "left_semi")).where("plays > 0")
+
+
 def as_play_lines(plays: DataFrame) -> DataFrame:
     """Each row as a line of the raw play format."""
     return plays.selectExpr("concat_ws(' ', user_id, artist_id, plays) AS line")

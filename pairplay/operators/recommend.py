@@ -94,7 +94,7 @@ def similar_artists(artists: DataFrame, names: DataFrame, count: int = LIST_LENG
     )
 
 
-def with_reasons(lists: DataFrame, model: Model, totals: DataFrame) -> DataFrame:
+def with_reasons(lists: DataFrame, model: Model, plays: DataFrame) -> DataFrame:
     """Add to each recommendation the user's favourite that is nearest to it, as ``because_id`` and ``similarity``.
 
     Favourites are here the five artists with the highest positive totals among those that have a
@@ -102,9 +102,8 @@ def with_reasons(lists: DataFrame, model: Model, totals: DataFrame) -> DataFrame
     are null if the user has no such favourite or the recommended artist has no direction.
     """
     units = directions(model.artists)
-    liked = skew_join(totals.where("plays > 0"), units.select("artist_id"), "artist_id", "left_semi", costly=True)
     favourites = (
-        skew_join(listening.top_played(liked), units, "artist_id", costly=True)
+        skew_join(listening.top_played(listening.positive_totals(plays, units)), units, "artist_id", costly=True)
         .groupBy("user_id")
         .agg(*named(favourites="collect_list(struct(artist_id AS id, features))"))
     )

@@ -37,7 +37,7 @@ def model_ranking_metrics(
 def model_auc(spark: SparkSession, source: str, *, model: str = CURRENT, store: str | None = None) -> DataFrame:
     """Measure for each user how reliably the model scores played artists above all its others."""
     data = MusicData(spark, source)
-    return evaluation.auc(data.model(model, store), data.totals())
+    return evaluation.auc(data.model(model, store), data.plays())
 
 
 def model_loss(
@@ -51,4 +51,4 @@ def model_loss(
 ) -> DataFrame:
     """Compute the loss that training minimises, for the model on the stored plays."""
     data = MusicData(spark, source)
-    return evaluation.loss(data.model(model, store), data.totals(), regularization, alpha)
+    return evaluation.loss(data.model(model, store), data.plays(), regularization, alpha)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -33,5 +34,5 @@ def estimated_bytes(rows: DataFrame) -> int:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 4) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -18,7 +18,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str | PathLike | Location):
         self.spark = spark
         self.path = str(path)
-        self._published_here = False
+        self._made_here = False
 
     def __str__(self) -> str:
         return self.path
@@ -85,10 +85,16 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_application_folder(self, prefix: str) -> Location:
-        """Create a uniquely named subfolder that is removed when the application ends."""
+    def make_own_folder(self, prefix: str) -> Location:
+        """Create a uniquely named subfolder, which the caller may ``withdraw``."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
+        folder._made_here = True
+        return folder
+
+    def make_application_folder(self, prefix: str) -> Location:
+        """Create a uniquely named subfolder that is removed when the application ends."""
+        folder = self.make_own_folder(prefix)
         self._system.deleteOnExit(folder._path)
         return folder
 
@@ -114,12 +120,12 @@ class Location:
         draft = parent / f"_draft-{uuid.uuid4().hex}"
         yield draft
         draft.move_to(self)
-        self._published_here = True
+        self._made_here = True
 
     def withdraw(self) -> None:
-        """Remove an output again. Only the very object that published it in this run may do so."""
-        if not self._published_here:
-            raise PermissionError(f"{self} was not published by this run")
+        """Remove a file or folder again. Only the very object that made it in this run may do so."""
+        if not self._made_here:
+            raise PermissionError(f"{self} was not made by this run")
         self._system.delete(self._path, True)
 
     def publish_parquet(self, rows: DataFrame) -> DataFrame:

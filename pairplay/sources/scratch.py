@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from pairplay.sources.location import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: dict[tuple[str, str | None], str] = {}
+_short_lived_folder: ContextVar[Location | None] = ContextVar("short_lived_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> Location:
@@ -41,6 +45,18 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, computes a shared result once, and tells the optimizer its true size.
     """
-    table = output_location(rows.sparkSession, None)
+    table = (_short_lived_folder.get() or scratch_folder(rows.sparkSession)) / uuid.uuid4().hex
     rows.write.parquet(table.path)
     return table.read_parquet(rows.schema)
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged within the block when it ends. For work that stores its whole result elsewhere."""
+    folder = scratch_folder(spark).make_own_folder("stages")
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.withdraw()

@@ -15,7 +15,7 @@ from pairplay.plans.music.inputs import TRAINING_TABLE, MusicData
 from pairplay.skew import skew_join
 from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.models import CURRENT
-from pairplay.sources.scratch import stage
+from pairplay.sources.scratch import short_lived_stages, stage
 from pairplay.sources.tables import ALIAS_LINES, PLAY_LINES, REQUESTS
 from pairplay.streaming.feed import Feed
 
@@ -114,7 +114,8 @@ def stream_recommend_requests(
             # Counting runs the batch, and so commits its ids to the state, even if its answers are already stored.
             if requests.persist().count() and not part.exists():
                 users = loaded.users.join(requests.select("user_id").distinct(), "user_id", "left_semi")
-                part.publish_parquet(skew_join(requests, catalogue.top(users, count), "user_id"))
+                with short_lived_stages(spark):
+                    part.publish_parquet(skew_join(requests, catalogue.top(users, count), "user_id"))
         finally:
             requests.unpersist()
 

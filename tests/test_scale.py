@@ -10,8 +10,10 @@ from pairplay import limits
 from pairplay.jobs import JOBS
 from pairplay.operators import aliases, clusters
 from pairplay.operators.factors import Factors
+from pairplay.session import run_together
 from pairplay.skew import skew_join, split_large_groups
 from pairplay.sources import scratch
+from pairplay.sources.location import Location
 
 
 def executed_plan(frame) -> str:
@@ -103,6 +105,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in scratch.stage(spark.range(3)).inputFiles())
 
 
+def test_short_lived_stages_are_removed_and_others_stay(spark):
+    def still_stored(table):
+        return all(Location(spark, file).exists() for file in table.inputFiles())
+
+    before = scratch.stage(spark.range(3))
+    with scratch.short_lived_stages(spark):
+        within = [scratch.stage(before), *run_together(spark, [lambda: scratch.stage(before)])]
+        assert all(map(still_stored, within))
+    assert not any(map(still_stored, within))
+    assert still_stored(before) and still_stored(scratch.stage(before))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="made-up", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
