@@ -1,7 +1,6 @@
 """From text files to typed rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairplay.operators.ingest import ALIASES, ARTISTS, PAIRS, PLAYS, LineFormat
 from pairplay.plans.lines import RawInput, set_malformed_aside
@@ -10,7 +9,7 @@ from pairplay.sources.location import Location
 from pairplay.sources.quarantine import read_quarantine
 from pairplay.sources.scratch import output_location
 from pairplay.sources.tables import PAIR_LINES, is_parquet
-from pairplay.sources.text import write_text_files
+from pairplay.sources.text import original_name, write_text_files
 
 
 def scan_lines(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -24,7 +23,8 @@ def scan_lines(spark: SparkSession, source: str, *, output: str | None = None) -
         return TextFiles.at(found).read("file_name", "line_no")
     folder = output_location(spark, output)
     write_text_files(found.read_parquet(PAIR_LINES.schema), folder)
-    return TextFiles.at(folder).read("file_name", "line_no").withColumn("file_name", F.url_decode("file_name"))
+    lines = TextFiles.at(folder).read("file_name", "line_no")
+    return lines.selectExpr(f"{original_name('file_name')} AS file_name", "line_no", "line")
 
 
 def ingest_pairs(spark: SparkSession, source: str, *, strict: bool = False, quarantine: str | None = None) -> DataFrame:

@@ -105,6 +105,7 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Rename this file or folder to a name that is still free."""
         target.require_absent()
+        self._system.mkdirs(self._system.makeQualified(target._path).getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 

@@ -1,7 +1,5 @@
 """Streaming text files in, and writing lines out as text files."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -18,6 +16,10 @@ FILE_TIME = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_t
 # Endings by which Spark takes a file to be compressed or still being copied.
 _SPECIAL_ENDINGS = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_"
 
+# File systems limit the length of a name, so one that encoding made longer than this goes on in a subfolder.
+_LONGEST_NAME = 240
+_CONTINUED = "~/~"
+
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -35,42 +37,41 @@ def stream_text_lines(reader: DataStreamReader, folder: Location) -> DataFrame:
 def write_text_files(lines: DataFrame, folder: Location) -> None:
     """Lay out ``pos, file_name, line`` rows as a new folder with one UTF-8 file per name, in ``pos`` order.
 
-    A file too long for one task becomes a folder of ordered parts under the file's name. Characters
-    that would make Spark skip or misread a file are URL-encoded in its name; ``url_decode`` restores it.
+    A file too long for one task becomes a folder of ordered parts under the file's name. A name that
+    Spark would skip or misread, or that a file system might refuse, is encoded; see ``original_name``.
     """
+    files = stage(
+        lines.groupBy("file_name").agg(
+            *named(
+                is_long=f"count(*) > {limits.LINES_PER_WRITER}",
+                marked_pos=f"IF(min_by(startswith(line, '{_BYTE_ORDER_MARK}'), pos), min(pos), NULL)",
+            )
+        )
+    )
     with folder.publishing() as draft:
         parts = draft / "_parts"
         (
-            _assign_to_writers(lines)
-            .selectExpr(f"{_safe_name('file_name')} AS name", "pos", "line")
-            .sortWithinPartitions("name", "pos")
+            _assign_to_writers(lines, files.where("is_long OR marked_pos IS NOT NULL"))
+            .selectExpr("sha(file_name) AS file", "pos", "line")
+            .sortWithinPartitions("file", "pos")
             .drop("pos")
-            .write.partitionBy("name")
+            .write.partitionBy("file")
             .option("compression", "none")
             .option("maxRecordsPerFile", 0)
             .text(parts.path)
         )
-        for partition in parts.names("name=*"):
-            written = (parts / partition).names("part-*")
-            content = parts / partition / written[0] if len(written) == 1 else parts / partition
-            content.move_to(draft / unquote(partition.removeprefix("name=")))
+        # Spark cannot choose the names of its files, so they are renamed one by one.
+        for file, name in files.selectExpr("sha(file_name)", _safe_name("file_name")).toLocalIterator():
+            partition = parts / f"file={file}"
+            written = partition.names("part-*")
+            (partition / written[0] if len(written) == 1 else partition).move_to(draft / name)
 
 
-def _assign_to_writers(lines: DataFrame) -> DataFrame:
+def _assign_to_writers(lines: DataFrame, special: DataFrame) -> DataFrame:
     """Bring each file's lines to one task, or to consecutive tasks if the file is long.
 
     Readers drop a byte order mark at the start of a file, so a first line that begins with one gets a second.
     """
-    special = stage(
-        lines.groupBy("file_name")
-        .agg(
-            *named(
-                is_long=f"count(*) > {limits.LINES_PER_WRITER}",
-                marked_pos=f"IF(min_by(startswith(line, '{_BYTE_ORDER_MARK}'), pos), min(pos), NULL)",
-            )
-        )
-        .where("is_long OR marked_pos IS NOT NULL")
-    )
     n_special = special.count()
     if not n_special:
         return lines.repartition("file_name")
@@ -84,7 +85,13 @@ def _assign_to_writers(lines: DataFrame) -> DataFrame:
 def _safe_name(name: str) -> str:
     encoded = f"replace(url_encode({name}), '*', '%2A')"
     encoded = rf"regexp_replace({encoded}, r'\A\.|(?i)\.(?=(?:{_SPECIAL_ENDINGS})\z)', '%2E')"
-    return rf"regexp_replace({encoded}, r'\A_', '%5F')"
+    encoded = rf"regexp_replace({encoded}, r'\A_', '%5F')"
+    return f"regexp_replace({encoded}, '.{{{_LONGEST_NAME}}}(?=.)', '$0{_CONTINUED}')"
+
+
+def original_name(name: str) -> str:
+    """The expression for what a file that ``write_text_files`` wrote under this relative path was called."""
+    return f"url_decode(replace({name}, '{_CONTINUED}', ''))"
 
 
 def publish_text_lines(lines: DataFrame, folder: Location) -> DataFrame:
