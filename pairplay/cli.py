@@ -7,6 +7,8 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from pairplay.errors import IncompleteOutputError, ReconciliationError
 from pairplay.jobs import JOBS
 from pairplay.session import build_session
@@ -58,6 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or store its result. Returns the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, result_path, shown = JOBS[options.pop("job")], options.pop("result"), options.pop("show")
+    as_json = options.pop("json")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("pairplay").setLevel(logging.INFO)
     if options.get("output", "") is None:
@@ -70,14 +73,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = job(spark, **options)
         if result_path:
             result = Location(spark, result_path).publish_parquet(result)
-        # Only the rows to be shown are sorted; the one more lets Spark say that there are others.
-        result.limit(shown + 1).orderBy(result.columns).show(shown, truncate=False)
+        _print_rows(result, shown, as_json)
     except (ValueError, OSError, IncompleteOutputError, ReconciliationError) as error:
         print(f"pairplay: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _print_rows(result: DataFrame, count: int, as_json: bool) -> None:
+    """Only the rows to be printed are sorted. Taking one more lets a table say that there are others."""
+    rows = result.limit(count + 1).orderBy(result.columns)
+    if not as_json:
+        rows.show(count, truncate=False)
+        return
+    for row in rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false')) AS json").take(count):
+        print(row.json)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pairplay", description="Linkage profiling and music recommendation jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -88,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         command.add_argument("--result", metavar="PATH", help="store the whole result as a new Parquet table")
         command.add_argument("--show", type=int, default=100, metavar="N", help="print N rows (default: 100)")
+        command.add_argument("--json", action="store_true", help="print the rows as JSON lines instead of a table")
     return parser
 
 

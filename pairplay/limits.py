@@ -22,6 +22,9 @@ ROWS_PER_GROUP = 100_000
 # training switches to a solver that splits it.
 ROWS_PER_BLOCK = 4_000_000
 
+# Each task of Spark's recommender keeps a buffer for every two blocks, so training also switches beyond this many.
+MOST_BLOCKS = 500
+
 # Clusters are contracted until no more links than this are left, which one task then resolves.
 LINKS_PER_TASK = 500_000
 

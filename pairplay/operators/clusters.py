@@ -89,6 +89,7 @@ def linked_records(matches: DataFrame) -> DataFrame:
         levels.append(stage(_choose_representatives(links, len(levels))))
         links = stage(_contract(links, levels[-1]))
 
+    # What is left has just been counted, and is within the limit for one task.
     labels = links.coalesce(1).mapInArrow(_label_remainder, "node BIGINT, label BIGINT")
     for level in reversed(levels):
         labels = skew_join(level, labels.toDF("representative", "label"), "representative", "left").selectExpr(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pairplay import limits
 from pairplay.functions.expressions import named
 from pairplay.functions.matrices import to_matrix
-from pairplay.session import estimated_bytes
+from pairplay.session import estimated_bytes, shuffle_partitions
 
 _SCORES_WORTH_A_TASK = 20_000_000
 _MOST_TASKS = 20_000
@@ -60,19 +60,23 @@ class Factors:
     def gram(self) -> np.ndarray:
         """The rank by rank matrix of ``gram_cells``."""
         matrix = np.zeros((self.rank, self.rank))
-        for i, j, value in gram_cells(self.table).collect():
-            matrix[i, j] = value
+        for cell, value in gram_cells(self.table, self.rank).collect():
+            matrix.flat[cell] = value
         return matrix
 
 
-def gram_cells(table: DataFrame) -> DataFrame:
-    """``i, j, value``: the sum over all vectors of feature i times feature j, which is rank² rows."""
-    return (
-        table.selectExpr("features", "posexplode(features) AS (i, x)")
-        .selectExpr("i", "x", "posexplode(features) AS (j, y)")
-        .groupBy("i", "j")
-        .agg(*named(value="sum(x * y)"))
-    )
+def gram_cells(table: DataFrame, rank: int) -> DataFrame:
+    """``cell, value`` for the rank² cells of the Gram matrix, the sum of all vectors' outer products."""
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((rank, rank))
+        for batch in batches:
+            vectors = to_matrix(batch["features"], rank)
+            gram += vectors.T @ vectors
+        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
+
+    partial_sums = table.select("features").mapInArrow(sum_up, "cell BIGINT, value DOUBLE")
+    return partial_sums.groupBy("cell").agg(*named(value="sum(value)"))
 
 
 def spread_queries(queries: DataFrame, items: Factors) -> DataFrame:
@@ -80,7 +84,7 @@ def spread_queries(queries: DataFrame, items: Factors) -> DataFrame:
     spark = queries.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if items.count > _LARGE_CATALOGUE:
-        return queries.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), "query")
+        return queries.repartition(max(cores, shuffle_partitions(spark)), "query")
     return queries.repartition(cores, "query") if estimated_bytes(queries) in _BYTES_OF_A_FEW_SPLITS else queries
 
 

@@ -34,6 +34,7 @@ def poisson(
     """Repeat each row a Poisson-distributed number of times with mean ``fraction``, numbered by ``copy_no``."""
     if not 0 <= fraction < math.inf:
         raise ValueError(f"fraction must be finite and not negative, not {fraction}")
+    # For a plain explode, Spark would add a filter that repeats the whole search with the hash in every branch.
     return (
         rows.withColumn("luck", F.expr(uniform(seed, key)))
         .withColumn("copies", F.expr(_poisson_quantile("luck", fraction)))

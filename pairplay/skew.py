@@ -1,18 +1,13 @@
 """Joining and grouping on keys of which one may hold a large share of all rows."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairplay import limits
 from pairplay.functions.expressions import named
-from pairplay.session import estimated_bytes, small_table
+from pairplay.session import estimated_bytes, shuffle_partitions, small_table
 from pairplay.sources.scratch import stage
 
-# Only this many of the most frequent keys are salted. Any other holds less than a 10,000th of the rows.
-_MOST_HOT_KEYS = 10_000
-
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", costly: bool = False) -> DataFrame:
     """An inner, left, semi or anti join of ``rows``, whose key may be skewed, to a table of any size.
@@ -52,21 +47,16 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """``hot_key, salts`` for the keys, null included, that would fill more than half a shuffle partition."""
+    """``hot_key, salts`` for the keys, null included, that would fill more than half a shuffle partition.
+
+    There cannot be more of those than two per partition, which bounds what is collected and broadcast.
+    """
     spark = rows.sparkSession
-    counts = (
-        rows.select(key)
-        .sample(limits.SKEW_SAMPLE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(*named(is_total=f"grouping({key})", n="count(*)"))
-        .orderBy("is_total", "n", ascending=False)
-        .take(1 + _MOST_HOT_KEYS)
-    )
-    pieces = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = {row[key]: math.ceil(pieces * row.n / counts[0].n) for row in counts[1:]}
-    hot = [(value, count) for value, count in salts.items() if count > 1]
-    schema = f"hot_key {rows.schema[key].dataType.simpleString()}, salts INT"
-    return small_table(spark, hot, schema) if hot else None
+    halves = 2 * shuffle_partitions(spark)
+    counts = rows.select(key).sample(limits.SKEW_SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    salts = F.ceil(halves * F.col("count") / counts.selectExpr("sum(count)").scalar())
+    hot = counts.select(key, salts.alias("salts")).where("salts > 1").collect()
+    return small_table(spark, hot, f"hot_key {rows.schema[key].dataType.simpleString()}, salts INT") if hot else None
 
 
 def split_large_groups(rows: DataFrame, key: str, member: str) -> DataFrame:

@@ -16,7 +16,8 @@ def add_to_quarantine(rejects: DataFrame, quarantine: Location) -> None:
     if quarantine.exists():
         held = read_quarantine(quarantine).selectExpr(f"{_IDENTITY} AS held")
         rejects = rejects.join(held, F.expr(f"{_IDENTITY} = held"), "left_anti")
-    rejects.write.mode("append").parquet(quarantine.path)
+    # Every scan task finds a few, which would otherwise make as many tiny files.
+    rejects.hint("rebalance").write.mode("append").parquet(quarantine.path)
 
 
 def read_quarantine(quarantine: Location) -> DataFrame:

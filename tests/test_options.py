@@ -1,5 +1,6 @@
 """Jobs with other than their default parameters, and the command line."""
 
+import json
 from itertools import permutations
 
 import pytest
@@ -64,6 +65,12 @@ def test_the_command_line_runs_a_job_with_options(spark, tiny, tmp_path, capsys)
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected)
 
 
+def test_the_command_line_prints_json_in_order(spark, tiny, capsys):
+    assert cli.main(["preview_pairs", tiny, "--count", "3", "--json"]) == 0
+    printed = [tuple(json.loads(line).values()) for line in capsys.readouterr().out.splitlines()]
+    assert printed == sorted(defined_rows("preview_pairs", tiny))[:3]
+
+
 def test_the_command_line_trains_on_text_files_and_checks_the_model(spark, tmp_path, capsys):
     # Two made-up circles of listeners, in which everybody has heard all but one of their circle's artists.
     heard = [f"{user} {artist} 5\n" for circle in (range(6), range(6, 12)) for user, artist in permutations(circle, 2)]
