@@ -11,10 +11,12 @@ _QUERIES_AT_ONCE = 256
 _FIRST_ITEMS, _MOST_ITEMS = 512, 4096
 
 # No temporary array holds many more numbers than this.
-CELLS_AT_ONCE = 1 << 21
+NUMBERS_AT_ONCE = 1 << 21
 
 # A generous bound on the relative rounding error of a matrix product.
-_ROUNDING = 1e-12
+ROUNDING = 1e-12
+
+NOTHING_BANNED = (np.empty(0, np.int64), np.empty(0, np.int64))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, rank: int) -> np.ndarray:
@@ -120,7 +122,7 @@ class _Lists:
         start = 0
         while start < len(self._items.ids):
             ceilings = self._lengths * self._items.lengths[start]
-            margins = ceilings * _ROUNDING + self._ranking.tie_width
+            margins = ceilings * ROUNDING + self._ranking.tie_width
             unsettled = np.flatnonzero((self._lengths > 0) & (ceilings + margins >= self._floors))
             if not len(unsettled):
                 return
@@ -179,7 +181,7 @@ def count_beaten(queries: np.ndarray, items: np.ndarray, marks: pa.ListArray) ->
     low, high = (bound.to_numpy() for bound in marks.flatten().flatten())
     ends = np.r_[0, np.cumsum(marks.value_lengths().to_numpy())]
     beaten = np.zeros(len(queries))
-    step = max(1, CELLS_AT_ONCE // max(len(items), 1))
+    step = max(1, NUMBERS_AT_ONCE // max(len(items), 1))
     for start in range(0, len(queries), step):
         for row, scores in enumerate(queries[start : start + step] @ items.T, start):
             scores.sort()
@@ -195,7 +197,7 @@ def normal_equations(vectors: np.ndarray, picks: np.ndarray, boosts: np.ndarray,
     equations = np.empty((len(sizes), rank, rank + 1))
     for size in np.unique(sizes):
         alike = np.flatnonzero(sizes == size)
-        for groups in np.array_split(alike, 1 + len(alike) * int(size) * rank // CELLS_AT_ONCE):
+        for groups in np.array_split(alike, 1 + len(alike) * int(size) * rank // NUMBERS_AT_ONCE):
             members = starts[groups, None] + np.arange(size)
             y = vectors[picks[members]]
             boosted = y * boosts[members][:, :, None]

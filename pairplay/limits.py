@@ -12,6 +12,9 @@ BROADCAST_ROWS = 1_000_000
 # The number of vectors from either side that meet in one task when two factor tables are scored in tiles.
 TILE_SIDE = 100_000
 
+# A table of more vectors than that is searched for nearest neighbours in cells of this size on average.
+VECTORS_PER_CELL = 5_000
+
 # A join of two large tables looks at this share of the rows to find the keys that it must salt.
 SKEW_SAMPLE_FRACTION = 0.01
 

@@ -6,6 +6,7 @@ from pairplay.functions import vectors
 from pairplay.functions.expressions import named
 from pairplay.operators import listening, sampling
 from pairplay.operators.catalog import attach_names, names_for
+from pairplay.operators.neighbours import nearest_neighbours
 from pairplay.operators.search import TiledSearch, VectorSearch
 from pairplay.skew import skew_join
 from pairplay.sources.models import Model
@@ -86,11 +87,10 @@ def directions(factors: DataFrame) -> DataFrame:
 
 def similar_artists(artists: DataFrame, names: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """Every artist's nearest other artists by the cosine of their vectors, with names."""
-    units = directions(artists)
-    themselves = artists.selectExpr("artist_id AS origin", "artist_id")
-    nearest = VectorSearch(units).top(units.toDF("origin", "features"), count, themselves, _SIMILARITY_DECIMALS)
-    return attach_names(nearest, names_for(artists, names), costly=True).selectExpr(
-        "origin AS artist_id", "place", "artist_id AS similar_id", "name AS similar_name", "score AS similarity"
+    nearest = nearest_neighbours(directions(artists), count, _SIMILARITY_DECIMALS)
+    labelled = attach_names(nearest.withColumnRenamed("item", "artist_id"), names_for(artists, names), costly=True)
+    return labelled.selectExpr(
+        "query AS artist_id", "place", "artist_id AS similar_id", "name AS similar_name", "score AS similarity"
     )
 
 

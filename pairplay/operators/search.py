@@ -29,11 +29,11 @@ from pairplay.operators.ranking import top_per_group
 from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
-_LIST_SCHEMA = "query BIGINT, place INT, item BIGINT, score DOUBLE"
+LIST_SCHEMA = "query BIGINT, place INT, item BIGINT, score DOUBLE"
+
 _LENGTH = vectors.length("features")
 _NO_FLOOR = double(-np.inf)
 _NO_ITEMS = "CAST(array() AS ARRAY<BIGINT>)"
-_NOTHING_BANNED = (np.empty(0, np.int64), np.empty(0, np.int64))
 
 # With each band, the number of items searched so far grows by this factor.
 _GROWTH = 4
@@ -84,7 +84,7 @@ class VectorSearch:
                 break
             settled.append(lists.join(queries, "query", "left_anti"))
             rivals = _tile_lists(unsettled, Factors.measure(band.items), exclude, ranking)
-            lists = _merge(lists.join(queries, "query", "left_semi").union(rivals), ranking)
+            lists = merge_lists(lists.join(queries, "query", "left_semi").union(rivals), ranking)
         return reduce(DataFrame.union, settled, lists).toDF(query_key, "place", self._item_key, "score")
 
     @cached_property
@@ -102,7 +102,7 @@ class VectorSearch:
                     ids, features = batch["query"].to_numpy(), matrices.to_matrix(batch["features"], rank)
                     yield matrices.best_items(items, ids, features, _unpack(batch["banned"]), ranking)
 
-        return self._with_banned(spread_queries(queries, self._head), exclude).mapInArrow(search, _LIST_SCHEMA)
+        return self._with_banned(spread_queries(queries, self._head), exclude).mapInArrow(search, LIST_SCHEMA)
 
     def _with_banned(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
         """Add the excluded items of the head. Its size limit bounds both the broadcast and each query's set."""
@@ -118,7 +118,7 @@ class TiledSearch(VectorSearch):
 
     def _search_head(self, queries: DataFrame, exclude: DataFrame | None, ranking: Ranking) -> DataFrame:
         unsettled = Factors.measure(queries.selectExpr("*", f"{_NO_FLOOR} AS floor"))
-        return _merge(_tile_lists(unsettled, self._head, exclude, ranking), ranking)
+        return merge_lists(_tile_lists(unsettled, self._head, exclude, ranking), ranking)
 
 
 def _divide(items: Factors, capacity: int) -> tuple[Factors, list[_Band]]:
@@ -167,13 +167,13 @@ def _tile_lists(queries: Factors, items: Factors, exclude: DataFrame | None, ran
     def search(own_queries: pa.Table, own_items: pa.Table, links: pa.Table) -> pa.RecordBatch:
         block = matrices.arrange_items(own_items["item"].to_numpy(), matrices.to_matrix(own_items["features"], rank))
         ids, features = own_queries["query"].to_numpy(), matrices.to_matrix(own_queries["features"], rank)
-        banned = _NOTHING_BANNED
+        banned = matrices.NOTHING_BANNED
         if len(links):
             link_rows, banned_items = _unpack(links["linked"].combine_chunks())
             banned = matrices.positions(ids, links["query"].to_numpy(), np.argsort(ids))[link_rows], banned_items
         return matrices.best_items(block, ids, features, banned, ranking, own_queries["floor"].to_numpy())
 
-    return map_tiles(queries, items, search, _LIST_SCHEMA, exclude)
+    return map_tiles(queries, items, search, LIST_SCHEMA, exclude)
 
 
 def _unpack(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,6 +181,7 @@ def _unpack(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return sets.value_parent_indices().to_numpy(), sets.flatten().to_numpy()
 
 
-def _merge(lists: DataFrame, ranking: Ranking) -> DataFrame:
+def merge_lists(lists: DataFrame, ranking: Ranking) -> DataFrame:
+    """One list per query out of the entries of any number."""
     score = "score" if ranking.decimals is None else f"round(score, {ranking.decimals})"
     return top_per_group(lists, "query", f"{score} DESC, item", ranking.count)

@@ -72,6 +72,7 @@ def at_scale(monkeypatch, configure):
         "BROADCAST_BYTES": 12 * 88,
         "BROADCAST_ROWS": 0,
         "TILE_SIDE": 16,
+        "VECTORS_PER_CELL": 8,
         "SKEW_SAMPLE_FRACTION": 1.0,
         "ROWS_PER_GROUP": 4,
         "ROWS_PER_BLOCK": 5,

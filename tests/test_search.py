@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from pairplay import limits
 from pairplay.operators import search
+from pairplay.operators.neighbours import nearest_neighbours
 from pairplay.operators.search import TiledSearch, VectorSearch
 from pairplay.session import small_table
 from tests.checks import assert_same_rows
@@ -17,7 +19,8 @@ def table(spark, key, vectors):
 def brute_force(queries, items, count, banned=()):
     expected = []
     for query, scores in enumerate(queries @ items.T):
-        allowed = [item for item in np.argsort(-scores, kind="stable").tolist() if (query, item) not in banned]
+        in_order = np.argsort(-scores.round(9), kind="stable").tolist()
+        allowed = [item for item in in_order if (query, item) not in banned]
         expected += [(query, place, item, float(scores[item])) for place, item in enumerate(allowed[:count], 1)]
     return expected
 
@@ -43,3 +46,16 @@ def test_short_items_are_not_searched_if_the_head_settles_every_query(spark, at_
     with stop_at(search, "map_tiles"):
         found = VectorSearch(table(spark, "artist_id", items)).top(table(spark, "user_id", queries), 3)
     assert_same_rows(found, brute_force(queries, items, 3))
+
+
+@pytest.mark.parametrize("rank", [1, 2, 3, 10])
+def test_neighbours_are_exact_although_far_cells_are_not_visited(spark, at_scale, monkeypatch, rank):
+    monkeypatch.setattr(limits, "VECTORS_PER_CELL", 25)
+    monkeypatch.setattr(limits, "ROWS_PER_GROUP", 100)
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", 20_000)
+    units = np.random.default_rng(rank).normal(size=(900, rank))
+    units[::3], units[1::30] = units[0], units[1] * np.arange(1, 31)[:, None]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    themselves = {(item, item) for item in range(len(units))}
+    found = nearest_neighbours(table(spark, "artist_id", units), 5, decimals=9)
+    assert_same_rows(found, brute_force(units, units, 5, themselves))
