@@ -36,13 +36,12 @@ def alias_closure(spark: SparkSession, source: str) -> DataFrame:
 def alias_audit(spark: SparkSession, source: str) -> DataFrame:
     """Check every alias for conflicts, self-maps, chains and unlisted targets, and show the plays it moves."""
     data = MusicData(spark, source)
-    return aliases.audit(data.raw_aliases.rows("pos"), data.raw_artists.rows(), data.plays())
+    return aliases.audit(data.raw_aliases.rows("pos"), data.raw_artists.rows(), data.uncorrected_plays())
 
 
 def alias_candidates(spark: SparkSession, source: str) -> DataFrame:
     """Propose new aliases among ids whose names differ only in case, spacing or Unicode form."""
-    data = MusicData(spark, source)
-    return duplicates.same_spelling(duplicates.spelled_artists(data.names(), data.alias_map(), data.plays()))
+    return duplicates.same_spelling(_spelled_artists(MusicData(spark, source)))
 
 
 def misspelled_artists(spark: SparkSession, source: str, *, min_length: int = 6) -> DataFrame:
@@ -51,21 +50,23 @@ def misspelled_artists(spark: SparkSession, source: str, *, min_length: int = 6)
     ``canonical_id`` is what the alias list says now: null for a new find, and worth a look if it differs.
     Names with fewer than ``min_length`` characters resemble each other by chance, and are left alone.
     """
-    data = MusicData(spark, source)
-    artists = duplicates.spelled_artists(data.names(), data.alias_map(), data.plays())
-    return duplicates.one_typo_apart(artists, min_length)
+    return duplicates.one_typo_apart(_spelled_artists(MusicData(spark, source)), min_length)
+
+
+def _spelled_artists(data: MusicData) -> DataFrame:
+    return duplicates.spelled_artists(data.names(), data.alias_map(), data.uncorrected_plays())
 
 
 def unnamed_artists(spark: SparkSession, source: str) -> DataFrame:
     """List the played artists that reports cannot name even after aliases, with how much they are played."""
     data = MusicData(spark, source)
-    return catalog.unnamed_artists(aliases.canonicalize(data.plays(), data.alias_map()), data.names())
+    return catalog.unnamed_artists(data.corrected_totals(), data.names())
 
 
 def artist_chart(spark: SparkSession, source: str, *, count: int = 100) -> DataFrame:
     """Rank the ``count`` artists with the most listeners, with aliases applied and names attached."""
     data = MusicData(spark, source)
-    chart = stage(listening.chart(aliases.canonicalize(data.plays(), data.alias_map()), count))
+    chart = stage(listening.chart(data.corrected_totals(), count))
     labelled = catalog.attach_names(chart, catalog.names_for(chart, data.names()))
     return labelled.select("place", "artist_id", "name", "listeners", "plays")
 

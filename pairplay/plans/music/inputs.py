@@ -54,9 +54,17 @@ class MusicData:
         return listening.complete_rows(self._history(*origin))
 
     def totals(self) -> DataFrame:
-        """The listening history summed per user and artist, without aliases."""
+        """The listening history summed per user and artist, with its ids as they are."""
         return listening.sum_plays(self.plays())
 
+    def uncorrected_plays(self) -> DataFrame:
+        """Like ``plays``, for jobs on the aliases: never from the training table, which has them applied."""
+        return listening.complete_rows(self._uncorrected_history())
+
+    def corrected_totals(self) -> DataFrame:
+        """The listening history summed per user and artist, with the aliases applied exactly once."""
+        return aliases.canonicalize(self.uncorrected_plays(), self.alias_map())
+
     def stored_plays(self) -> DataFrame:
         """The stored play counts without any null, for jobs that must not take the delivery for them."""
         return listening.complete_rows(self._read(PLAY_COUNTS))
@@ -87,13 +95,15 @@ class MusicData:
 
     def _history(self, *origin: str) -> DataFrame:
         """The stored play counts; failing those, the folder's training table; failing that, its play lines."""
-        if PLAY_COUNTS.find(self._folder) is None:
-            if (table := training_table(self._folder)).versions():
-                # Totals have no source order; samples only need something that tells them apart.
-                pos = "xxhash64(user_id, artist_id) AS pos"
-                return table.read().selectExpr("*", pos).select(*origin, *PLAYS.columns)
-            if PLAY_LINES.find(self._folder):
-                return self.raw_plays.rows(*origin)
+        table = training_table(self._folder)
+        if PLAY_COUNTS.find(self._folder) or not table.versions():
+            return self._uncorrected_history(*origin)
+        # Totals have no source order; samples only need something that tells them apart.
+        return table.read().selectExpr("*", "xxhash64(user_id, artist_id) AS pos").select(*origin, *PLAYS.columns)
+
+    def _uncorrected_history(self, *origin: str) -> DataFrame:
+        if PLAY_COUNTS.find(self._folder) is None and PLAY_LINES.find(self._folder):
+            return self.raw_plays.rows(*origin)
         return self._read(PLAY_COUNTS).select(*origin, *PLAYS.columns)
 
     def _open(self, line_format: LineFormat) -> RawInput:

@@ -95,15 +95,14 @@ def approx_artist_listeners(spark: SparkSession, source: str, *, output: str | N
 
 def canonicalize_plays(spark: SparkSession, source: str) -> DataFrame:
     """Repair the play counts by applying the aliases once and merging the rows that then collide."""
-    data = MusicData(spark, source)
-    return aliases.canonicalize(data.plays(), data.alias_map())
+    return MusicData(spark, source).corrected_totals()
 
 
 def canonicalize_plays_through_chains(spark: SparkSession, source: str) -> DataFrame:
     """Repair the play counts by following each alias to the end of its chain. Ids caught in a cycle stay."""
     data = MusicData(spark, source)
     final_ids = aliases.closure(data.alias_map()).where("NOT is_cyclic")
-    return aliases.canonicalize(data.plays(), final_ids.withColumnRenamed("final_id", "canonical_id"))
+    return aliases.canonicalize(data.uncorrected_plays(), final_ids.withColumnRenamed("final_id", "canonical_id"))
 
 
 def merge_new_plays(spark: SparkSession, source: str, *, output: str | None = None, strict: bool = False) -> DataFrame:

@@ -134,6 +134,12 @@ def test_a_folder_without_play_counts_is_sampled_from_its_training_table(spark,
     assert_same_rows([tuple(row)[1:] for row in drawn], defined_rows("prepare_training_table", awkward))
 
 
+def test_a_training_table_in_the_data_folder_does_not_get_the_aliases_again(spark, tmp_path):
+    folder = write_folder(tmp_path, play_lines=filed(["1 9 3"]), alias_lines=numbered(["9\t8", "8\t7"]))
+    modelling.prepare_training_table(spark, folder, output=folder)
+    assert rows_of(plays.canonicalize_plays(spark, folder)) == [(1, 8, 3, 1, 1)]
+
+
 def test_a_large_table_takes_small_loads_without_being_rewritten(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(limits, "REWRITE_BYTES", 0)
     table = KeyedTable(Location(spark, tmp_path), listening.TOTALS_SCHEMA, listening.sum_plays)
