@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pairplay.functions.expressions import named
+from pairplay.operators.ranking import top_per_group
 from pairplay.operators.scores import ALL_SCORES, score_at
 
 PAIR_KEY = ("least(id1, id2) AS low_id", "greatest(id1, id2) AS high_id")
@@ -38,8 +39,4 @@ def as_versions(pairs: DataFrame) -> DataFrame:
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Each record pair's version with the latest ``file_time``, null being oldest, and then the greatest ``pos``."""
-    return (
-        versions.groupBy("low_id", "high_id")
-        .agg(*named(newest="max(struct(file_time, pos, scores, matched))"))
-        .select("low_id", "high_id", "newest.*")
-    )
+    return top_per_group(versions, "low_id, high_id", "file_time DESC NULLS LAST, pos DESC", 1).drop("place")

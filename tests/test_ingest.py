@@ -1,5 +1,7 @@
 """The line formats, case by case. All lines, including the deliberately corrupted ones, are made up."""
 
+import random
+
 import pytest
 
 from pairplay.errors import MalformedLineError
@@ -78,6 +80,37 @@ def test_each_line_gives_its_row_or_its_reason(spark, configure, line_format, an
     assert outcomes == cases
 
 
+@pytest.fixture(scope="module")
+def damaged(tmp_path_factory):
+    """Thousands of good lines of each kind with up to three characters added, dropped or changed."""
+    rng = random.Random(11)
+    pieces = ["", "", "NaN", "e400", "2147483648", *"0019+-..,, \t?eEdfx_\x00\x0b\x7f\u0085\u00a0\u0661"]
+
+    def damage(line):
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randint(0, len(line))
+            line = line[:at] + rng.choice(pieces) + line[at + rng.randint(0, 1) :]
+        return line
+
+    def lines(good):
+        return [damage(good) for _ in range(10_000)]
+
+    return write_folder(
+        tmp_path_factory.mktemp("damaged"),
+        pair_lines=filed(lines(pair_line(214748364, 22, "6.25E-2")) + lines(pair_line(1, 214748364))),
+        play_lines=filed(lines("12 214748364 3")),
+        artist_lines=numbered(lines("214748364\tName")),
+        alias_lines=numbered(lines("9\t214748364")),
+    )
+
+
+@pytest.mark.parametrize(
+    "name", ["ingest_pairs", "ingest_plays", "ingest_artists", "ingest_aliases", "quarantine_bad_lines"]
+)
+def test_randomly_damaged_lines_are_treated_as_defined(spark, damaged, name):
+    assert_same_rows(JOBS[name](spark, damaged), defined_rows(name, damaged))
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "strict" in (job.__kwdefaults__ or {})])
 def test_strict_jobs_fail_before_they_write(spark, awkward, tmp_path, name):
     output = {"output": str(tmp_path / "out")} if "output" in JOBS[name].__kwdefaults__ else {}
