@@ -12,7 +12,7 @@ from pairplay.sources.lines import LineTable
 from pairplay.sources.location import Location
 from pairplay.sources.models import Model, ModelStore
 from pairplay.sources.scratch import stage
-from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES, REQUESTS, Input
+from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES, REQUESTS, Input, read_table
 
 # Where the training jobs look for their totals, whether those were prepared once, merged or streamed.
 TRAINING_TABLE = "training_table"
@@ -112,7 +112,7 @@ class MusicData:
         return RawInput.in_folder(self._folder, line_format)
 
     def _read(self, table: Input) -> DataFrame:
-        return table.require(self._folder).read_parquet(table.schema)
+        return read_table(table.require(self._folder), table.schema)
 
 
 def _with_known_size(lookup: DataFrame, origin: RawInput) -> DataFrame:

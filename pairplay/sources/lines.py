@@ -22,7 +22,7 @@ from pairplay.session import small_table
 from pairplay.skew import broadcast_if_few, skew_join
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import stage
-from pairplay.sources.tables import LINE_SCHEMA, is_parquet
+from pairplay.sources.tables import LINE_SCHEMA, is_parquet, read_table
 from pairplay.sources.text import FILE_TIME
 
 # The columns that tell where a line came from.
@@ -37,7 +37,7 @@ _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 def open_lines(location: Location) -> LineSource:
     """Open a Parquet table of lines, a text file or a folder of text files."""
-    return LineTable(location.read_parquet(LINE_SCHEMA)) if is_parquet(location) else TextFiles.at(location)
+    return LineTable(read_table(location, LINE_SCHEMA)) if is_parquet(location) else TextFiles.at(location)
 
 
 class LineSource(ABC):

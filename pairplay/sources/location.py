@@ -54,14 +54,16 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
-
-    def count(self, pattern: str) -> int:
-        """The number of this folder's entries that match a glob pattern."""
-        return len(self._matches(pattern))
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus((self / pattern)._path) or []
+        return sorted(entry.getPath().getName() for entry in self._system.globStatus((self / pattern)._path) or [])
+
+    def any_file(self) -> str:
+        """The relative path of some file below this folder that Spark does not take to be hidden; empty if none."""
+        files, own_path = self._system.listFiles(self._path, True), self.absolute_path()
+        while files.hasNext():
+            path = files.next().getPath().toUri().getPath().removeprefix(own_path).lstrip("/")
+            if not any(segment.startswith(("_", ".")) for segment in path.split("/")):
+                return path
+        return ""
 
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)

@@ -15,7 +15,7 @@ from pairplay.errors import IncompleteOutputError, ModelNotFoundError
 from pairplay.session import run_together
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import stage
-from pairplay.sources.tables import ARTIST_FACTORS, USER_FACTORS
+from pairplay.sources.tables import ARTIST_FACTORS, USER_FACTORS, read_table
 
 # The name of the model whose two factor tables lie at the top of a data folder.
 CURRENT = "current"
@@ -104,7 +104,7 @@ class ModelStore:
             users, artists = USER_FACTORS.find(self.root), ARTIST_FACTORS.find(self.root)
             if users is None or artists is None:
                 raise ModelNotFoundError(f"{self.root} holds no {USER_FACTORS.name} and {ARTIST_FACTORS.name}")
-            return Model(users.read_parquet(USER_FACTORS.schema), artists.read_parquet(ARTIST_FACTORS.schema))
+            return Model(read_table(users, USER_FACTORS.schema), read_table(artists, ARTIST_FACTORS.schema))
 
         folder = self.folder(name)
         if not folder.exists():

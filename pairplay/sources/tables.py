@@ -4,8 +4,11 @@ A data folder holds each input as a Parquet table called ``NAME.parquet``. The f
 lines of text may instead be a text file or a folder of text files.
 """
 
+import posixpath
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from pairplay.sources.location import Location
 
 # A table of lines needs only ``pos`` and ``line``; the other columns are null where it lacks them.
@@ -58,4 +61,14 @@ INPUTS = {table.name: table for table in (*_LINE_INPUTS, PLAY_COUNTS, USER_FACTO
 
 def is_parquet(location: Location) -> bool:
     """Whether the location is a Parquet file or a folder of them."""
-    return location.name.endswith(".parquet") or location.count("*.parquet") > 0
+    return location.name.endswith(".parquet") or location.any_file().endswith(".parquet")
+
+
+def is_partitioned(location: Location) -> bool:
+    """Whether the table keeps columns in folder names of the form ``column=value``."""
+    return "=" in posixpath.dirname(location.any_file())
+
+
+def read_table(location: Location, schema: str) -> DataFrame:
+    """Read a delivered Parquet table. Spark would silently skip subfolders that are not partitions."""
+    return location.spark.read.schema(schema).parquet(location.path, recursiveFileLookup=not is_partitioned(location))

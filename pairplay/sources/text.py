@@ -25,7 +25,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 def stream_text_lines(reader: DataStreamReader, folder: Location) -> DataFrame:
     """The lines of arriving text files. A stream has no second pass, so ``pos`` and ``line_no`` are null."""
-    return reader.text(folder.path).selectExpr(
+    return reader.text(folder.path, recursiveFileLookup=True).selectExpr(
         "bigint(NULL) AS pos",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         f"{FILE_TIME} AS file_time",

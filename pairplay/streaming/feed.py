@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pairplay.operators.ingest import LineFormat
 from pairplay.sources.keyed_table import KeyedTable
+from pairplay.sources.lines import ORIGIN, open_lines
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import output_location
-from pairplay.sources.tables import Input, is_parquet
+from pairplay.sources.tables import Input, is_parquet, is_partitioned
 from pairplay.sources.text import stream_text_lines
 
 # A backlog is worked off in about this many batches, so that a stop loses only a part of the work.
@@ -33,7 +34,7 @@ class Feed:
         inbox = table.locate(Location(spark, source))
         if inbox.is_file():
             inbox = self._replay(inbox, table)
-        waiting = inbox.count("[!_.]*")
+        waiting = len(spark.read.text(inbox.path, recursiveFileLookup=True).inputFiles())
         files_per_batch = min(max(math.ceil(waiting / _BACKLOG_BATCHES), 1), _MOST_FILES_PER_BATCH)
         reader = spark.readStream.options(
             maxFilesPerTrigger=_MOST_FILES_PER_BATCH if poll_seconds else files_per_batch, maxFileAge=_FOREVER
@@ -42,14 +43,15 @@ class Feed:
         if self.is_text:
             self.rows = stream_text_lines(reader, inbox)
         else:
-            self.rows = reader.schema(table.schema).parquet(inbox.path)
+            self.rows = reader.schema(table.schema).parquet(inbox.path, recursiveFileLookup=not is_partitioned(inbox))
 
     def _replay(self, archive: Location, table: Input) -> Location:
         """A stream cannot take part of a file, so an archive in a single file is cut into several, once."""
         inbox = self.folder / "replayed"
         if not inbox.exists():
-            rows, cores = archive.read_parquet(table.schema), archive.spark.sparkContext.defaultParallelism
-            files_per_batch = min(math.ceil(archive.size() / _BACKLOG_BATCHES / _BYTES_PER_REPLAYED_FILE), cores)
+            rows = open_lines(archive).read(*ORIGIN) if table.text_name else archive.read_parquet(table.schema)
+            cores = archive.spark.sparkContext.defaultParallelism
+            files_per_batch = min(1 + archive.size() // _BACKLOG_BATCHES // _BYTES_PER_REPLAYED_FILE, cores)
             rows_per_file = math.ceil(rows.count() / _BACKLOG_BATCHES / files_per_batch)
             with inbox.publishing() as draft:
                 rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)

@@ -113,6 +113,24 @@ def test_text_files_are_streamed_and_credited_to_the_day_they_were_written(spark
     assert_same_rows(daily, [(date(2024, month, 1), 7, 2, 5) for month in (3, 9)])
 
 
+def test_a_single_text_file_is_replayed_in_the_order_of_its_lines(spark, tmp_path):
+    (tmp_path / "artist_alias.txt").write_text("9\t8\n3\t2\n9\t7\n")
+    assert_same_rows(JOBS["stream_alias_map"](spark, str(tmp_path)), [(9, 7, 3), (3, 2, 2)])
+
+
+def test_files_in_subfolders_count_for_streams_as_for_batch_jobs(spark, tmp_path):
+    write_table(tmp_path / "march/1/0.parquet", "alias_lines", [(5, "9\t8")])
+    write_table(tmp_path / "april/0.parquet", "alias_lines", [(4, "9\t7"), (6, "3\t2")])
+    for name in ("stream_alias_map", "resolve_aliases"):
+        assert_same_rows(JOBS[name](spark, str(tmp_path)).drop("pos"), [(9, 8), (3, 2)])
+
+
+def test_a_table_may_be_partitioned_by_file(spark, tiny, tmp_path):
+    spark.read.parquet(f"{tiny}/pair_lines.parquet").write.partitionBy("file_name").parquet(f"{tmp_path}/lines")
+    for name in ("stream_ingest_pairs", "profile_by_file"):
+        assert_same_rows(JOBS[name](spark, f"{tmp_path}/lines"), defined_rows(name, tiny))
+
+
 def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, tmp_path):
     write_table(tmp_path / "in/0.parquet", "alias_lines", [(5, "9\t8")])
     write_table(tmp_path / "later.parquet", "alias_lines", [(4, "9\t7"), (6, "3\t2")])
