@@ -21,7 +21,7 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
     if _is_small(lookup) or _is_small(rows):
         return rows.join(lookup, key, how).select(columns)
     rows = stage(rows) if costly else rows
-    hot = _hot_keys(rows, key)
+    hot = hot_keys(rows, key)
     if hot is None:
         return rows.join(lookup, key, how).select(columns)
 
@@ -46,7 +46,7 @@ def _is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """``hot_key, salts`` for the keys, null included, that would fill more than half a shuffle partition.
 
     There cannot be more of those than two per partition, which bounds what is collected and broadcast.

@@ -52,6 +52,10 @@ class Location:
         """The absolute path, without scheme and host."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._system.globStatus((self / pattern)._path) or [])
