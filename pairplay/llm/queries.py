@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairplay.llm import decontamination, language, mixing, near_duplicates, tables, token_files
+from pairplay.llm import decontamination, language, mixing, near_duplicates, sharding, tables, token_files, warc
 from pairplay.sources.scratch import output_location, stage
 
 # The sources of each domain. All others, and documents without a source, count as web text.
@@ -24,6 +24,13 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
 
+def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store all pages as WARC files in ``output``, each payload once, and describe the records read back from them."""
+    folder = output_location(spark, output)
+    warc.archive_pages(tables.read(spark, source, tables.PAGES), folder)
+    return warc.describe_records(warc.read_chunks(folder))
+
+
 def identify_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language, having learned from two thirds of them. The rest is marked ``held_out``."""
     docs = tables.read(spark, source, tables.DOCUMENTS)
@@ -51,6 +58,15 @@ def mix_sources(spark: SparkSession, source: str, total_tokens: int | None = Non
     return mixing.mix(stage(sizes), training_recipe(total_tokens), F.col("n_tokens"))
 
 
+def shard_documents(spark: SparkSession, source: str, output: str | None = None, max_bytes: int = 16 << 20) -> DataFrame:
+    """Store the documents in ``output`` as shards of at most ``max_bytes``, and report from them where each one is."""
+    docs, folder = tables.read(spark, source, tables.DOCUMENTS), output_location(spark, output)
+    shards = sharding.write_shards(docs, folder, max_bytes)
+    shards = shards.withColumnsRenamed({"n_rows": "shard_rows", "n_bytes": "shard_bytes"})
+    stored = sharding.read_shards(folder).select("doc_id", sharding.row_bytes(docs).alias("n_bytes"), "shard")
+    return stored.join(shards, "shard").select("doc_id", "n_bytes", *shards.columns)
+
+
 def pack_tokens(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all documents as token files in ``output``, and report from the files where each lies and its checksum."""
     return pack_documents(tables.read(spark, source, tables.DOCUMENTS), output)
