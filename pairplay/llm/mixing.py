@@ -64,7 +64,7 @@ def budgets(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> Da
 
     ``target`` is what the weights alone would give. What a node cannot supply goes to its siblings by
     weight, and only what they cannot supply either is passed up, to the siblings of their parent.
-    Budgets are whole tokens and add up exactly. The root has the empty path.
+    Budgets are whole tokens and add up exactly. The root has the empty path; an empty table has no nodes.
     """
     return reduce(DataFrame.unionByName, _budget_levels(_sizes(docs, recipe, tokens), recipe))
 
@@ -127,14 +127,16 @@ def _budget_levels(sizes: DataFrame, recipe: Recipe) -> list[DataFrame]:
     capacity = F.when(F.array_min(F.array(*weights)) > 0, F.floor(F.col("n_tokens") * recipe.max_epochs)).otherwise(0)
     leaves = stage(sizes.groupBy("path").agg(*named(n_docs="count(*)", n_tokens="sum(n_tokens)")))
     leaves = leaves.withColumn("capacity", capacity)
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_docs", "n_tokens", "capacity")]
+
+    def nodes_at(depth: int) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("n_docs", "n_tokens", "capacity")]
+        return leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(*sums)
 
     total = F.round(F.col("n_tokens") * recipe.share) if recipe.total_tokens is None else F.lit(recipe.total_tokens)
-    root = leaves.agg(*sums).select(F.array().cast("array<string>").alias("path"), "*")
-    levels = [root.withColumns({"target": total.cast("double"), "budget": F.least(total.cast("bigint"), "capacity")})]
+    root = {"target": total.cast("double"), "budget": F.least(total.cast("bigint"), "capacity")}
+    levels = [nodes_at(0).withColumns(root)]
     for depth, weight in enumerate(weights, 1):
-        nodes = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(*sums)
-        nodes = nodes.withColumns({"weight": weight, "parent": F.slice("path", 1, depth - 1)})
+        nodes = nodes_at(depth).withColumns({"weight": weight, "parent": F.slice("path", 1, depth - 1)})
         parents = levels[-1].selectExpr("path AS parent", "target AS parent_target", "budget AS parent_budget")
         levels.append(_share_out(nodes.join(parents, "parent")).select(levels[0].columns))
     return levels
