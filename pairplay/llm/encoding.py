@@ -17,7 +17,7 @@ _WORDS_PER_LOOK_UP = 1 << 17
 _WORDS_PER_CALL = 256
 
 # Stands between the words that are encoded in one call. Texts rarely have it, but may.
-_DIVIDER = "¦"
+_DIVIDER = "^"
 
 # Shows whether white space, or the words around it, leave a trace in the ids.
 _PROBE = " It's 12 o'clock ,\tsaid  Zoë:\r\n\n'new york' \x0b\x0c e ́ ΟΔΟΣ . . "
