@@ -25,6 +25,7 @@ OPTION_HELP = {
     "bins": "the number of equal bins from 0 to 1",
     "count": "how many rows, places or segments to give",
     "detailed": "add the sum of squares and the number of gaps to the text",
+    "file_format": "text or parquet, if the first file is not to decide",
     "fill": "the value to put in place of a missing score",
     "folds": "the number of parts for cross-validation",
     "fraction": "how often each row is drawn on average",
@@ -33,12 +34,13 @@ OPTION_HELP = {
     "indexes": "the scores to take, from 0 to 8",
     "iterations": "how often to refit users and artists",
     "loads": "the most loads into which to divide the new files",
-    "min_length": "the shortest name to consider",
     "model": "the name of the model to load",
     "name": "the name under which to save the model",
+    "names": "the names of the models to load",
     "output": "where to store what the job makes",
     "percents": "the percentiles to estimate",
     "play_path": "the play lines, if they are not in the data folder",
+    "play_table": "the listening history to use: play_counts, play_lines or training_table",
     "poll_seconds": "keep running, and look for new files this often",
     "quarantine": "the table in which to keep unusable lines",
     "rank": "the number of features per user and artist",
@@ -47,12 +49,15 @@ OPTION_HELP = {
     "refresh": "build the table again even if there is one",
     "regularization": "lambda, the weight of the penalty on long vectors",
     "regularizations": "the values of lambda to try",
+    "report": "a new folder for the published report",
     "seed": "the same seed gives the same result",
+    "short_length": "mark names of fewer characters than this",
     "state_partitions": "the number of parts in which request ids are remembered",
     "steps_per_unit": "the number of thresholds between two whole numbers",
     "store": "the folder that holds the models, if not the data folder",
     "strict": "fail on a malformed line instead of setting it aside",
     "user_id": "answer for this user only",
+    "with_replacement": "let a row be drawn more than once",
 }
 
 

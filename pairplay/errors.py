@@ -15,3 +15,7 @@ class ModelNotFoundError(FileNotFoundError):
 
 class ReconciliationError(RuntimeError):
     """A profile does not account for every pair."""
+
+
+class NotConvergedWarning(RuntimeWarning):
+    """A fit used all its iterations without settling. Its result is usable, but may not be the best."""

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Scores are computed in slices of about this shape, which stay in the processor's cache.
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE, _QUERIES_PER_SORT = 256, 128
 _FIRST_ITEMS, _MOST_ITEMS = 512, 4096
 
 # No temporary array holds many more numbers than this.
@@ -84,7 +84,8 @@ def best_items(
     query's floor may be left out.
     """
     floors = np.full(len(queries), -np.inf) if floors is None else floors.copy()
-    order = np.argsort(banned[0], kind="stable")
+    known = np.flatnonzero(np.isin(banned[1], items.ids))
+    order = known[np.argsort(banned[0][known], kind="stable")]
     banned_rows, banned_columns = banned[0][order], positions(items.ids, banned[1][order], items.by_id)
     found = []
     for start in range(0, max(len(queries), 1), _QUERIES_AT_ONCE):
@@ -162,8 +163,7 @@ class _Lists:
             return
         rows, columns = np.r_[self.rows, rows], np.r_[self.columns, columns]
         count, decimals = self._ranking
-        # Added up term by term, so that equal vectors tie exactly; a matrix product does not promise that.
-        scores = sum((self._queries[rows] * self._items.vectors[columns]).T, np.zeros(len(rows)))
+        scores = _exact_scores(self._queries[rows], self._items.vectors[columns])
         order = np.lexsort((self._items.ids[columns], -(scores if decimals is None else scores.round(decimals)), rows))
         kept = order[_places(rows[order]) <= count]
         self.rows, self.columns, self.scores = rows[kept], columns[kept], scores[kept]
@@ -171,25 +171,112 @@ class _Lists:
         np.maximum.at(self._floors, self.rows[self.places == count], self.scores[self.places == count])
 
 
+def _exact_scores(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Added up term by term, so that equal vectors tie exactly; a matrix product does not promise that."""
+    return sum((queries * items).T, np.zeros(len(queries)))
+
+
 def _places(sorted_rows: np.ndarray) -> np.ndarray:
     """Number the entries of each row from 1."""
     return (np.arange(1, len(sorted_rows) + 1) - np.searchsorted(sorted_rows, sorted_rows)).astype(np.int32)
 
 
+def best_in_cells(
+    ids: np.ndarray,
+    items: np.ndarray,
+    sizes: np.ndarray,
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    visits: np.ndarray,
+    count: int,
+) -> pa.RecordBatch:
+    """Like ``best_items``, among the cells that each query ``visits``. The items lie in cells of the given ``sizes``."""
+    leading = np.full((len(queries), count), -np.inf)
+    margins = _lengths(queries) * np.abs(items).max(initial=0) * items.shape[1] * ROUNDING
+    found: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+
+    def settle() -> tuple[np.ndarray, ...]:
+        rows, columns, products = map(np.concatenate, zip(*found))
+        rivals = products >= (leading.min(axis=1) - margins)[rows]
+        rows, columns = rows[rivals], columns[rivals]
+        scores = _exact_scores(queries[rows], items[columns])
+        order = np.lexsort((ids[columns], -scores, rows))
+        kept = order[_places(rows[order]) <= count]
+        return rows[kept], columns[kept], scores[kept]
+
+    n_found = 0
+    for visitors, size, stop in zip(visits.T, sizes.tolist(), np.cumsum(sizes).tolist()):
+        everyone = np.flatnonzero(visitors)
+        for rows in np.array_split(everyone, 1 + len(everyone) * size // NUMBERS_AT_ONCE) if len(everyone) else ():
+            products = queries[rows] @ items[stop - size : stop].T
+            leading[rows] = best = np.partition(np.hstack([leading[rows], products]), -count, axis=1)[:, -count:]
+            down, across = np.nonzero(products >= (best[:, 0] - margins[rows])[:, None])
+            found.append((rows[down], stop - size + across, products[down, across]))
+            # Only where very many items tie do the candidates pile up.
+            if (n_found := n_found + len(down)) > NUMBERS_AT_ONCE:
+                found, n_found = [settle()], 0
+    rows, columns, scores = settle()
+    return pa.record_batch([query_ids[rows], _places(rows), ids[columns], scores], ["query", "place", "item", "score"])
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each vector's nearest centre."""
+    halves = (centres * centres).sum(axis=1) / 2
+    slices = np.array_split(vectors, 1 + len(vectors) * len(centres) // NUMBERS_AT_ONCE)
+    return np.concatenate([(some @ centres.T - halves).argmax(axis=1) for some in slices]).astype(np.int32)
+
+
+def k_means(sample: np.ndarray, count: int, seed: int = 0, steps: int = 8) -> np.ndarray:
+    """At most ``count`` centres after a few of Lloyd's steps: enough for cells that only serve to save work."""
+    centres = np.random.default_rng(abs(seed)).permutation(np.unique(sample, axis=0))[:count]
+    for _ in range(steps):
+        homes = nearest_centres(sample, centres)
+        members = np.bincount(homes)
+        centres = np.column_stack([np.bincount(homes, column)[members > 0] for column in sample.T])
+        centres /= members[members > 0, None]
+    return centres
+
+
 def count_beaten(queries: np.ndarray, items: np.ndarray, marks: pa.ListArray) -> np.ndarray:
-    """For each query, how many items score below each of its ``low, high`` marks, summed; between counts half."""
+    """For each query, how many items score below each of its ``low, high`` marks, summed; between counts half.
+
+    The items are taken in blocks from the longest down. A mark beyond the reach of all that are left is
+    decided against them at once, and a query whose marks are all decided is not scored any further.
+    """
     low, high = (bound.to_numpy() for bound in marks.flatten().flatten())
-    ends = np.r_[0, np.cumsum(marks.value_lengths().to_numpy())]
-    beaten = np.zeros(len(queries))
-    step = max(1, NUMBERS_AT_ONCE // max(len(items), 1))
-    for start in range(0, len(queries), step):
-        for row, scores in enumerate(queries[start : start + step] @ items.T, start):
-            scores.sort()
-            own = slice(ends[row], ends[row + 1])
-            beaten[row] = (scores.searchsorted(low[own], "left") + scores.searchsorted(high[own], "right")).sum() / 2
+    owners = np.repeat(np.arange(len(queries)), marks.value_lengths().to_numpy())
+    lengths, query_lengths, beaten = _lengths(items), _lengths(queries), np.zeros(len(queries))
+    longest_first, start = np.argsort(-lengths), 0
+    while start < len(items) and len(owners):
+        reach = query_lengths[owners] * lengths[longest_first[start]] * (1 + ROUNDING)
+        beaten += (len(items) - start) * np.bincount(owners[low > reach], minlength=len(queries))
+        undecided = (low <= reach) & (high >= -reach)
+        owners, low, high = owners[undecided], low[undecided], high[undecided]
+
+        stop = start + min(max(_FIRST_ITEMS, start), _MOST_ITEMS)
+        wins = _count_in_block(queries, items[longest_first[start:stop]], owners, low, high)
+        beaten, start = beaten + np.bincount(owners, wins, len(queries)), stop
     return beaten
 
 
+def _count_in_block(
+    queries: np.ndarray, block: np.ndarray, owners: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
+    """Each mark's wins over one block of items, by a binary search that all marks of some queries make in step."""
+    rows, firsts, own_row = np.unique(owners, return_index=True, return_inverse=True)
+    bounds, wins, width = np.stack([low, np.nextafter(high, np.inf)]), np.zeros(len(owners)), len(block)
+    cuts = [*firsts[::_QUERIES_PER_SORT], len(owners)]
+    for first_row, own in zip(range(0, len(rows), _QUERIES_PER_SORT), map(slice, cuts, cuts[1:])):
+        scores = queries[rows[first_row : first_row + _QUERIES_PER_SORT]] @ block.T
+        scores.sort(axis=1)
+        below, before = np.zeros(bounds[:, own].shape, np.int64), (own_row[own] - first_row) * width - 1
+        for bit in reversed(range(width.bit_length())):
+            tried = np.minimum(below + (1 << bit), width)
+            below = np.where(scores.take(before + tried) < bounds[:, own], tried, below)
+        wins[own] = below.sum(axis=0) / 2
+    return wins
+
+
 def normal_equations(vectors: np.ndarray, picks: np.ndarray, boosts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For consecutive groups of the given sizes, ``[Σ boost·y·yᵀ | Σ (1 + boost)·y]`` over ``y = vectors[pick]``."""
     rank = vectors.shape[1]

@@ -1,4 +1,4 @@
-"""The sizes at which a job changes method. They bound memory and task time, and never change a result.
+"""The sizes at which a job changes its plan. They bound memory and task time; the rows stay the same, up to rounding.
 
 Each is compared with a measured size, and each has an exact, fully distributed way beyond it.
 """
@@ -21,18 +21,8 @@ SKEW_SAMPLE_FRACTION = 0.01
 # A user or artist with more rows than this is handled in several parts.
 ROWS_PER_GROUP = 100_000
 
-# Spark's recommender keeps all rows of an id in one block of about this size. If an id has more,
-# training switches to a solver that splits it.
-ROWS_PER_BLOCK = 4_000_000
-
-# Each task of Spark's recommender keeps a buffer for every two blocks, so training also switches beyond this many.
-MOST_BLOCKS = 500
-
 # Clusters are contracted until no more links than this are left, which one task then resolves.
 LINKS_PER_TASK = 500_000
 
-# A text file with more lines than this is written by several tasks, as a folder of ordered parts.
-LINES_PER_WRITER = 5_000_000
-
-# A stored table up to this size is rewritten by every load. A larger one receives only the changes.
-REWRITE_BYTES = 64 << 20
+# A load into a stored table rewrites its smallest files, up to this size in all, along with those it must.
+SWEPT_BYTES = 64 << 20

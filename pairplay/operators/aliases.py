@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pairplay.functions.expressions import named
 from pairplay.skew import skew_join
-from pairplay.sources.scratch import stage
+from pairplay.sources.scratch import stage, stage_outcome
 
 MAP_SCHEMA = "alias_id BIGINT, canonical_id BIGINT, pos BIGINT"
 
@@ -46,6 +46,10 @@ def closure(alias_map: DataFrame) -> DataFrame:
     logarithm of the longest chain. A chain has an id at every distance from its end; when a pass
     finishes no walk, all that are left must therefore lie on or run into cycles.
     """
+    return stage_outcome(alias_map.sparkSession, lambda: _follow(alias_map))
+
+
+def _follow(alias_map: DataFrame) -> DataFrame:
     latest = stage(
         alias_map.selectExpr(
             "alias_id",

@@ -8,12 +8,14 @@ counting, so one pass over the pairs fits a model and a second applies it.
 
 from __future__ import annotations
 
+import json
+import warnings
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pairplay.errors import NotConvergedWarning
 from pairplay.functions.expressions import named
 from pairplay.operators.ingest import SCORE_COUNT
 from pairplay.operators.scores import ALL_SCORES, score_at
@@ -76,17 +78,23 @@ def unsupervised_probabilities(pairs: DataFrame) -> DataFrame:
 
     At first the pairs that agree fully on most scores are taken for the matches. Then a model is fitted
     to the presumed matches and those are presumed anew from the model, in turn. Pairs with the same
-    levels are counted beforehand, so the iterations read that short table and not the pairs.
+    levels are counted beforehand, so the iterations read that short table and not the pairs. If they
+    do not settle, a ``NotConvergedWarning`` says so.
     """
     pairs = _with_levels(pairs)
-    patterns = stage(pairs.groupBy("fold", "levels").agg(*named(n_pairs="count(*)")))
+    patterns = stage(pairs.groupBy("fold", "levels").agg(*named(n_pairs="count(*)"))).persist()
     mostly_agree = f"size(filter(levels, level -> level = {_BANDS})) > {SCORE_COUNT / 2}"
     model = _Weights.fit(_count_levels(patterns, size="n_pairs", match_share=f"int({mostly_agree})")[0])
-    for _ in range(_MOST_ITERATIONS):
-        counts = _count_levels(_predict(patterns, [model]), size="n_pairs", match_share="probability")
-        previous, model = model, _Weights.fit(counts[0])
-        if np.abs(model.by_level - previous.by_level).max() < _SETTLED:
-            break
+    try:
+        for _ in range(_MOST_ITERATIONS):
+            counts = _count_levels(patterns, size="n_pairs", match_share=_probability([model]))
+            previous, model = model, _Weights.fit(counts[0])
+            if (movement := np.abs(model.by_level - previous.by_level).max()) < _SETTLED:
+                break
+        else:
+            warnings.warn(f"a weight still moved by {movement:.3g} in iteration {_MOST_ITERATIONS}", NotConvergedWarning)
+    finally:
+        patterns.unpersist()
     return _predict(pairs, [model]).select("pos", "matched", "probability", "predicted")
 
 
@@ -117,12 +125,12 @@ def _count_levels(rows: DataFrame, folds: int = 1, size: str = "1", match_share:
 
 def _predict(rows: DataFrame, models: list[_Weights]) -> DataFrame:
     """Add ``probability`` and ``predicted`` by the model of each row's fold."""
-    one_per_fold = [(fold, model.prior, model.by_level.tolist()) for fold, model in enumerate(models)]
-    weights = small_table(rows.sparkSession, one_per_fold, "fold INT, prior DOUBLE, weights ARRAY<ARRAY<DOUBLE>>")
-    evidence = "zip_with(levels, weights, (level, by_level) -> by_level[level])"
-    log_odds = f"aggregate({evidence}, prior, (so_far, weight) -> so_far + weight)"
-    return (
-        rows.join(F.broadcast(weights), "fold", "left")
-        .selectExpr(*rows.columns, f"1 / (1 + exp(-{log_odds})) AS probability")
-        .selectExpr("*", "probability >= 0.5 AS predicted")
-    )
+    return rows.selectExpr("*", f"{_probability(models)} AS probability").selectExpr("*", "probability >= 0.5 AS predicted")
+
+
+def _probability(models: list[_Weights]) -> str:
+    """The expression for a row's match probability. The weights are constants in it, so nothing is joined."""
+    priors = f"from_json('{json.dumps([model.prior for model in models])}', 'array<double>')"
+    weights = f"from_json('{json.dumps([model.by_level.tolist() for model in models])}', 'array<array<array<double>>>')"
+    evidence = f"zip_with(levels, {weights}[fold], (level, by_level) -> by_level[level])"
+    return f"1 / (1 + exp(-aggregate({evidence}, {priors}[fold], (so_far, weight) -> so_far + weight)))"

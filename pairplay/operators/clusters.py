@@ -5,12 +5,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pairplay import limits
 from pairplay.functions.expressions import named
 from pairplay.operators.pair_versions import PAIR_KEY
 from pairplay.skew import skew_join
-from pairplay.sources.scratch import stage
+from pairplay.sources.scratch import stage, stage_outcome
 
 MEMBER_SCHEMA = "record_id BIGINT, cluster_id BIGINT, cluster_size BIGINT"
 
@@ -24,15 +25,54 @@ def match_clusters(pairs: DataFrame) -> DataFrame:
     )
 
 
-def as_members(pairs: DataFrame) -> DataFrame:
-    """Each match as a cluster of its two records, and each non-match as two clusters, ready to be merged."""
-    members = "stack(2, id1, id1, id2, IF(matched, id1, id2)) AS (record_id, cluster_id)"
-    return pairs.selectExpr(members, "bigint(NULL) AS cluster_size")
+def changed_members(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``match_clusters`` that further pairs add to its earlier result ``members``, or change in it.
 
+    Each known record stands for its whole cluster, so only the graph of the new matches is solved.
+    """
+    pairs = stage(pairs.select("id1", "id2", "matched"))
+    mentioned = stage(
+        pairs.selectExpr("stack(2, id1, id2) AS record_id")
+        .distinct()
+        .join(members, "record_id", "left")
+        .selectExpr(
+            "record_id",
+            "coalesce(cluster_id, record_id) AS old_id",
+            "coalesce(cluster_size, 1) AS old_size",
+            "cluster_id IS NULL AS is_new",
+        )
+    )
+    links = _contract(pairs.where("matched"), mentioned.select("record_id", "old_id"))
+    united = linked_records(stage(links)).selectExpr("record_id AS old_id", "cluster_id AS new_id")
+    sizes = united.join(mentioned.select("old_id", "old_size").distinct(), "old_id").groupBy("new_id")
+    moves = stage(skew_join(united, sizes.agg(*named(new_size="sum(old_size)")), "new_id"))
+
+    moved = skew_join(members.selectExpr("record_id", "cluster_id AS old_id"), moves, "old_id")
+    added = mentioned.where("is_new").join(moves, "old_id", "left")
+    return moved.selectExpr("record_id", "new_id AS cluster_id", "new_size AS cluster_size").union(
+        added.selectExpr("record_id", "coalesce(new_id, old_id)", "coalesce(new_size, 1)")
+    )
+
+
+def latest_members(members: DataFrame) -> DataFrame:
+    """Of the rows of a record, the newest. Clusters only ever unite, so that has the smallest id and greatest size."""
+    return members.groupBy("record_id").agg(*named(cluster_id="min(cluster_id)", cluster_size="max(cluster_size)"))
 
-def merge(members: DataFrame) -> DataFrame:
-    """Unite the clusters that share a record. A member counts as a match with the record its cluster is named for."""
-    return match_clusters(members.selectExpr("record_id AS id1", "cluster_id AS id2", "true AS matched"))
+
+def agreement(found: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Judge each record's ``found`` cluster by its ``flagged`` one; both are results of ``match_clusters``.
+
+    ``n_shared`` records lie in both. That is the share ``cluster_precision`` of the first and
+    ``cluster_recall`` of the second, the B-cubed measures of Bagga and Baldwin (1998).
+    """
+    both = found.join(flagged.toDF("record_id", "flagged_id", "flagged_size"), "record_id")
+    both = stage(both.withColumn("overlap", F.array("cluster_id", "flagged_id")))
+    overlaps = both.groupBy("overlap").agg(*named(n_shared="count(*)")).where("n_shared > 1")
+    return (
+        skew_join(both, overlaps, "overlap", "left")
+        .selectExpr(*found.columns, "flagged_size", "coalesce(n_shared, 1) AS n_shared")
+        .selectExpr("*", "n_shared / cluster_size AS cluster_precision", "n_shared / flagged_size AS cluster_recall")
+    )
 
 
 def contradictions(pairs: DataFrame) -> DataFrame:
@@ -83,7 +123,10 @@ def linked_records(matches: DataFrame) -> DataFrame:
     hash, which removes a steady share of the nodes per level whatever the graph's shape: a chain of a
     billion records takes a few dozen levels. The labels are then handed back down through the levels.
     """
-    links = matches.select("id1", "id2").where("id1 != id2")
+    return stage_outcome(matches.sparkSession, lambda: _components(matches.select("id1", "id2").where("id1 != id2")))
+
+
+def _components(links: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     while not levels or links.count() > limits.LINKS_PER_TASK:
         levels.append(stage(_choose_representatives(links, len(levels))))

@@ -43,19 +43,23 @@ def same_spelling(artists: DataFrame) -> DataFrame:
     )
 
 
-def one_typo_apart(artists: DataFrame, min_length: int) -> DataFrame:
-    """Suggest for each id the most played of the ids spelled within one typo of it, if that is spelled differently.
+def one_typo_apart(artists: DataFrame, short_length: int) -> DataFrame:
+    """Suggest for each id the most played of the right ids within one typo of it, if that is played more.
 
-    A typo is one added, dropped or changed character. Spellings shorter than ``min_length`` take no
-    part, since a short name is one typo away from many others by chance.
+    A typo is one added, dropped or changed character. An id that an alias replaces is never suggested,
+    and plays strictly rise along suggestions, so adopting them all makes no cycle. ``is_short`` warns
+    of a spelling under ``short_length``, which is one typo away from many others by chance.
     """
-    patterns = artists.where(f"length(spelling) >= {int(min_length)}").select(
-        "artist_id", "plays", F.explode(F.arrow_udf(typo_patterns, "array<bigint>")("spelling")).alias("pattern")
+    patterns = artists.select(
+        "artist_id",
+        "plays",
+        F.expr("coalesce(canonical_id, artist_id) = artist_id AS is_right"),
+        F.explode(F.arrow_udf(typo_patterns, "array<bigint>")("spelling")).alias("pattern"),
     )
     # Nearly all patterns belong to a single name, and counting is the cheapest way to be rid of those.
     shared = stage(patterns.groupBy("pattern").count().where("count > 1").select("pattern"))
     members = stage(skew_join(patterns, shared, "pattern", "left_semi"))
-    leaders = members.groupBy("pattern").agg(*named(leader=f"min({_STANDING})"))
+    leaders = members.where("is_right").groupBy("pattern").agg(*named(leader=f"min({_STANDING})"))
     suggestions = (
         skew_join(members, leaders, "pattern")
         .groupBy("artist_id")
@@ -68,6 +72,7 @@ def one_typo_apart(artists: DataFrame, min_length: int) -> DataFrame:
     )
     return (
         skew_join(suggestions, targets, "suggested_id", costly=True)
-        .where("levenshtein(spelling, right_spelling, 1) = 1")
-        .select("artist_id", "name", "plays", "suggested_id", "suggested_name", "suggested_plays", "canonical_id")
+        .where("suggested_plays > plays AND levenshtein(spelling, right_spelling, 1) = 1")
+        .withColumn("is_short", F.expr(f"least(length(spelling), length(right_spelling)) < {int(short_length)}"))
+        .select("artist_id", "name", "plays", *targets.columns[:3], "canonical_id", "is_short")
     )

@@ -57,6 +57,11 @@ class Factors:
         rows = self.table.toArrow().sort_by(self.table.columns[0])
         return rows.column(0).to_numpy(), to_matrix(rows["features"], self.rank)
 
+    def sample(self, count: int, seed: int = 0) -> Factors:
+        """At most ``count`` of the vectors, and never more than may be broadcast, drawn by a hash of their ids."""
+        count, key = min(count, vectors_per_task(self.rank)), self.table.columns[0]
+        return Factors(self.table.orderBy(F.xxhash64(F.lit(seed), key), key).limit(count), count, self.rank)
+
     def gram(self) -> np.ndarray:
         """The rank by rank matrix of ``gram_cells``."""
         matrix = np.zeros((self.rank, self.rank))

@@ -8,6 +8,7 @@ from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
 TOTALS_SCHEMA = "user_id BIGINT, artist_id BIGINT, plays BIGINT"
+TOTALS_KEY = ("user_id", "artist_id")
 SKETCH_SCHEMA = "artist_id BIGINT, n_rows BIGINT, sketch BINARY"
 
 # How many of a user's most played artists count as favourites.

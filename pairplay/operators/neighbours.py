@@ -1,31 +1,35 @@
 """The exact nearest neighbours among vectors of length 1.
 
 Equal lengths leave ``VectorSearch`` nothing to skip, so a large table is divided by direction instead
-(Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). Some
-vectors are drawn as *pivots*, and each vector belongs to the *cell* of its nearest pivot. Its neighbours
-within that cell tell how far away the true ones can be at most, and it visits only the cells whose border
-is no further than that. The pivots decide how much work is saved, never what is found.
+(Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). Each
+vector belongs to the *cell* of its nearest *pivot*. Its neighbours within the nearest few cells tell how
+far away the true ones can be at most, and it then visits only the cells that come as close as that. The
+pivots decide how much work is saved, never what is found.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairplay import limits
 from pairplay.functions import matrices
-from pairplay.functions.matrices import NOTHING_BANNED, Ranking
-from pairplay.operators import sampling
-from pairplay.operators.factors import Factors, vectors_per_task
-from pairplay.operators.search import LIST_SCHEMA, VectorSearch, merge_lists
-from pairplay.skew import skew_join, split_large_groups
+from pairplay.functions.expressions import double
+from pairplay.functions.matrices import Ranking
+from pairplay.operators.cells import ITINERARY_SCHEMA, assign_cells, in_slices, itineraries, meet
+from pairplay.operators.factors import Factors
+from pairplay.operators.search import VectorSearch, merge_lists
 from pairplay.sources.scratch import stage
 
-_VISIT_SCHEMA = "cell BIGINT, item BIGINT, features ARRAY<DOUBLE>, floor DOUBLE"
+_FIRST_VISITS = 3
+_SAMPLED_PER_PIVOT = 32
+
+# Angles near 0 are computed from cosines near 1, which leaves them half their digits.
+_ANGLE_ROUNDING = 1e-6
 
 
 def nearest_neighbours(units: DataFrame, count: int, decimals: int) -> DataFrame:
@@ -42,62 +46,59 @@ def nearest_neighbours(units: DataFrame, count: int, decimals: int) -> DataFrame
 
 
 def _search_by_cell(items: Factors, ranking: Ranking) -> DataFrame:
-    """Each vector's best items in every cell that it visits."""
-    rank, capacity = items.rank, vectors_per_task(items.rank)
-    n_pivots = min(math.ceil(items.count / limits.VECTORS_PER_CELL), capacity)
-    _, drawn = Factors(sampling.exact(items.table, n_pivots, key="item"), n_pivots, rank).for_broadcast()
-    pivots = items.table.sparkSession.sparkContext.broadcast(np.unique(drawn, axis=0))
-    residents = stage(split_large_groups(stage(_assign_cells(items, pivots)), "cell", "item").fillna(0, "part"))
-
-    def plan(own: pa.Table) -> pa.Table:
-        return _plan_visits(own, pivots.value, ranking)
-
-    def search(visitors: pa.Table, own: pa.Table) -> pa.Table:
-        return pa.table(_best_residents(visitors, own, rank, ranking, visitors["floor"].to_numpy()))
-
-    # Even if all vectors visit one cell, a task gets only one lane of them and one part of the cell.
-    lanes = math.ceil(items.count / capacity)
-    visits = residents.groupBy("cell", "part").applyInArrow(plan, _VISIT_SCHEMA)
-    visits = skew_join(visits, stage(residents.select("cell", "part").distinct()), "cell", costly=True)
-    visitors = visits.withColumn("lane", F.expr(f"pmod(xxhash64(item), {lanes})"))
-    hosts = residents.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}L))"))
-    meeting = ("cell", "part", "lane")
-    return visitors.groupBy(*meeting).cogroup(hosts.groupBy(*meeting)).applyInArrow(search, LIST_SCHEMA)
-
-
-def _assign_cells(items: Factors, pivots: Broadcast) -> DataFrame:
-    """Add each vector's ``cell``, the number of its nearest pivot."""
-
-    def nearest_pivot(features: pa.Array) -> pa.Array:
-        vectors = matrices.to_matrix(features, pivots.value.shape[1])
-        slices = np.array_split(vectors, 1 + len(vectors) * len(pivots.value) // matrices.NUMBERS_AT_ONCE)
-        return pa.array(np.concatenate([(some @ pivots.value.T).argmax(axis=1) for some in slices]))
-
-    return items.table.withColumn("cell", F.arrow_udf(nearest_pivot, "bigint")("features"))
-
-
-def _plan_visits(own: pa.Table, pivots: np.ndarray, ranking: Ranking) -> pa.Table:
-    """A row for each resident of a cell and each cell, its own included, that may hold one of its neighbours."""
-    own, rank = own.sort_by("item"), pivots.shape[1]
-    vectors, home = matrices.to_matrix(own["features"], rank), pivots[own["cell"][0].as_py()]
-    last_places = _best_residents(own, own, rank, ranking).filter(pc.field("place") == ranking.count)
-    floors = np.full(len(own), -np.inf)
-    floors[np.searchsorted(own["item"], last_places["query"])] = last_places["score"]
-
-    # The border of two cells is the plane halfway between their pivots, and a vector's distance to a
-    # plane is the sine of its angle to it. ``reach`` is the sine of the angle to the last neighbour.
-    reach = np.sqrt(1 - np.clip(floors - ranking.tie_width - matrices.ROUNDING, 0, 1) ** 2)
-    travellers = own.select(["item", "features"]).append_column("floor", [floors])
-    visits = []
-    for cell, across in enumerate(home - pivots):
-        visitors = travellers.filter(vectors @ across <= reach * np.linalg.norm(across) + matrices.ROUNDING)
-        visits.append(visitors.add_column(0, "cell", [np.full(len(visitors), cell)]))
-    return pa.concat_tables(visits)
-
-
-def _best_residents(
-    visitors: pa.Table, own: pa.Table, rank: int, ranking: Ranking, floors: np.ndarray | None = None
-) -> pa.RecordBatch:
-    block = matrices.arrange_items(own["item"].to_numpy(), matrices.to_matrix(own["features"], rank))
-    ids, vectors = visitors["item"].to_numpy(), matrices.to_matrix(visitors["features"], rank)
-    return matrices.best_items(block, ids, vectors, NOTHING_BANNED, ranking, floors)
+    """Each vector's best items in the nearest cells, and those in further cells that can rival them."""
+    rank, n_pivots = items.rank, math.ceil(items.count / limits.VECTORS_PER_CELL)
+    sample = items.sample(_SAMPLED_PER_PIVOT * n_pivots).for_broadcast()[1]
+    # The sampled vector nearest to a cluster's centre has length 1, which the centre has not.
+    central = sample[matrices.nearest_centres(matrices.k_means(sample, n_pivots), sample)]
+    pivots = items.table.sparkSession.sparkContext.broadcast(np.unique(central, axis=0))
+    residents = assign_cells(items.table, pivots)
+    radii = _radii(residents, pivots)
+
+    def plan_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, len(radii)):
+            cosines = matrices.to_matrix(batch["features"], rank) @ pivots.value.T
+            visits, count = np.zeros(cosines.shape, bool), min(_FIRST_VISITS, len(radii))
+            np.put_along_axis(visits, np.argpartition(cosines, -count, axis=1)[:, -count:], True, axis=1)
+            yield itineraries(batch, np.full(len(batch), -np.inf), visits)
+
+    def plan_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, len(radii)):
+            vectors, floors = matrices.to_matrix(batch["features"], rank), batch["floor"].to_numpy()
+            visits = _within_reach(vectors, floors - ranking.tie_width, pivots.value, radii)
+            visits[batch["cells"].value_parent_indices(), batch["cells"].flatten()] = False
+            yield itineraries(batch, floors, visits)
+
+    queries = residents.selectExpr("item AS query", "features")
+    first = stage(queries.mapInArrow(plan_first, ITINERARY_SCHEMA))
+    nearby = stage(merge_lists(meet(first, residents, rank, ranking), ranking))
+    informed = first.join(nearby.where(f"place = {ranking.count}"), "query", "left")
+    informed = informed.selectExpr("query", "features", f"coalesce(score, {double(-np.inf)}) AS floor", "cells")
+    rest = stage(informed.mapInArrow(plan_rest, ITINERARY_SCHEMA))
+    return nearby.union(meet(rest, residents, rank, ranking))
+
+
+def _radii(residents: DataFrame, pivots: Broadcast) -> np.ndarray:
+    """For each cell, the greatest angle between its pivot and a resident."""
+
+    def angle(features: pa.Array, numbers: pa.Array) -> pa.Array:
+        own = pivots.value[numbers.to_numpy()]
+        return pa.array(np.arccos((matrices.to_matrix(features, own.shape[1]) * own).sum(axis=1).clip(-1, 1)))
+
+    radii = np.zeros(len(pivots.value))
+    angles = residents.select("cell", F.arrow_udf(angle, "double")("features", "cell").alias("angle"))
+    for cell, radius in angles.groupBy("cell").max("angle").collect():
+        radii[cell] = radius
+    return radii
+
+
+def _within_reach(vectors: np.ndarray, floors: np.ndarray, pivots: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Mark the cells that may hold something with a cosine of at least each vector's floor.
+
+    Such a cell's cap, of its radius about its pivot, must be within reach. So must its border with the
+    vector's own cell, the plane halfway between the pivots, to which the distance is the sine of the angle.
+    """
+    cosines, reach = vectors @ pivots.T, np.arccos(floors.clip(-1, 1))[:, None] + _ANGLE_ROUNDING
+    apart = np.sqrt((2 - 2 * pivots[cosines.argmax(axis=1)] @ pivots.T).clip(0)) + _ANGLE_ROUNDING
+    near_border = cosines.max(axis=1, keepdims=True) - cosines <= np.sin(np.minimum(reach, np.pi / 2)) * apart
+    return near_border & (np.arccos(cosines.clip(-1, 1)) <= radii + reach)

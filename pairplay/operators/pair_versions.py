@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame
 from pairplay.functions.expressions import named
 from pairplay.operators.ranking import top_per_group
 from pairplay.operators.scores import ALL_SCORES, score_at
+from pairplay.sources.lines import TEXT_FILE
 
 PAIR_KEY = ("least(id1, id2) AS low_id", "greatest(id1, id2) AS high_id")
 
 VERSION_SCHEMA = (
-    "low_id BIGINT, high_id BIGINT, file_time TIMESTAMP_NTZ, pos BIGINT, scores ARRAY<DOUBLE>, matched BOOLEAN"
+    "low_id BIGINT, high_id BIGINT, file_time TIMESTAMP_NTZ, text_file STRING, pos BIGINT, "
+    "scores ARRAY<DOUBLE>, matched BOOLEAN"
 )
 
 
@@ -33,10 +35,11 @@ def repeated_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def as_versions(pairs: DataFrame) -> DataFrame:
-    """Pairs that carry their ``file_time``, as rows of ``VERSION_SCHEMA``."""
-    return pairs.selectExpr(*PAIR_KEY, "file_time", "pos", "scores", "matched")
+    """Pairs that carry their whole origin, as rows of ``VERSION_SCHEMA``."""
+    return pairs.selectExpr(*PAIR_KEY, "file_time", TEXT_FILE, "pos", "scores", "matched")
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
-    """Each record pair's version with the latest ``file_time``, null being oldest, and then the greatest ``pos``."""
-    return top_per_group(versions, "low_id, high_id", "file_time DESC NULLS LAST, pos DESC", 1).drop("place")
+    """Each record pair's version with the latest ``file_time``, null being oldest, and then the last in order."""
+    newest_first = "file_time DESC NULLS LAST, text_file DESC NULLS LAST, pos DESC"
+    return top_per_group(versions, "low_id, high_id", newest_first, 1).drop("place")

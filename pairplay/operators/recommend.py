@@ -6,8 +6,9 @@ from pairplay.functions import vectors
 from pairplay.functions.expressions import named
 from pairplay.operators import listening, sampling
 from pairplay.operators.catalog import attach_names, names_for
+from pairplay.operators.inverted_file import InvertedFile
 from pairplay.operators.neighbours import nearest_neighbours
-from pairplay.operators.search import TiledSearch, VectorSearch
+from pairplay.operators.search import PackedExclusions, TiledSearch, VectorSearch
 from pairplay.skew import skew_join
 from pairplay.sources.models import Model
 from pairplay.sources.scratch import stage
@@ -20,12 +21,10 @@ _CHART_HEAD = 50_000
 # Cosines that agree to this many decimals are tied.
 _SIMILARITY_DECIMALS = 9
 
-# An approximate search starts with this many sampled users, who nominate this many times a list's length.
-_FIRST_SCOUTS = 512
-_NOMINATIONS_PER_PLACE = 3
 
-
-def best_artists(model: Model, count: int = LIST_LENGTH, known: DataFrame | None = None) -> DataFrame:
+def best_artists(
+    model: Model, count: int = LIST_LENGTH, known: DataFrame | PackedExclusions | None = None
+) -> DataFrame:
     """Every user's highest-scored artists, apart from the ``user_id, artist_id`` combinations in ``known``."""
     return VectorSearch(model.artists).top(model.users, count, exclude=known)
 
@@ -38,29 +37,8 @@ def best_users(model: Model, count: int = LIST_LENGTH, known: DataFrame | None =
 def nearly_best_artists(
     model: Model, count: int = LIST_LENGTH, recall: float = 0.97, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:
-    """Every user's best artists among a pool that is expected to hold the share ``recall`` of the exact lists.
-
-    Few artists of a large catalogue make anybody's list. Only a random sample of users, the scouts,
-    searches all of it; the artists near the top of their lists form the pool that everyone searches.
-    A place in a scout's list that no other scout nominated is what an outsider would have missed, so
-    the sample measures its own recall, and it grows until that is high enough.
-    """
-    if not 0 <= recall <= 1:
-        raise ValueError(f"recall must be between 0 and 1, not {recall}")
-    catalogue = VectorSearch(model.artists)
-    fraction = _FIRST_SCOUTS / max(model.users.count(), _FIRST_SCOUTS)
-    while True:
-        scouts = sampling.bernoulli(model.users, fraction, seed, key="user_id")
-        pool = stage(
-            catalogue.top(scouts, count * _NOMINATIONS_PER_PLACE)
-            .groupBy("artist_id")
-            .agg(*named(nominations="count(*)", places=f"count_if(place <= {count})"))
-        )
-        expected = pool.selectExpr("try_divide(sum(IF(nominations > 1, places, 0)), sum(places))").first()[0]
-        if fraction == 1 or (expected is not None and expected >= recall):
-            break
-        fraction = min(1.0, fraction * 4)
-    return VectorSearch(model.artists.join(pool, "artist_id", "left_semi")).top(model.users, count)
+    """Every user's best artists in the few clusters expected to hold the share ``recall`` of the exact lists."""
+    return InvertedFile(model.artists, seed).top(model.users, count, recall)
 
 
 def most_popular(totals: DataFrame, users: DataFrame, count: int = LIST_LENGTH) -> DataFrame:

@@ -10,6 +10,9 @@ from pairplay.operators.ingest import SCORE_COUNT
 from pairplay.operators.profiling import blank_pair
 from pairplay.operators.scores import ALL_SCORES, score_at, score_rows
 
+# The sum of a pair's present scores, rounded so that the order of adding cannot decide a threshold.
+SCORE_TOTAL = f"round({' + '.join(f'coalesce({score_at(i)}, 0D)' for i in ALL_SCORES)}, 6)"
+
 
 def separation(pairs: DataFrame) -> DataFrame:
     """Every score's counts and mean among matches and among non-matches, and the gap between the means."""
@@ -90,9 +93,9 @@ def threshold_sweep(pairs: DataFrame, steps_per_unit: int = 2) -> DataFrame:
     if steps_per_unit < 1:
         raise ValueError(f"steps_per_unit must be positive, not {steps_per_unit}")
     last_step = SCORE_COUNT * steps_per_unit
-    total = f"round({' + '.join(f'coalesce({score_at(i)}, 0D)' for i in ALL_SCORES)}, 6)"
+    highest = f"floor(greatest(-1D, least({SCORE_TOTAL} * {steps_per_unit}, {last_step}D)))"
     reached = (
-        pairs.selectExpr(f"floor(greatest(-1D, least({total} * {steps_per_unit}, {last_step}D))) AS reached", "matched")
+        pairs.selectExpr(f"{highest} AS reached", "matched")
         .groupBy("reached")
         .agg(*named(matches="count_if(matched)", others="count_if(NOT matched)"))
     )
@@ -119,3 +122,9 @@ def threshold_sweep(pairs: DataFrame, steps_per_unit: int = 2) -> DataFrame:
             "try_divide(tp, tp + fn) AS match_recall",
         )
     )
+
+
+def best_threshold(pairs: DataFrame) -> float:
+    """The threshold of the sweep with the highest F1 score, and of equally good ones the higher."""
+    f1 = "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0D)"
+    return threshold_sweep(pairs).selectExpr(f"max(struct({f1}, threshold)).threshold").first()[0]

@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairplay import limits
 from pairplay.functions import matrices, vectors
 from pairplay.functions.expressions import double, named
 from pairplay.functions.matrices import Ranking
@@ -50,6 +51,24 @@ class _Band(NamedTuple):
     ids_above: int
 
 
+class PackedExclusions(NamedTuple):
+    """Combinations to pass over, prepared once for the searches of several catalogues.
+
+    ``sets`` has each ``query`` with the array of its ``banned`` items. It exists only if all items that are
+    ever banned are few enough to broadcast, which bounds every array.
+    """
+
+    rows: DataFrame
+    sets: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, query_key: str, item_key: str) -> "PackedExclusions":
+        rows = stage(rows.select(query_key, item_key))
+        if rows.select(item_key).distinct().count() > limits.BROADCAST_ROWS:
+            return cls(rows, None)
+        return cls(rows, stage(rows.groupBy(*named(query=query_key)).agg(*named(banned=f"collect_set({item_key})"))))
+
+
 class VectorSearch:
     """A catalogue of items, prepared once for any number of queries.
 
@@ -65,17 +84,22 @@ class VectorSearch:
         self._head, self._bands = _divide(catalogue, min(vectors_per_task(catalogue.rank), head_size))
 
     def top(
-        self, queries: DataFrame, count: int, exclude: DataFrame | None = None, decimals: int | None = None
+        self,
+        queries: DataFrame,
+        count: int,
+        exclude: DataFrame | PackedExclusions | None = None,
+        decimals: int | None = None,
     ) -> DataFrame:
         """Each query's ``count`` best items. With ``decimals``, the ranking uses rounded scores."""
         if count < 1:
             raise ValueError(f"count must be positive, not {count}")
         query_key, ranking = queries.columns[0], Ranking(count, decimals)
         queries = queries.toDF("query", "features")
+        exclude, sets = exclude if isinstance(exclude, PackedExclusions) else (exclude, None)
         if exclude is not None:
             exclude = exclude.selectExpr(f"{query_key} AS query", f"{self._item_key} AS item")
 
-        lists, settled = self._search_head(queries, exclude, ranking), []
+        lists, settled = self._search_head(queries, exclude, sets, ranking), []
         for band in self._bands:
             lists = stage(lists)
             queries = stage(_unsettled(queries, lists, band, ranking))
@@ -92,7 +116,9 @@ class VectorSearch:
         block = matrices.arrange_items(*self._head.for_broadcast())
         return self._head.table.sparkSession.sparkContext.broadcast(tuple(block))
 
-    def _search_head(self, queries: DataFrame, exclude: DataFrame | None, ranking: Ranking) -> DataFrame:
+    def _search_head(
+        self, queries: DataFrame, exclude: DataFrame | None, sets: DataFrame | None, ranking: Ranking
+    ) -> DataFrame:
         head, rank = self._shared_head, self._head.rank
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,21 +128,25 @@ class VectorSearch:
                     ids, features = batch["query"].to_numpy(), matrices.to_matrix(batch["features"], rank)
                     yield matrices.best_items(items, ids, features, _unpack(batch["banned"]), ranking)
 
-        return self._with_banned(spread_queries(queries, self._head), exclude).mapInArrow(search, LIST_SCHEMA)
+        return self._with_banned(spread_queries(queries, self._head), exclude, sets).mapInArrow(search, LIST_SCHEMA)
 
-    def _with_banned(self, queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
+    def _with_banned(self, queries: DataFrame, exclude: DataFrame | None, sets: DataFrame | None) -> DataFrame:
         """Add the excluded items of the head. Its size limit bounds both the broadcast and each query's set."""
         if exclude is None:
             return queries.selectExpr("*", f"{_NO_ITEMS} AS banned")
-        in_head = exclude.join(F.broadcast(self._head.table.select("item")), "item", "left_semi")
-        marked = queries.join(in_head.groupBy("query").agg(*named(banned="collect_set(item)")), "query", "left")
+        if sets is None:
+            in_head = exclude.join(F.broadcast(self._head.table.select("item")), "item", "left_semi")
+            sets = in_head.groupBy("query").agg(*named(banned="collect_set(item)"))
+        marked = queries.join(sets, "query", "left")
         return marked.selectExpr("query", "features", f"coalesce(banned, {_NO_ITEMS}) AS banned")
 
 
 class TiledSearch(VectorSearch):
     """The same search with the head in tiles too, for when there are too few queries to be worth a broadcast."""
 
-    def _search_head(self, queries: DataFrame, exclude: DataFrame | None, ranking: Ranking) -> DataFrame:
+    def _search_head(
+        self, queries: DataFrame, exclude: DataFrame | None, sets: DataFrame | None, ranking: Ranking
+    ) -> DataFrame:
         unsettled = Factors.measure(queries.selectExpr("*", f"{_NO_FLOOR} AS floor"))
         return merge_lists(_tile_lists(unsettled, self._head, exclude, ranking), ranking)
 

@@ -1,10 +1,13 @@
 """Segments of users with similar taste."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairplay.errors import NotConvergedWarning
 from pairplay.functions import vectors
 from pairplay.functions.expressions import named
 from pairplay.operators.recommend import directions
@@ -24,7 +27,10 @@ def taste_segments(users: DataFrame, count: int, seed: int) -> DataFrame:
         return units.selectExpr("user_id", "0 AS segment", "0D AS distance")
     points = units.withColumn("point", array_to_vector("features"))
     k_means = KMeans(featuresCol="point", predictionCol="segment", k=count, seed=seed)
-    members = k_means.setTol(_SETTLED).setMaxIter(_MOST_ITERATIONS).fit(points).transform(points)
+    fitted = k_means.setTol(_SETTLED).setMaxIter(_MOST_ITERATIONS).fit(points)
+    if fitted.summary.numIter >= _MOST_ITERATIONS:
+        warnings.warn(f"the segments had not settled before iteration {_MOST_ITERATIONS}", NotConvergedWarning)
+    members = fitted.transform(points)
     # The model's centres predate its last assignment, so take the means afresh: one row per segment.
     means = ", ".join(f"avg(features[{i}])" for i in range(rank))
     centres = members.groupBy("segment").agg(*named(centre=f"array({means})"))

@@ -8,6 +8,9 @@ accepts that input itself. Options that recur:
     as the application. No job deletes or overwrites anything that was there before it ran.
 ``strict``
     Fail on a malformed line before anything is written, instead of setting the line aside.
+``play_table``
+    The listening history to use: ``play_counts``, the raw ``play_lines``, or the ``training_table`` with its
+    corrected ids, which lies beside the models. A missing table is an error; no other is taken in its place.
 ``quarantine``
     The table in which lines that were set aside are kept, with their position and the reason.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +15,7 @@ from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.lines import LineSource, LineTable, open_lines
 from pairplay.sources.location import Location
 from pairplay.sources.quarantine import add_to_quarantine
-from pairplay.sources.scratch import stage
+from pairplay.sources.scratch import short_lived_stages, stage
 from pairplay.sources.tables import INPUTS
 
 
@@ -72,8 +72,8 @@ class NewFiles:
         if loads < 1:
             raise ValueError(f"loads must be positive, not {loads}")
         self._target, self._applied = target, target.applied_files()
-        self._input = RawInput.open(target.folder.spark, source, line_format)
-        self._names = stage(self._input.lines.file_names().join(self._applied, "file_name", "left_anti"))
+        self.input = RawInput.open(target.folder.spark, source, line_format)
+        self._names = stage(self.input.lines.file_names().join(self._applied, "file_name", "left_anti"))
         ranges = (
             self._names.repartitionByRange(loads, "file_name")
             .groupBy(F.spark_partition_id())
@@ -88,15 +88,23 @@ class NewFiles:
         return bool(self._ranges)
 
     def together(self) -> RawInput:
-        """All new files, of which there must be some, as one input."""
-        return self._between(self._ranges[0][0], self._ranges[-1][1])
-
-    def load(self, to_rows: Callable[[RawInput], DataFrame]) -> None:
-        """Upsert ``to_rows(files)`` load by load, recording each load's files together with its rows."""
-        for first, last in self._ranges:
-            names = self._names.where(F.col("file_name").between(first, last))
-            self._target.upsert(to_rows(self._between(first, last)), files=names)
-
-    def _between(self, first: str, last: str) -> RawInput:
-        """The new files in a range of names. Other text files are not opened, and other row groups are skipped."""
-        return RawInput(self._input.format, self._input.lines.between(first, last).without(self._applied))
+        """All new files, of which there must be some. Other text files and row groups are not opened."""
+        lines = self.input.lines.between(self._ranges[0][0], self._ranges[-1][1])
+        return RawInput(self.input.format, lines.without(self._applied))
+
+    def load(self, to_rows: Callable[[DataFrame], DataFrame], *origin: str) -> None:
+        """Upsert what ``to_rows`` makes of the typed rows, load by load, and record each load's files with it.
+
+        The rows have the chosen columns of their origin. For several loads they are parsed only once.
+        """
+        with short_lived_stages(self._target.folder.spark):
+            for (first, last), rows in zip(self._ranges, self._rows_by_load(origin)):
+                self._target.upsert(to_rows(rows), files=self._names.where(F.col("file_name").between(first, last)))
+
+    def _rows_by_load(self, origin: Sequence[str]) -> list[DataFrame]:
+        if len(self._ranges) <= 1:
+            return [self.together().rows(*origin)] if self else []
+        number = sum((F.col("file_name") >= first).cast("int") for first, _ in self._ranges[1:])
+        rows = self.together().rows(*dict.fromkeys([*origin, "file_name"]))
+        parsed = stage(rows.withColumn("load", number), partition_by=["load"])
+        return [parsed.where(f"load = {load}").drop("load") for load in range(len(self._ranges))]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairplay.operators import sampling
 from pairplay.operators.ingest import PAIRS
 from pairplay.operators.ranking import top_rows
-from pairplay.operators.sampling import DEFAULT_SEED
+from pairplay.operators.sampling import DEFAULT_COUNT, DEFAULT_FRACTION, DEFAULT_SEED
 from pairplay.plans.lines import RawInput, set_malformed_aside
 from pairplay.sources import records
 from pairplay.sources.lines import LineSource
@@ -48,12 +48,14 @@ def first_linkage_row(spark: SparkSession, source: str) -> DataFrame:
     return raw.unionByName(parsed, allowMissingColumns=True).drop("place")
 
 
-def preview_raw_lines(spark: SparkSession, source: str, *, count: int = 250) -> DataFrame:
+def preview_raw_lines(spark: SparkSession, source: str, *, count: int = DEFAULT_COUNT) -> DataFrame:
     """Show the first ``count`` lines as they are, but never more than 100."""
     return _Preview(RawInput.open(spark, source, PAIRS).lines).first(count)
 
 
-def preview_pairs(spark: SparkSession, source: str, *, count: int = 50, output: str | None = None) -> DataFrame:
+def preview_pairs(
+    spark: SparkSession, source: str, *, count: int = DEFAULT_COUNT, output: str | None = None
+) -> DataFrame:
     """Show the first ``count`` pairs, but never more than 100; ``output`` gets them in order as a JSON array."""
     pairs = _Preview(RawInput.open(spark, source, PAIRS).lines).first(count, partial(PAIRS.parse, keep=["pos"]))
     if output:
@@ -62,14 +64,14 @@ def preview_pairs(spark: SparkSession, source: str, *, count: int = 50, output:
 
 
 def sample_raw_lines(
-    spark: SparkSession, source: str, *, fraction: float = 0.02, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: str, *, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Keep each raw line, whatever it holds, with probability ``fraction``."""
     return sampling.bernoulli(RawInput.open(spark, source, PAIRS).lines.read("pos"), fraction, seed)
 
 
 def sample_raw_lines_with_replacement(
-    spark: SparkSession, source: str, *, fraction: float = 1.5, seed: int = DEFAULT_SEED
+    spark: SparkSession, source: str, *, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Resample the raw lines: each appears ``fraction`` times on average, which may be more than once."""
     return sampling.poisson(RawInput.open(spark, source, PAIRS).lines.read("pos"), fraction, seed)
@@ -79,7 +81,7 @@ def sample_pairs(
     spark: SparkSession,
     source: str,
     *,
-    fraction: float = 0.1,
+    fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
     output: str | None = None,
     strict: bool = False,
@@ -101,7 +103,7 @@ def sample_pairs_with_replacement(
     spark: SparkSession,
     source: str,
     *,
-    fraction: float = 1.5,
+    fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
     output: str | None = None,
     strict: bool = False,

@@ -1,12 +1,17 @@
 """Following pairs across deliveries, and matches across records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pairplay.operators import clusters, pair_versions
+from pairplay.functions.expressions import double
+from pairplay.operators import bridges, clusters, pair_versions, score_analysis
 from pairplay.operators.ingest import PAIRS
-from pairplay.plans.lines import NewFiles, read_pairs, set_malformed_aside
+from pairplay.plans.lines import NewFiles, RawInput, read_pairs, set_malformed_aside
+from pairplay.session import run_together
 from pairplay.sources.keyed_table import KeyedTable
-from pairplay.sources.scratch import output_location
+from pairplay.sources.lines import ORIGIN
+from pairplay.sources.scratch import output_location, short_lived_stages, stage
 
 
 def repeated_pairs(spark: SparkSession, source: str) -> DataFrame:
@@ -24,12 +29,13 @@ def upsert_latest_pairs(
     time of their file, so a late file never replaces a newer version and the order of loads is free.
     """
     folder = output_location(spark, output)
-    table = KeyedTable(folder / "latest_pairs", pair_versions.VERSION_SCHEMA, pair_versions.newest_versions)
+    key = ["low_id", "high_id"]
+    table = KeyedTable(folder / "latest_pairs", pair_versions.VERSION_SCHEMA, key, pair_versions.newest_versions)
     delivery = NewFiles(source, PAIRS, table, loads)
     if delivery:
         set_malformed_aside(delivery.together(), strict=strict, quarantine=folder / "quarantine")
-        delivery.load(lambda files: pair_versions.as_versions(files.rows("pos", "file_time")))
-    return table.read().drop("file_time")
+        delivery.load(pair_versions.as_versions, *ORIGIN)
+    return delivery.input.lines.with_current_pos(table.read()).drop("file_time", "text_file")
 
 
 def match_clusters(spark: SparkSession, source: str) -> DataFrame:
@@ -42,17 +48,43 @@ def update_match_clusters(
 ) -> DataFrame:
     """Bring the stored clusters, ``output/clusters``, up to date with the files that arrived since the last run.
 
-    The result is that of ``match_clusters`` on all files so far, but old files are not read again.
+    The result is that of ``match_clusters`` on all files so far, and is stored as such. Old files are not
+    read again, and clusters that no new match touches are left alone.
     """
     folder = output_location(spark, output)
-    table = KeyedTable(folder / "clusters", clusters.MEMBER_SCHEMA, clusters.merge)
+    table = KeyedTable(folder / "clusters", clusters.MEMBER_SCHEMA, ["record_id"], clusters.latest_members)
     delivery = NewFiles(source, PAIRS, table)
     if delivery:
         set_malformed_aside(delivery.together(), strict=strict, quarantine=folder / "quarantine")
-        delivery.load(lambda files: clusters.as_members(files.rows()))
+        delivery.load(lambda pairs: clusters.changed_members(table.read(), pairs))
     return table.read()
 
 
+def link_records(spark: SparkSession, source: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
+    """Give every record a person id by the cut-off on the summed scores that best reproduces the match flags.
+
+    Each record's cluster is judged against the one that the flags give it. The folder ``output`` receives
+    the result, with the chosen ``threshold``, as the table ``persons``, and the ``quarantine``.
+    """
+    folder = output_location(spark, output)
+    persons = folder / "persons"
+    persons.require_absent()
+    raw = RawInput.open(spark, source, PAIRS)
+    with short_lived_stages(spark):
+        set_malformed_aside(raw, strict=strict, quarantine=folder / "quarantine")
+        pairs = stage(raw.rows())
+        threshold = double(score_analysis.best_threshold(pairs))
+        accepted = pairs.selectExpr("id1", "id2", f"{score_analysis.SCORE_TOTAL} >= {threshold} AS matched")
+        found, flagged = run_together(spark, [partial(clusters.match_clusters, links) for links in (accepted, pairs)])
+        judged = clusters.agreement(found, flagged)
+        return persons.publish_parquet(judged.selectExpr("record_id", f"{threshold} AS threshold", *judged.columns[1:]))
+
+
+def cluster_bridges(spark: SparkSession, source: str) -> DataFrame:
+    """List the single matches that alone hold a cluster together, with the records on each side, for review."""
+    return bridges.find_bridges(read_pairs(spark, source))
+
+
 def cluster_contradictions(spark: SparkSession, source: str) -> DataFrame:
     """List the pairs flagged as non-matches although matches connect their records, for a person to settle."""
     return clusters.contradictions(read_pairs(spark, source, "pos"))

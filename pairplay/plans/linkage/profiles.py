@@ -60,11 +60,11 @@ def score_stats_report(
 
 def profile_by_file(spark: SparkSession, source: str) -> DataFrame:
     """Profile every score separately for each delivered file."""
-    return _file_profiles(RawInput.open(spark, source, PAIRS))
+    return _file_profiles(read_pairs(spark, source, "file_name"))
 
 
-def _file_profiles(raw: RawInput) -> DataFrame:
-    return profiling.profile(raw.rows("file_name"), by=["file_name"])
+def _file_profiles(pairs: DataFrame) -> DataFrame:
+    return profiling.profile(pairs, by=["file_name"])
 
 
 def merge_profiles(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -74,8 +74,8 @@ def merge_profiles(spark: SparkSession, source: str, *, output: str | None = Non
     """
     schema = f"file_name STRING, score_index INT, {profiling.FIGURES_SCHEMA}"
     # A file is only ever profiled once, so there are no rows of one key to combine.
-    stored = KeyedTable(output_location(spark, output), schema, combine=lambda profiles: profiles)
-    NewFiles(source, PAIRS, stored).load(_file_profiles)
+    stored = KeyedTable(output_location(spark, output), schema, ["file_name"], combine=lambda profiles: profiles)
+    NewFiles(source, PAIRS, stored).load(_file_profiles, "file_name")
     return profiling.merge(stored.read()).withColumnRenamed("n_parts", "n_files")
 
 

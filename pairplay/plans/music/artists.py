@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairplay.operators import aliases, catalog, duplicates, listening
 from pairplay.operators.ingest import ALIASES, ARTISTS
 from pairplay.plans.lines import RawInput
-from pairplay.plans.music.inputs import MusicData
+from pairplay.plans.music.inputs import STORED_PLAYS, MusicData
 from pairplay.sources.scratch import stage
 
 
@@ -33,39 +33,42 @@ def alias_closure(spark: SparkSession, source: str) -> DataFrame:
     return aliases.closure(resolve_aliases(spark, source))
 
 
-def alias_audit(spark: SparkSession, source: str) -> DataFrame:
+def alias_audit(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """Check every alias for conflicts, self-maps, chains and unlisted targets, and show the plays it moves."""
-    data = MusicData(spark, source)
+    data = MusicData(spark, source, play_table=play_table)
     return aliases.audit(data.raw_aliases.rows("pos"), data.raw_artists.rows(), data.uncorrected_plays())
 
 
-def alias_candidates(spark: SparkSession, source: str) -> DataFrame:
+def alias_candidates(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """Propose new aliases among ids whose names differ only in case, spacing or Unicode form."""
-    return duplicates.same_spelling(_spelled_artists(MusicData(spark, source)))
+    data = MusicData(spark, source, play_table=play_table)
+    return duplicates.same_spelling(duplicates.spelled_artists(data.names(), data.alias_map(), data.uncorrected_plays()))
 
 
-def misspelled_artists(spark: SparkSession, source: str, *, min_length: int = 6) -> DataFrame:
+def misspelled_artists(
+    spark: SparkSession, source: str, *, short_length: int = 6, play_table: str = STORED_PLAYS
+) -> DataFrame:
     """Propose aliases for ids whose name is one typo away from that of a more played artist.
 
     ``canonical_id`` is what the alias list says now: null for a new find, and worth a look if it differs.
-    Names with fewer than ``min_length`` characters resemble each other by chance, and are left alone.
+    Plays count for the id that the aliases credit them to, and a known wrong id is never suggested. Names
+    of fewer than ``short_length`` characters resemble each other by chance, and are marked ``is_short``.
     """
-    return duplicates.one_typo_apart(_spelled_artists(MusicData(spark, source)), min_length)
-
-
-def _spelled_artists(data: MusicData) -> DataFrame:
-    return duplicates.spelled_artists(data.names(), data.alias_map(), data.uncorrected_plays())
+    data = MusicData(spark, source, play_table=play_table)
+    alias_map = data.alias_map()
+    credited = aliases.apply_aliases(data.uncorrected_plays(), alias_map)
+    return duplicates.one_typo_apart(duplicates.spelled_artists(data.names(), alias_map, credited), short_length)
 
 
-def unnamed_artists(spark: SparkSession, source: str) -> DataFrame:
+def unnamed_artists(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """List the played artists that reports cannot name even after aliases, with how much they are played."""
-    data = MusicData(spark, source)
+    data = MusicData(spark, source, play_table=play_table)
     return catalog.unnamed_artists(data.corrected_totals(), data.names())
 
 
-def artist_chart(spark: SparkSession, source: str, *, count: int = 100) -> DataFrame:
+def artist_chart(spark: SparkSession, source: str, *, count: int = 100, play_table: str = STORED_PLAYS) -> DataFrame:
     """Rank the ``count`` artists with the most listeners, with aliases applied and names attached."""
-    data = MusicData(spark, source)
+    data = MusicData(spark, source, play_table=play_table)
     chart = stage(listening.chart(data.corrected_totals(), count))
     labelled = catalog.attach_names(chart, catalog.names_for(chart, data.names()))
     return labelled.select("place", "artist_id", "name", "listeners", "plays")

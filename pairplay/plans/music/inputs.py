@@ -17,20 +17,37 @@ from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES, REQUESTS, Input, re
 # Where the training jobs look for their totals, whether those were prepared once, merged or streamed.
 TRAINING_TABLE = "training_table"
 
+STORED_PLAYS = PLAY_COUNTS.name
+PLAY_TABLES = (STORED_PLAYS, TRAINING_TABLE, PLAY_LINES.name)
+
 
 def training_table(folder: Location) -> KeyedTable:
     """The folder's table of play lines summed per user and corrected artist."""
-    return KeyedTable(folder / TRAINING_TABLE, listening.TOTALS_SCHEMA, listening.sum_plays)
+    return KeyedTable(folder / TRAINING_TABLE, listening.TOTALS_SCHEMA, listening.TOTALS_KEY, listening.sum_plays)
 
 
 class MusicData:
     """Nothing is opened until it is asked for, so a folder needs only the inputs that a job reads.
 
-    ``play_path`` and ``alias_path`` name play and alias lines that lie outside the folder.
+    ``play_path`` and ``alias_path`` name play and alias lines that lie outside the folder. ``store`` is the
+    folder with the models and the training table, by default the data folder. ``play_table`` says which of
+    ``PLAY_TABLES`` is the listening history; if that one is missing, no other is taken in its place.
     """
 
-    def __init__(self, spark: SparkSession, source: str, play_path: str | None = None, alias_path: str | None = None):
-        self._folder = Location(spark, source)
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        store: str | None = None,
+        play_table: str = STORED_PLAYS,
+        *,
+        play_path: str | None = None,
+        alias_path: str | None = None,
+    ):
+        if play_table not in PLAY_TABLES:
+            raise ValueError(f"the play table must be one of {', '.join(PLAY_TABLES)}, not {play_table!r}")
+        self._folder, self._play_table = Location(spark, source), play_table
+        self.models = ModelStore(Location(spark, store or source))
         self._elsewhere = {PLAYS: play_path, ALIASES: alias_path}
 
     @cached_property
@@ -58,8 +75,10 @@ class MusicData:
         return listening.sum_plays(self.plays())
 
     def uncorrected_plays(self) -> DataFrame:
-        """Like ``plays``, for jobs on the aliases: never from the training table, which has them applied."""
-        return listening.complete_rows(self._uncorrected_history())
+        """Like ``plays``, for jobs on the aliases. They refuse the training table, which has them applied."""
+        if self._play_table == TRAINING_TABLE:
+            raise ValueError(f"this job needs artist ids as delivered, but those of {TRAINING_TABLE} are corrected")
+        return self.plays()
 
     def corrected_totals(self) -> DataFrame:
         """The listening history summed per user and artist, with the aliases applied exactly once."""
@@ -89,23 +108,21 @@ class MusicData:
         """The log of the users and artists that callers asked about."""
         return self._read(REQUESTS)
 
-    def model(self, name: str, store: str | None = None) -> Model:
-        """The model of that name in the folder ``store``, by default the data folder."""
-        return ModelStore(Location(self._folder.spark, store or self._folder)).load(name)
+    def model(self, name: str) -> Model:
+        """The store's model of that name."""
+        return self.models.load(name)
 
     def _history(self, *origin: str) -> DataFrame:
-        """The stored play counts; failing those, the folder's training table; failing that, its play lines."""
-        table = training_table(self._folder)
-        if PLAY_COUNTS.find(self._folder) or not table.versions():
-            return self._uncorrected_history(*origin)
+        if self._play_table == STORED_PLAYS:
+            return self._read(PLAY_COUNTS).select(*origin, *PLAYS.columns)
+        if self._play_table == PLAY_LINES.name:
+            return self.raw_plays.rows(*origin)
+        table = training_table(self.models.root)
+        if not table.versions():
+            raise FileNotFoundError(f"{self.models.root} holds no {TRAINING_TABLE}")
         # Totals have no source order; samples only need something that tells them apart.
         return table.read().selectExpr("*", "xxhash64(user_id, artist_id) AS pos").select(*origin, *PLAYS.columns)
 
-    def _uncorrected_history(self, *origin: str) -> DataFrame:
-        if PLAY_COUNTS.find(self._folder) is None and PLAY_LINES.find(self._folder):
-            return self.raw_plays.rows(*origin)
-        return self._read(PLAY_COUNTS).select(*origin, *PLAYS.columns)
-
     def _open(self, line_format: LineFormat) -> RawInput:
         if path := self._elsewhere.get(line_format):
             return RawInput.open(self._folder.spark, path, line_format)

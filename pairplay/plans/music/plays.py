@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pairplay.functions.expressions import named
 from pairplay.operators import aliases, catalog, listening, sampling
 from pairplay.operators.ingest import PLAYS
-from pairplay.operators.sampling import DEFAULT_SEED
+from pairplay.operators.sampling import DEFAULT_COUNT, DEFAULT_SEED
 from pairplay.plans.lines import NewFiles, set_malformed_aside
-from pairplay.plans.music.inputs import TRAINING_TABLE, MusicData
+from pairplay.plans.music.inputs import STORED_PLAYS, TRAINING_TABLE, MusicData
 from pairplay.session import run_together
 from pairplay.sources import records
 from pairplay.sources.keyed_table import KeyedTable
@@ -17,57 +17,73 @@ from pairplay.sources.tables import PLAY_COUNTS, PLAY_LINES
 
 
 def sample_plays(
-    spark: SparkSession, source: str, *, count: int = 1000, seed: int = DEFAULT_SEED, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    count: int = DEFAULT_COUNT,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    play_table: str = STORED_PLAYS,
 ) -> DataFrame:
     """Draw exactly ``count`` different complete rows of the play counts; ``output`` gets them as JSON lines."""
-    sample = sampling.exact(MusicData(spark, source).plays("pos"), count, seed)
+    sample = sampling.exact(MusicData(spark, source, play_table=play_table).plays("pos"), count, seed)
     if output:
         records.RATING.publish(sample, Location(spark, output))
     return sample
 
 
 def sample_plays_with_replacement(
-    spark: SparkSession, source: str, *, count: int = 10000, seed: int = DEFAULT_SEED, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    count: int = DEFAULT_COUNT,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    play_table: str = STORED_PLAYS,
 ) -> DataFrame:
     """Make exactly ``count`` independent draws of complete rows; ``output`` gets them as JSON lines."""
-    sample = sampling.exact_with_replacement(MusicData(spark, source).plays("pos"), count, seed)
+    sample = sampling.exact_with_replacement(MusicData(spark, source, play_table=play_table).plays("pos"), count, seed)
     if output:
         records.RATING.publish(sample, Location(spark, output))
     return sample
 
 
-def attach_names(spark: SparkSession, source: str) -> DataFrame:
+def attach_names(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """Label every row of the play counts with its artist's first listed name, or null."""
-    data = MusicData(spark, source)
+    data = MusicData(spark, source, play_table=play_table)
     return catalog.attach_names(data.play_counts(), data.names())
 
 
-def user_history(spark: SparkSession, source: str, *, user_id: int | None = None) -> DataFrame:
+def user_history(
+    spark: SparkSession, source: str, *, user_id: int | None = None, play_table: str = STORED_PLAYS
+) -> DataFrame:
     """Fetch all play rows of the users that callers asked about, or of the single ``user_id``."""
-    data = MusicData(spark, source)
+    data = MusicData(spark, source, play_table=play_table)
     if user_id is not None:
         return data.play_counts().where(f"user_id = {int(user_id)}")
     return listening.history(data.play_counts(), data.requests())
 
 
-def top_played(spark: SparkSession, source: str, *, count: int = listening.FAVOURITES) -> DataFrame:
+def top_played(
+    spark: SparkSession, source: str, *, count: int = listening.FAVOURITES, play_table: str = STORED_PLAYS
+) -> DataFrame:
     """List each user's ``count`` most played artists."""
-    return listening.top_played(MusicData(spark, source).totals(), count)
+    return listening.top_played(MusicData(spark, source, play_table=play_table).totals(), count)
 
 
-def play_data_summary(spark: SparkSession, source: str) -> DataFrame:
+def play_data_summary(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """Size up the play counts before training: users, artists, id range, odd counts and sparsity."""
-    return listening.data_summary(MusicData(spark, source).play_counts())
+    return listening.data_summary(MusicData(spark, source, play_table=play_table).play_counts())
 
 
-def user_listening_summary(spark: SparkSession, source: str) -> DataFrame:
+def user_listening_summary(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """Profile each user's listening, to find thin histories, shared accounts and stuck players."""
-    return listening.user_summary(MusicData(spark, source).totals())
+    return listening.user_summary(MusicData(spark, source, play_table=play_table).totals())
 
 
-def favourite_pairs(spark: SparkSession, source: str) -> DataFrame:
+def favourite_pairs(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """Count which artists are favourites of the same listeners: a measure of relatedness that needs no model."""
-    return listening.favourite_pairs(MusicData(spark, source).totals())
+    return listening.favourite_pairs(MusicData(spark, source, play_table=play_table).totals())
 
 
 def approx_artist_listeners(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -78,7 +94,7 @@ def approx_artist_listeners(spark: SparkSession, source: str, *, output: str | N
     """
     folder = output_location(spark, output)
     stored, delivered = (
-        KeyedTable(folder / table.name, listening.SKETCH_SCHEMA, listening.merge_sketches)
+        KeyedTable(folder / table.name, listening.SKETCH_SCHEMA, ["artist_id"], listening.merge_sketches)
         for table in (PLAY_COUNTS, PLAY_LINES)
     )
 
@@ -87,20 +103,20 @@ def approx_artist_listeners(spark: SparkSession, source: str, *, output: str | N
             stored.replace(listening.listener_sketches(MusicData(spark, source).stored_plays()))
 
     def sketch_delivered() -> None:
-        NewFiles(source, PLAYS, delivered).load(lambda files: listening.listener_sketches(files.rows()))
+        NewFiles(source, PLAYS, delivered).load(listening.listener_sketches)
 
     run_together(spark, [sketch_stored, sketch_delivered])
     return listening.estimate_listeners(stored.read().union(delivered.read()))
 
 
-def canonicalize_plays(spark: SparkSession, source: str) -> DataFrame:
+def canonicalize_plays(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """Repair the play counts by applying the aliases once and merging the rows that then collide."""
-    return MusicData(spark, source).corrected_totals()
+    return MusicData(spark, source, play_table=play_table).corrected_totals()
 
 
-def canonicalize_plays_through_chains(spark: SparkSession, source: str) -> DataFrame:
+def canonicalize_plays_through_chains(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """Repair the play counts by following each alias to the end of its chain. Ids caught in a cycle stay."""
-    data = MusicData(spark, source)
+    data = MusicData(spark, source, play_table=play_table)
     final_ids = aliases.closure(data.alias_map()).where("NOT is_cyclic")
     return aliases.canonicalize(data.uncorrected_plays(), final_ids.withColumnRenamed("final_id", "canonical_id"))
 
@@ -114,7 +130,7 @@ def merge_new_plays(spark: SparkSession, source: str, *, output: str | None = No
     """
     data, folder = MusicData(spark, source), output_location(spark, output)
     schema = f"{listening.TOTALS_SCHEMA}, was_stored BOOLEAN, was_delivered BOOLEAN"
-    table = KeyedTable(folder / TRAINING_TABLE, schema, _sum_with_origin)
+    table = KeyedTable(folder / TRAINING_TABLE, schema, listening.TOTALS_KEY, _sum_with_origin)
     delivery = NewFiles(source, PLAYS, table)
     if delivery:
         set_malformed_aside(delivery.together(), data.raw_aliases, strict=strict, quarantine=folder / "quarantine")
@@ -126,7 +142,7 @@ def merge_new_plays(spark: SparkSession, source: str, *, output: str | None = No
 
     if not table.versions():
         table.replace(as_changes(data.stored_plays(), is_delivery=False))
-    delivery.load(lambda files: as_changes(files.rows(), is_delivery=True))
+    delivery.load(lambda plays: as_changes(plays, is_delivery=True))
     outcome = "CASE WHEN NOT was_delivered THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
     return table.read().selectExpr("user_id", "artist_id", "plays", f"{outcome} AS outcome")
 

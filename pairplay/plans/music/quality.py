@@ -5,22 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pairplay.operators import evaluation, recommend
 from pairplay.operators.recommend import LIST_LENGTH
 from pairplay.operators.training import Settings
-from pairplay.plans.music.inputs import MusicData
+from pairplay.plans.music.inputs import STORED_PLAYS, MusicData
 from pairplay.sources.models import CURRENT
 
 
 def model_coverage(spark: SparkSession, source: str, *, model: str = CURRENT, store: str | None = None) -> DataFrame:
     """Tell whether the model is stale, by how much of the newly delivered plays it cannot score."""
-    data = MusicData(spark, source)
-    return evaluation.coverage(data.model(model, store), data.delivered_totals())
+    data = MusicData(spark, source, store)
+    return evaluation.coverage(data.model(model), data.delivered_totals())
 
 
 def recommendation_exposure(
-    spark: SparkSession, source: str, *, model: str = CURRENT, store: str | None = None, count: int = LIST_LENGTH
+    spark: SparkSession,
+    source: str,
+    *,
+    model: str = CURRENT,
+    store: str | None = None,
+    count: int = LIST_LENGTH,
+    play_table: str = STORED_PLAYS,
 ) -> DataFrame:
     """Compare how often the model recommends each of its artists with the artist's real audience."""
-    data = MusicData(spark, source)
-    loaded = data.model(model, store)
+    data = MusicData(spark, source, store, play_table)
+    loaded = data.model(model)
     return evaluation.exposure(recommend.best_artists(loaded, count), loaded.artists, data.plays())
 
 
@@ -28,16 +34,18 @@ def model_ranking_metrics(
     spark: SparkSession, source: str, *, model: str = CURRENT, store: str | None = None, count: int = LIST_LENGTH
 ) -> DataFrame:
     """Judge the top list of each of the model's users against the plays delivered since it was trained."""
-    data = MusicData(spark, source)
-    loaded = data.model(model, store)
+    data = MusicData(spark, source, store)
+    loaded = data.model(model)
     metrics = evaluation.ranking_metrics(recommend.best_artists(loaded, count), data.delivered_totals(), count)
     return metrics.join(loaded.users, "user_id", "left_semi")
 
 
-def model_auc(spark: SparkSession, source: str, *, model: str = CURRENT, store: str | None = None) -> DataFrame:
+def model_auc(
+    spark: SparkSession, source: str, *, model: str = CURRENT, store: str | None = None, play_table: str = STORED_PLAYS
+) -> DataFrame:
     """Measure for each user how reliably the model scores played artists above all its others."""
-    data = MusicData(spark, source)
-    return evaluation.auc(data.model(model, store), data.plays())
+    data = MusicData(spark, source, store, play_table)
+    return evaluation.auc(data.model(model), data.plays())
 
 
 def model_loss(
@@ -48,7 +56,8 @@ def model_loss(
     store: str | None = None,
     regularization: float = Settings.regularization,
     alpha: float = Settings.alpha,
+    play_table: str = STORED_PLAYS,
 ) -> DataFrame:
     """Compute the loss that training minimises, for the model on the stored plays."""
-    data = MusicData(spark, source)
-    return evaluation.loss(data.model(model, store), data.plays(), regularization, alpha)
+    data = MusicData(spark, source, store, play_table)
+    return evaluation.loss(data.model(model), data.plays(), regularization, alpha)

@@ -37,6 +37,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """The rows of a scan that is planned now, once. Otherwise its splits follow the number of live executors."""
+    scanned = rows._jdf.queryExecution().toRdd()
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(scanned, rows._jdf.schema(), False), spark)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 4) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -1,7 +1,8 @@
 """A Parquet table with one row per key that is updated in all-or-nothing loads."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections import deque
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -9,95 +10,101 @@ from pairplay import limits
 from pairplay.errors import IncompleteOutputError
 from pairplay.session import run_together, small_table
 from pairplay.sources.location import Location
+from pairplay.sources.scratch import short_lived_stages, stage
 
-_FULL, _CHANGES = "full", "changes"
+# Lists the size and the path within the table of every Parquet file that a version consists of.
+_CONTENTS = "contents.tsv"
 
-# Readers never have to combine more folders than this.
-_MAX_PARTS = 64
+# A long run keeps this many of its own versions readable, so that reads in progress can finish.
+_VERSIONS_KEPT = 10
 
-# A long run keeps this many of its own full versions, so that reads in progress can finish.
-_FULL_VERSIONS_KEPT = 10
 
-
-@dataclass(frozen=True)
 class KeyedTable:
     """A folder of numbered versions, each published by a single rename.
 
-    ``combine`` reduces rows of ``schema`` to one per key, and must give the same result in any order
-    and grouping, as sums and maxima do. A load into a small table rewrites it. A load into a large one
-    stores only its changes, which ``read`` applies, and the table is only rewritten once the changes
-    outweigh it or have become too many to read quickly.
+    ``combine`` reduces rows of ``schema`` to one per value of the ``keys``, which are never null, and must
+    give the same result in any order and grouping, as sums and maxima do. What is stored is always the
+    combined rows, so reading is a plain scan. A load rewrites the files that hold one of its keys, and
+    the new version refers to all others where they lie.
 
     The first load fixes the schema. Others may read fewer columns, but cannot load, so that two kinds of
     job never maintain one table.
 
     A long run, such as a stream, removes the superseded versions that it wrote itself. Those of earlier
-    runs stay, and so do all that record files.
+    runs stay, and so do all that record input files.
     """
 
-    folder: Location
-    schema: str
-    combine: Callable[[DataFrame], DataFrame]
-    _own_versions: list[Location] = field(default_factory=list, init=False, repr=False)
+    def __init__(self, folder: Location, schema: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
+        self.folder, self.schema, self._keys, self._combine = folder, schema, list(keys), combine
+        self._own_versions: list[Location] = []
+        self._recently_needed: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT)
 
     def versions(self) -> list[str]:
         """The names of all finished versions, oldest first."""
-        return self.folder.names(f"[0-9]*-{{{_FULL},{_CHANGES}}}")
+        return self.folder.names("[0-9]*")
 
     def next_version(self) -> int:
         """The number that the next load will get; 0 for a table that was never loaded."""
         versions = self.versions()
-        return int(versions[-1].partition("-")[0]) + 1 if versions else 0
+        return int(versions[-1]) + 1 if versions else 0
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never loaded."""
-        parts = self._current_parts()
-        rows = self._scan(parts, self.schema)
-        return self.combine(rows) if len(parts) > 1 else rows
+        return self._scan(list(self._contents()), self.schema)
 
     def applied_files(self) -> DataFrame:
-        """The ``file_name`` of every file that a load has recorded."""
-        recorded = [self.folder / version / "files" for version in self.versions()]
-        return self._scan([files for files in recorded if files.exists()], "file_name STRING")
+        """The ``file_name`` of every input file that a load has recorded."""
+        recorded = [f"{version}/files" for version in self.versions() if (self.folder / version / "files").exists()]
+        return self._scan(recorded, "file_name STRING")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, combined by key, the whole table."""
-        self._publish(self.next_version(), _FULL, rows)
+        self._publish(self.next_version(), rows, untouched={})
 
     def upsert(self, rows: DataFrame, *, version: int | None = None, files: DataFrame | None = None) -> None:
         """Insert new keys and combine the other rows with the stored ones.
 
         A load that names a ``version`` the table has already reached is skipped, which makes a replayed
-        stream batch harmless. ``files`` are recorded in the same step as the rows they brought.
+        stream batch harmless. Input ``files`` are recorded in the same step as the rows they brought.
         """
         upcoming = self.next_version()
         version = upcoming if version is None else version
         if version < upcoming:
             return
-        parts = self._current_parts()
-        if self._should_rewrite(parts):
-            self._publish(version, _FULL, rows.unionByName(self._scan(parts, self.schema)), files)
-        else:
-            self._publish(version, _CHANGES, rows, files)
-
-    def _should_rewrite(self, parts: list[Location]) -> bool:
-        if not parts or len(parts) >= _MAX_PARTS:
-            return True
-        full, *changes = (part.size() for part in parts)
-        return full <= max(limits.REWRITE_BYTES, sum(changes))
-
-    def _publish(self, version: int, kind: str, rows: DataFrame, files: DataFrame | None = None) -> None:
+        contents = self._contents()
+        untouched = _without_smallest(contents)
+        with short_lived_stages(self.folder.spark):
+            if untouched:
+                rows = stage(self._combine(rows))
+                touched = self._files_holding(rows, list(untouched))
+                untouched = {path: size for path, size in untouched.items() if path.rpartition("/")[2] not in touched}
+            stored = self._scan([path for path in contents if path not in untouched], self.schema)
+            self._publish(version, rows.unionByName(stored), untouched, files)
+
+    def _files_holding(self, rows: DataFrame, paths: list[str]) -> set[str]:
+        """The names of the files that have a key of the rows. Only their key columns are read."""
+        keys = self._scan(paths, self.schema).selectExpr(*self._keys, "_metadata.file_name AS stored_in")
+        return {row.stored_in for row in keys.join(rows, self._keys, "left_semi").select("stored_in").distinct().collect()}
+
+    def _publish(self, version: int, rows: DataFrame, untouched: dict[str, int], files: DataFrame | None = None) -> None:
         self._require_own_schema()
-        target = self.folder / f"{version:010d}-{kind}"
+        target = self.folder / f"{version:010d}"
         with target.publishing() as draft:
-            writes = [lambda: self.combine(rows).write.parquet((draft / "rows").path)]
+            writes = [lambda: self._combine(rows).write.parquet((draft / "rows").path)]
             if files is not None:
                 writes.append(lambda: files.write.parquet((draft / "files").path))
             run_together(self.folder.spark, writes)
+            written = (draft / "rows").sizes("part-*")
+            contents = untouched | {f"{target.name}/rows/{name}": size for name, size in written.items()}
+            (draft / _CONTENTS).write_text("".join(f"{size}\t{path}\n" for path, size in contents.items()))
+
+        self._recently_needed.append({target.name, *(path.partition("/")[0] for path in contents)})
         if files is None:
             self._own_versions.append(target)
-        while sum(own.name.endswith(_FULL) for own in self._own_versions[1:]) >= _FULL_VERSIONS_KEPT:
-            self._own_versions.pop(0).withdraw()
+        needed = set().union(*self._recently_needed)
+        for own in [own for own in self._own_versions if own.name not in needed]:
+            own.withdraw()
+            self._own_versions.remove(own)
 
     def _require_own_schema(self) -> None:
         declaration = self.folder / "_schema"
@@ -106,18 +113,25 @@ class KeyedTable:
         elif (declared := declaration.read_text()) != self.schema:
             raise FileExistsError(f"{self.folder} is maintained by another job, with the columns {declared}")
 
-    def _current_parts(self) -> list[Location]:
-        """The rows of the latest full version, followed by those of all later changes."""
+    def _contents(self) -> dict[str, int]:
+        """The path and size of each file of the latest version."""
         versions = self.versions()
-        start = max((i for i, version in enumerate(versions) if version.endswith(_FULL)), default=0)
-        parts = [self.folder / version / "rows" for version in versions[start:]]
-        for part in parts:
-            if not (part / "_SUCCESS").exists():
-                raise IncompleteOutputError(f"{part} was not completely written")
-        return parts
-
-    def _scan(self, parts: list[Location], schema: str) -> DataFrame:
+        if not versions:
+            return {}
+        listing = self.folder / versions[-1] / _CONTENTS
+        if not listing.exists():
+            raise IncompleteOutputError(f"{self.folder / versions[-1]} was not completely written")
+        return {path: int(size) for size, path in (line.split("\t") for line in listing.read_text().splitlines())}
+
+    def _scan(self, paths: list[str], schema: str) -> DataFrame:
         spark = self.folder.spark
-        if not parts:
+        if not paths:
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(*(part.path for part in parts))
+        return spark.read.schema(schema).parquet(*((self.folder / path).path for path in paths))
+
+
+def _without_smallest(contents: dict[str, int]) -> dict[str, int]:
+    """Every load also sweeps up the smallest files, so that many small loads do not leave as many small files."""
+    by_size = sorted(contents, key=contents.get)
+    totals = accumulate(contents[path] for path in by_size)
+    return {path: contents[path] for path, total in zip(by_size, totals) if total > limits.SWEPT_BYTES}

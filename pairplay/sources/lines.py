@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairplay.functions.expressions import named
-from pairplay.session import small_table
+from pairplay.session import small_table, with_fixed_splits
 from pairplay.skew import broadcast_if_few, skew_join
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import stage
@@ -29,7 +29,11 @@ from pairplay.sources.text import FILE_TIME
 ORIGIN = ("pos", "file_name", "file_time", "line_no")
 
 # For text files, ``pos`` holds the line number in its low bits and the file's place in name order above them.
-_POS = "shiftleft(file_no, 40) + line_no"
+_LINE_BITS = 40
+_POS = f"shiftleft(file_no, {_LINE_BITS}) + line_no"
+
+# A file's place moves when others arrive, so across runs numbered lines are in order of this and then of ``pos``.
+TEXT_FILE = "IF(line_no IS NULL, NULL, file_name) AS text_file"
 
 _SPLIT = ("path", "split_start", "split_length")
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
@@ -71,6 +75,10 @@ class LineSource(ABC):
     def without(self, names: DataFrame) -> LineSource:
         """The files whose ``file_name`` is not among these."""
 
+    def with_current_pos(self, rows: DataFrame) -> DataFrame:
+        """Bring up to date the ``pos`` that earlier runs stored together with ``TEXT_FILE``."""
+        return rows
+
 
 class LineTable(LineSource):
     """Lines that are stored together with their origin."""
@@ -111,7 +119,7 @@ class _File(NamedTuple):
 
 
 class TextFiles(LineSource):
-    """Text files in name order. A subfolder of ``part-*`` files counts as one file.
+    """Text files in order of their names, which are their paths below the source folder.
 
     ``line_no`` counts from 1 within a file. Neither it nor ``pos`` depends on how files are split for
     reading: one pass counts the lines of every split, and later ones add the lines of the splits before.
@@ -130,17 +138,22 @@ class TextFiles(LineSource):
         self._splits: DataFrame | None = None
 
     @classmethod
-    def at(cls, source: Location) -> TextFiles:
+    def at(cls, source: Location, first_file_no: int = 0) -> TextFiles:
         """The file at ``source``, or all files below that folder."""
-        _pin_split_size(source.spark)
         text = source.spark.read.text(source.path, recursiveFileLookup=True)
-        return cls(text, _describe_files(source, text.inputFiles()))
+        return cls(text, _describe_files(source, text.inputFiles(), first_file_no))
+
+    @classmethod
+    def among(cls, source: Location, paths: Sequence[str], first_file_no: int) -> TextFiles:
+        """The files with these full paths below the folder ``source``."""
+        text = _read_exactly(source.spark, paths)
+        return cls(text, _describe_files(source, text.inputFiles(), first_file_no))
 
     def read(self, *origin: str) -> DataFrame:
         if "pos" in origin or "line_no" in origin:
             if self._splits is None:
                 self._splits = self._locate_splits(self._count_by_split())
-            return self._number(self._with_row_ids()).select(*origin, "line")
+            return self._number(self._with_row_ids).select(*origin, "line")
         lines = self._with_file(self._lines) if "file_name" in origin else self._lines
         return lines.select(*origin, "line")
 
@@ -172,11 +185,15 @@ class TextFiles(LineSource):
         wanted = {row.file_name for row in self._listing.join(names, "file_name", "left_anti").collect()}
         return self._only([file for file in self._files if file.file_name in wanted])
 
+    def with_current_pos(self, rows: DataFrame) -> DataFrame:
+        places = broadcast_if_few(self._listing.selectExpr("file_name AS text_file", "file_no"), len(self._files))
+        located = rows.join(places, "text_file", "left").withColumn("line_no", F.col("pos") % (1 << _LINE_BITS))
+        return located.withColumn("pos", F.expr(f"coalesce({_POS}, pos)")).select(rows.columns)
+
     def _only(self, files: Sequence[_File]) -> TextFiles:
         if len(files) == len(self._files):
             return self
-        paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(file.uri)) for file in files]
-        return TextFiles(self._spark.read.text(paths), files)
+        return TextFiles(_read_exactly(self._spark, [unquote(file.uri) for file in files]), files)
 
     @cached_property
     def _listing(self) -> DataFrame:
@@ -188,11 +205,12 @@ class TextFiles(LineSource):
         located = rows.withColumn("uri_path", F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", ""))
         return located.join(broadcast_if_few(self._listing, len(self._files)), "uri_path", "left")
 
+    @cached_property
     def _with_row_ids(self) -> DataFrame:
-        return self._lines.withColumn("row_id", F.monotonically_increasing_id())
+        return with_fixed_splits(self._lines).withColumn("row_id", F.monotonically_increasing_id())
 
     def _count_by_split(self, *further_keys: str) -> DataFrame:
-        groups = self._with_row_ids().groupBy(*_SPLIT, *map(F.expr, further_keys))
+        groups = self._with_row_ids.groupBy(*_SPLIT, *map(F.expr, further_keys))
         return groups.agg(*named(first_row_id="min(row_id)", n_lines="count(*)"))
 
     def _locate_splits(self, counts: DataFrame) -> DataFrame:
@@ -206,27 +224,23 @@ class TextFiles(LineSource):
         line_no = """
             IF(row_id - first_row_id BETWEEN 0 AND n_lines - 1,
                lines_before + row_id - first_row_id + 1,
-               raise_error(concat(path, ' changed or was split differently while it was being read')))"""
+               raise_error(concat(path, ' changed while it was being read')))"""
         numbered = lines.join(self._splits, list(_SPLIT), "left").withColumn("line_no", F.expr(line_no))
         return numbered.withColumn("pos", F.expr(_POS))
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """By default the split size follows the number of live executors; all passes must see the same one."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _read_exactly(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read files whose paths are not to be taken for patterns."""
+    return spark.read.text([_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths])
 
 
-def _describe_files(source: Location, uris: Sequence[str]) -> list[_File]:
+def _describe_files(source: Location, uris: Sequence[str], first_file_no: int) -> list[_File]:
     """Name the files relative to ``source``, and put them in source order."""
     prefix = source.absolute_path().rstrip("/") + "/"
 
     def file_name(uri: str) -> str:
         path = unquote(urlsplit(uri).path)
-        relative = path.removeprefix(prefix) if path.startswith(prefix) else posixpath.basename(path)
-        return re.sub(r"/part-[^/]*\Z", "", relative)
+        return path.removeprefix(prefix) if path.startswith(prefix) else posixpath.basename(path)
 
-    in_order = sorted((file_name(uri), uri) for uri in uris)
-    numbers = {name: number for number, name in enumerate(dict(in_order))}
-    return [_File(uri, urlsplit(uri).path, name, numbers[name]) for name, uri in in_order]
+    in_order = enumerate(sorted((file_name(uri), uri) for uri in uris), first_file_no)
+    return [_File(uri, urlsplit(uri).path, name, number) for number, (name, uri) in in_order]

@@ -48,17 +48,32 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When this file was last changed, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def absolute_path(self) -> str:
         """The absolute path, without scheme and host."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
+    def full_path(self) -> str:
+        """The absolute path with scheme and host, from which the same location can be made again."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The full, percent-encoded address, which means the same on every machine."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._system.globStatus((self / pattern)._path) or [])
+        return sorted(entry.getPath().getName() for entry in self._matching(pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each of this folder's files that match a glob pattern, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._matching(pattern)}
+
+    def _matching(self, pattern: str):
+        return self._system.globStatus((self / pattern)._path) or []
 
     def any_file(self) -> str:
         """The relative path of some file below this folder that Spark does not take to be hidden; empty if none."""

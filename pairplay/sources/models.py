@@ -15,11 +15,14 @@ from pairplay.errors import IncompleteOutputError, ModelNotFoundError
 from pairplay.session import run_together
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import stage
-from pairplay.sources.tables import ARTIST_FACTORS, USER_FACTORS, read_table
+from pairplay.sources.tables import ARTIST_FACTORS, USER_FACTORS, Input, read_table
 
 # The name of the model whose two factor tables lie at the top of a data folder.
 CURRENT = "current"
 
+# Stands for whichever model was last put in service in a store.
+SERVING = "serving"
+
 _MANIFEST = "model.json"
 _OWN_LAYOUT = ("user_factors", "artist_factors")
 
@@ -53,12 +56,14 @@ class Model:
         tables = run_together(self.users.sparkSession, [partial(stage, self.users), partial(stage, self.artists)])
         return Model(*tables, self.declared_rank)
 
-    def verify(self) -> None:
-        """Raise ``ValueError`` unless every vector holds exactly ``rank`` finite numbers."""
-        finite = "forall(features, x -> abs(x) < CAST('inf' AS DOUBLE))"
-        misfits = self.vectors().where(f"(id IS NOT NULL AND size(features) = {self.rank} AND {finite}) IS NOT TRUE")
-        if n_misfits := misfits.count():
+    def verify(self) -> tuple[int, int]:
+        """The numbers of users and artists. Raises ``ValueError`` unless every vector is ``rank`` finite numbers."""
+        fits = f"id IS NOT NULL AND size(features) = {self.rank} AND forall(features, x -> abs(x) < double('inf'))"
+        counts = [f"count_if({condition})" for condition in ("side = 'user'", "side = 'artist'", f"({fits}) IS NOT TRUE")]
+        n_users, n_artists, n_misfits = self.vectors().selectExpr(*counts).first()
+        if n_misfits:
             raise ValueError(f"{n_misfits} vectors do not fit a model of rank {self.rank}")
+        return n_users, n_artists
 
 
 class ModelStore:
@@ -78,8 +83,8 @@ class ModelStore:
 
     def require_free(self, name: str) -> None:
         """Raise unless a model can be saved under this name; worth asking before a long training run."""
-        if name == CURRENT:
-            raise ValueError(f"the name {CURRENT!r} stands for a data folder's own factor tables")
+        if name in (CURRENT, SERVING):
+            raise ValueError(f"the names {CURRENT!r} and {SERVING!r} are reserved")
         self.folder(name).require_absent()
 
     def save(self, name: str, model: Model, notes: Mapping[str, Any] | None = None) -> Model:
@@ -98,13 +103,47 @@ class ModelStore:
             (draft / _MANIFEST).write_text(json.dumps({**(notes or {}), "rank": model.rank}))
         return _read_own_layout(self.folder(name), model.rank)
 
+    def notes(self, name: str) -> dict[str, Any]:
+        """What was saved with the model; nothing if there is no such model, or Spark's own recommenders saved it."""
+        manifest = self.folder(name) / _MANIFEST
+        return json.loads(manifest.read_text()) if manifest.exists() else {}
+
+    def put_in_service(self, store: ModelStore, name: str, grounds: Mapping[str, Any]) -> None:
+        """Make ``serving`` stand for a complete model of any store. Every decision is kept, with its grounds."""
+        home, name = store.resolve(name)
+        decision = json.dumps({"store": home.root.full_path(), "model": name, **grounds})
+        (self.root / "service" / f"{len(self.decisions()):06d}.json").publish_text(decision + "\n")
+
+    def decisions(self) -> list[dict[str, Any]]:
+        """All that ``put_in_service`` has recorded, oldest first."""
+        folder = self.root / "service"
+        return [json.loads((folder / name).read_text()) for name in folder.names("[0-9]*.json")]
+
+    def resolve(self, name: str) -> tuple[ModelStore, str]:
+        """The store and name that a name stands for. Until a model is put in service, ``current`` is serving."""
+        if name != SERVING:
+            return self, name
+        if decisions := self.decisions():
+            return ModelStore(Location(self.root.spark, decisions[-1]["store"])), decisions[-1]["model"]
+        return self, CURRENT
+
+    def load_side(self, name: str, side: Input) -> DataFrame:
+        """A model's ``USER_FACTORS`` or ``ARTIST_FACTORS``. A data folder need not hold the other of its two."""
+        store, name = self.resolve(name)
+        if name != CURRENT:
+            model = store.load(name)
+            return model.users if side is USER_FACTORS else model.artists
+        if (table := side.find(store.root)) is None:
+            raise ModelNotFoundError(f"{store.root} holds no {side.name}")
+        return read_table(table, side.schema)
+
     def load(self, name: str) -> Model:
         """Load a model saved here or by one of Spark's own recommenders, refusing a damaged one."""
+        if name == SERVING:
+            store, name = self.resolve(name)
+            return store.load(name)
         if name == CURRENT:
-            users, artists = USER_FACTORS.find(self.root), ARTIST_FACTORS.find(self.root)
-            if users is None or artists is None:
-                raise ModelNotFoundError(f"{self.root} holds no {USER_FACTORS.name} and {ARTIST_FACTORS.name}")
-            return Model(read_table(users, USER_FACTORS.schema), read_table(artists, ARTIST_FACTORS.schema))
+            return Model(self.load_side(name, USER_FACTORS), self.load_side(name, ARTIST_FACTORS))
 
         folder = self.folder(name)
         if not folder.exists():

@@ -22,4 +22,4 @@ def add_to_quarantine(rejects: DataFrame, quarantine: Location) -> None:
 
 def read_quarantine(quarantine: Location) -> DataFrame:
     """All lines in the quarantine, each with its origin and the reason it is there."""
-    return quarantine.read_parquet(SCHEMA)
+    return quarantine.spark.read.schema(SCHEMA).parquet(quarantine.path, recursiveFileLookup=True)

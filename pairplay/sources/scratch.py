@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -40,13 +40,27 @@ def output_location(spark: SparkSession, output: str | None) -> Location:
     return Location(spark, output) if output else scratch_folder(spark) / uuid.uuid4().hex
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to the scratch folder and return the stored copy.
 
     This cuts the lineage, computes a shared result once, and tells the optimizer its true size.
     """
-    table = (_short_lived_folder.get() or scratch_folder(rows.sparkSession)) / uuid.uuid4().hex
-    rows.write.parquet(table.path)
+    return _store(rows, _next_table(rows.sparkSession), partition_by)
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
+    table = _next_table(spark)
+    with short_lived_stages(spark):
+        return _store(compute(), table)
+
+
+def _next_table(spark: SparkSession) -> Location:
+    return (_short_lived_folder.get() or scratch_folder(spark)) / uuid.uuid4().hex
+
+
+def _store(rows: DataFrame, table: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(table.path)
     return table.read_parquet(rows.schema)
 
 

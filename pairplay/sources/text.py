@@ -1,14 +1,18 @@
 """Streaming text files in, and writing lines out as text files."""
 
+import codecs
+import posixpath
+import shutil
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pairplay import limits
-from pairplay.functions.expressions import named
-from pairplay.skew import broadcast_if_few
+from pairplay.sources import task_files
 from pairplay.sources.location import Location
-from pairplay.sources.scratch import stage
 
 # When a line's file was last changed, in UTC whatever the session's time zone.
 FILE_TIME = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
@@ -20,11 +24,9 @@ _SPECIAL_ENDINGS = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_"
 _LONGEST_NAME = 240
 _CONTINUED = "~/~"
 
-_BYTE_ORDER_MARK = "\ufeff"
-
 
 def stream_text_lines(reader: DataStreamReader, folder: Location) -> DataFrame:
-    """The lines of arriving text files. A stream has no second pass, so ``pos`` and ``line_no`` are null."""
+    """The lines of arriving text files, for a job that needs no positions: ``pos`` and ``line_no`` are null."""
     return reader.text(folder.path, recursiveFileLookup=True).selectExpr(
         "bigint(NULL) AS pos",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
@@ -37,22 +39,16 @@ def stream_text_lines(reader: DataStreamReader, folder: Location) -> DataFrame:
 def write_text_files(lines: DataFrame, folder: Location) -> None:
     """Lay out ``pos, file_name, line`` rows as a new folder with one UTF-8 file per name, in ``pos`` order.
 
-    A file too long for one task becomes a folder of ordered parts under the file's name. A name that
-    Spark would skip or misread, or that a file system might refuse, is encoded; see ``original_name``.
+    All tasks share the sorting and writing, however long a file is. They then give each file its name,
+    and join the parts of those that several of them wrote. A name that Spark would skip or misread, or
+    that a file system might refuse, is encoded; see ``original_name``.
     """
-    files = stage(
-        lines.groupBy("file_name").agg(
-            *named(
-                is_long=f"count(*) > {limits.LINES_PER_WRITER}",
-                marked_pos=f"IF(min_by(startswith(line, '{_BYTE_ORDER_MARK}'), pos), min(pos), NULL)",
-            )
-        )
-    )
     with folder.publishing() as draft:
-        parts = draft / "_parts"
+        workshop = draft.make_own_folder("_parts")
+        parts = workshop / "parts"
         (
-            _assign_to_writers(lines, files.where("is_long OR marked_pos IS NOT NULL"))
-            .selectExpr("sha(file_name) AS file", "pos", "line")
+            lines.selectExpr("sha(file_name) AS file", "pos", "line")
+            .repartitionByRange("file", "pos")
             .sortWithinPartitions("file", "pos")
             .drop("pos")
             .write.partitionBy("file")
@@ -60,26 +56,36 @@ def write_text_files(lines: DataFrame, folder: Location) -> None:
             .option("maxRecordsPerFile", 0)
             .text(parts.path)
         )
-        # Spark cannot choose the names of its files, so they are renamed one by one.
-        for file, name in files.selectExpr("sha(file_name)", _safe_name("file_name")).toLocalIterator():
-            partition = parts / f"file={file}"
-            written = partition.names("part-*")
-            (partition / written[0] if len(written) == 1 else partition).move_to(draft / name)
-
-
-def _assign_to_writers(lines: DataFrame, special: DataFrame) -> DataFrame:
-    """Bring each file's lines to one task, or to consecutive tasks if the file is long.
-
-    Readers drop a byte order mark at the start of a file, so a first line that begins with one gets a second.
-    """
-    n_special = special.count()
-    if not n_special:
-        return lines.repartition("file_name")
-    return (
-        lines.join(broadcast_if_few(special, n_special), "file_name", "left")
-        .withColumn("line", F.expr(f"IF(pos = marked_pos, '{_BYTE_ORDER_MARK}' || line, line)"))
-        .repartitionByRange("file_name", F.expr("IF(is_long, pos, 0)"))
-    )
+        files = lines.select("file_name").distinct().repartition(folder.spark.sparkContext.defaultParallelism, "file_name")
+        files = files.selectExpr("sha(file_name) AS file", f"{_safe_name('file_name')} AS name")
+        files.mapInArrow(partial(_assemble_files, parts.uri(), draft.uri()), "name STRING").count()
+        workshop.withdraw()
+
+
+def _assemble_files(parts_uri: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, parts_folder = FileSystem.from_uri(parts_uri)
+    folder = FileSystem.from_uri(folder_uri)[1]
+    for batch in batches:
+        for file, name in zip(batch["file"].to_pylist(), batch["name"].to_pylist()):
+            entries = system.get_file_info(FileSelector(f"{parts_folder}/file={file}"))
+            numbered = [(entry.base_name.split("-"), entry.path) for entry in entries]
+            parts = [path for _, path in sorted((int(words[1]), path) for words, path in numbered if words[0] == "part")]
+            if not parts:
+                # An earlier attempt of this task has renamed the only part already.
+                continue
+            system.create_dir(posixpath.dirname(f"{folder}/{name}"))
+            with system.open_input_file(parts[0]) as first:
+                is_marked = first.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+            if len(parts) == 1 and not is_marked:
+                system.move(parts[0], f"{folder}/{name}")
+                continue
+            with task_files.creating(folder_uri, name) as whole:
+                # Readers drop a byte order mark at the start, so a first line that begins with one gets a second.
+                whole.write(codecs.BOM_UTF8 if is_marked else b"")
+                for path in parts:
+                    with system.open_input_file(path) as part:
+                        shutil.copyfileobj(part, whole)
+        yield batch.select(["name"])
 
 
 def _safe_name(name: str) -> str:

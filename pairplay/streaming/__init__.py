@@ -5,8 +5,9 @@ with its result and its checkpoint; a job that is started on it again resumes wh
 takes in every file exactly once. By default a job catches up with the files that are there and returns
 the stored result. With ``poll_seconds`` it keeps watching for more.
 
-Files are Parquet with the input's declared schema, or plain text; a folder of text has no ``pos``. A source
-that is a single file is an archive, which is replayed once.
+Files are Parquet with the input's declared schema, or plain text. ``file_format`` says which; without it
+the first file decides. Text files are numbered for ``pos`` as they are taken in. A source that is a single
+file is replayed once. Further such files may follow it into the same ``output``, but it must not change.
 
 No job has a watermark: late and undated input always counts.
 """

@@ -1,20 +1,27 @@
-"""Reading arriving files as a stream, and running the queries that consume it."""
+"""Reading arriving files as a stream, and running the query that consumes it."""
 
+import hashlib
 import math
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from pairplay.operators.ingest import LineFormat
+from pairplay.session import run_together
 from pairplay.sources.keyed_table import KeyedTable
-from pairplay.sources.lines import ORIGIN, open_lines
+from pairplay.sources.lines import ORIGIN, TextFiles
 from pairplay.sources.location import Location
-from pairplay.sources.scratch import output_location
+from pairplay.sources.scratch import output_location, short_lived_stages
 from pairplay.sources.tables import Input, is_parquet, is_partitioned
 from pairplay.sources.text import stream_text_lines
 
+# Stores what it makes of a batch, given with its number. A batch that comes again must change nothing.
+Sink = Callable[[DataFrame, int], None]
+
 # A backlog is worked off in about this many batches, so that a stop loses only a part of the work.
 _BACKLOG_BATCHES = 3
 _MOST_FILES_PER_BATCH = 10_000
@@ -28,69 +35,131 @@ _BYTES_PER_REPLAYED_FILE = 256 << 10
 class Feed:
     """The stream of one input, and the folder in which a job keeps what it makes of it."""
 
-    def __init__(self, spark: SparkSession, source: str, table: Input, output: str | None, poll_seconds: int | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        table: Input,
+        output: str | None,
+        poll_seconds: int | None,
+        file_format: str | None,
+    ):
+        if file_format not in (None, "text", "parquet"):
+            raise ValueError(f"the file format must be text or parquet, not {file_format!r}")
         self.folder = output_location(spark, output)
-        self._poll_seconds = poll_seconds
-        inbox = table.locate(Location(spark, source))
-        if inbox.is_file():
-            inbox = self._replay(inbox, table)
-        waiting = len(spark.read.text(inbox.path, recursiveFileLookup=True).inputFiles())
-        files_per_batch = min(max(math.ceil(waiting / _BACKLOG_BATCHES), 1), _MOST_FILES_PER_BATCH)
-        reader = spark.readStream.options(
-            maxFilesPerTrigger=_MOST_FILES_PER_BATCH if poll_seconds else files_per_batch, maxFileAge=_FOREVER
-        )
-        self.is_text = inbox.name == table.text_name or bool(table.text_name and waiting and not is_parquet(inbox))
-        if self.is_text:
-            self.rows = stream_text_lines(reader, inbox)
-        else:
-            self.rows = reader.schema(table.schema).parquet(inbox.path, recursiveFileLookup=not is_partitioned(inbox))
-
-    def _replay(self, archive: Location, table: Input) -> Location:
-        """A stream cannot take part of a file, so an archive in a single file is cut into several, once."""
-        inbox = self.folder / "replayed"
-        if not inbox.exists():
-            rows = open_lines(archive).read(*ORIGIN) if table.text_name else archive.read_parquet(table.schema)
-            cores = archive.spark.sparkContext.defaultParallelism
-            files_per_batch = min(1 + archive.size() // _BACKLOG_BATCHES // _BYTES_PER_REPLAYED_FILE, cores)
-            rows_per_file = math.ceil(rows.count() / _BACKLOG_BATCHES / files_per_batch)
-            with inbox.publishing() as draft:
-                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
-        return inbox
-
-    def appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """Append rows to the Parquet table ``name``. Spark's file sink commits each batch exactly once."""
-        return rows.writeStream.format("parquet").option("path", (self.folder / name).path)
-
-    def quarantining(self, line_format: LineFormat) -> DataStreamWriter:
-        """Append the stream's unusable lines to the table ``quarantine``."""
-        return self.appending(line_format.rejects(self.rows), "quarantine")
+        self._spark, self._table, self._poll_seconds = spark, table, poll_seconds
+        self._inbox = table.locate(Location(spark, source))
+        self._is_text = (file_format or self._detect_format()) == "text"
+        if self._inbox.is_file():
+            self._inbox, self._is_text = self._replay(self._inbox), False
+
+    def rows(self) -> DataFrame:
+        """The stream itself. Lines of text have no position here; ``run`` gives them one."""
+        if self._is_text:
+            return stream_text_lines(self._reader(), self._inbox)
+        reader = self._reader().schema(self._table.schema)
+        return reader.parquet(self._inbox.path, recursiveFileLookup=not is_partitioned(self._inbox))
+
+    def appending(self, name: str, to_rows: Callable[[DataFrame], DataFrame]) -> Sink:
+        """Add ``to_rows(batch)`` to the Parquet table ``name``, as a subfolder that has the batch's number."""
+        (self.folder / name).make_folder()
+
+        def append(batch: DataFrame, number: int) -> None:
+            part = self.folder / name / f"batch-{number:010d}"
+            if not part.exists():
+                part.publish_parquet(to_rows(batch))
+
+        return append
+
+    def appended(self, name: str, schema: str) -> DataFrame:
+        """All rows of a table that ``appending`` fills."""
+        return self._spark.read.schema(schema).parquet((self.folder / name).path, recursiveFileLookup=True)
+
+    def quarantining(self, line_format: LineFormat) -> Sink:
+        """Add the unusable lines to the table ``quarantine``."""
+        return self.appending(f"quarantine/{line_format.table}", line_format.rejects)
+
+    def upserting(self, table: KeyedTable, to_rows: Callable[[DataFrame], DataFrame]) -> Sink:
+        """Upsert ``to_rows(batch)`` as the table version that has the batch's number."""
+        return lambda batch, number: table.upsert(to_rows(batch), version=number)
+
+    def run(self, name: str, *sinks: Sink) -> None:
+        """Hand every batch to all sinks, side by side. ``name`` is that of the result, and of its checkpoint.
+
+        Text is streamed as a list of files, and each batch's files are then numbered and read.
+        """
 
-    def upserting(self, table: KeyedTable, to_rows: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-        """Upsert ``to_rows(batch)`` as the table version of the batch's number, so that a replay is skipped."""
-        if table.versions() and not self._checkpoint(table.folder.name).exists():
-            raise FileExistsError(f"{table.folder} exists without a checkpoint that tells which input it holds")
-        return self.rows.writeStream.foreachBatch(lambda batch, number: table.upsert(to_rows(batch), version=number))
+        def consume(batch: DataFrame, number: int) -> None:
+            with short_lived_stages(self._spark):
+                rows = self._numbered_lines(batch, f"{name}-{number}") if self._is_text else batch
+                run_together(self._spark, [partial(sink, rows, number) for sink in sinks])
 
-    def run(self, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None) -> None:
-        """Run the writers side by side, each with the checkpoint of its name, until all are done or one fails.
+        self.run_query(name, (self._files() if self._is_text else self.rows()).writeStream.foreachBatch(consume))
 
-        ``settings`` apply to these queries only.
-        """
+    def run_query(self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None) -> None:
+        """Run a query that maintains the result ``name`` until it is done. ``settings`` apply to that query only."""
+        result, checkpoint = self.folder / name, self.folder / "checkpoints" / name
+        if result.names("[^_.]*") and not checkpoint.exists():
+            raise FileExistsError(f"{result} exists without a checkpoint that tells which input it holds")
         trigger = {"processingTime": f"{self._poll_seconds} seconds"} if self._poll_seconds else {"availableNow": True}
-        running = []
+        with _changed_settings(self._spark, settings or {}):
+            query = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
         try:
-            with _changed_settings(self.folder.spark, settings or {}):
-                for name, writer in writers.items():
-                    checkpoint = self._checkpoint(name)
-                    running.append(writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start())
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
-
-    def _checkpoint(self, name: str) -> Location:
-        return self.folder / "checkpoints" / name
+            query.stop()
+
+    def _detect_format(self) -> str:
+        """The format of the files that are there. A polling job waits for the first to arrive."""
+        while self._poll_seconds and not (self._inbox.is_file() or self._inbox.any_file()):
+            time.sleep(self._poll_seconds)
+        return "parquet" if is_parquet(self._inbox) else "text"
+
+    def _reader(self) -> DataStreamReader:
+        files_per_batch = _MOST_FILES_PER_BATCH
+        if not self._poll_seconds:
+            waiting = self._spark.read.load(self._inbox.path, "binaryFile", recursiveFileLookup=True).count()
+            files_per_batch = min(max(math.ceil(waiting / _BACKLOG_BATCHES), 1), files_per_batch)
+        return self._spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_FOREVER)
+
+    def _files(self) -> DataFrame:
+        schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+        files = self._reader().load(self._inbox.path, "binaryFile", schema, recursiveFileLookup=True)
+        # The content is only left unread if a projection comes before the batch is handed over.
+        return files.select("path")
+
+    def _numbered_lines(self, files: DataFrame, delivery: str) -> DataFrame:
+        paths = [row.path for row in files.collect()]
+        return TextFiles.among(self._inbox, paths, self._first_file_no(delivery, len(paths))).read(*ORIGIN)
+
+    def _first_file_no(self, delivery: str, n_files: int) -> int:
+        """Reserve numbers for a delivery's text files, so that no ``pos`` comes twice. Asking again gives the same."""
+        ledger = self.folder / "file_numbers" / self._table.name
+        if not ledger.names(f"*.{delivery}"):
+            first = max((int(entry.split(".")[1]) for entry in ledger.names("[0-9]*")), default=0)
+            (ledger / f"{first}.{first + n_files}.{delivery}").make_folder()
+        return int(ledger.names(f"*.{delivery}")[0].split(".")[0])
+
+    def _replay(self, archive: Location) -> Location:
+        """A stream cannot take part of a file, so each source that is a single file is cut into several, once."""
+        inbox, name = self.folder / "replayed" / self._table.name, hashlib.sha1(archive.uri().encode()).hexdigest()
+        identity = f"{archive.uri()}\t{archive.size()}\t{archive.modified()}\n"
+        if (inbox / name).exists():
+            if (inbox / name / "_source").read_text() != identity:
+                raise FileExistsError(f"{archive} has changed since {self.folder} took it in; deliver it under a new name")
+            return inbox
+
+        if self._is_text:
+            rows = TextFiles.at(archive, self._first_file_no(name, 1)).read(*ORIGIN)
+        else:
+            rows = archive.read_parquet(self._table.schema)
+        cores = self._spark.sparkContext.defaultParallelism
+        files_per_batch = min(1 + archive.size() // _BACKLOG_BATCHES // _BYTES_PER_REPLAYED_FILE, cores)
+        rows_per_file = math.ceil(rows.count() / _BACKLOG_BATCHES / files_per_batch)
+        with (inbox / name).publishing() as draft:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
+            (draft / "_source").write_text(identity)
+        return inbox
 
 
 @contextmanager

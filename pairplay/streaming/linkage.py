@@ -8,29 +8,41 @@ from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.tables import PAIR_LINES
 from pairplay.streaming.feed import Feed
 
+_PAIR_SCHEMA = "pos BIGINT, file_name STRING, id1 BIGINT, id2 BIGINT, scores ARRAY<DOUBLE>, matched BOOLEAN"
+
 
 def stream_ingest_pairs(
-    spark: SparkSession, source: str, *, output: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    poll_seconds: int | None = None,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Turn arriving linkage lines into the typed table ``pairs``, and append malformed ones to ``quarantine``."""
-    feed = Feed(spark, source, PAIR_LINES, output, poll_seconds)
-    pairs = PAIRS.parse(feed.rows, keep=["pos", "file_name"])
-    feed.run({"pairs": feed.appending(pairs, "pairs"), "quarantine": feed.quarantining(PAIRS)})
-    return (feed.folder / "pairs").read_parquet(pairs.schema)
+    feed = Feed(spark, source, PAIR_LINES, output, poll_seconds, file_format)
+    typed = feed.appending("pairs", lambda lines: PAIRS.parse(lines, keep=["pos", "file_name"]))
+    feed.run("pairs", typed, feed.quarantining(PAIRS))
+    return feed.appended("pairs", _PAIR_SCHEMA)
 
 
 def stream_score_profile(
-    spark: SparkSession, source: str, *, output: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    poll_seconds: int | None = None,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Keep the score profiles of matches and non-matches current, publishing ``profile`` after each batch.
 
     Tasks send on one row per flag and score, and the stream's state is those 18 rows however many lines
     have passed, so it is kept in a single partition.
     """
-    feed = Feed(spark, source, PAIR_LINES, output, poll_seconds)
+    feed = Feed(spark, source, PAIR_LINES, output, poll_seconds, file_format)
     schema = f"matched BOOLEAN, score_index INT, {profiling.FIGURES_SCHEMA}"
-    published = KeyedTable(feed.folder / "profile", schema, combine=lambda profile: profile)
-    running = profiling.profile(PAIRS.parse(feed.rows), by=["matched"]).writeStream.outputMode("complete")
+    published = KeyedTable(feed.folder / "profile", schema, ["matched", "score_index"], combine=lambda profile: profile)
+    running = profiling.profile(PAIRS.parse(feed.rows()), by=["matched"]).writeStream.outputMode("complete")
     publishing = running.foreachBatch(lambda profile, _number: published.replace(profile))
-    feed.run({"profile": publishing}, settings={"spark.sql.shuffle.partitions": "1"})
+    feed.run_query("profile", publishing, settings={"spark.sql.shuffle.partitions": "1"})
     return published.read()

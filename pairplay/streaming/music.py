@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pairplay.functions.expressions import named
 from pairplay.operators import aliases, listening
 from pairplay.operators.ingest import ALIASES, PLAYS
+from pairplay.operators.ranking import top_per_group
 from pairplay.operators.recommend import LIST_LENGTH
 from pairplay.operators.search import VectorSearch
 from pairplay.plans.music.inputs import TRAINING_TABLE, MusicData
+from pairplay.session import shuffle_partitions
 from pairplay.skew import skew_join
 from pairplay.sources.keyed_table import KeyedTable
+from pairplay.sources.lines import TEXT_FILE
+from pairplay.sources.location import Location
 from pairplay.sources.models import CURRENT
 from pairplay.sources.scratch import short_lived_stages, stage
 from pairplay.sources.tables import ALIAS_LINES, PLAY_LINES, REQUESTS
@@ -31,58 +35,83 @@ _STATE_ON_DISK = {
 
 
 def stream_training_table(
-    spark: SparkSession, source: str, *, output: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    poll_seconds: int | None = None,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Keep ``training_table`` current as play files arrive, with the aliases known when the job starts.
 
     Malformed lines are appended to ``quarantine``. The training jobs can use ``output`` as it is.
     """
     alias_map = stage(MusicData(spark, source).alias_map())
-    feed = Feed(spark, source, PLAY_LINES, output, poll_seconds)
-    schema = f"{listening.TOTALS_SCHEMA}, n_lines BIGINT"
-    table = KeyedTable(feed.folder / TRAINING_TABLE, schema, lambda rows: _add_up(rows, "user_id", "artist_id"))
+    feed = Feed(spark, source, PLAY_LINES, output, poll_seconds, file_format)
+    table = _summed_table(feed.folder / TRAINING_TABLE, user_id="BIGINT", artist_id="BIGINT")
 
     def changes(lines: DataFrame) -> DataFrame:
         plays = aliases.apply_aliases(PLAYS.parse(lines), alias_map)
         return plays.selectExpr("user_id", "artist_id", "plays", "1L AS n_lines")
 
-    feed.run({TRAINING_TABLE: feed.upserting(table, changes), "quarantine": feed.quarantining(PLAYS)})
+    feed.run(TRAINING_TABLE, feed.upserting(table, changes), feed.quarantining(PLAYS))
     return table.read()
 
 
 def stream_daily_artist_plays(
-    spark: SparkSession, source: str, *, output: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    poll_seconds: int | None = None,
+    file_format: str | None = None,
 ) -> DataFrame:
     """Keep ``daily_plays`` per artist and UTC day of the file, correcting earlier days when late files arrive.
 
     Lines of undated files belong to no day and are left out.
     """
-    feed = Feed(spark, source, PLAY_LINES, output, poll_seconds)
-    schema = "play_day DATE, artist_id BIGINT, plays BIGINT, n_lines BIGINT"
-    table = KeyedTable(feed.folder / "daily_plays", schema, lambda rows: _add_up(rows, "play_day", "artist_id"))
+    feed = Feed(spark, source, PLAY_LINES, output, poll_seconds, file_format)
+    table = _summed_table(feed.folder / "daily_plays", play_day="DATE", artist_id="BIGINT")
 
     def changes(lines: DataFrame) -> DataFrame:
         plays = PLAYS.parse(lines.where("file_time IS NOT NULL"), keep=["file_time"])
         return plays.selectExpr("date(file_time) AS play_day", "artist_id", "plays", "1L AS n_lines")
 
-    feed.run({"daily_plays": feed.upserting(table, changes)})
+    feed.run_query("daily_plays", feed.rows().writeStream.foreachBatch(feed.upserting(table, changes)))
     return table.read().select("play_day", "artist_id", "n_lines", "plays")
 
 
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*named(plays="sum(plays)", n_lines="sum(n_lines)"))
+def _summed_table(folder: Location, **key_types: str) -> KeyedTable:
+    """A table that adds up ``plays`` and ``n_lines`` by the given keys."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in (key_types | {"plays": "BIGINT", "n_lines": "BIGINT"}).items())
+    sums = named(plays="sum(plays)", n_lines="sum(n_lines)")
+    return KeyedTable(folder, schema, list(key_types), lambda rows: rows.groupBy(*key_types).agg(*sums))
 
 
 def stream_alias_map(
-    spark: SparkSession, source: str, *, output: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    poll_seconds: int | None = None,
+    file_format: str | None = None,
 ) -> DataFrame:
-    """Keep ``alias_map`` current as corrections arrive. The greatest ``pos`` wins, whatever the order of arrival."""
-    feed = Feed(spark, source, ALIAS_LINES, output, poll_seconds)
-    if feed.is_text:
-        raise ValueError("corrections must arrive as Parquet files, whose pos tells which of two is the later")
-    table = KeyedTable(feed.folder / "alias_map", aliases.MAP_SCHEMA, aliases.resolve)
-    feed.run({"alias_map": feed.upserting(table, lambda lines: ALIASES.parse(lines, keep=["pos"]))})
-    return table.read()
+    """Keep ``alias_map`` current as corrections arrive. The last in source order wins, whatever the order of arrival.
+
+    That is the one with the greatest ``pos``, and among text files the one in the file whose name sorts last.
+    """
+    feed = Feed(spark, source, ALIAS_LINES, output, poll_seconds, file_format)
+    table = KeyedTable(feed.folder / "alias_map", f"{aliases.MAP_SCHEMA}, text_file STRING", ["alias_id"], _last_aliases)
+
+    def changes(lines: DataFrame) -> DataFrame:
+        return ALIASES.parse(lines.selectExpr("*", TEXT_FILE), keep=["text_file", "pos"])
+
+    feed.run("alias_map", feed.upserting(table, changes))
+    return table.read().drop("text_file")
+
+
+def _last_aliases(entries: DataFrame) -> DataFrame:
+    return top_per_group(entries, "alias_id", "text_file DESC NULLS LAST, pos DESC", 1).drop("place")
 
 
 def stream_recommend_requests(
@@ -99,28 +128,30 @@ def stream_recommend_requests(
     """Append to ``answers`` the best artists for each arriving request whose user the model knows.
 
     A user who is asked about many times in a batch is scored once. A retry may come at any time, so the
-    ids of all requests are remembered, on disk, in ``state_partitions`` parts: by default one per core.
-    The first run fixes that number for good.
+    ids of all requests are remembered, on disk, in ``state_partitions`` parts: by default the session's
+    shuffle partitions. The first run fixes that number for good.
     """
-    loaded = MusicData(spark, source).model(model, store)
+    loaded = MusicData(spark, source, store).model(model)
     catalogue = VectorSearch(loaded.artists)
-    feed = Feed(spark, source, REQUESTS, output, poll_seconds)
-    answers = feed.folder / "answers"
-    answers.make_folder()
+    feed = Feed(spark, source, REQUESTS, output, poll_seconds, "parquet")
+
+    def to_answers(requests: DataFrame) -> DataFrame:
+        users = loaded.users.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+        return skew_join(requests, catalogue.top(users, count), "user_id")
+
+    append = feed.appending("answers", to_answers)
 
     def answer(requests: DataFrame, number: int) -> None:
-        part = answers / f"batch-{number:010d}"
         try:
             # Counting runs the batch, and so commits its ids to the state, even if its answers are already stored.
-            if requests.persist().count() and not part.exists():
-                users = loaded.users.join(requests.select("user_id").distinct(), "user_id", "left_semi")
+            if requests.persist().count():
                 with short_lived_stages(spark):
-                    part.publish_parquet(skew_join(requests, catalogue.top(users, count), "user_id"))
+                    append(requests, number)
         finally:
             requests.unpersist()
 
-    attempts = feed.rows.where("user_id IS NOT NULL").select("request_id", "user_id")
-    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    attempts = feed.rows().where("user_id IS NOT NULL").select("request_id", "user_id")
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
     answering = attempts.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)
-    feed.run({"answers": answering}, settings=_STATE_ON_DISK | partitions)
-    return spark.read.schema(_ANSWER_SCHEMA).parquet(answers.path, recursiveFileLookup=True)
+    feed.run_query("answers", answering, settings=_STATE_ON_DISK | partitions)
+    return feed.appended("answers", _ANSWER_SCHEMA)

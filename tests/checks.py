@@ -4,13 +4,21 @@ import math
 from functools import cache
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from pairplay.jobs import JOBS
 from pairplay.plans.definitions import sql_definitions
 from tests.datasets import SCHEMAS
 
 DEFINITIONS = sql_definitions()
 
+# The options that a definition assumes, where they are not the job's defaults.
+_DEFINED_OPTIONS = {"preview_raw_lines": {"count": 250}, "preview_pairs": {"count": 50}}
+
+
+def run_as_defined(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    return JOBS[name](spark, folder, **_DEFINED_OPTIONS.get(name, {}))
+
 
 @cache
 def defined_table(name: str, folder: str):

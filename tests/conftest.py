@@ -75,10 +75,8 @@ def at_scale(monkeypatch, configure):
         "VECTORS_PER_CELL": 8,
         "SKEW_SAMPLE_FRACTION": 1.0,
         "ROWS_PER_GROUP": 4,
-        "ROWS_PER_BLOCK": 5,
         "LINKS_PER_TASK": 3,
-        "LINES_PER_WRITER": 50,
-        "REWRITE_BYTES": 0,
+        "SWEPT_BYTES": 0,
     }
     for name, value in shrunk.items():
         monkeypatch.setattr(limits, name, value)

@@ -6,11 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pairplay.operators import classifier, recommend
+from pairplay.errors import NotConvergedWarning
+from pairplay.operators import classifier, recommend, segments
+from pairplay.operators.inverted_file import InvertedFile
 from pairplay.plans.lines import read_pairs
 from pairplay.plans.linkage import profiles, scoring
 from pairplay.plans.music import plays, recommendations
-from pairplay.sources.models import Model
+from pairplay.session import small_table
+from pairplay.sources.location import Location
+from pairplay.sources.models import Model, ModelStore
 from tests.checks import assert_same_rows, defined_rows, defined_table, rows_of, within_sampling_error
 from tests.datasets import filed, pair_line, write_folder
 
@@ -70,17 +74,39 @@ def test_approximate_lists_are_nearly_the_exact_ones_with_true_scores(spark, fol
     assert (lists.score >= lists.user_id.map(exact.groupby("user_id").score.min())).mean() >= 0.95
 
 
-def test_approximate_lists_keep_their_recall_when_no_artist_is_more_popular(spark):
+@pytest.mark.parametrize("spread_of_lengths", [0, 1])
+def test_approximate_lists_keep_their_recall_and_score_few_artists(spark, spread_of_lengths):
     rng = np.random.default_rng(1)
+    users, artists = rng.normal(size=(5000, 10)), rng.normal(size=(20_000, 10))
+    artists *= rng.lognormal(0, spread_of_lengths, (20_000, 1)) / np.linalg.norm(artists, axis=1, keepdims=True)
 
-    def unit_vectors(count, key):
-        vectors = rng.normal(size=(count, 10))
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        return spark.createDataFrame(list(enumerate(vectors.tolist())), f"{key} BIGINT, features ARRAY<DOUBLE>")
+    def table(key, vectors):
+        return small_table(spark, enumerate(vectors.tolist()), f"{key} BIGINT, features ARRAY<DOUBLE>")
 
-    model = Model(unit_vectors(10_000, "user_id"), unit_vectors(10_000, "artist_id"))
+    model = Model(table("user_id", users), table("artist_id", artists))
     found = recommend.nearly_best_artists(model).join(recommend.best_artists(model), ["user_id", "artist_id"])
-    assert found.count() >= 0.95 * 100_000
+    assert found.count() >= 0.95 * 50_000
+    catalogue = InvertedFile(model.artists, seed=42)
+    scored = catalogue.index.visits(users, catalogue.budget(model.users, 10, 0.97)) @ catalogue.index.sizes
+    assert scored.sum() <= len(users) * len(artists) / 10
+
+
+def test_approximate_lists_are_the_same_if_the_catalogue_is_too_large_to_broadcast(spark, awkward, request):
+    model = ModelStore(Location(spark, awkward)).load("current")
+    catalogue = InvertedFile(model.artists, seed=42)
+    budget, in_place = catalogue.budget(model.users, 10, 0.8), rows_of(catalogue.top(model.users, 10, 0.8))
+    request.getfixturevalue("at_scale")
+    request.getfixturevalue("monkeypatch").setattr(catalogue, "budget", lambda *_: budget)
+    assert_same_rows(catalogue.top(model.users, 10, 0.8), in_place)
+
+
+@pytest.mark.parametrize(
+    ("module", "job"), [(classifier, scoring.learn_matches_without_flags), (segments, recommendations.taste_segments)]
+)
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, tiny, monkeypatch, module, job):
+    monkeypatch.setattr(module, "_MOST_ITERATIONS", 1)
+    with pytest.warns(NotConvergedWarning):
+        job(spark, tiny)
 
 
 def test_the_classifier_separates_matches_it_never_saw(spark, small):
@@ -140,5 +166,5 @@ def test_segments_gather_similar_users(spark, folder):
 
 def test_fewer_tastes_than_segments(spark, tmp_path):
     users = [(1, [1.0] * 10), (2, [2.0] * 10), (3, [0.0] * 10)]
-    result = recommendations.taste_segments(spark, write_folder(tmp_path, user_factors=users, artist_factors=[]))
+    result = recommendations.taste_segments(spark, write_folder(tmp_path, user_factors=users))
     assert rows_of(result) == [(1, 0, pytest.approx(0)), (2, 0, pytest.approx(0))]

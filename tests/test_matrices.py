@@ -1,6 +1,7 @@
 """The arithmetic inside tasks agrees with the obvious, slow way of doing it."""
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -43,6 +44,29 @@ def test_best_items_are_those_of_a_full_sort(search, count, decimals):
     assert list(zip(*found.to_pydict().values())) == expected
 
 
+@settings(max_examples=60, deadline=None, database=None, derandomize=True)
+@given(searches(), st.sampled_from([1, 10]))
+def test_the_best_in_the_visited_cells_are_those_of_a_search_that_bans_the_others(search, count):
+    queries, items, ids, _ = search
+    sizes = np.bincount(np.arange(len(items)) % 7, minlength=7)
+    visits = (np.random.default_rng(0).random((len(queries), 7)) < 0.6) & (sizes > 0)
+    rows, columns = np.nonzero(~np.repeat(visits, sizes, axis=1))
+    block, query_ids = matrices.arrange_items(ids, items), np.arange(len(queries))
+    expected = matrices.best_items(block, query_ids, queries, (rows, ids[columns]), matrices.Ranking(count))
+    assert matrices.best_in_cells(ids, items, sizes, query_ids, queries, visits, count) == expected
+
+
+@settings(max_examples=60, deadline=None, database=None, derandomize=True)
+@given(searches())
+def test_beaten_items_are_counted_as_if_each_were_compared(search):
+    queries, items, _, _ = search
+    scores = queries @ items.T
+    marks = [[(score - 1e-9, score + 1e-9) for score in own[: query % 9]] for query, own in enumerate(scores)]
+    expected = [sum((own < low).sum() + (own <= high).sum() for low, high in some) / 2 for own, some in zip(scores, marks)]
+    kind = pa.list_(pa.struct({"low": pa.float64(), "high": pa.float64()}))
+    assert matrices.count_beaten(queries, items, pa.array(marks, kind)).tolist() == expected
+
+
 def test_a_system_without_regularization_gets_its_shortest_solution():
     equations = np.array([[[1.0, 1.0, 2.0], [1.0, 1.0, 2.0]]])
     assert np.allclose(matrices.solve_equations(equations, np.zeros((2, 2)), np.zeros(1)), [[1, 1]])

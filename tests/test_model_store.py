@@ -12,7 +12,8 @@ from pairplay.sources.location import Location
 from pairplay.sources.models import Model, ModelStore
 from pairplay.sources.tables import ARTIST_FACTORS, USER_FACTORS
 from tests.checks import assert_same_rows, defined_rows, rows_of
-from tests.stops import Stop, stop_at
+from tests.datasets import awkward_tables, write_folder
+from tests.stops import Stop, files_in, stop_at
 
 RATINGS = [(user, artist, 1.0 + user) for user in range(4) for artist in range(4) if user != artist]
 
@@ -48,6 +49,36 @@ def test_jobs_report_an_unknown_model(spark, tiny, name):
         JOBS[name](spark, tiny, model="nobody")
 
 
+def test_loading_reports_each_name_once_and_writes_nothing(spark, store, tmp_path):
+    store.save("kept", model_of(spark))
+    before = files_in(tmp_path)
+    found = JOBS["load_model"](spark, str(tmp_path), names=["kept", "Kept", "current", "kept"])
+    absent = [(name, False, None, None, None) for name in ("Kept", "current")]
+    assert_same_rows(found, [("kept", True, 2, 1, 1), *absent])
+    assert files_in(tmp_path) == before
+
+
+@pytest.mark.parametrize(
+    ("artists", "error"), [({}, IncompleteOutputError), ({"artist_factors": [(1, [1.0, 2.0])]}, ValueError)]
+)
+def test_loading_refuses_half_a_model_and_one_whose_sides_do_not_fit(spark, tmp_path, artists, error):
+    with pytest.raises(error):
+        JOBS["load_model"](spark, write_folder(tmp_path, user_factors=[(1, [1.0])], **artists))
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("taste_segments", ["user_factors"]),
+        ("recommend_cold_users", ["user_factors", "play_counts"]),
+        ("similar_artists", ["artist_factors", "artist_lines"]),
+        ("continue_training", ["artist_factors", "play_counts"]),
+    ],
+)
+def test_a_job_on_one_side_of_a_model_does_not_need_the_other(spark, tmp_path, name, tables):
+    assert JOBS[name](spark, write_folder(tmp_path, **{table: awkward_tables()[table] for table in tables})).collect()
+
+
 def test_jobs_use_a_model_by_its_name(spark, awkward, tmp_path):
     JOBS["save_and_load_model"](spark, awkward, output=str(tmp_path), name="kept")
     report = JOBS["spot_check_all_users"](spark, awkward, model="kept", store=str(tmp_path))

@@ -79,7 +79,8 @@ def test_the_command_line_trains_on_text_files_and_checks_the_model(spark, tmp_p
     (tmp_path / "artist_alias.txt").write_text("")
     folder = str(tmp_path)
     assert cli.main(["train_and_save_model", folder, "--output", folder, "--name", "m", "--rank", "2", "--strict"]) == 0
-    assert cli.main(["random_spot_check", folder, "--model", "m", "--result", f"{folder}/check"]) == 0
+    options = ["--model", "m", "--play-table", "training_table", "--result", f"{folder}/check"]
+    assert cli.main(["random_spot_check", folder, *options]) == 0
     first = spark.read.parquet(f"{folder}/check").where("list_name = 'predicted' AND place = 1").first()
     assert first.name == f"Artist {first.user_id}"
 

@@ -8,9 +8,9 @@ import pytest
 
 from pairplay.operators import sampling
 from pairplay.plans.linkage import browsing
-from pairplay.plans.music import plays, recommendations
+from pairplay.plans.music import modelling, plays, recommendations
 from tests.checks import assert_same_rows, defined_rows, rows_of, within_sampling_error
-from tests.datasets import filed, pair_line, write_folder
+from tests.datasets import awkward_tables, filed, pair_line, write_folder
 
 SAMPLERS = [
     (sampling.bernoulli, 0.3),
@@ -83,8 +83,8 @@ def test_draws_with_replacement_are_uniform_and_independent(spark, size, count):
 
 def test_samples_of_pairs_are_drawn_from_the_pairs(spark, small):
     pairs = defined_rows("ingest_pairs", small)
-    once = browsing.sample_pairs(spark, small).collect()
-    often = browsing.sample_pairs_with_replacement(spark, small).drop("copy_no").collect()
+    once = browsing.sample_pairs(spark, small, fraction=0.1).collect()
+    often = browsing.sample_pairs_with_replacement(spark, small, fraction=1.5).drop("copy_no").collect()
     assert hashable(once) | hashable(often) <= hashable(pairs)
     assert within_sampling_error(len(once), 0.1 * len(pairs)) and within_sampling_error(len(often), 1.5 * len(pairs))
 
@@ -97,12 +97,17 @@ def test_samples_of_raw_lines_include_every_kind_of_line(spark, awkward):
 
 
 def test_samples_of_plays_are_drawn_from_the_complete_rows(spark, small):
-    different = plays.sample_plays(spark, small).collect()
-    draws = plays.sample_plays_with_replacement(spark, small).drop("draw_no").collect()
+    different = plays.sample_plays(spark, small, count=1000).collect()
+    draws = plays.sample_plays_with_replacement(spark, small, count=10_000).drop("draw_no").collect()
     assert (len(hashable(different)), len(draws)) == (1000, 10_000)
     assert hashable(different) | hashable(draws) <= hashable(defined_rows("complete_plays", small))
 
 
+def test_a_plain_call_gives_a_sample_small_enough_to_read(spark, small):
+    assert browsing.sample_raw_lines(spark, small).count() + browsing.sample_pairs(spark, small).count() < 5
+    assert plays.sample_plays(spark, small).count() == plays.sample_plays_with_replacement(spark, small).count() == 10
+
+
 @pytest.mark.parametrize(("count", "expected"), [(-1, 0), (0, 0), (3, 3), (5000, 100)])
 def test_previews_are_capped(spark, tiny, count, expected):
     assert browsing.preview_raw_lines(spark, tiny, count=count).count() == expected
@@ -130,3 +135,21 @@ def test_a_random_spot_check_weighs_users_by_rows_not_plays(spark, tmp_path):
     vectors = [(i, [1.0] * 10) for i in (1, 2, 5)]
     folder = write_folder(tmp_path, play_counts=rows, user_factors=vectors, artist_factors=vectors, artist_lines=[])
     assert {recommendations.random_spot_check(spark, folder, seed=seed).first().user_id for seed in range(3)} == {1}
+
+
+@pytest.mark.parametrize("with_replacement", [False, True])
+def test_a_check_on_the_training_table_uses_its_corrected_plays(spark, awkward, tmp_path, with_replacement):
+    totals = {row[:2]: row[2] for row in defined_rows("prepare_training_table", awkward)}
+    options = {"count": 40, "with_replacement": with_replacement, "report": str(tmp_path / "report")}
+    report = modelling.spot_check_training_table(spark, awkward, **options)
+    draws = [json.loads(line) for part in tmp_path.glob("report/drawn/part-*") for line in part.read_text().splitlines()]
+    drawn = sorted({(draw["user"], draw["product"]) for draw in draws})
+    assert len(draws) == 40 and (len(drawn) < 40) == with_replacement
+    assert all(totals[draw["user"], draw["product"]] == draw["rating"] for draw in draws)
+
+    as_history = [(pos, *key, plays) for pos, (key, plays) in enumerate(totals.items())]
+    same_plays = write_folder(tmp_path / "same", **awkward_tables() | {"play_counts": as_history})
+    names, users = dict(defined_rows("artist_names", awkward)), [user for user, _ in drawn]
+    expected = [row[:4] for row in defined_rows("spot_check_all_users", same_plays) if row[0] in users]
+    expected += [(user, "drawn", n - users.index(user) + 1, artist) for n, (user, artist) in enumerate(drawn)]
+    assert_same_rows(report, [(*row, totals.get((row[0], row[3])), names.get(row[3])) for row in expected])

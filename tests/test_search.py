@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from pairplay import limits
-from pairplay.operators import search
+from pairplay.operators import cells, search
 from pairplay.operators.neighbours import nearest_neighbours
-from pairplay.operators.search import TiledSearch, VectorSearch
+from pairplay.operators.search import PackedExclusions, TiledSearch, VectorSearch
 from pairplay.session import small_table
 from tests.checks import assert_same_rows
 from tests.stops import stop_at
@@ -25,8 +25,8 @@ def brute_force(queries, items, count, banned=()):
     return expected
 
 
-@pytest.mark.parametrize("method", [VectorSearch, TiledSearch])
-def test_lists_are_exact_through_all_bands(spark, at_scale, method):
+@pytest.mark.parametrize(("method", "packed"), [(VectorSearch, False), (VectorSearch, True), (TiledSearch, False)])
+def test_lists_are_exact_through_all_bands(spark, at_scale, monkeypatch, method, packed):
     rng = np.random.default_rng(3)
     items = rng.integers(0, 3, (120, 10)) * 2.0 ** rng.integers(-6, 1, (120, 1))
     items[::3], items[50::9] = items[1], 0
@@ -36,6 +36,9 @@ def test_lists_are_exact_through_all_bands(spark, at_scale, method):
     banned = {(0, item) for item in range(115)} | set(map(tuple, np.argwhere(rng.random((20, 120)) < 0.2).tolist()))
 
     exclude = small_table(spark, sorted(banned) * 2, "user_id BIGINT, artist_id BIGINT")
+    if packed:
+        monkeypatch.setattr(limits, "BROADCAST_ROWS", 1000)
+        exclude = PackedExclusions.of(exclude, "user_id", "artist_id")
     found = method(table(spark, "artist_id", items)).top(table(spark, "user_id", queries), 3, exclude)
     assert_same_rows(found, brute_force(queries, items, 3, banned))
 
@@ -59,3 +62,12 @@ def test_neighbours_are_exact_although_far_cells_are_not_visited(spark, at_scale
     themselves = {(item, item) for item in range(len(units))}
     found = nearest_neighbours(table(spark, "artist_id", units), 5, decimals=9)
     assert_same_rows(found, brute_force(units, units, 5, themselves))
+
+
+def test_a_resident_is_only_copied_if_its_own_cell_is_crowded(spark, at_scale):
+    plans = spark.range(120).selectExpr("id AS query", "array(1D) AS features", "0D AS floor")
+    plans = plans.selectExpr("*", "array(0, int(1 + query % 20)) AS cells")
+    residents = spark.range(66).selectExpr("id AS item", "array(1D) AS features", "int(id % 22) AS cell")
+    _, hosts = cells.seat(plans, residents, rank=10)
+    copies = {(row.cell, row["count"]) for row in hosts.groupBy("cell", "item").count().collect()}
+    assert copies == {(0, 10), *((cell, 1) for cell in range(1, 21))}

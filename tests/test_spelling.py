@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pairplay.functions.spelling import typo_patterns
-from pairplay.plans.music.artists import misspelled_artists
+from pairplay.operators import aliases
+from pairplay.plans.music.artists import misspelled_artists, resolve_aliases
 from tests.checks import assert_same_rows, defined_rows
 from tests.datasets import numbered, write_folder
 
@@ -41,9 +42,11 @@ def test_a_misspelled_name_points_to_its_most_played_neighbour(spark, tmp_path,
         5: ("mötley crew", 2),
         6: ("Abba", 50),
         7: ("Abbe", 1),
-        8: ("Mötley Brew", 1),
+        8: ("Mötley Brew", 500),
         9: (long_name + "x", 3),
-        10: (long_name + "y", 3),
+        10: (long_name + "y", 2),
+        11: ("Equal One", 4),
+        12: ("Equal Ona", 4),
     }
     folder = write_folder(
         tmp_path,
@@ -52,7 +55,8 @@ def test_a_misspelled_name_points_to_its_most_played_neighbour(spark, tmp_path,
         alias_lines=numbered(["8\t1"]),
     )
     found = misspelled_artists(spark, folder)
-    expected = [(2, 1, None), (3, 1, None), (4, 2, None), (8, 1, 1), (10, 9, None)]
+    expected = [(2, 1, None), (3, 1, None), (4, 2, None), (7, 6, None), (8, 1, 1), (10, 9, None)]
+    assert [row.artist_id for row in found.where("is_short").collect()] == [7]
     assert_same_rows(found.select("artist_id", "suggested_id", "canonical_id"), expected)
     assert_same_rows(found, defined_rows("misspelled_artists", folder))
 
@@ -60,3 +64,13 @@ def test_a_misspelled_name_points_to_its_most_played_neighbour(spark, tmp_path,
 def test_suggestions_mostly_agree_with_the_aliases_that_people_entered(spark, small):
     known = misspelled_artists(spark, small).where("canonical_id IS NOT NULL")
     assert known.where("suggested_id = canonical_id").count() >= 0.8 * known.count() > 0
+
+
+def test_adopting_all_suggestions_makes_no_new_cycle(spark, small):
+    entered = resolve_aliases(spark, small)
+    suggested = misspelled_artists(spark, small).select("artist_id", "suggested_id")
+    wrong_ids = {row.alias_id for row in entered.where("alias_id != canonical_id").collect()}
+    assert not wrong_ids & {row.suggested_id for row in suggested.collect()}
+    adopted = aliases.resolve(entered.selectExpr("*", "0 AS pos").union(suggested.selectExpr("*", "1")))
+    before, after = (set(aliases.closure(entries).where("is_cyclic").collect()) for entries in (entered, adopted))
+    assert after <= before

@@ -1,12 +1,13 @@
 """Stored results survive stops, reruns and late deliveries."""
 
 import json
+import os
 
 import pytest
 
 from pairplay import limits
 from pairplay.errors import IncompleteOutputError, ReconciliationError
-from pairplay.operators import listening, profiling
+from pairplay.operators import clusters, listening, profiling
 from pairplay.plans.linkage import matching, profiles
 from pairplay.plans.music import modelling, plays
 from pairplay.sources import keyed_table
@@ -127,37 +128,84 @@ def test_aliases_can_be_left_out_of_the_training_table(spark, tmp_path):
     assert rows_of(modelling.prepare_training_table(spark, folder, ignore_aliases=True)) == [(1, 8, 4), (1, 9, 4)]
 
 
-def test_a_folder_without_play_counts_is_sampled_from_its_training_table(spark, awkward, tmp_path):
+def test_the_training_table_is_sampled_only_on_request(spark, awkward, tmp_path):
     modelling.prepare_training_table(spark, awkward, output=str(tmp_path))
-    drawn = plays.sample_plays(spark, str(tmp_path), count=10_000).collect()
+    drawn = plays.sample_plays(spark, str(tmp_path), count=10_000, play_table="training_table").collect()
     assert len({row.pos for row in drawn}) == len(drawn)
     assert_same_rows([tuple(row)[1:] for row in drawn], defined_rows("prepare_training_table", awkward))
+    with pytest.raises(FileNotFoundError, match="no play_counts"):
+        plays.sample_plays(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no training_table"):
+        plays.sample_plays(spark, awkward, play_table="training_table")
 
 
-def test_a_training_table_in_the_data_folder_does_not_get_the_aliases_again(spark, tmp_path):
+def test_a_training_table_does_not_get_the_aliases_again(spark, tmp_path):
     folder = write_folder(tmp_path, play_lines=filed(["1 9 3"]), alias_lines=numbered(["9\t8", "8\t7"]))
     modelling.prepare_training_table(spark, folder, output=folder)
-    assert rows_of(plays.canonicalize_plays(spark, folder)) == [(1, 8, 3, 1, 1)]
-
-
-def test_a_large_table_takes_small_loads_without_being_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(limits, "REWRITE_BYTES", 0)
-    table = KeyedTable(Location(spark, tmp_path), listening.TOTALS_SCHEMA, listening.sum_plays)
-    for size in (20_000, 10, 10, 30_000, 10):
-        table.upsert(spark.range(size).selectExpr("id AS user_id", "id AS artist_id", "1L AS plays"))
-        assert table.read().where("user_id = 0").first().plays == len(table.versions())
-    kinds = [version.partition("-")[2] for version in table.versions()]
-    assert kinds == ["full", "changes", "changes", "changes", "full"]
-    assert tuple(table.read().selectExpr("count(*)", "sum(plays)").first()) == (30_000, 50_030)
+    assert rows_of(plays.canonicalize_plays(spark, folder, play_table="play_lines")) == [(1, 8, 3, 1, 1)]
+    with pytest.raises(ValueError, match="are corrected"):
+        plays.canonicalize_plays(spark, folder, play_table="training_table")
+
+
+@pytest.mark.parametrize("job", [*INCREMENTAL_JOBS, plays.approx_artist_listeners])
+def test_a_part_file_that_is_added_to_a_known_subfolder_is_taken_in(spark, tmp_path, job):
+    folder = write_folder(tmp_path / "in", play_counts=[], alias_lines=[])
+    results = []
+    for part in range(2):
+        for name, line in (("linkage", pair_line(part, part + 1)), ("user_artist_data.txt", f"{part} 7 2")):
+            (tmp_path / "in" / name / "sender").mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / name / f"sender/part-0000{part}").write_text(line)
+        results.append(rows_of(job(spark, folder, output=str(tmp_path / "out"))))
+    assert results[0] != results[1]
+    assert_same_rows(job(spark, folder), results[1])
+
+
+@pytest.mark.parametrize("order", ["ab", "ba"])
+def test_of_text_files_with_equal_times_the_last_by_name_wins_whenever_it_arrives(spark, tmp_path, order):
+    (tmp_path / "in").mkdir()
+    for name in order:
+        (tmp_path / "in" / name).write_text({"a": f"id_1\n{pair_line(1, 2, 0.1)}", "b": pair_line(1, 2, 0.9)}[name])
+        os.utime(tmp_path / "in" / name, (100, 100))
+        (latest,) = matching.upsert_latest_pairs(spark, str(tmp_path / "in"), output=str(tmp_path / "out")).collect()
+    assert (latest.scores[0], latest.pos) == (0.9, (1 << 40) + 1)
+
+
+def test_stored_clusters_are_final_and_only_new_links_are_solved(spark, tmp_path, at_scale, monkeypatch):
+    solve, sizes = clusters.linked_records, []
+    monkeypatch.setattr(clusters, "linked_records", lambda links: sizes.append(links.count()) or solve(links))
+    (tmp_path / "in").mkdir()
+    for name, links in {"a": [(1, 2), (3, 4), (5, 6)], "b": [(2, 3), (5, 6)], "c": None}.items():
+        if links:
+            (tmp_path / "in" / name).write_text("\n".join(pair_line(*link) for link in links))
+        result = matching.update_match_clusters(spark, str(tmp_path / "in"), output=str(tmp_path / "out"))
+    expected = [(record, 1, 4) for record in range(1, 5)] + [(5, 5, 2), (6, 5, 2)]
+    assert sizes == [3, 1] and rows_of(spark.read.parquet(*result.inputFiles())) == expected
+
+
+def totals_table(spark, folder):
+    return KeyedTable(Location(spark, folder), listening.TOTALS_SCHEMA, listening.TOTALS_KEY, listening.sum_plays)
+
+
+@pytest.mark.parametrize(("swept_bytes", "homes"), [(0, {1, 2}), (limits.SWEPT_BYTES, {2})])
+def test_a_load_rewrites_only_files_with_its_keys_and_small_ones(spark, tmp_path, monkeypatch, swept_bytes, homes):
+    monkeypatch.setattr(limits, "SWEPT_BYTES", swept_bytes)
+    monkeypatch.setattr(keyed_table, "_VERSIONS_KEPT", 1)
+    table = totals_table(spark, tmp_path)
+    for users in (range(0, 100), range(100, 200), range(0, 10)):
+        ids = spark.range(users.start, users.stop, numPartitions=1)
+        table.upsert(ids.selectExpr("id AS user_id", "id AS artist_id", "1L AS plays"))
+    files = table.read().inputFiles()
+    assert {int(file.split("/")[-3]) for file in files} == set(map(int, table.versions())) == homes
+    assert tuple(spark.read.parquet(*files).selectExpr("count(*)", "sum(plays)").first()) == (200, 210)
 
 
 def test_a_long_run_removes_only_its_own_superseded_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_FULL_VERSIONS_KEPT", 2)
+    monkeypatch.setattr(keyed_table, "_VERSIONS_KEPT", 2)
     for loads in (1, 4):
-        table = KeyedTable(Location(spark, tmp_path), listening.TOTALS_SCHEMA, listening.sum_plays)
+        table = totals_table(spark, tmp_path)
         for _ in range(loads):
             table.upsert(spark.sql("SELECT 1L AS user_id, 2L AS artist_id, 1L AS plays"))
-    assert [int(version.partition("-")[0]) for version in table.versions()] == [0, 3, 4]
+    assert [int(version) for version in table.versions()] == [0, 3, 4]
     assert rows_of(table.read()) == [(1, 2, 5)]
     with pytest.raises(PermissionError):
         (table.folder / table.versions()[0]).withdraw()

@@ -12,7 +12,7 @@ from pairplay.jobs import JOBS
 from pairplay.sources.location import Location
 from pairplay.sources.quarantine import read_quarantine
 from tests.checks import assert_same_rows, defined_rows
-from tests.datasets import awkward_tables, write_folder, write_table
+from tests.datasets import AWKWARD_FILE_NAMES, awkward_tables, pair_line, write_folder, write_table
 from tests.stops import stop_at
 
 STREAMED_TABLES = {
@@ -63,7 +63,7 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_repeated(spark, awk
 
 
 @pytest.mark.parametrize("stored", [False, True])
-@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name != "stream_ingest_pairs"])
+@pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_stream_resumes_from_the_middle_of_a_batch(spark, awkward, tmp_path, name, stored):
     deliveries = Deliveries(tmp_path / "in", STREAMED_TABLES[name])
     deliveries.deliver(0, 1, 2)
@@ -118,6 +118,38 @@ def test_a_single_text_file_is_replayed_in_the_order_of_its_lines(spark, tmp_pat
     assert_same_rows(JOBS["stream_alias_map"](spark, str(tmp_path)), [(9, 7, 3), (3, 2, 2)])
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_second_single_file_is_taken_in_and_a_changed_one_is_refused(spark, awkward, tmp_path, name):
+    tables, streamed, output = awkward_tables(), STREAMED_TABLES[name], str(tmp_path / "out")
+    for half in range(2):
+        folder = write_folder(tmp_path / str(half), **tables | {streamed: tables[streamed][half::2]})
+        result = JOBS[name](spark, folder, output=output)
+    assert_same_rows(result, defined_rows(name, awkward))
+    with pytest.raises(FileExistsError, match="has changed"):
+        JOBS[name](spark, write_folder(tmp_path / "0", **tables), output=output)
+
+
+def test_streamed_text_has_positions_that_never_repeat(spark, tmp_path):
+    names = [name for name in AWKWARD_FILE_NAMES if name[0] not in "_.eh"]
+    (tmp_path / "in").mkdir()
+    for arriving in (names[2:], names[:2]):
+        for name in arriving:
+            (tmp_path / "in" / name).write_text(f"id_1\n{pair_line(1, 2)}\nbroken on purpose\n{pair_line(1, 2)}\n")
+        pairs = JOBS["stream_ingest_pairs"](spark, str(tmp_path / "in"), output=str(tmp_path / "out"))
+    held = read_quarantine(Location(spark, tmp_path / "out/quarantine"))
+    places = pairs.select("file_name", "pos").union(held.select("file_name", "pos")).collect()
+    assert sorted((name, pos % 2**40) for name, pos in places) == [(name, n) for name in sorted(names) for n in (2, 3, 4)]
+    assert len({pos for _, pos in places}) == len(places) and len({pos >> 40 for _, pos in places}) == len(names)
+
+
+def test_of_streamed_corrections_in_text_the_last_by_file_name_wins(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, text in (("b", "9\t8\n"), ("empty", ""), ("a", "3\t1\n3\t2\n9\t7\n")):
+        (tmp_path / "in" / name).write_text(text)
+        result = JOBS["stream_alias_map"](spark, str(tmp_path / "in"), output=str(tmp_path / "out"))
+    assert_same_rows(result.drop("pos"), [(9, 8), (3, 2)])
+
+
 def test_files_in_subfolders_count_for_streams_as_for_batch_jobs(spark, tmp_path):
     write_table(tmp_path / "march/1/0.parquet", "alias_lines", [(5, "9\t8")])
     write_table(tmp_path / "april/0.parquet", "alias_lines", [(4, "9\t7"), (6, "3\t2")])
@@ -131,23 +163,30 @@ def test_a_table_may_be_partitioned_by_file(spark, tiny, tmp_path):
         assert_same_rows(JOBS[name](spark, f"{tmp_path}/lines"), defined_rows(name, tiny))
 
 
-def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, tmp_path):
-    write_table(tmp_path / "in/0.parquet", "alias_lines", [(5, "9\t8")])
-    write_table(tmp_path / "later.parquet", "alias_lines", [(4, "9\t7"), (6, "3\t2")])
+@pytest.mark.parametrize(("suffix", "file_format"), [("parquet", None), ("txt", None), ("txt", "text")])
+def test_a_polling_job_starts_on_an_empty_folder_and_runs_until_it_is_stopped(spark, tmp_path, suffix, file_format):
+    (tmp_path / "in").mkdir()
 
-    def wait_for(batch):
+    def deliver(batch, rows):
+        file = tmp_path / f"{batch}.{suffix}"
+        if suffix == "parquet":
+            write_table(file, "alias_lines", rows)
+        else:
+            file.write_text("\n".join(line for _, line in rows))
+        file.rename(tmp_path / "in" / file.name)
         deadline = time.monotonic() + 60
         while not (tmp_path / f"out/checkpoints/alias_map/commits/{batch}").exists():
-            assert time.monotonic() < deadline
+            assert time.monotonic() < deadline and not job.done()
             time.sleep(0.1)
 
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(JOBS["stream_alias_map"], spark, f"{tmp_path}/in", output=f"{tmp_path}/out", poll_seconds=1)
+        options = {"output": f"{tmp_path}/out", "poll_seconds": 1, "file_format": file_format}
+        job = pool.submit(JOBS["stream_alias_map"], spark, f"{tmp_path}/in", **options)
         try:
-            wait_for(0)
-            (tmp_path / "later.parquet").rename(tmp_path / "in/1.parquet")
-            wait_for(1)
+            time.sleep(0.5)
+            deliver(0, [(5, "9\t8")])
+            deliver(1, [(4, "9\t7"), (6, "3\t2")])
         finally:
             for query in spark.streams.active:
                 query.stop()
-        assert_same_rows(job.result(), [(9, 8, 5), (3, 2, 6)])
+        assert_same_rows(job.result().drop("pos"), [(9, 8 if suffix == "parquet" else 7), (3, 2)])
