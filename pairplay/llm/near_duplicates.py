@@ -31,9 +31,10 @@ from pairplay.sources.scratch import stage
 
 _SIGNED_SCHEMA = "doc_id BIGINT, n_bytes BIGINT, n_shingles BIGINT, digest BINARY, signature ARRAY<BIGINT>"
 
-# A chunk is a BIGINT with a symbol in each of its low bytes. The bytes above tell the indexes apart.
+# A chunk is a BIGINT with a symbol in each of its low bytes. The bytes above are left for a tag.
 _LONGEST_CHUNK = 6
-_MOST_INDEXES = 1 << 15
+_TAG_SHIFT = 8 * _LONGEST_CHUNK
+_MOST_CHUNKS = 128
 _SYMBOL_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -57,8 +58,8 @@ class Settings:
     def __post_init__(self) -> None:
         if not (1 <= self.symbol_bits <= 8 and 0 <= self.chunk_errors < self.chunk_symbols <= _LONGEST_CHUNK):
             raise ValueError(f"a chunk has up to {_LONGEST_CHUNK} symbols of 1 to 8 bits, and fewer errors than that")
-        if self.chunks * comb(self.chunk_symbols, self.chunk_errors) > _MOST_INDEXES:
-            raise ValueError(f"a signature can be indexed at most {_MOST_INDEXES} times")
+        if not (1 <= self.chunks <= _MOST_CHUNKS and self.shingle_words >= 1):
+            raise ValueError(f"a signature has 1 to {_MOST_CHUNKS} chunks, and a shingle at least one word")
         if self.miss_probability(self.percent / 100) > 0.01:
             raise ValueError(f"a radius of {self.radius} symbols is too small for a similarity of {self.percent}%")
 
@@ -116,37 +117,55 @@ def deduplicate(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
 def hamming_links(signatures: DataFrame, settings: Settings) -> DataFrame:
     """Links ``id1, id2`` that connect every two rows of ``id, signature`` that lie within the radius."""
     signatures = signatures.select("id", "signature")
-    blanks = combinations(range(settings.chunk_symbols), settings.chunk_errors)
-    masks = [F.lit(~sum(0xFF << 8 * symbol for symbol in blanked)).cast("bigint") for blanked in blanks]
-    index = f"shiftleft(bigint(chunk_no * {len(masks)} + mask_no), {8 * _LONGEST_CHUNK})"
-    keys = (
-        signatures.select("id", F.posexplode("signature").alias("chunk_no", "chunk"))
-        .select("*", F.posexplode(F.array(*masks)).alias("mask_no", "mask"))
-        .selectExpr("id", f"{index} | (chunk & mask) AS key")
-    )
-    members = stage(_shared_buckets(keys)).withColumn("n_bytes", F.lit(8 * settings.chunks))
+    members = stage(_shared_buckets(signatures, settings)).withColumn("n_bytes", F.lit(8 * settings.chunks))
     return connect(members, signatures, partial(_match_signatures, settings))
 
 
-def _shared_buckets(keys: DataFrame) -> DataFrame:
-    """``group, id`` for the keys that several ids have, found in one shuffle.
+def _shared_buckets(signatures: DataFrame, settings: Settings) -> DataFrame:
+    """``group, id`` for the buckets that hold several ids, found in one shuffle.
 
-    Near copies meet in dozens of buckets, so a bucket is named for its members and equal ones fall
-    together. A hot key is spread over all tasks instead, and kept under its own name.
+    A chunk travels once for each of its ``_routes``, and the blanks are enumerated where it arrives. Near
+    copies meet in dozens of buckets, so a bucket is named for its members and equal ones fall together.
+    A hot route is spread over all tasks instead, and its buckets are all kept, under their own keys.
     """
-    hot = hot_keys(keys, "key")
+    routes = _routes(settings)
+    route_masks = ", ".join(f"{mask}L" for mask in routes)
+    blanks = ", ".join(f"array({', '.join(f'{blank}L' for blank in own)})" for own in routes.values())
+    tag = f"shiftleft(bigint(chunk_no * {len(routes)} + route_no), {_TAG_SHIFT})"
+    routed = (
+        signatures.selectExpr("id", "posexplode(signature) AS (chunk_no, chunk)")
+        .selectExpr("*", f"posexplode(array({route_masks})) AS (route_no, mask)")
+        .selectExpr("id", f"{tag} | (chunk & mask) AS route", "chunk & ~mask AS rest")
+    )
+    hot = hot_keys(routed, "route")
     if hot is None:
-        keys = keys.withColumn("salt", F.lit(None).cast("bigint"))
-        bucket = Window.partitionBy("key")
+        routed, bucket = routed.repartition("route").withColumn("salt", F.lit(None)), Window.partitionBy("route", "key")
     else:
-        keys = keys.join(F.broadcast(hot), F.expr("key = hot_key"), "left")
-        keys = keys.selectExpr("id", "key", "IF(hot_key IS NULL, NULL, id) AS salt")
-        bucket = Window.partitionBy("key", "salt")
-    described = keys.select(
-        "*", F.count("*").over(bucket).alias("size"), F.bit_xor(F.xxhash64("id")).over(bucket).alias("name")
+        routed = routed.join(F.broadcast(hot), F.expr("route = hot_key"), "left")
+        routed = routed.selectExpr("id", "route", "rest", "IF(hot_key IS NULL, NULL, id) AS salt")
+        routed, bucket = routed.repartition("route", "salt"), Window.partitionBy("route", "salt", "key")
+
+    blank = f"explode(array({blanks})[int(shiftright(route, {_TAG_SHIFT}) % {len(routes)})])"
+    return (
+        routed.withColumn("blank", F.expr(blank))
+        .withColumn("key", F.expr("xxhash64(route, blank, rest & ~blank)"))
+        .withColumns({"size": F.count("*").over(bucket), "name": F.bit_xor(F.xxhash64("id")).over(bucket)})
+        .where("size > 1 OR salt IS NOT NULL")
+        .selectExpr("IF(salt IS NULL, name, key) AS group", "id")
+        .distinct()
     )
-    shared = described.where("size > 1 OR salt IS NOT NULL")
-    return shared.selectExpr("IF(salt IS NULL, name, key) AS group", "id").distinct()
+
+
+def _routes(settings: Settings) -> dict[int, list[int]]:
+    """Masks of the parts of a chunk, each with the masks of the blanks for which it is the first to stay whole.
+
+    There is one part more than there are errors, so every way to blank symbols leaves some part whole.
+    """
+    symbols, n_parts = [0xFF << 8 * symbol for symbol in range(settings.chunk_symbols)], settings.chunk_errors + 1
+    routes: dict[int, list[int]] = {sum(symbols[part::n_parts]): [] for part in range(n_parts)}
+    for blank in map(sum, combinations(symbols, settings.chunk_errors)):
+        routes[next(part for part in routes if not part & blank)].append(blank)
+    return routes
 
 
 def _sign(settings: Settings, batches: Batches) -> Batches:
