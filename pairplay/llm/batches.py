@@ -68,7 +68,8 @@ def sum_over_partitions(
         first = next(batches, None)
         if first is not None:
             values = partial_sum(chain([first], batches)).astype(np.float64).ravel()
-            yield from _piece_batches(dict(enumerate(np.split(values, range(_PIECE_VALUES, len(values), _PIECE_VALUES)))))
+            cuts = range(_PIECE_VALUES, len(values), _PIECE_VALUES)
+            yield from _piece_batches(dict(enumerate(np.split(values, cuts))))
 
     lane = F.floor(F.spark_partition_id() / _PARTITIONS_PER_LANE)
     pieces = rows.mapInArrow(cut, _PIECE_SCHEMA).withColumn("lane", lane)

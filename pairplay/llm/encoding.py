@@ -114,7 +114,8 @@ class _Numbering:
             unseen = np.flatnonzero(found == 0)
             free_slots, claimants = np.unique(slots[unseen], return_index=True)
             claimants, fresh = unseen[claimants], self.count + 1 + np.arange(len(free_slots))
-            self._slots[free_slots], self._heads[fresh], self._hashes[fresh] = fresh, heads[claimants], hashes[claimants]
+            self._slots[free_slots] = fresh
+            self._heads[fresh], self._hashes[fresh] = heads[claimants], hashes[claimants]
             self.count += len(fresh)
             new.append(waiting[claimants])
 

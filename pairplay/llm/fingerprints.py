@@ -62,7 +62,8 @@ def containment(part: Column, whole: Column) -> Column:
 
 def resemblance(one: Column, other: Column) -> Column:
     """The estimated Jaccard similarity. Equal sketches have 1, even if they are empty."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))), F.lit(1.0))
+    share = F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)))
+    return F.coalesce(share, F.lit(1.0))
 
 
 def merge_all(fingerprinted: DataFrame) -> DataFrame:

@@ -71,8 +71,9 @@ def check_schema(schema: Schema) -> None:
     unknown = {*schema} - {*_STRUCTURE, *_BOUNDS, *_COMBINATIONS, *_ANNOTATIONS} | {*_type_names(schema)} - {*_TYPES}
     if unknown:
         raise ValueError(f"unsupported in a schema: {', '.join(sorted(unknown))}")
-    inner = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("properties", {}).values()]
-    for part in inner + [option for keyword in _COMBINATIONS for option in schema.get(keyword, [])]:
+    inner = [schema.get(keyword, True) for keyword in ("items", "additionalProperties")]
+    options = [option for keyword in _COMBINATIONS for option in schema.get(keyword, [])]
+    for part in (*inner, *options, *schema.get("properties", {}).values()):
         check_schema(part)
 
 

@@ -85,13 +85,12 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     leaves = stage(leaves.selectExpr("path", "n_docs", "budget DIV n_tokens AS whole", "budget % n_tokens AS rest"))
     stops = stage(leaves.select("path", "whole").join(_last_turns(sizes, leaves, recipe.seed), "path", "left"))
 
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", _path(recipe).alias("path"))
+    rows = docs.select(F.struct("*").dropFields("epoch").alias("doc"), "doc_id", _path(recipe).alias("path"))
     epochs = F.col("whole") + F.when(_turn(recipe.seed) <= F.col("last_turn"), 1).otherwise(0)
     return (
         skew_join(rows, stops, "path")
         .where(epochs > 0)
-        .select(F.col("doc").dropFields("epoch").alias("doc"), F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch"))
-        .select("doc.*", "epoch")
+        .select("doc.*", F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch"))
     )
 
 

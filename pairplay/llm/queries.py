@@ -23,12 +23,46 @@ OTHER_LANGUAGE_WEIGHT = 0.02
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
+# What ``archive_pages`` returns, for DuckDB.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id,
+       strlen(payload) AS payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+                            1 + (('0x' || substr(sha1(payload), 1 + i // 8 * 10, 10))::BIGINT >> 35 - i % 8 * 5 & 31)]
+                        FOR i IN range(32)], '') AS payload_digest,
+       if(page_id = holder, 'response', 'revisit') AS record_type,
+       nullif(holder, page_id) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY payload) AS holder FROM pages)
+"""
+
+# What ``group_near_duplicates`` returns, for DuckDB: all documents that share a shingle are compared.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE
+texts AS (SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                            '[^\x20\x09-\x0D]+') AS words
+          FROM documents),
+shingles AS (SELECT DISTINCT doc_id, unnest([concat_ws(' ', words[i], words[i + 1])
+                                             FOR i IN range(1, greatest(len(words), 2))]) AS shingle
+             FROM texts WHERE len(words) > 0),
+sets AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (SELECT one.doc_id AS here, other.doc_id AS there
+          FROM sets AS one JOIN sets AS other USING (shingle)
+          GROUP BY here, there, one.size, other.size
+          HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))),
+reached(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, there FROM reached JOIN links ON here = other_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other_id) AS component_id, doc_id = min(other_id) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id)
+GROUP BY doc_id, size
+"""
+
 
 def archive_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all pages as WARC files in ``output``, each payload once, and describe the records read back from them."""
     folder = output_location(spark, output)
     warc.archive_pages(tables.read(spark, source, tables.PAGES), folder)
-    return warc.describe_records(warc.read_chunks(folder))
+    records = warc.describe_records(warc.read_chunks(folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def identify_languages(spark: SparkSession, source: str) -> DataFrame:
@@ -58,7 +92,9 @@ def mix_sources(spark: SparkSession, source: str, total_tokens: int | None = Non
     return mixing.mix(stage(sizes), training_recipe(total_tokens), F.col("n_tokens"))
 
 
-def shard_documents(spark: SparkSession, source: str, output: str | None = None, max_bytes: int = 16 << 20) -> DataFrame:
+def shard_documents(
+    spark: SparkSession, source: str, output: str | None = None, max_bytes: int = 16 << 20
+) -> DataFrame:
     """Store the documents in ``output`` as shards of at most ``max_bytes``, and report from them where each one is."""
     docs, folder = tables.read(spark, source, tables.DOCUMENTS), output_location(spark, output)
     shards = sharding.write_shards(docs, folder, max_bytes)

@@ -92,8 +92,8 @@ def look_up(folder: Location, value: object, key: str = "doc_id") -> DataFrame:
     wanted = F.lit(value).cast(rows.schema[key].dataType)
     bits = f"least(depth, {_KEY_BITS})"
     agrees = f"shiftright(prefix, depth - {bits}) = shiftright(key_hash, {_KEY_BITS} - {bits})"
-    shards = [entry.shard for entry in directory(folder).withColumn("key_hash", _key_hash(wanted)).where(agrees).collect()]
-    return rows.where(F.col("shard").isin(shards) & _column(key).eqNullSafe(wanted))
+    entries = directory(folder).withColumn("key_hash", _key_hash(wanted)).where(agrees).collect()
+    return rows.where(F.col("shard").isin([entry.shard for entry in entries]) & _column(key).eqNullSafe(wanted))
 
 
 def _column(name: str) -> Column:

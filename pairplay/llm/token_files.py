@@ -14,11 +14,11 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairplay.llm import files
 from pairplay.llm.batches import Batches, runs, text_slices
 from pairplay.llm.bit_packing import TokenFile, write_token_file
 from pairplay.llm.encoding import TextEncoder, WordEncoder
 from pairplay.session import shuffle_partitions
+from pairplay.sources import task_files
 from pairplay.sources.location import Location
 
 _WRITTEN_SCHEMA = "file STRING, n_docs BIGINT, n_tokens BIGINT"
@@ -64,7 +64,7 @@ def write_tokens(
             parts = _encode(batches, shared, encoder_type, end_id)
             if first := next(parts, None):
                 name = f"tokens-{TaskContext.get().partitionId():08d}.bin"
-                with files.creating(folder, name) as stream:
+                with task_files.creating(folder, name) as stream:
                     n_docs, n_tokens = write_token_file(stream, chain([first], parts), bits, block_ids)
                 yield pa.record_batch({"file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
@@ -92,7 +92,7 @@ def read_range(folder: Location, start: int, stop: int) -> np.ndarray:
     holding = manifest(folder).where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
     parts = [np.zeros(0, "<u4")]
     for entry in holding.orderBy("start").collect():
-        with files.opened(f"{folder.uri()}/{entry.file}") as file:
+        with task_files.opened(f"{folder.uri()}/{entry.file}") as file:
             parts.append(TokenFile(file).read(max(start - entry.start, 0), min(stop - entry.start, entry.n_tokens)))
     return np.concatenate(parts)
 
@@ -111,7 +111,7 @@ def _encode(
 
 def _read_files(folder_uri: str, batches: Batches) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with files.opened(f"{folder_uri}/{entry['file']}") as file:
+        with task_files.opened(f"{folder_uri}/{entry['file']}") as file:
             tokens = TokenFile(file)
             doc_ids, edges = tokens.documents()
             for first, last in runs(edges[:-1] // _TOKENS_PER_BATCH):

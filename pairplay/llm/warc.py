@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pairplay.functions.expressions import named
-from pairplay.llm import files
 from pairplay.llm.batches import Batches, as_batch
 from pairplay.llm.warc_format import Chunk, field_pattern, read_records, write_records
 from pairplay.skew import skew_join
+from pairplay.sources import task_files
 from pairplay.sources.location import Location
 from pairplay.sources.scratch import stage
 
@@ -40,6 +40,7 @@ _READ_CHUNKS = pa.schema(
     }
 )
 _BATCH_BYTES = 4 << 20
+_COPIES_AT_ONCE = 100_000
 
 # The name that the WARC standard gives to revisits of an equal payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -68,8 +69,8 @@ def archive_pages(
     Copies are dropped before the payloads are shuffled, so a page that is a third of the table travels once per task.
     """
     stamp = f"{(date or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    pages = pages.select(F.col("page_id").cast("bigint"), _target_uri(F.col("url")).alias("uri"), payload.alias("payload"))
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
+    pages = pages.select(F.col("page_id").cast("bigint"), _target_uri(F.col("url")).alias("uri"), payload)
     pages = pages.withColumns({"size": F.octet_length("payload"), "sha1": F.sha1("payload")})
     shareable = pages.where(F.col("size") >= min_revisit_bytes)
 
@@ -142,7 +143,9 @@ def _revisits(pages: DataFrame) -> DataFrame:
         skew_join(counted, stage(holders.where("n_sharing > 1")), "sha1")
         .withColumn("first_copy", F.expr(f"IF(holder = {_PRECEDENCE}, 2, 1)"))
         .where("first_copy <= n_rows")
-        .selectExpr("page_id", "uri", "size", "sha1", "holder", "explode(sequence(first_copy, n_rows)) AS copy")
+        .withColumn("start", F.expr(f"explode(sequence(first_copy, n_rows, {_COPIES_AT_ONCE}L))"))
+        .withColumn("copy", F.expr(f"explode(sequence(start, least(start + {_COPIES_AT_ONCE - 1}, n_rows)))"))
+        .select("page_id", "uri", "size", "sha1", "holder", "copy")
     )
 
 
@@ -164,9 +167,9 @@ def _with_heads(records: DataFrame, date: str) -> DataFrame:
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.octet_length("http_head") + F.when(is_revisit, 0).otherwise(F.col("size")),
     }
-    named_records = records.withColumns({"record_id": _record_id("page_id", "uri", F.col("copy")), "http_head": http_head})
+    records = records.withColumns({"record_id": _record_id("page_id", "uri", F.col("copy")), "http_head": http_head})
     warc_head = _head("WARC/1.1", fields).alias("warc_head")
-    return named_records.select("record_id", warc_head, F.col("http_head").cast("binary"), "payload")
+    return records.select("record_id", warc_head, F.col("http_head").cast("binary"), "payload")
 
 
 def _head(first_line: str, fields: dict[str, str | Column]) -> Column:
@@ -209,7 +212,7 @@ def _write_archive(folder_uri: str, batches: Batches) -> Batches:
     parts = (part for batch in batches for part in pa.table(batch).to_batches(max_chunksize=128))
     chunks = (Chunk(**row) for part in parts for row in part.to_pylist())
     if first := next(chunks, None):
-        with files.creating(folder_uri, f"pages-{TaskContext.get().partitionId():08d}.warc.gz") as stream:
+        with task_files.creating(folder_uri, f"pages-{TaskContext.get().partitionId():08d}.warc.gz") as stream:
             n_records = write_records(stream, chain([first], chunks))
         yield pa.record_batch({"n_records": [n_records]})
 
@@ -227,6 +230,6 @@ def _read_archives(chunk_bytes: int, batches: Batches) -> Batches:
 
 
 def _read_archive(uri: str, chunk_bytes: int) -> Iterator[tuple[Chunk, bool, int, str]]:
-    with files.opened(uri) as file:
+    with task_files.opened(uri) as file:
         stream = pa.CompressedInputStream(file, "gzip") if uri.endswith(".gz") else file
         yield from read_records(io.BufferedReader(stream, 1 << 18), chunk_bytes)
