@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairplay.functions.expressions import named
+from pairplay.llm import linking
 from pairplay.llm.batches import Batches, offsets_of, text_slices
+from pairplay.llm.fingerprints import sketch
 from pairplay.llm.linking import Matches, connect
 from pairplay.llm.words import shingle_sets
 from pairplay.operators.clusters import linked_records
@@ -89,10 +91,10 @@ def components(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     copied = distinct.where("n_copies > 1").selectExpr("digest", "id AS id1")
     copies = skew_join(usable.selectExpr("digest", "doc_id AS id2"), copied, "digest").select("id1", "id2")
 
-    close = linked_records(hamming_links(distinct, settings)).selectExpr("record_id AS id", "cluster_id AS group")
-    close = stage(close.join(distinct.select("id", "n_bytes"), "id"))
-    suspects = texts.toDF("id", "text").join(broadcast_if_few(close.select("id"), close.count()), "id", "left_semi")
-    confirmed = connect(close, stage(suspects), partial(_match_texts, settings))
+    buckets = _without_loners(shared_buckets(distinct, settings), texts, settings)
+    close = linked_records(hamming_links(buckets, distinct, settings)).toDF("id", "group", "size")
+    close = stage(close.join(distinct, "id").select("group", "id", "n_bytes"))
+    confirmed = connect(close, _texts_of(close, texts), partial(_match_texts, settings))
 
     groups = linked_records(confirmed.union(stage(copies))).selectExpr("record_id AS doc_id", "cluster_id")
     return signed.join(groups, "doc_id", "left").selectExpr(
@@ -114,15 +116,14 @@ def deduplicate(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     return kept.select("doc.*")
 
 
-def hamming_links(signatures: DataFrame, settings: Settings) -> DataFrame:
-    """Links ``id1, id2`` that connect every two rows of ``id, signature`` that lie within the radius."""
-    signatures = signatures.select("id", "signature")
-    members = stage(_shared_buckets(signatures, settings)).withColumn("n_bytes", F.lit(8 * settings.chunks))
-    return connect(members, signatures, partial(_match_signatures, settings))
+def hamming_links(buckets: DataFrame, signatures: DataFrame, settings: Settings) -> DataFrame:
+    """Links ``id1, id2`` that connect every two members of a bucket whose signatures lie within the radius."""
+    members = buckets.withColumn("n_bytes", F.lit(8 * settings.chunks))
+    return connect(members, signatures.select("id", "signature"), partial(_match_signatures, settings))
 
 
-def _shared_buckets(signatures: DataFrame, settings: Settings) -> DataFrame:
-    """``group, id`` for the buckets that hold several ids, found in one shuffle.
+def shared_buckets(signatures: DataFrame, settings: Settings) -> DataFrame:
+    """``group, id`` for the buckets that hold several rows of ``id, signature``, found in one shuffle.
 
     A chunk travels once for each of its ``_routes``, and the blanks are enumerated where it arrives. Near
     copies meet in dozens of buckets, so a bucket is named for its members and equal ones fall together.
@@ -146,7 +147,7 @@ def _shared_buckets(signatures: DataFrame, settings: Settings) -> DataFrame:
         routed, bucket = routed.repartition("route", "salt"), Window.partitionBy("route", "salt", "key")
 
     blank = f"explode(array({blanks})[int(shiftright(route, {_TAG_SHIFT}) % {len(routes)})])"
-    return (
+    return stage(
         routed.withColumn("blank", F.expr(blank))
         .withColumn("key", F.expr("xxhash64(route, blank, rest & ~blank)"))
         .withColumns({"size": F.count("*").over(bucket), "name": F.bit_xor(F.xxhash64("id")).over(bucket)})
@@ -156,6 +157,36 @@ def _shared_buckets(signatures: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """A stored table of the texts of these distinct, stored ids."""
+    return stage(texts.toDF("id", "text").join(broadcast_if_few(ids.select("id"), ids.count()), "id", "left_semi"))
+
+
+def _without_loners(buckets: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Take those documents out of the crowded buckets that cannot have a link there.
+
+    Pages of one template crowd buckets without being copies, and would all have to be compared. But one
+    that has too many shingles which no other member of a crowded bucket has is similar to none of them.
+    """
+    crowded = stage(buckets.groupBy("group").count().where(F.col("count") > linking.BLOCK_MEMBERS))
+    if crowded.isEmpty():
+        return buckets
+    members = stage(skew_join(buckets, crowded, "group", "left_semi"))
+    own_texts = _texts_of(stage(members.select("id").distinct()), texts)
+    sets = own_texts.select("id", sketch("text", 1, settings.shingle_words).alias("shingles"))
+    loners = (
+        sets.selectExpr("id", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(*named(n_owners="count(*)", id="min(id)", size="min(size)"))
+        .where("n_owners = 1")
+        .groupBy("id", "size")
+        .count()
+        .where(f"100 * (size - count) < {settings.percent} * size")
+        .join(own_texts.groupBy("id").count().where("count = 1"), "id", "left_semi")
+    )
+    return stage(skew_join(buckets, crowded, "group", "left_anti").unionByName(members.join(loners, "id", "left_anti")))
+
+
 def _routes(settings: Settings) -> dict[int, list[int]]:
     """Masks of the parts of a chunk, each with the masks of the blanks for which it is the first to stay whole.
 
