@@ -190,7 +190,7 @@ def best_in_cells(
     visits: np.ndarray,
     count: int,
 ) -> pa.RecordBatch:
-    """Like ``best_items``, among the cells that each query ``visits``. The items lie in cells of the given ``sizes``."""
+    """Like ``best_items``, among the cells that each query ``visits``. The items lie in cells of these ``sizes``."""
     leading = np.full((len(queries), count), -np.inf)
     margins = _lengths(queries) * np.abs(items).max(initial=0) * items.shape[1] * ROUNDING
     found: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]

@@ -76,9 +76,9 @@ def _flows(links: DataFrame) -> DataFrame:
 
 def _choose_hooks(links: DataFrame, level: int) -> DataFrame:
     """Toss a coin for each node. One that shows tails merges into a neighbour that shows heads, if it has any."""
-    tossed = links.selectExpr("*", f"xxhash64({level}, low_end) < 0 AS is_low", f"xxhash64({level}, high_end) < 0 AS is_high")
     return (
-        tossed.where("is_low != is_high")
+        links.selectExpr("*", *(f"xxhash64({level}, {end}_end) < 0 AS is_{end}" for end in ("low", "high")))
+        .where("is_low != is_high")
         .groupBy(*named(node="IF(is_low, low_end, high_end)"))
         .agg(*named(hook="min(struct(low_id, high_id, is_low, IF(is_low, high_end, low_end) AS head))"))
         .select("node", "hook.*")
@@ -103,7 +103,8 @@ def _contract(level: _Level) -> list[DataFrame]:
 
 def _hook_flows(level: _Level, flows: DataFrame) -> DataFrame:
     """A node passes on through its hook what it has itself, and what the links of higher levels bring it."""
-    arriving = flows.join(level.links, _LINK).selectExpr("stack(2, high_end, size, low_end, -size) AS (node, size)", "label")
+    at_both_ends = "stack(2, high_end, size, low_end, -size) AS (node, size)"
+    arriving = flows.join(level.links, _LINK).selectExpr(at_both_ends, "label")
     totals = arriving.union(level.nodes).groupBy("node").agg(*named(**_SUMS))
     return level.hooks.join(totals, "node").selectExpr(*_LINK, "IF(is_low, size, -size) AS size", "label")
 

@@ -39,7 +39,7 @@ def itineraries(queries: pa.RecordBatch, floors: np.ndarray, visits: np.ndarray)
     """Rows of ``ITINERARY_SCHEMA`` from a matrix that marks the cells which each query visits."""
     offsets = np.r_[0, np.cumsum(visits.sum(axis=1))].astype(np.int32)
     cells = pa.ListArray.from_arrays(offsets, np.nonzero(visits)[1].astype(np.int32))
-    return pa.record_batch({"query": queries["query"], "features": queries["features"], "floor": floors, "cells": cells})
+    return queries.select(["query", "features"]).append_column("floor", pa.array(floors)).append_column("cells", cells)
 
 
 def meet(plans: DataFrame, residents: DataFrame, rank: int, ranking: Ranking) -> DataFrame:

@@ -92,7 +92,7 @@ def unsupervised_probabilities(pairs: DataFrame) -> DataFrame:
             if (movement := np.abs(model.by_level - previous.by_level).max()) < _SETTLED:
                 break
         else:
-            warnings.warn(f"a weight still moved by {movement:.3g} in iteration {_MOST_ITERATIONS}", NotConvergedWarning)
+            warnings.warn(f"a weight still moved by {movement:.3g} in the last iteration", NotConvergedWarning)
     finally:
         patterns.unpersist()
     return _predict(pairs, [model]).select("pos", "matched", "probability", "predicted")
@@ -125,7 +125,7 @@ def _count_levels(rows: DataFrame, folds: int = 1, size: str = "1", match_share:
 
 def _predict(rows: DataFrame, models: list[_Weights]) -> DataFrame:
     """Add ``probability`` and ``predicted`` by the model of each row's fold."""
-    return rows.selectExpr("*", f"{_probability(models)} AS probability").selectExpr("*", "probability >= 0.5 AS predicted")
+    return rows.selectExpr("*", f"{_probability(models)} AS probability", "probability >= 0.5 AS predicted")
 
 
 def _probability(models: list[_Weights]) -> str:

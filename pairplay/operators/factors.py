@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pairplay import limits
-from pairplay.functions.expressions import named
+from pairplay.functions.expressions import named, uniform
 from pairplay.functions.matrices import to_matrix
 from pairplay.session import estimated_bytes, shuffle_partitions
 
@@ -60,7 +60,10 @@ class Factors:
     def sample(self, count: int, seed: int = 0) -> Factors:
         """At most ``count`` of the vectors, and never more than may be broadcast, drawn by a hash of their ids."""
         count, key = min(count, vectors_per_task(self.rank)), self.table.columns[0]
-        return Factors(self.table.orderBy(F.xxhash64(F.lit(seed), key), key).limit(count), count, self.rank)
+        luck = F.expr(uniform(seed, key))
+        # The filter passes a few more than are needed, and spares the sort all the others.
+        lucky = self.table.where(luck * self.count < 1.1 * count + 100)
+        return Factors(lucky.orderBy(luck, key).limit(count), count, self.rank)
 
     def gram(self) -> np.ndarray:
         """The rank by rank matrix of ``gram_cells``."""

@@ -71,7 +71,7 @@ class InvertedFile:
     def budget(self, queries: DataFrame, count: int, recall: float) -> int:
         """How many items a query must see to find the share ``recall`` of its ``count`` best, on average."""
         directed = queries.toDF("query", "features").where("exists(features, x -> x != 0)")
-        ids, vectors = Factors(directed, _SCOUTS, self._items.rank).sample(_SCOUTS, self._seed).for_broadcast()
+        ids, vectors = Factors.measure(directed).sample(_SCOUTS, self._seed).for_broadcast()
         scouts = queries.sparkSession.createDataFrame(pa.table({"query": ids, "features": matrices.to_lists(vectors)}))
         exact = VectorSearch(self._items.table).top(scouts, count)
         best = exact.join(self._residents, "item").select("query", "cell").toArrow()

@@ -42,7 +42,8 @@ def alias_audit(spark: SparkSession, source: str, *, play_table: str = STORED_PL
 def alias_candidates(spark: SparkSession, source: str, *, play_table: str = STORED_PLAYS) -> DataFrame:
     """Propose new aliases among ids whose names differ only in case, spacing or Unicode form."""
     data = MusicData(spark, source, play_table=play_table)
-    return duplicates.same_spelling(duplicates.spelled_artists(data.names(), data.alias_map(), data.uncorrected_plays()))
+    spelled = duplicates.spelled_artists(data.names(), data.alias_map(), data.uncorrected_plays())
+    return duplicates.same_spelling(spelled)
 
 
 def misspelled_artists(

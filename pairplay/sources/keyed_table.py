@@ -59,7 +59,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, combined by key, the whole table."""
-        self._publish(self.next_version(), rows, untouched={})
+        self._publish(self.next_version(), rows, untouched={}, files=None)
 
     def upsert(self, rows: DataFrame, *, version: int | None = None, files: DataFrame | None = None) -> None:
         """Insert new keys and combine the other rows with the stored ones.
@@ -84,9 +84,10 @@ class KeyedTable:
     def _files_holding(self, rows: DataFrame, paths: list[str]) -> set[str]:
         """The names of the files that have a key of the rows. Only their key columns are read."""
         keys = self._scan(paths, self.schema).selectExpr(*self._keys, "_metadata.file_name AS stored_in")
-        return {row.stored_in for row in keys.join(rows, self._keys, "left_semi").select("stored_in").distinct().collect()}
+        holding = keys.join(rows, self._keys, "left_semi").select("stored_in").distinct()
+        return {row.stored_in for row in holding.collect()}
 
-    def _publish(self, version: int, rows: DataFrame, untouched: dict[str, int], files: DataFrame | None = None) -> None:
+    def _publish(self, version: int, rows: DataFrame, untouched: dict[str, int], files: DataFrame | None) -> None:
         self._require_own_schema()
         target = self.folder / f"{version:010d}"
         with target.publishing() as draft:

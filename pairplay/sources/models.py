@@ -59,7 +59,7 @@ class Model:
     def verify(self) -> tuple[int, int]:
         """The numbers of users and artists. Raises ``ValueError`` unless every vector is ``rank`` finite numbers."""
         fits = f"id IS NOT NULL AND size(features) = {self.rank} AND forall(features, x -> abs(x) < double('inf'))"
-        counts = [f"count_if({condition})" for condition in ("side = 'user'", "side = 'artist'", f"({fits}) IS NOT TRUE")]
+        counts = ["count_if(side = 'user')", "count_if(side = 'artist')", f"count_if(({fits}) IS NOT TRUE)"]
         n_users, n_artists, n_misfits = self.vectors().selectExpr(*counts).first()
         if n_misfits:
             raise ValueError(f"{n_misfits} vectors do not fit a model of rank {self.rank}")

@@ -56,7 +56,8 @@ def write_text_files(lines: DataFrame, folder: Location) -> None:
             .option("maxRecordsPerFile", 0)
             .text(parts.path)
         )
-        files = lines.select("file_name").distinct().repartition(folder.spark.sparkContext.defaultParallelism, "file_name")
+        cores = folder.spark.sparkContext.defaultParallelism
+        files = lines.select("file_name").distinct().repartition(cores, "file_name")
         files = files.selectExpr("sha(file_name) AS file", f"{_safe_name('file_name')} AS name")
         files.mapInArrow(partial(_assemble_files, parts.uri(), draft.uri()), "name STRING").count()
         workshop.withdraw()
@@ -68,8 +69,8 @@ def _assemble_files(parts_uri: str, folder_uri: str, batches: Iterator[pa.Record
     for batch in batches:
         for file, name in zip(batch["file"].to_pylist(), batch["name"].to_pylist()):
             entries = system.get_file_info(FileSelector(f"{parts_folder}/file={file}"))
-            numbered = [(entry.base_name.split("-"), entry.path) for entry in entries]
-            parts = [path for _, path in sorted((int(words[1]), path) for words, path in numbered if words[0] == "part")]
+            entries = [entry for entry in entries if entry.base_name.startswith("part-")]
+            parts = [entry.path for entry in sorted(entries, key=lambda entry: int(entry.base_name.split("-")[1]))]
             if not parts:
                 # An earlier attempt of this task has renamed the only part already.
                 continue

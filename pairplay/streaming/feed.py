@@ -146,7 +146,7 @@ class Feed:
         identity = f"{archive.uri()}\t{archive.size()}\t{archive.modified()}\n"
         if (inbox / name).exists():
             if (inbox / name / "_source").read_text() != identity:
-                raise FileExistsError(f"{archive} has changed since {self.folder} took it in; deliver it under a new name")
+                raise FileExistsError(f"{archive} has changed since {self.folder} took it in")
             return inbox
 
         if self._is_text:

@@ -7,7 +7,7 @@ stored tables rather than in the stream's state.
 from pyspark.sql import DataFrame, SparkSession
 
 from pairplay.functions.expressions import named
-from pairplay.operators import aliases, listening
+from pairplay.operators import aliases
 from pairplay.operators.ingest import ALIASES, PLAYS
 from pairplay.operators.ranking import top_per_group
 from pairplay.operators.recommend import LIST_LENGTH
@@ -83,7 +83,7 @@ def stream_daily_artist_plays(
 
 def _summed_table(folder: Location, **key_types: str) -> KeyedTable:
     """A table that adds up ``plays`` and ``n_lines`` by the given keys."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in (key_types | {"plays": "BIGINT", "n_lines": "BIGINT"}).items())
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in key_types.items()), "plays BIGINT", "n_lines BIGINT"])
     sums = named(plays="sum(plays)", n_lines="sum(n_lines)")
     return KeyedTable(folder, schema, list(key_types), lambda rows: rows.groupBy(*key_types).agg(*sums))
 
@@ -101,7 +101,8 @@ def stream_alias_map(
     That is the one with the greatest ``pos``, and among text files the one in the file whose name sorts last.
     """
     feed = Feed(spark, source, ALIAS_LINES, output, poll_seconds, file_format)
-    table = KeyedTable(feed.folder / "alias_map", f"{aliases.MAP_SCHEMA}, text_file STRING", ["alias_id"], _last_aliases)
+    schema = f"{aliases.MAP_SCHEMA}, text_file STRING"
+    table = KeyedTable(feed.folder / "alias_map", schema, ["alias_id"], _last_aliases)
 
     def changes(lines: DataFrame) -> DataFrame:
         return ALIASES.parse(lines.selectExpr("*", TEXT_FILE), keep=["text_file", "pos"])

@@ -62,7 +62,9 @@ def test_beaten_items_are_counted_as_if_each_were_compared(search):
     queries, items, _, _ = search
     scores = queries @ items.T
     marks = [[(score - 1e-9, score + 1e-9) for score in own[: query % 9]] for query, own in enumerate(scores)]
-    expected = [sum((own < low).sum() + (own <= high).sum() for low, high in some) / 2 for own, some in zip(scores, marks)]
+    expected = [
+        sum((own < low).sum() + (own <= high).sum() for low, high in some) / 2 for own, some in zip(scores, marks)
+    ]
     kind = pa.list_(pa.struct({"low": pa.float64(), "high": pa.float64()}))
     assert matrices.count_beaten(queries, items, pa.array(marks, kind)).tolist() == expected
 

@@ -142,7 +142,8 @@ def test_a_check_on_the_training_table_uses_its_corrected_plays(spark, awkward,
     totals = {row[:2]: row[2] for row in defined_rows("prepare_training_table", awkward)}
     options = {"count": 40, "with_replacement": with_replacement, "report": str(tmp_path / "report")}
     report = modelling.spot_check_training_table(spark, awkward, **options)
-    draws = [json.loads(line) for part in tmp_path.glob("report/drawn/part-*") for line in part.read_text().splitlines()]
+    parts = tmp_path.glob("report/drawn/part-*")
+    draws = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     drawn = sorted({(draw["user"], draw["product"]) for draw in draws})
     assert len(draws) == 40 and (len(drawn) < 40) == with_replacement
     assert all(totals[draw["user"], draw["product"]] == draw["rating"] for draw in draws)

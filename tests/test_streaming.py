@@ -4,6 +4,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -138,7 +139,7 @@ def test_streamed_text_has_positions_that_never_repeat(spark, tmp_path):
         pairs = JOBS["stream_ingest_pairs"](spark, str(tmp_path / "in"), output=str(tmp_path / "out"))
     held = read_quarantine(Location(spark, tmp_path / "out/quarantine"))
     places = pairs.select("file_name", "pos").union(held.select("file_name", "pos")).collect()
-    assert sorted((name, pos % 2**40) for name, pos in places) == [(name, n) for name in sorted(names) for n in (2, 3, 4)]
+    assert sorted((name, pos % 2**40) for name, pos in places) == sorted(product(names, (2, 3, 4)))
     assert len({pos for _, pos in places}) == len(places) and len({pos >> 40 for _, pos in places}) == len(names)
 
 
