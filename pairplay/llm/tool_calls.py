@@ -5,10 +5,13 @@ A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may make ``tool_c
 ``tool_call_id`` names. An argument written ``{"$result": id}`` stands for the result of another call.
 """
 
+import json
 from collections.abc import Mapping
 from contextlib import suppress
-from functools import partial
+from functools import partial, reduce
 from graphlib import CycleError, TopologicalSorter
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -16,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pairplay import limits
 from pairplay.functions.expressions import named
 from pairplay.llm import json_values
 from pairplay.llm.batches import Batches, as_batch
 from pairplay.llm.json_values import Schema
-from pairplay.skew import skew_join, split_large_groups
+from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
 _REFERENCE = "$result"
@@ -29,77 +33,58 @@ _CALLS_TYPE = "array<struct<id: string, name: string, arguments: string>>"
 # Messages are in order of their turn, null last. The digest of a message's content settles a tie.
 _PLACE = "struct(turn IS NULL AS lacks_turn, turn, message)"
 
-_EXCHANGES = pa.schema(
+# All that bears on a message travels to its transcript as facts of this type, each with one of the last four set.
+_FACT_FIELDS = {
+    "position": "int",
+    "said": "struct<role: string, text: string, tool_call_id: string, stray: string>",
+    "call": "struct<id: string, name: string, arguments: string, problems: array<string>, is_first: boolean>",
+    "need": "struct<id: string, sibling: int, fault: string>",
+    "result": "struct<text: string>",
+}
+
+_TRANSCRIPTS = pa.schema(
     {
-        "conv_id": pa.int64(),
-        "turn": pa.int64(),
-        "message": pa.string(),
-        "messages": pa.list_(pa.string()),
-        "n_calls": pa.int64(),
-        "n_linked": pa.int64(),
+        **dict.fromkeys(("conv_id", "part"), pa.int64()),
+        "json": pa.string(),
+        **dict.fromkeys(("n_messages", "n_calls", "n_linked"), pa.int64()),
+        "valid": pa.bool_(),
         "problems": pa.list_(pa.string()),
     }
 )
 
 
-def exchanges(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """A row per message with the results of its calls, as the canonical JSON texts ``messages``.
+def transcripts(messages: DataFrame, tools: Mapping[str, Schema], turns_per_part: int = 1024) -> DataFrame:
+    """Each conversation as one canonical ``json`` object, with its counts and whether it is ``valid``.
 
-    Calls are put after those that they depend on, and otherwise stay in their order. Results follow in
-    the order of their calls, wherever they were logged. ``tools`` gives the JSON Schema of each tool's
-    arguments. Identical rows count once, and nothing else is dropped: whatever is wrong is named in
+    A message's calls are put after those that they depend on, and otherwise stay in their order. Their
+    results follow in the same order, wherever they were logged. ``tools`` gives the JSON Schema of each
+    tool's arguments. Identical rows count once, and nothing else is dropped: whatever is wrong is named in
     ``problems``. Of calls or results that share an id within a conversation, the first is the one linked.
 
-    A null text is JSON null, a null role or turn is a problem, and a null ``conv_id`` is a conversation
-    like any other. The two tool columns may be absent, and any others are ignored.
+    So that no row or task grows without bound, a conversation continues in a new ``part`` every
+    ``turns_per_part`` turn numbers, and a part with a vast number of tied turns takes several rows. A
+    call is never parted from its result.
+
+    A null text is JSON null. A null role or turn is a problem, and messages without a turn form the part
+    null. A null ``conv_id`` is a conversation like any other. The two tool columns may be absent, any
+    others are ignored, and an empty table gives no rows.
     """
     for schema in tools.values():
         json_values.check_schema(schema)
-    messages = stage(_distinct_messages(messages))
-    calls = messages.selectExpr("conv_id", "place", "posexplode(tool_calls) AS (position, call)")
-    calls = stage(calls.select("*", _link("call.id"), _inspect(tools, F.col("call")).alias("inspected")))
-    results = messages.where("role <=> 'tool'").select("*", _link("tool_call_id"))
-
-    # Both sides are reduced to a row per identifier first, so that no identifier can make the join large.
-    first_calls = calls.where("call.id IS NOT NULL").groupBy("link").agg(*named(caller="min(struct(place, position))"))
-    first_results = results.groupBy("link").agg(*named(answer="min(struct(place, text))"))
-    links = stage(first_calls.hint("shuffle_hash").join(first_results, "link", "left"))
-
-    own_calls = _calls_by_message(calls, links)
-    stray = "IF(answer_place IS NULL, 'orphan_result', 'duplicate_result') AS stray"
-    unlinked = skew_join(results, links.selectExpr("link", "answer.place AS answer_place"), "link", "left")
-    unlinked = unlinked.where("NOT answer_place <=> place").selectExpr(*messages.columns, stray)
-    shown = messages.where("NOT role <=> 'tool'").unionByName(unlinked, allowMissingColumns=True)
-    rows = shown.drop("place", "tool_calls").join(own_calls, "message", "left")
-    return rows.mapInArrow(_render, from_arrow_schema(_EXCHANGES))
-
-
-def transcripts(messages: DataFrame, tools: Mapping[str, Schema], turns_per_part: int = 1024) -> DataFrame:
-    """The ``exchanges`` of each conversation as one canonical ``json`` object, with their counts and ``problems``.
+    messages = _known_columns(messages)
+    section = {"section": F.struct("conv_id", F.floor(F.col("place.turn") / turns_per_part).alias("part"))}
+    sizes = messages.withColumns(section).groupBy(F.to_json("section").alias("key")).count()
+    crowded = stage(sizes.selectExpr("key", f"ceil(count / {limits.ROWS_PER_GROUP}) AS pieces").where("pieces > 1"))
 
-    So that no row or task grows without bound, a conversation continues in a new ``part`` every
-    ``turns_per_part`` turn numbers, and a part with a vast number of tied turns takes several rows. A
-    call is never parted from its result. Messages without a turn form the part null.
-    """
-    rows = exchanges(messages, tools).withColumn("section", F.floor(F.col("turn") / turns_per_part))
-    rows = stage(rows.withColumn("key", F.to_json(F.struct("conv_id", "section"))))
-    in_order = f"array_sort(collect_list(struct({_PLACE} AS place, messages, problems)))"
-    totals = named(items=in_order, n_calls="sum(n_calls)", n_linked="sum(n_linked)")
-    grouped = split_large_groups(rows, "key", "message").groupBy("conv_id", "section", "part").agg(*totals)
-    return grouped.selectExpr(
-        "conv_id",
-        "section AS part",
-        """'{"messages":[' || array_join(flatten(items.messages), ',') || ']}' AS json""",
-        "bigint(size(flatten(items.messages))) AS n_messages",
-        "n_calls",
-        "n_linked",
-        "size(flatten(items.problems)) = 0 AS valid",
-        "flatten(items.problems) AS problems",
-    )
+    facts = _facts(messages, tools).withColumns(section).withColumn("key", F.to_json("section"))
+    piece = F.pmod(F.xxhash64("place.message"), F.col("pieces"))
+    gathered = skew_join(facts, crowded, "key", "left").groupBy("section", piece)
+    gathered = gathered.agg(F.array_sort(F.collect_set(F.struct("place", *_FACT_FIELDS))).alias("facts"))
+    return gathered.select("section.*", "facts").mapInArrow(_render, from_arrow_schema(_TRANSCRIPTS))
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """The known columns, with the digest ``message`` and the ``place``. A result cannot make calls of its own."""
+def _known_columns(messages: DataFrame) -> DataFrame:
+    """The columns that matter, with each message's ``place``. A result cannot make calls of its own."""
     absent = {"tool_calls": F.lit(None).cast(_CALLS_TYPE), "tool_call_id": F.lit(None)}
     messages = messages.withColumns({name: null for name, null in absent.items() if name not in messages.columns})
     calls = "transform(tool_calls, call -> struct(call.id, call.name, call.arguments))"
@@ -111,25 +96,55 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         f"CAST(IF(role <=> 'tool', NULL, {calls}) AS {_CALLS_TYPE}) AS tool_calls",
         "string(tool_call_id)",
     )
-    return known.distinct().withColumn("message", F.md5(F.to_json(F.struct("*")))).withColumn("place", F.expr(_PLACE))
+    return known.withColumn("message", F.unhex(F.md5(F.to_json(F.struct("*"))))).withColumn("place", F.expr(_PLACE))
 
 
 def _link(call_id: str) -> Column:
     """The key of the joins: an identifier is only unique within its conversation."""
-    return F.to_json(F.struct("conv_id", F.col(call_id).alias("id"))).alias("link")
+    return F.to_json(F.array(F.col("conv_id").cast("string"), call_id)).alias("link")
 
 
-def _calls_by_message(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """``message``, its ``calls`` with their results, and its ``needs``: where the calls they depend on are."""
-    linked = """struct(position, call.id, call.name, inspected.arguments, inspected.problems,
-                       caller = struct(place, position) AS is_first, answer IS NOT NULL AS answered, answer.text)"""
-    own = skew_join(calls, links, "link", "left").groupBy("place.message").agg(*named(calls=f"collect_list({linked})"))
-
+def _facts(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Link calls, results and dependencies by their identifiers. A linked result takes the ``place`` of its call."""
+    calls = messages.selectExpr("conv_id", "place", "posexplode(tool_calls) AS (position, call)")
+    calls = stage(calls.select("*", _link("call.id"), _inspect(tools, F.col("call")).alias("inspected")))
+    results = messages.where("role <=> 'tool'").select("*", _link("tool_call_id"))
     needs = calls.selectExpr("conv_id", "place", "position", "explode(inspected.needs) AS id").select("*", _link("id"))
-    located = """struct(position, id, IF(caller.place = place, caller.position, NULL) AS sibling,
-                        CASE WHEN caller IS NULL THEN 'unknown' WHEN caller.place > place THEN 'later' END AS fault)"""
-    needs = skew_join(needs, links.select("link", "caller"), "link", "left")
-    return own.join(needs.groupBy("place.message").agg(*named(needs=f"collect_list({located})")), "message", "left")
+
+    # Both sides are reduced to a row per identifier first, so that no identifier can make the join large.
+    first_calls = calls.where("call.id IS NOT NULL").groupBy("link").agg(*named(caller="min(struct(place, position))"))
+    first_results = results.groupBy("link").agg(*named(answer="min(place)"))
+    links = stage(first_calls.hint("shuffle_hash").join(first_results, "link", "left"))
+
+    said = "struct(role, text, tool_call_id, {} AS stray)"
+    stray = said.format("IF(answer IS NULL, 'orphan_result', 'duplicate_result')")
+    is_first = "caller = struct(place, position)"
+    fault = "CASE WHEN caller IS NULL THEN 'unknown' WHEN caller.place > place THEN 'later' END"
+    kinds = [
+        _as_facts(messages.where("NOT role <=> 'tool'"), position="NULL", said=said.format("NULL")),
+        _as_facts(
+            skew_join(calls, links.drop("answer"), "link", "left"),
+            call=f"struct(call.id, call.name, inspected.arguments, inspected.problems, {is_first})",
+        ),
+        _as_facts(
+            skew_join(needs, links.drop("answer"), "link", "left"),
+            need=f"struct(id, IF(caller.place = place, caller.position, NULL), {fault})",
+        ),
+        _as_facts(
+            skew_join(results, links, "link", "left"),
+            place="IF(answer = place, caller.place, place)",
+            position="IF(answer = place, caller.position, NULL)",
+            result="IF(answer = place, struct(text), NULL)",
+            said=f"IF(answer = place, NULL, {stray})",
+        ),
+    ]
+    return reduce(DataFrame.union, kinds)
+
+
+def _as_facts(rows: DataFrame, place: str = "place", position: str = "position", **fields: str) -> DataFrame:
+    values = {"position": position, **fields}
+    typed = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _FACT_FIELDS.items()]
+    return rows.selectExpr("conv_id", f"{place} AS place", *typed)
 
 
 def _inspect(tools: Mapping[str, Schema], call: Column) -> Column:
@@ -151,7 +166,8 @@ def _inspect_call(tools: Mapping[str, Schema], call: dict) -> tuple[str, list[st
     except ValueError:
         return json_values.canonical(call["arguments"]), [*problems, "malformed_arguments"], []
     broken = json_values.violations(_without_references(arguments, needs), tools.get(call["name"], True))
-    return json_values.canonical(arguments), problems + [f"invalid_arguments {fault}" for fault in broken], sorted(needs)
+    problems += [f"invalid_arguments {fault}" for fault in broken]
+    return json_values.canonical(arguments), problems, sorted(needs)
 
 
 def _without_references(value: Any, needs: set[str]) -> Any:
@@ -166,29 +182,44 @@ def _without_references(value: Any, needs: set[str]) -> Any:
 
 def _render(batches: Batches) -> Batches:
     for batch in batches:
-        for part in pa.table(batch).to_batches(max_chunksize=1024):
-            yield as_batch([_render_exchange(row) for row in part.to_pylist()], _EXCHANGES)
-
-
-def _render_exchange(row: dict) -> tuple:
-    problems = [f"missing_{name}" for name in ("role", "turn") if row[name] is None]
-    message, results = {"role": row["role"], "content": row["text"]}, []
-    if row["stray"]:
-        message["tool_call_id"] = row["tool_call_id"]
-        problems.append(f"{row['tool_call_id'] or '?'}: {row['stray']}")
-
-    calls = _in_dependency_order(row["calls"] or [], row["needs"] or [])
-    for call in calls:
-        entry = {"id": call["id"], "name": call["name"], "arguments": json_values.parse(call["arguments"])}
+        for part in pa.table(batch).to_batches(max_chunksize=64):
+            yield as_batch([_render_transcript(**row) for row in part.to_pylist()], _TRANSCRIPTS)
+
+
+def _render_transcript(conv_id: int | None, part: int | None, facts: list[dict]) -> tuple:
+    messages, problems, n_calls, n_linked = [], [], 0, 0
+    for _, about_one in groupby(facts, itemgetter("place")):
+        message, *results = _render_exchange(list(about_one), problems)
+        messages += [message, *results]
+        n_calls, n_linked = n_calls + len(message.get("tool_calls", ())), n_linked + len(results)
+    text = json_values.canonical({"messages": messages})
+    return conv_id, part, text, len(messages), n_calls, n_linked, not problems, problems
+
+
+def _render_exchange(facts: list[dict], problems: list[str]) -> list[dict]:
+    """A message followed by the results of its calls. What is wrong with them is added to ``problems``."""
+    said, turn = facts[0]["said"], facts[0]["place"]["turn"]
+    problems += [f"missing_{name}" for name, value in (("role", said["role"]), ("turn", turn)) if value is None]
+    message, results = {"role": said["role"], "content": said["text"]}, []
+    if said["stray"]:
+        message["tool_call_id"] = said["tool_call_id"]
+        problems.append(f"{said['tool_call_id'] or '?'}: {said['stray']}")
+
+    def of_kind(kind: str) -> list[dict]:
+        return [{"position": fact["position"], **fact[kind]} for fact in facts if fact[kind]]
+
+    answers = {result["position"]: result["text"] for result in of_kind("result")}
+    for call in _in_dependency_order(of_kind("call"), of_kind("need")):
+        entry = {"id": call["id"], "name": call["name"], "arguments": json.loads(call["arguments"])}
         message.setdefault("tool_calls", []).append(entry)
-        if call["is_first"] and call["answered"]:
-            results.append({"role": "tool", "tool_call_id": call["id"], "name": call["name"], "content": call["text"]})
+        if call["position"] in answers:
+            content = answers[call["position"]]
+            results.append({"role": "tool", "tool_call_id": call["id"], "name": call["name"], "content": content})
         else:
             faults = {None: "missing_call_id", False: "duplicate_call_id", True: "missing_result"}
             call["problems"].append(faults[call["is_first"]])
         problems += [f"{call['id'] or '?'}: {problem}" for problem in sorted(call["problems"])]
-    texts = [json_values.canonical(item) for item in (message, *results)]
-    return row["conv_id"], row["turn"], row["message"], texts, len(calls), len(results), problems
+    return [message, *results]
 
 
 def _in_dependency_order(calls: list[dict], needs: list[dict]) -> list[dict]:
