@@ -56,7 +56,7 @@ def update_match_clusters(
     delivery = NewFiles(source, PAIRS, table)
     if delivery:
         set_malformed_aside(delivery.together(), strict=strict, quarantine=folder / "quarantine")
-        delivery.load(lambda pairs: clusters.changed_members(table.read(), pairs))
+        delivery.load(partial(clusters.changed_members, table.read()) if table.versions() else clusters.match_clusters)
     return table.read()
 
 

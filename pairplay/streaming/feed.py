@@ -3,15 +3,14 @@
 import hashlib
 import math
 import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from pairplay.operators.ingest import LineFormat
-from pairplay.session import run_together
+from pairplay.session import changed_settings, run_together
 from pairplay.sources.keyed_table import KeyedTable
 from pairplay.sources.lines import ORIGIN, TextFiles
 from pairplay.sources.location import Location
@@ -102,7 +101,8 @@ class Feed:
         if result.names("[^_.]*") and not checkpoint.exists():
             raise FileExistsError(f"{result} exists without a checkpoint that tells which input it holds")
         trigger = {"processingTime": f"{self._poll_seconds} seconds"} if self._poll_seconds else {"availableNow": True}
-        with _changed_settings(self._spark, settings or {}):
+        # A query copies the session's settings when it starts, so they need to hold no longer than that.
+        with changed_settings(self._spark, settings or {}):
             query = writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -160,19 +160,3 @@ class Feed:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
             (draft / "_source").write_text(identity)
         return inbox
-
-
-@contextmanager
-def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold no longer than that."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
