@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from pairplay.llm.batches import offsets_of, spans
+from pairplay.llm.batches import offsets_of, runs, spans
 from pairplay.llm.words import Words, bare_words
 
 # Words are hashed to the terms from 1 up to this. Term 0 fills up short passages and has no weight.
 TERMS = 1 << 19
 
 _PASSAGES_AT_ONCE = 8192
+_ENTRIES_AT_ONCE = 1024
 
 
 class Sparse(NamedTuple):
@@ -32,18 +33,15 @@ class Sparse(NamedTuple):
         return Sparse(self.columns[order], self.rows[order], self.values[order], width)
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix: the first entry of all rows at once, then the second, and so on."""
+        """The product with a dense matrix. Rows that have equally many entries are multiplied as one stack."""
         counts = np.bincount(self.rows, minlength=self.height)
-        fullest_first = np.argsort(-counts)
-        starts = offsets_of(counts)[fullest_first]
-        sums = np.zeros((self.height, dense.shape[1]), np.float32)
-        for step, active in enumerate((self.height - np.cumsum(np.bincount(counts))[:-1]).tolist()):
-            entries = starts[:active] + step
-            terms = dense.take(self.columns[entries], axis=0)
-            terms *= self.values[entries, None]
-            sums[:active] += terms
-        product = np.empty_like(sums)
-        product[fullest_first] = sums
+        starts, by_count = offsets_of(counts), np.argsort(counts)
+        product = np.empty((self.height, dense.shape[1]), np.float32)
+        for first, last in runs(counts[by_count]):
+            count = counts[by_count[first]]
+            for rows in np.array_split(by_count[first:last], 1 + (last - first) * count // _ENTRIES_AT_ONCE):
+                entries = starts[rows, None] + np.arange(count)
+                product[rows] = (self.values[entries][:, None] @ dense.take(self.columns[entries], axis=0))[:, 0]
         return product
 
 
