@@ -7,11 +7,20 @@ the last return the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 
 from pairplay.llm import decontamination, language, mixing, near_duplicates, queries, tables
+from pairplay.session import changed_settings
 from pairplay.sources.scratch import output_location, short_lived_stages
 
+# By default Spark hands Python up to 64 MB of text at once, and both sides hold several copies of that.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of no recognisable language, and label the others with the one they are written in."""
+    """Drop the documents of no recognisable language, and label the others with the one they are written in.
+
+    As the first stage it also bounds the session's Arrow batches, for itself and those that follow. ``run``
+    undoes that when it has finished.
+    """
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return language.keep_identified(docs, language.fit(docs))
 
 
@@ -52,7 +61,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     docs = tables.read(spark, sf_dir, tables.DOCUMENTS)
     *selections, (_, write) = STAGES
-    for _, select in selections:
-        with short_lived_stages(spark):
-            docs = output_location(spark, None).publish_parquet(select(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, output)
+    with changed_settings(spark, {_BATCH_SETTING: _BATCH_BYTES}):
+        for _, select in selections:
+            with short_lived_stages(spark):
+                docs = output_location(spark, None).publish_parquet(select(spark, docs, sf_dir))
+        return write(spark, docs, sf_dir, output)
