@@ -39,6 +39,9 @@ _TAG_SHIFT = 8 * _LONGEST_CHUNK
 _MOST_CHUNKS = 128
 _SYMBOL_MULTIPLIER = np.uint32(0x9E3779B1)
 
+# A group is crowded if it has this share of the members that a block may hold.
+_CROWDED_SHARE = 1 / 128
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -93,7 +96,7 @@ def components(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
     buckets = _without_loners(shared_buckets(distinct, settings), texts, settings)
     close = linked_records(hamming_links(buckets, distinct, settings)).toDF("id", "group", "size")
-    close = stage(close.join(distinct, "id").select("group", "id", "n_bytes"))
+    close = _without_loners(stage(close.join(distinct, "id").select("group", "id", "n_bytes")), texts, settings)
     confirmed = connect(close, _texts_of(close, texts), partial(_match_texts, settings))
 
     groups = linked_records(confirmed.union(stage(copies))).selectExpr("record_id AS doc_id", "cluster_id")
@@ -162,29 +165,32 @@ def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
     return stage(texts.toDF("id", "text").join(broadcast_if_few(ids.select("id"), ids.count()), "id", "left_semi"))
 
 
-def _without_loners(buckets: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """Take those documents out of the crowded buckets that cannot have a link there.
+def _without_loners(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Take those documents out of the crowded groups that cannot have a link there.
 
-    Pages of one template crowd buckets without being copies, and would all have to be compared. But one
-    that has too many shingles which no other member of a crowded bucket has is similar to none of them.
+    Pages of one template crowd together without being copies, and would all have to be compared. But a
+    shingle that no other member of a crowded group has counts against every one of its owner's pairs.
+    Finding those shingles takes a pass over the texts, which is spared while every group fits one block.
     """
-    crowded = stage(buckets.groupBy("group").count().where(F.col("count") > linking.BLOCK_MEMBERS))
-    if crowded.isEmpty():
-        return buckets
-    members = stage(skew_join(buckets, crowded, "group", "left_semi"))
-    own_texts = _texts_of(stage(members.select("id").distinct()), texts)
-    sets = own_texts.select("id", sketch("text", 1, settings.shingle_words).alias("shingles"))
-    loners = (
-        sets.selectExpr("id", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(*named(n_owners="count(*)", id="min(id)", size="min(size)"))
-        .where("n_owners = 1")
-        .groupBy("id", "size")
-        .count()
-        .where(f"100 * (size - count) < {settings.percent} * size")
-        .join(own_texts.groupBy("id").count().where("count = 1"), "id", "left_semi")
+    crowded = stage(members.groupBy("group").count().where(F.col("count") > linking.BLOCK_MEMBERS * _CROWDED_SHARE))
+    if crowded.where(F.col("count") > linking.BLOCK_MEMBERS).isEmpty():
+        return members
+    in_crowd = stage(skew_join(members, crowded, "group", "left_semi"))
+    own_texts = _texts_of(stage(in_crowd.select("id").distinct()), texts)
+    sets = stage(own_texts.select("id", sketch("text", 1, settings.shingle_words).alias("shingles")))
+    owners = sets.selectExpr("id", "explode(shingles) AS shingle").groupBy("shingle")
+    unshared = owners.agg(*named(n="count(*)", id="min(id)")).where("n = 1").groupBy("id").count()
+    profiles = (
+        sets.groupBy("id")
+        .agg(*named(size="min(size(shingles))", n_texts="count(*)"))
+        .join(unshared, "id", "left")
+        .selectExpr("id", "size", "IF(n_texts = 1, coalesce(count, 0), 0) AS n_own")
     )
-    return stage(skew_join(buckets, crowded, "group", "left_anti").unionByName(members.join(loners, "id", "left_anti")))
+    profiled = stage(in_crowd.join(profiles, "id"))
+    smallest = stage(profiled.groupBy("group").agg(*named(smallest="min(size)")))
+    may_link = f"100 * (size - n_own) >= {settings.percent} * greatest(size, n_own + smallest)"
+    hopeful = skew_join(profiled, smallest, "group").where(may_link).select(members.columns)
+    return stage(skew_join(members, crowded, "group", "left_anti").union(hopeful))
 
 
 def _routes(settings: Settings) -> dict[int, list[int]]:
@@ -242,15 +248,29 @@ def _match_texts(settings: Settings, batch: pa.RecordBatch) -> Matches:
     signatures = np.concatenate([_signatures(part, settings) for part in parts])
     sets = [shingles for part in parts for shingles in part]
     sizes = np.array([len(shingles) for shingles in sets])
+    shared = _count_shared(sets)
+
+    def suffices(common: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+        return (100 * common >= settings.percent * (sizes[row] + sizes[others] - common)) & (common > 0)
 
     def matches(row: int, others: np.ndarray) -> np.ndarray:
-        similar = _within_radius(signatures, settings.radius, row, others) & (sizes[others] * sizes[row] > 0)
-        near = others[similar]
-        if len(near):
+        similar = suffices(np.minimum(shared[row], shared[others]), row, others)
+        if similar.any():
+            similar[similar] = _within_radius(signatures, settings.radius, row, others[similar])
+        if len(near := others[similar]):
             own, theirs = sets[row], np.concatenate([sets[other] for other in near.tolist()])
             is_common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
             common = np.add.reduceat(is_common, offsets_of(sizes[near])[:-1], dtype=np.int64)
-            similar[similar] = 100 * common >= settings.percent * (sizes[row] + sizes[near] - common)
+            similar[similar] = suffices(common, row, near)
         return similar
 
     return matches
+
+
+def _count_shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many of each set's shingles occur in another of the sets. No intersection can be larger."""
+    everything = np.concatenate(sets)
+    order = np.argsort(everything)
+    repeats, is_shared = np.flatnonzero(np.diff(everything[order]) == 0), np.zeros(len(everything), bool)
+    is_shared[order[repeats]] = is_shared[order[repeats + 1]] = True
+    return np.diff(offsets_of(is_shared)[offsets_of([len(shingles) for shingles in sets])])
