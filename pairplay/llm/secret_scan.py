@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -49,8 +49,12 @@ class Model:
 def common_words(docs: DataFrame, count: int = 20_000) -> list[str]:
     """A dictionary for ``fit``: the most frequent words of 4 to 12 letters from a to z in all texts."""
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{4,12}+\b"), 0)).alias("word"))
-    counts = words.groupBy(F.lower("word").alias("word")).count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(count).collect()]
+    counts = stage(words.groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n")))
+    # Without the least frequency that matters, every partition would send its own most frequent words.
+    commoner = F.sum("count").over(Window.orderBy(F.desc("n"))) - F.col("count")
+    needed = counts.groupBy("n").count().withColumn("commoner", commoner).where(F.col("commoner") < count)
+    frequent = counts.where(F.col("n") >= F.lit(needed.agg(F.min("n")).first()[0]))
+    return [row.word for row in frequent.orderBy(F.desc("n"), "word").limit(count).collect()]
 
 
 def candidates(docs: DataFrame, path: str | Column = "path") -> DataFrame:
@@ -104,7 +108,8 @@ def redact(docs: DataFrame, verdicts: DataFrame, marker: str = "[SECRET]") -> Da
     between = """zip_with(array_prepend(places.stop, 0), array_append(places.start, length(doc.text)),
                           (begin, end) -> substring(doc.text, begin + 1, end - begin))"""
     text = F.coalesce(F.array_join(F.expr(between), marker), F.col("doc.text"))
-    return join_findings(docs, secrets, "left").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    redacted = F.col("doc").withField("text", text).alias("doc")
+    return join_findings(docs, secrets, "left").select(redacted).select("doc.*")
 
 
 def _find(batches: Batches) -> Batches:
@@ -112,7 +117,8 @@ def _find(batches: Batches) -> Batches:
         rows = []
         for doc_id, text_hash, text, path in zip(*batch.to_pydict().values(), strict=True):
             for start, stop, rule in find_candidates(text):
-                before, after = text[max(start - _CONTEXT_CHARACTERS, 0) : start], text[stop : stop + _CONTEXT_CHARACTERS]
+                before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
+                after = text[stop : stop + _CONTEXT_CHARACTERS]
                 rows.append((doc_id, text_hash, start, stop - start, rule, text[start:stop], before, after, path))
         yield as_batch(rows, _CANDIDATES)
 
