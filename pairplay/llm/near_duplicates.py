@@ -47,8 +47,8 @@ _CROWDED_SHARE = 1 / 128
 class Settings:
     """Documents are linked if at least ``percent`` of all their shingles are common to both.
 
-    With the default signature, a pair at exactly 80% lies beyond the radius once in 10,000 times, and a
-    pair at 85% once in 50 million. Settings that would lose over 1% at ``percent`` are refused: a lower
+    With the default signature, a pair at exactly 80% lies beyond the radius once in 9,000 times, and a
+    pair at 85% once in 35 million. Settings that would lose over 1% at ``percent`` are refused: a lower
     ``percent`` needs shorter chunks or more errors in each.
     """
 
