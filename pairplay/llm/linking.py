@@ -28,6 +28,8 @@ BLOCK_MEMBERS = 4096
 # About this many members of a divided group are shown to all of its blocks, and so tie them together.
 _ANCHORS = 8
 
+_ROWS_AT_ONCE = 512
+
 
 def connect(members: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
     """Links ``id1, id2`` that connect exactly what all matching pairs within groups would connect.
@@ -94,9 +96,9 @@ def _link_tiles(placed: DataFrame, contents: DataFrame, matcher: Matcher) -> Dat
 
 
 def _whole_tiles(batches: Batches) -> Batches:
-    """Cut sorted batches anew, so that no tile is divided between two."""
+    """Cut sorted batches anew, into short ones between which no tile is divided."""
     unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (part for whole in batches for part in pa.table(whole).to_batches(_ROWS_AT_ONCE)):
         tiles = batch["tile"].to_numpy()
         last_start = int(np.searchsorted(tiles, tiles[-1]))
         if last_start or (unfinished and unfinished[0]["tile"][0].as_py() != tiles[-1]):
