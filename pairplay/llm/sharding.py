@@ -54,7 +54,8 @@ def assign(rows: DataFrame, max_bytes: int, key: str = "doc_id") -> DataFrame:
 
     No shard has more than ``max_bytes`` by ``row_bytes``, except that a larger row gets one to itself. A
     null key is a key like any other. Repeated rows all stay; if they fill more than a shard, no bit can
-    part them, and they are dealt to numbered overflow shards. The result does not depend on row order.
+    part them, and they are dealt to numbered overflow shards. The result does not depend on row order,
+    and an empty table has no shards.
     """
     addressed = _address(rows, key)
     pages = list(_build_directory(stage(addressed.drop("row")), max_bytes))

@@ -13,6 +13,7 @@ import corpus_pipeline
 from pairplay.llm import queries, tables
 from pairplay.sources.scratch import stage
 from tests.checks import rows_of
+from tests.llm.corpus import CLASHING_NAMES, keeps_clashing_columns, with_clashing_columns
 from tests.stops import lose_executors
 
 
@@ -28,17 +29,17 @@ def test_every_stage_takes_effect(spark, tiny, tmp_path):
     # Made-up additions: two without a language, an exact and a near copy, and one that gives an item away.
     planted = {9000: None, 9001: "12 34 !!", 9002: longest, 9003: f"{longest} End.", 9004: f"{item} {longest[:300]}"}
     added = pd.DataFrame({"doc_id": planted.keys(), "text": planted.values(), "n_chars": 0})
-    folder = folder_with(tiny, tmp_path, pd.concat([docs, added], ignore_index=True))
+    folder = folder_with(tiny, tmp_path, pd.concat([docs, added, docs.head(5)], ignore_index=True))
 
-    kept, left = tables.read(spark, folder, tables.DOCUMENTS), []
+    kept, left = with_clashing_columns(tables.read(spark, folder, tables.DOCUMENTS)), []
     for _, function in corpus_pipeline.STAGES[:-1]:
         kept = stage(function(spark, kept, folder))
         lose_executors(spark)
-        assert kept.columns == list(docs.columns)
+        assert kept.columns == [*docs.columns, *CLASHING_NAMES] and keeps_clashing_columns(kept)
         left.append(Counter(row.doc_id for row in kept.collect()))
     assert [sorted(planted.keys() & ids.keys()) for ids in left] == [[9002, 9003, 9004], [9004], [], []]
     assert len(left[0]) >= 0.98 * len(docs) and len(left[2]) >= 0.8 * len(docs)
-    assert left[3].keys() < left[2].keys() and max(left[3].values()) == 2
+    assert left[3].keys() < left[2].keys() and [max(ids.values()) for ids in left] == [2, 1, 1, 2]
 
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)))
     expected, start = [], 0
