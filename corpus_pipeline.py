@@ -2,6 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the data folder. All but
 the last return the columns of ``documents``.
+
+Every stage reads whole texts, turns an empty table into an empty one, and passes further columns on
+whatever they are called, except that mixing drops one called ``epoch``. A null or empty text goes in the
+first stage; later ones would take it for a text without words. Repeated rows go in the second, which of
+equal texts keeps the smallest id, and keeps all rows without an id. A null source counts as web text, and
+a null language as one more language.
 """
 
 from pyspark.sql import DataFrame, SparkSession
