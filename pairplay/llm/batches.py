@@ -18,6 +18,7 @@ _ROW_BYTES = 64
 
 _PIECE_SCHEMA = "piece INT, values BINARY"
 _PIECE_VALUES = 4096
+_PIECES_PER_BATCH = 32
 _PARTITIONS_PER_LANE = 1024
 
 
@@ -67,7 +68,7 @@ def sum_over_partitions(
     def cut(batches: Batches) -> Batches:
         first = next(batches, None)
         if first is not None:
-            values = partial_sum(chain([first], batches)).astype(np.float64).ravel()
+            values = partial_sum(chain([first], batches)).astype(np.float64, copy=False).ravel()
             cuts = range(_PIECE_VALUES, len(values), _PIECE_VALUES)
             yield from _piece_batches(dict(enumerate(np.split(values, cuts))))
 
@@ -88,6 +89,8 @@ def _add_pieces(batches: Batches) -> Batches:
 
 
 def _piece_batches(pieces: dict[int, np.ndarray]) -> Batches:
-    if pieces:
-        numbers = pa.array(list(pieces), pa.int32())
-        yield pa.record_batch({"piece": numbers, "values": [values.tobytes() for values in pieces.values()]})
+    numbers = list(pieces)
+    for first in range(0, len(numbers), _PIECES_PER_BATCH):
+        some = numbers[first : first + _PIECES_PER_BATCH]
+        values = [pieces[number].tobytes() for number in some]
+        yield pa.record_batch({"piece": pa.array(some, pa.int32()), "values": values})

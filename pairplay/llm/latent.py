@@ -1,12 +1,12 @@
 """A latent semantic space of TF-IDF passages, fitted to a whole corpus by randomised SVD."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from pairplay.llm.batches import Batches, sum_over_partitions, text_slices
+from pairplay.llm.batches import Batches, offsets_of, sum_over_partitions, text_slices
 from pairplay.llm.passages import TERMS, Sparse, cut_passages
 
 _OVERSAMPLING = 16
@@ -23,6 +23,22 @@ class Statistics(NamedTuple):
     typical_norm: float
 
 
+class Queries(NamedTuple):
+    """Queries that share a space: their ``unit_rows``, and the numbering of the terms from ``choose_columns``."""
+
+    rows: Sparse
+    columns: np.ndarray
+
+    def probe_shape(self, rank: int) -> tuple[int, int]:
+        n_columns = int(self.columns.max()) + 1
+        return n_columns, min(rank + _OVERSAMPLING, n_columns)
+
+    def space_bytes(self, rank: int) -> int:
+        """The most that tasks are sent to fit or search the space: the numbering, and a vector per column and query."""
+        n_columns, n_probes = self.probe_shape(rank)
+        return self.columns.nbytes + 4 * n_probes * (n_columns + self.rows.height)
+
+
 def corpus_statistics(texts: DataFrame, width: int) -> Statistics:
     """Count in how many passages of all texts each term occurs."""
 
@@ -67,30 +83,32 @@ def unit_rows(weights: Sparse, columns: np.ndarray) -> Sparse:
 
 def randomised_svd(
     texts: DataFrame,
-    queries: Sparse,
+    blocks: Sequence[Queries],
     statistics: Statistics,
-    columns: np.ndarray,
     *,
     width: int,
     rank: int,
     power_iterations: int = 0,
     seed: int = 0,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The leading singular values and right singular vectors of all passages of the texts, and the queries.
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each block, the leading singular values and right singular vectors of its queries and all the passages.
 
     The unit rows of the queries together weigh as much as those of the corpus, so that they are not lost
     in it however large it is. With A for all rows, tasks add up ``A'A P`` for a random matrix P, and the
     factors follow from that sum alone (Halko, Martinsson and Tropp, 2011, section 5.4). This reads the
-    corpus once, and once more for each power iteration.
+    corpus once for all blocks together, and once more for each power iteration.
     """
-    n_columns = int(columns.max()) + 1
-    shape = (n_columns, min(rank + _OVERSAMPLING, n_columns))
-    image = np.random.default_rng(seed).standard_normal(shape)
+    images = [np.random.default_rng(seed).standard_normal(block.probe_shape(rank)) for block in blocks]
     for _ in range(1 + power_iterations):
-        probes = np.ascontiguousarray(np.linalg.qr(image).Q, np.float32)
-        image = _corpus_image(texts, statistics.idf, columns, probes, width) / max(statistics.n_passages, 1)
-        image += _image(queries, probes) / queries.height
+        probes = [np.ascontiguousarray(np.linalg.qr(image).Q, np.float32) for image in images]
+        images = _corpus_images(texts, statistics.idf, [block.columns for block in blocks], probes, width)
+        for image, block, own_probes in zip(images, blocks, probes, strict=True):
+            image /= max(statistics.n_passages, 1)
+            image += _image(block.rows, own_probes) / block.rows.height
+    return [_factors(own_probes, image, rank) for own_probes, image in zip(probes, images, strict=True)]
 
+
+def _factors(probes: np.ndarray, image: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     core = probes.T @ image
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     solid = values > 1e-5 * values[-1]
@@ -98,19 +116,30 @@ def randomised_svd(
     return singular_values[:rank], np.ascontiguousarray(basis[:, :rank], np.float32)
 
 
-def _corpus_image(texts: DataFrame, idf: np.ndarray, columns: np.ndarray, probes: np.ndarray, width: int) -> np.ndarray:
+def _corpus_images(
+    texts: DataFrame, idf: np.ndarray, columns: list[np.ndarray], probes: list[np.ndarray], width: int
+) -> list[np.ndarray]:
     shared = texts.sparkSession.sparkContext.broadcast((idf, columns, probes))
+    n_values = sum(own_probes.size for own_probes in probes)
 
     def multiply(batches: Batches) -> np.ndarray:
         idf, columns, probes = shared.value
-        total = np.zeros(probes.shape)
+        totals = np.zeros(n_values)
         for counts in _term_counts(batches, width):
-            total += _image(unit_rows(tf_idf(counts, idf), columns), probes)
-        return total
+            weights = tf_idf(counts, idf)
+            for total, own_columns, own_probes in zip(_shaped_like(totals, probes), columns, probes, strict=True):
+                total += _image(unit_rows(weights, own_columns), own_probes)
+        return totals
 
-    image = sum_over_partitions(texts.select("text"), multiply, probes.shape)
+    totals = sum_over_partitions(texts.select("text"), multiply, (n_values,))
     shared.unpersist()
-    return image
+    return _shaped_like(totals, probes)
+
+
+def _shaped_like(values: np.ndarray, matrices: list[np.ndarray]) -> list[np.ndarray]:
+    """Views of consecutive stretches of the values, in the shapes of the matrices."""
+    stretches = np.split(values, offsets_of([matrix.size for matrix in matrices])[1:-1])
+    return [stretch.reshape(matrix.shape) for stretch, matrix in zip(stretches, matrices, strict=True)]
 
 
 def _image(rows: Sparse, probes: np.ndarray) -> np.ndarray:
