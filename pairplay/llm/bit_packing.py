@@ -48,6 +48,11 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     return octets.ravel()[:count]
 
 
+def stored_bits(counts: np.ndarray, bits: int) -> np.ndarray:
+    """The bits that documents with these numbers of tokens take in a file, their entries in its index included."""
+    return counts * bits + 8 * _DOCUMENT.itemsize
+
+
 def write_token_file(
     stream: pa.NativeFile, parts: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], bits: int, block_ids: int
 ) -> tuple[int, int]:

@@ -6,7 +6,8 @@ A folder holds the files, in the format of ``bit_packing``, and the table ``mani
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairplay.llm.batches import Batches, runs, text_slices
-from pairplay.llm.bit_packing import TokenFile, write_token_file
+from pairplay.llm.batches import Batches, offsets_of, runs, text_slices
+from pairplay.llm.bit_packing import TokenFile, stored_bits, write_token_file
 from pairplay.llm.encoding import TextEncoder, WordEncoder
 from pairplay.session import shuffle_partitions
 from pairplay.sources import task_files
@@ -25,6 +26,9 @@ _WRITTEN_SCHEMA = "file STRING, n_docs BIGINT, n_tokens BIGINT"
 _MANIFEST_SCHEMA = f"{_WRITTEN_SCHEMA}, start BIGINT"
 _TOKENS_PER_BATCH = 1 << 20
 
+# Consecutive documents: their ids, all their token ids in a row, and how many of those each has.
+_Part = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 def write_tokens(
     docs: DataFrame,
@@ -33,14 +37,16 @@ def write_tokens(
     *,
     end_id: int,
     by_word: bool = False,
-    n_files: int | None = None,
+    n_ranges: int | None = None,
+    file_bytes: int = 256 << 20,
     block_ids: int = 1 << 16,
 ) -> DataFrame:
     """Encode every whole ``text``, append ``end_id``, store the ids in order of ``doc_id``, and return the manifest.
 
     An id takes as many bits as the greatest one of the vocabulary needs. ``by_word`` is much faster and
     suits tokenizers that drop white space; others are refused. The rows are shuffled once, into at most
-    ``n_files`` ranges of ids, by default the session's shuffle partitions.
+    ``n_ranges`` ranges of ids, by default the session's shuffle partitions. A range goes on in a new file
+    about every ``file_bytes``, between two documents, which bounds the index that writers and readers hold.
 
     A null text is empty and gives the end id alone. Every row is written: null ids first, and rows that
     share an id in an order fixed by their texts. An empty table gives a manifest without files. The
@@ -50,27 +56,30 @@ def write_tokens(
     encoder_type = WordEncoder if by_word else TextEncoder
     if not 0 <= end_id < 1 << 32:
         raise ValueError("the end id must be an unsigned 32-bit integer")
+    if file_bytes < 1:
+        raise ValueError("a file must be allowed at least one byte")
     bits = max(encoder_type(tokenizer_json).greatest_id(), end_id, 1).bit_length()
     shared = spark.sparkContext.broadcast({"definition": tokenizer_json})
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    rows = rows.repartitionByRange(n_files or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    rows = rows.repartitionByRange(n_ranges or shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     with target.publishing() as draft:
         draft.make_folder()
         folder = draft.uri()
 
-        def write_file(batches: Batches) -> Batches:
-            parts = _encode(batches, shared, encoder_type, end_id)
-            if first := next(parts, None):
-                name = f"tokens-{TaskContext.get().partitionId():08d}.bin"
+        def write_range(batches: Batches) -> Batches:
+            numbered = _number_by_file(_encode(batches, shared, encoder_type, end_id), bits, file_bytes)
+            for number, parts in groupby(numbered, itemgetter(0)):
+                name = f"tokens-{TaskContext.get().partitionId():08d}-{number:012d}.bin"
                 with task_files.creating(folder, name) as stream:
-                    n_docs, n_tokens = write_token_file(stream, chain([first], parts), bits, block_ids)
+                    n_docs, n_tokens = write_token_file(stream, map(itemgetter(1), parts), bits, block_ids)
                 yield pa.record_batch({"file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
         # The running sum sees one row per file.
         start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-        rows.mapInArrow(write_file, _WRITTEN_SCHEMA).withColumn("start", start).write.parquet((draft / "manifest").path)
+        written = rows.mapInArrow(write_range, _WRITTEN_SCHEMA)
+        written.withColumn("start", start).write.parquet((draft / "manifest").path)
     shared.unpersist()
     return manifest(target)
 
@@ -97,9 +106,7 @@ def read_range(folder: Location, start: int, stop: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _encode(
-    batches: Batches, shared: Broadcast, encoder_type: type[TextEncoder], end_id: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _encode(batches: Batches, shared: Broadcast, encoder_type: type[TextEncoder], end_id: int) -> Iterator[_Part]:
     # A worker keeps a broadcast value from task to task, and with it the words that the encoder has learned.
     kept = shared.value
     for batch in text_slices(batches):
@@ -109,6 +116,16 @@ def _encode(
         yield batch["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
 
+def _number_by_file(parts: Iterator[_Part], bits: int, file_bytes: int) -> Iterator[tuple[int, _Part]]:
+    """Cut the parts where files end. Only the documents decide where, so a repeated task writes the same files."""
+    before = 0
+    for doc_ids, ids, counts in parts:
+        edges, places = offsets_of(counts), before + offsets_of(stored_bits(counts, bits))
+        numbers, before = places[:-1] // (8 * file_bytes), places[-1]
+        for first, last in runs(numbers):
+            yield int(numbers[first]), (doc_ids[first:last], ids[edges[first] : edges[last]], counts[first:last])
+
+
 def _read_files(folder_uri: str, batches: Batches) -> Batches:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with task_files.opened(f"{folder_uri}/{entry['file']}") as file:

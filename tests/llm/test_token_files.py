@@ -84,7 +84,7 @@ def test_the_files_give_back_every_document_in_order(spark, tmp_path, name, end_
     tokenizer, folder = Tokenizer.from_str(definition(name)), Location(spark, tmp_path / "token files")
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
     docs = with_clashing_columns(documents(spark, texts[::-1], ids[::-1]))
-    token_files.write_tokens(docs, folder, definition(name), end_id=end_id, by_word=by_word, n_files=4, block_ids=1000)
+    token_files.write_tokens(docs, folder, definition(name), end_id=end_id, by_word=by_word, n_ranges=4, block_ids=1000)
     lose_executors(spark)
 
     stored, stream = token_files.read_documents(folder).orderBy("start").collect(), sum(expected, [])
@@ -96,6 +96,25 @@ def test_the_files_give_back_every_document_in_order(spark, tmp_path, name, end_
     assert len(sizes) == 4 and sum(sizes) == pytest.approx(len(stream) * bits / 8, rel=0.01)
 
 
+def test_a_large_range_goes_on_in_further_files_that_do_not_depend_on_batches(spark, tmp_path, configure):
+    texts = [*(" ".join(prose(seed, seed % 20)) for seed in range(200)), *[None] * 300, " ".join(prose(0, 3000)), "end"]
+    tokenizer, written = Tokenizer.from_str(definition()), []
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    for rows_per_batch in ("7", "1000"):
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+        folder = Location(spark, tmp_path / rows_per_batch)
+        token_files.write_tokens(documents(spark, texts), folder, definition(), end_id=2, n_ranges=1, file_bytes=1000)
+        written.append({file.name: file.read_bytes() for file in tmp_path.glob(f"{rows_per_batch}/tokens-*.bin")})
+    assert written[0] == written[1]
+    *ordinary, with_long_text = sorted(map(len, written[0].values()))
+    assert len(ordinary) > 10 and max(ordinary) < 1300 < with_long_text
+
+    stored, stream = token_files.read_documents(folder).orderBy("doc_id").collect(), sum(expected, [])
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in stored] == expected
+    assert [stream[row.start : row.start + row.n_tokens] for row in stored] == expected
+    assert token_files.read_range(folder, 0, len(stream)).tolist() == stream
+
+
 def test_an_empty_table_gives_no_files_and_a_folder_is_never_replaced(spark, tmp_path):
     folder = Location(spark, tmp_path / "tokens")
     assert token_files.write_tokens(documents(spark, []), folder, definition(), end_id=2).collect() == []
