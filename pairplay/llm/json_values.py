@@ -32,6 +32,8 @@ _BOUNDS = {
 _COMBINATIONS = {"allOf": all, "anyOf": any, "oneOf": lambda results: sum(results) == 1}
 _STRUCTURE = {"type", "enum", "const", "pattern", "items", "properties", "required", "additionalProperties"}
 _ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "format"}
+_DEFINITIONS = ("$defs", "definitions")
+_KEYWORDS = {"$ref", *_DEFINITIONS, *_STRUCTURE, *_BOUNDS, *_COMBINATIONS, *_ANNOTATIONS}
 
 _DEEPEST_NESTING = 100
 
@@ -64,37 +66,70 @@ def children(value: Any) -> list:
     return list(value.values()) if isinstance(value, dict) else value if isinstance(value, list) else []
 
 
-def check_schema(schema: Schema) -> None:
-    """Raise ``ValueError`` for a schema that asks for something which ``violations`` would not check."""
+def check_schema(schema: Schema, root: Schema | None = None) -> None:
+    """Raise ``ValueError`` for a schema that asks for something which ``violations`` would not check.
+
+    A ``$ref`` may name the whole schema, its ``root``, or one of that one's definitions. It may lead back
+    to itself through a member or an item, as for a tree, but not for the very same value.
+    """
     if isinstance(schema, bool):
         return
-    unknown = {*schema} - {*_STRUCTURE, *_BOUNDS, *_COMBINATIONS, *_ANNOTATIONS} | {*_type_names(schema)} - {*_TYPES}
-    if unknown:
+    root = root or schema
+    if unknown := {*schema} - _KEYWORDS | {*_type_names(schema)} - {*_TYPES}:
         raise ValueError(f"unsupported in a schema: {', '.join(sorted(unknown))}")
+    _check_references(schema, root, ())
     inner = [schema.get(keyword, True) for keyword in ("items", "additionalProperties")]
-    options = [option for keyword in _COMBINATIONS for option in schema.get(keyword, [])]
-    for part in (*inner, *options, *schema.get("properties", {}).values()):
-        check_schema(part)
+    named = [part for keyword in ("properties", *_DEFINITIONS) for part in schema.get(keyword, {}).values()]
+    for part in (*inner, *_options(schema), *named):
+        check_schema(part, root)
 
 
-def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
+def violations(value: Any, schema: Schema, path: str = "$", root: Schema | None = None) -> Iterator[str]:
     """Each place where the value breaks the schema, with the keyword that it breaks. ``...`` satisfies any schema."""
     if schema is False:
         yield f"{path} unexpected"
     if isinstance(schema, bool) or value is ...:
         return
-    yield from (f"{path} {keyword}" for keyword in schema if not _satisfies(value, keyword, schema))
+    root = root or schema
+    yield from (f"{path} {keyword}" for keyword in schema if not _satisfies(value, keyword, schema, root))
+    if "$ref" in schema:
+        yield from violations(value, _referenced(schema["$ref"], root), path, root)
     if isinstance(value, list):
         for position, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{position}]")
+            yield from violations(item, schema.get("items", True), f"{path}[{position}]", root)
     if isinstance(value, dict):
         yield from (f"{path}.{name} required" for name in schema.get("required", []) if name not in value)
         for name in sorted(value):
             own_schema = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], own_schema, f"{path}.{name}")
+            yield from violations(value[name], own_schema, f"{path}.{name}", root)
+
+
+def _referenced(reference: str, root: Mapping[str, Any]) -> Schema:
+    match reference.split("/"):
+        case ["#"]:
+            return root
+        case ["#", section, name] if section in _DEFINITIONS and name in root.get(section, {}):
+            return root[section][name]
+    raise ValueError(f"unsupported in a schema: $ref to {reference}")
+
+
+def _check_references(schema: Schema, root: Mapping[str, Any], followed: tuple[str, ...]) -> None:
+    """Follow the references that apply to one and the same value, and refuse those that never end."""
+    if isinstance(schema, bool):
+        return
+    if (reference := schema.get("$ref")) is not None:
+        if reference in followed:
+            raise ValueError(f"the $ref to {reference} leads back to itself")
+        _check_references(_referenced(reference, root), root, (*followed, reference))
+    for option in _options(schema):
+        _check_references(option, root, followed)
+
+
+def _options(schema: Mapping[str, Any]) -> list[Schema]:
+    return [option for keyword in _COMBINATIONS for option in schema.get(keyword, [])]
 
 
-def _satisfies(value: Any, keyword: str, schema: Mapping[str, Any]) -> bool:
+def _satisfies(value: Any, keyword: str, schema: Mapping[str, Any], root: Mapping[str, Any]) -> bool:
     demand = schema[keyword]
     if keyword == "type":
         return any(type(value) in _TYPES[name] for name in _type_names(schema))
@@ -107,7 +142,7 @@ def _satisfies(value: Any, keyword: str, schema: Mapping[str, Any]) -> bool:
         kind, holds = _BOUNDS[keyword]
         return type(value) not in _TYPES[kind] or holds(value if kind == "number" else len(value), demand)
     if keyword in _COMBINATIONS:
-        return _COMBINATIONS[keyword](not any(violations(value, option)) for option in demand)
+        return _COMBINATIONS[keyword](not any(violations(value, option, root=root)) for option in demand)
     return True
 
 

@@ -166,7 +166,10 @@ def _inspect_call(tools: Mapping[str, Schema], call: dict) -> tuple[str, list[st
     except ValueError:
         return json_values.canonical(call["arguments"]), [*problems, "malformed_arguments"], []
     broken = json_values.violations(_without_references(arguments, needs), tools.get(call["name"], True))
-    problems += [f"invalid_arguments {fault}" for fault in broken]
+    try:
+        problems += [f"invalid_arguments {fault}" for fault in broken]
+    except RecursionError:
+        problems.append("arguments_too_deep")
     return json_values.canonical(arguments), problems, sorted(needs)
 
 

@@ -14,6 +14,7 @@ from tests.llm.corpus import with_clashing_columns
 SCHEMA = """conv_id BIGINT, turn BIGINT, role STRING, text STRING,
             tool_calls ARRAY<STRUCT<id: STRING, name: STRING, arguments: STRING>>, tool_call_id STRING"""
 TOOLS = {"add": {"type": "object", "properties": {"x": {"type": "integer"}}, "required": ["x"]}}
+NESTED_LISTS = {"anyOf": [{"type": "integer"}, {"type": "array", "items": {"$ref": "#"}}]}
 
 
 def calling(conv_id, turn, *calls):
@@ -112,6 +113,9 @@ def test_plain_chats_very_long_texts_null_calls_and_empty_tables_are_fine(spark)
         ({"items": {"const": 0}, "minItems": 1}, [[0, 0], [...]], [[], [0, 1]]),
         ({"properties": {"a": {}}, "additionalProperties": False}, [{"a": 1}], [{"b": 1}]),
         ({"oneOf": [{"type": "number"}, {"type": "integer"}]}, [1.5], [1, "a"]),
+        ({"items": {"$ref": "#/$defs/n"}, "$defs": {"n": {"type": "integer"}}}, [[1], [...]], [[1, "a"]]),
+        ({"$ref": "#/definitions/n", "maximum": 3, "definitions": {"n": {"minimum": 1}}}, [1, 3], [0, 4]),
+        (NESTED_LISTS, [1, [], [1, [[2], 3]]], ["a", [1, [[None]]]]),
     ],
 )
 def test_values_are_validated_against_schemas(schema, good, bad):
@@ -125,6 +129,32 @@ def test_a_schema_that_would_go_unchecked_is_refused():
         json_values.check_schema({"properties": {"a": {"multipleOf": 2}}})
 
 
+@pytest.mark.parametrize(
+    "schema",
+    [
+        {"items": {"$ref": "#/$defs/absent"}},
+        {"$ref": "other.json#/$defs/a", "$defs": {"a": {}}},
+        {"$ref": "#"},
+        {"$defs": {"a": {"anyOf": [{"$ref": "#/$defs/b"}]}, "b": {"$ref": "#/$defs/a"}}},
+    ],
+)
+def test_a_reference_that_leads_nowhere_or_never_ends_is_refused(schema):
+    with pytest.raises(ValueError, match="ref to"):
+        json_values.check_schema(schema)
+
+
+def test_calls_are_validated_against_schemas_that_refer_to_themselves(spark):
+    roundabout = NESTED_LISTS
+    for _ in range(10):
+        roundabout = {"allOf": [roundabout]}
+    deep = "[" * 99 + "]" * 99
+    calls = [("a", "plain", deep), ("a", "plain", "[[true]]"), ("a", "roundabout", deep)]
+    rows = [row for number, made in enumerate(calls) for row in (calling(number, 0, made), result(number, 1, "a"))]
+    found = tool_calls.transcripts(small_table(spark, rows, SCHEMA), {"plain": NESTED_LISTS, "roundabout": roundabout})
+    expected = {0: [], 1: ["a: invalid_arguments $ anyOf"], 2: ["a: arguments_too_deep"]}
+    assert {row.conv_id: row.problems for row in found.collect()} == expected
+
+
 @pytest.mark.parametrize("text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200, "[" * 99_999])
 def test_json_without_a_canonical_form_is_malformed(text):
     with pytest.raises(ValueError):
