@@ -59,6 +59,13 @@ class Passages(NamedTuple):
         first, last = self.words.offsets[text : text + 2]
         return self.words.hashes[max(start - margin, first) : min(start + self.lengths[passage] + margin, last)]
 
+    def stretches(self, some: slice, margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``words_of`` consecutive passages: the hashes that they span, and where each starts and stops in them."""
+        texts, offsets = self.texts[some], self.words.offsets
+        starts = np.maximum(self.starts[some] - margin, offsets[texts])
+        stops = np.minimum(self.starts[some] + self.lengths[some] + margin, offsets[texts + 1])
+        return self.words.hashes[starts[0] : stops[-1]], starts - starts[0], stops - starts[0]
+
     def term_counts(self) -> Sparse:
         """How often each term occurs in each passage."""
         width, first = int(self.lengths.max()), self.starts[0]
