@@ -8,6 +8,7 @@ texts, which is the Nyström approximation (Williams and Seeger, 2001).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TEXTS_PER_PRODUCT = 16
 _CHARACTERS_AT_ONCE = 1 << 15
 
+# A text with far more distinct n-grams than the landmarks is unlike all of them, whatever its language.
+_GRAMS_PER_WINDOW = 1 << 13
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -84,6 +88,7 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged by the whole ``text`` and nothing else.
 
+    A long text is judged in windows that cover all of it, by the mean of their outputs weighted by length.
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the model knows no language.
     A tie goes to the language that sorts first. Every row stays, and columns of these two names are replaced.
     """
@@ -93,11 +98,17 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE")
     def predict(texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        for rows, present in _presence_matrices(texts, longest_gram) if len(names) > 1 else ():
+        totals, lengths = np.zeros((len(texts), len(names) - 1)), np.zeros(len(texts))
+        windows = _windows(texts, longest_gram)
+        while len(names) > 1 and (some := list(islice(windows, _TEXTS_PER_PRODUCT))):
+            rows, sizes, present = map(np.array, zip(*some, strict=True))
             sums = present.astype(np.float32) @ shared.value.T
-            outputs = sums[:, :-1] / np.sqrt(sums[:, -1:])
-            best[rows], scores[rows] = outputs.argmax(axis=1), outputs.max(axis=1)
+            np.add.at(totals, rows, sums[:, :-1] / np.sqrt(sums[:, -1:]) * sizes[:, None])
+            np.add.at(lengths, rows, sizes)
+        best, scores = np.full(len(texts), -1), np.zeros(len(texts))
+        if len(judged := np.flatnonzero(lengths)):
+            outputs = totals[judged] / lengths[judged, None]
+            best[judged], scores[judged] = outputs.argmax(axis=1), outputs.max(axis=1)
         columns = [pa.array(names[best], pa.string()), pa.array(scores.clip(0, 1).round(4))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
@@ -120,9 +131,8 @@ def _draw_sample(labelled: DataFrame, counts: dict[str, int], settings: Settings
     @F.arrow_udf("binary")
     def gram_bits(texts: pa.Array) -> pa.Array:
         packed = [None] * len(texts)
-        for rows, present in _presence_matrices(texts, settings.longest_gram):
-            for row, bits in zip(rows, np.packbits(present, axis=1), strict=True):
-                packed[row] = bits.tobytes()
+        for row, _, present in _windows(texts, settings.longest_gram, full_at=np.inf):
+            packed[row] = np.packbits(present).tobytes()
         return pa.array(packed, pa.binary())
 
     return (
@@ -171,23 +181,29 @@ def _bit_rows(packed: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(packed), np.uint64).reshape(len(packed), -1)
 
 
-def _presence_matrices(texts: pa.Array, longest_gram: int) -> Iterator[tuple[list[int], np.ndarray]]:
-    """For a few of the texts that have a letter at a time: their positions, and which n-grams each contains."""
-    for first in range(0, len(texts), _TEXTS_PER_PRODUCT):
-        some = enumerate(texts.slice(first, _TEXTS_PER_PRODUCT).to_pylist(), first)
-        readable = {row: text for row, text in some if text and any(map(str.isalpha, text))}
-        present = np.zeros((len(readable), _FEATURES), bool)
-        for marks, text in zip(present, readable.values(), strict=True):
-            _mark_grams(marks, f" {text.lower()} ", longest_gram)
-        if readable:
-            yield list(readable), present
-
-
-def _mark_grams(marks: np.ndarray, text: str, longest_gram: int) -> None:
-    for start in range(0, len(text), _CHARACTERS_AT_ONCE):
-        piece = text[start : start + _CHARACTERS_AT_ONCE + longest_gram - 1]
-        codes = np.frombuffer(piece.encode("utf-32-le"), "<u4").astype(np.uint64)
-        hashes = np.full(len(codes) + 1, _MULTIPLIER)
-        for shift in range(longest_gram):
-            hashes = (hashes[:-1] + codes[shift:]) * _MULTIPLIER
-            marks[(hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)] = True
+def _windows(
+    texts: pa.Array, longest_gram: int, full_at: float = _GRAMS_PER_WINDOW
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Cover the texts that have a letter: for each window its text's position, its length and which n-grams it has.
+
+    A window grows by whole pieces until it has ``full_at`` distinct n-grams. A short last piece stays with it.
+    """
+    for row, value in enumerate(texts):
+        if not (text := value.as_py()) or not any(map(str.isalpha, text)):
+            continue
+        text, first, marks = f" {text.lower()} ", 0, np.zeros(_FEATURES, bool)
+        for start in range(0, len(text), _CHARACTERS_AT_ONCE):
+            stop = start + _CHARACTERS_AT_ONCE
+            _mark_grams(marks, text[start : stop + longest_gram - 1], longest_gram)
+            if len(text) - stop >= _CHARACTERS_AT_ONCE and np.count_nonzero(marks) >= full_at:
+                yield row, stop - first, marks
+                first, marks = stop, np.zeros(_FEATURES, bool)
+        yield row, len(text) - first, marks
+
+
+def _mark_grams(marks: np.ndarray, piece: str, longest_gram: int) -> None:
+    codes = np.frombuffer(piece.encode("utf-32-le"), "<u4").astype(np.uint64)
+    hashes = np.full(len(codes) + 1, _MULTIPLIER)
+    for shift in range(longest_gram):
+        hashes = (hashes[:-1] + codes[shift:]) * _MULTIPLIER
+        marks[(hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)] = True

@@ -1,5 +1,7 @@
 """Languages are told apart on texts that were held out, and the model is the textbook one."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +67,17 @@ def test_the_end_of_a_very_long_text_counts(spark, docs, model):
     assert language.identify(documents(spark, ["the " * 500_000 + german]), model).first().lang_pred == "de"
 
 
+def test_a_text_is_not_rejected_for_its_length(spark, docs, model):
+    english = [row.text for row in docs.where("lang = 'en' AND n_chars > 1000").orderBy("doc_id").collect()]
+    # Made-up identifiers keep bringing new n-grams, as the names and numbers of a long book do.
+    draw = random.Random(0)
+    parts = [f"{text[:1000]} {draw.randbytes(12).hex()}" for text in draw.choices(english, k=5000)]
+    rows = documents(spark, [" ".join(parts[:30]), " ".join(parts)])
+    short, long = language.identify(rows, model).select("doc_id", "score").orderBy("doc_id").collect()
+    assert long.score == pytest.approx(short.score, abs=0.15)
+    assert sorted(rows_of(language.keep_identified(rows, model).select("doc_id", "lang"))) == [(0, "en"), (1, "en")]
+
+
 def test_rejected_documents_go_and_the_others_get_their_language(spark, docs, model):
     french = docs.where("lang = 'fr' AND n_chars > 3000").first().text
     rows = with_clashing_columns(documents(spark, [french, "12 34", None, "это другой язык", "語言"]))
