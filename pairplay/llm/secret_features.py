@@ -14,9 +14,15 @@ import ahocorasick
 _RULES = {
     "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/][A-Za-z0-9+/=\s]{15,})"),
     "url_password": re.compile(r"://[^\s:/@]*:([^\s/@]{4,})@"),
-    "assignment": re.compile(r"""[:=](?!//)[ \t]*["']?([^\s"',;]{8,})"""),
 }
 
+# After the name of a credential any value is a candidate, and after another name one of 8 characters or more.
+_OPERATOR = re.compile(r"[:=]={0,2}>?(?![=>]|//)[ \t]*")
+_NAME_BACKWARDS = re.compile(r"""[ \t]*[\]"']*([\w.-]*)""")
+_QUOTED_VALUE = re.compile(r"""(["']{3}|["'`])((?:\\.|[^\\\n])*?)\1""")
+_BARE_VALUE = re.compile(r"""["']?([^\s"',;]+)""")
+_LONG_VALUE = re.compile(_OPERATOR.pattern + r"""["']?([^\s"',;]{8,})""")
+
 # Any run of 16 of these characters is a candidate too. With all of them turned into x, a plain search finds it.
 _TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_.-"
 _TO_X = bytes(ord("x" if chr(code) in _TOKEN_CHARACTERS else " ") for code in range(256))
@@ -24,8 +30,9 @@ _SHORTEST_TOKEN = 16
 _LONG_RUN = re.compile(b"x" * _SHORTEST_TOKEN + b"+")
 
 # Words that announce a credential, a harmless identifier, and a placeholder.
+_CREDENTIAL = re.compile("token|secret|pass|pwd|key|auth|bearer|credential")
 _CUES = (
-    re.compile("token|secret|pass|pwd|key|auth|bearer|credential"),
+    _CREDENTIAL,
     re.compile(r"commit|sha|md5|hash|checksum|digest|etag|uuid|revision|version|\bid\b"),
     re.compile("example|sample|dummy|fake|your|changeme|placeholder|redacted|xxxx"),
 )
@@ -61,12 +68,30 @@ def _spans(text: str) -> Iterator[tuple[int, int, str]]:
     for rule, pattern in _RULES.items():
         for match in pattern.finditer(text):
             yield match.start(1), match.start(1) + len(match[1].rstrip()), rule
+    for start, stop in _assigned_values(text):
+        yield start, stop, "assignment"
     for run in _LONG_RUN.finditer(text.encode("ascii", "replace").translate(_TO_X)):
         token = text[run.start() : run.end()].rstrip(".")
         if len(token) >= _SHORTEST_TOKEN:
             yield run.start(), run.start() + len(token), "long_token"
 
 
+def _assigned_values(text: str) -> list[tuple[int, int]]:
+    """The quoted values of credentials, the long values of any name, and the bare values of credentials."""
+    backwards, quoted, bare = text[::-1], [], []
+    for operator in _OPERATOR.finditer(text):
+        name = _NAME_BACKWARDS.match(backwards, len(text) - operator.start())[1][::-1]
+        if not _CREDENTIAL.search(name.lower()):
+            continue
+        is_within_value = bare and operator.end() < bare[-1][1]
+        if value := _QUOTED_VALUE.match(text, operator.end()):
+            if value[2]:
+                quoted.append(value.span(2))
+        elif not is_within_value and (value := _BARE_VALUE.match(text, operator.end())):
+            bare.append(value.span(1))
+    return [*quoted, *(value.span(1) for value in _LONG_VALUE.finditer(text)), *bare]
+
+
 class Describer:
     """Turns a finding into a fixed number of features, with the help of a dictionary of lower-case words."""
 

@@ -55,6 +55,11 @@ def test_the_forest_is_right_about_findings_that_it_never_saw(spark, model):
         (f"語 {KEY}. Fifteen_letters.", [(KEY, "long_token")]),
         (f"-----BEGIN RSA PRIVATE KEY-----\n{KEY}\n{KEY}==\n-----END", [(f"{KEY}\n{KEY}==", "private_key")]),
         ("nothing to see: a = b", []),
+        ("password=k9#Tz2q; DB_PWD := 7", [("k9#Tz2q", "assignment"), ("7", "assignment")]),
+        ('{"passphrase": "my old cat, he is; fat"}', [("my old cat, he is; fat", "assignment")]),
+        ("'password' => 'k9#Tz2q!Lm4x', 'user' => 'me'", [("k9#Tz2q!Lm4x", "assignment")]),
+        (r'env["SECRET"] = "beginning \" and end"', [(r"beginning \" and end", "assignment")]),
+        ('password = "", title = "a b", pwd = "open', [("open", "assignment")]),
     ],
 )
 def test_candidates_are_found_once_and_where_they_are(text, expected):
