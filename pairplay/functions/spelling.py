@@ -42,3 +42,29 @@ def typo_patterns(spellings: pa.Array) -> pa.Array:
     inserted = up_to_wildcard + (running[stops] - running[:-1]) * _BASE
     patterns = np.delete(np.column_stack([inserted, replaced]).ravel(), 2 * bounds[1:] - 1)
     return pa.ListArray.from_arrays((2 * bounds - np.arange(len(bounds))).astype(np.int32), patterns.view(np.int64))
+
+
+def intact_halves(spelling: str) -> str:
+    """A Spark SQL array of four keys, one for each ``quarter`` of the spelling's typo patterns.
+
+    The wildcard leaves one half of a pattern intact, so spellings that share a pattern also share its key.
+    The quarters have the wildcard in place of a character, in the left or the right half, and likewise beside one.
+    """
+    keys = []
+    for size in (f"length({spelling})", f"(length({spelling}) + 1)"):
+        keys.append(f"xxhash64({size}, 'right', right({spelling}, int({size} - {size} DIV 2)))")
+        keys.append(f"xxhash64({size}, 'left', left({spelling}, int({size} DIV 2)))")
+    return f"array({', '.join(keys)})"
+
+
+def quarter_patterns(spellings: pa.Array, quarters: pa.Array) -> pa.Array:
+    """For each spelling, those of its ``typo_patterns`` that belong to the given one of its ``intact_halves``."""
+    patterns = typo_patterns(spellings)
+    is_beside, is_on_right = np.divmod(quarters.to_numpy(), 2)
+    size = patterns.value_lengths().to_numpy() // 2 + is_beside
+    counts = np.where(is_on_right, size - size // 2, size // 2)
+    bounds = np.r_[0, np.cumsum(counts)]
+    # A spelling's patterns run from left to right, with the wildcard beside a character and in its place by turns.
+    firsts = patterns.offsets.to_numpy()[:-1] + 2 * is_on_right * (size // 2) + 1 - is_beside
+    chosen = np.repeat(firsts - 2 * bounds[:-1], counts) + 2 * np.arange(bounds[-1])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), patterns.values.take(chosen))

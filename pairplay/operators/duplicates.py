@@ -1,20 +1,33 @@
 """Artist ids that seem to stand for the same artist, and which of them should become the alias of which.
 
-Similar names meet under a shared key. Each key's most played id is found by a partial aggregation and
-joined back, so the names under one key are never gathered or compared two by two.
+Similar names meet under a shared key, and each is offered only that key's most played id. So names are never
+compared two by two, and the names under a crowded key are never gathered in one task.
 """
 
+import math
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairplay import limits
 from pairplay.functions.expressions import named
-from pairplay.functions.spelling import plain_spellings, typo_patterns
+from pairplay.functions.spelling import intact_halves, plain_spellings, quarter_patterns
+from pairplay.operators.factors import deal_groups
+from pairplay.session import small_table
 from pairplay.skew import skew_join
 from pairplay.sources.scratch import stage
 
 # Puts the most played artist first, and of equally played ones the smaller id.
 _STANDING = "struct(-plays AS rank, artist_id)"
 
+_OFFER_SCHEMA = "artist_id BIGINT, leader STRUCT<rank: BIGINT, artist_id: BIGINT>"
+
+_NAMES_AT_ONCE = 2_000
+
 
 def spelled_artists(names: DataFrame, alias_map: DataFrame, plays: DataFrame) -> DataFrame:
     """A stored table of the named ids with their ``plays``, plain ``spelling`` and, if any, ``canonical_id``."""
@@ -50,18 +63,8 @@ def one_typo_apart(artists: DataFrame, short_length: int) -> DataFrame:
     and plays strictly rise along suggestions, so adopting them all makes no cycle. ``is_short`` warns
     of a spelling under ``short_length``, which is one typo away from many others by chance.
     """
-    patterns = artists.select(
-        "artist_id",
-        "plays",
-        F.expr("coalesce(canonical_id, artist_id) = artist_id AS is_right"),
-        F.explode(F.arrow_udf(typo_patterns, "array<bigint>")("spelling")).alias("pattern"),
-    )
-    # Nearly all patterns belong to a single name, and counting is the cheapest way to be rid of those.
-    shared = stage(patterns.groupBy("pattern").count().where("count > 1").select("pattern"))
-    members = stage(skew_join(patterns, shared, "pattern", "left_semi"))
-    leaders = members.where("is_right").groupBy("pattern").agg(*named(leader=f"min({_STANDING})"))
     suggestions = (
-        skew_join(members, leaders, "pattern")
+        _offers(artists)
         .groupBy("artist_id")
         .agg(*named(suggested_id="min(leader).artist_id"))
         .where("suggested_id != artist_id")
@@ -76,3 +79,65 @@ def one_typo_apart(artists: DataFrame, short_length: int) -> DataFrame:
         .withColumn("is_short", F.expr(f"least(length(spelling), length(right_spelling)) < {int(short_length)}"))
         .select("artist_id", "name", "plays", *targets.columns[:3], "canonical_id", "is_short")
     )
+
+
+def _offers(artists: DataFrame) -> DataFrame:
+    """``artist_id, leader``: of each typo pattern of an id, at least the most played right id if it is played more.
+
+    A name has two patterns per character, too many to shuffle. Instead the name travels, once under each of its
+    four intact halves, and its patterns are made in the bucket where it meets all names that can share them.
+    Only under halves that would fill half a bucket, of which there are at most two per bucket, do the patterns
+    travel. The sample that shows those decides where rows go, never what is returned.
+    """
+    halves = artists.selectExpr(
+        "bigint(artist_id) AS artist_id",
+        "plays",
+        "coalesce(canonical_id, artist_id) = artist_id AS is_right",
+        "spelling",
+        f"posexplode({intact_halves('spelling')}) AS (quarter, half)",
+    ).where("artist_id IS NOT NULL")
+    n_patterns = artists.selectExpr("coalesce(sum(2 * length(spelling) + 1), 0)").first()[0]
+    cores = artists.sparkSession.sparkContext.defaultParallelism
+    count = max(1, math.ceil(n_patterns / limits.ROWS_PER_TASK), min(cores, n_patterns // limits.ROWS_PER_GROUP))
+
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        numbered = rows.selectExpr("* EXCEPT (half)", f"pmod(half, {count}) AS bucket")
+        return deal_groups(numbered, "bucket", count).applyInArrow(_offers_in_bucket, _OFFER_SCHEMA)
+
+    # A half stands for about half as many patterns as its name has characters.
+    loads = halves.sample(limits.SKEW_SAMPLE_FRACTION, seed=0).groupBy("half").agg(*named(load="sum(length(spelling))"))
+    heavy = loads.where(f"load > {limits.ROWS_PER_TASK * limits.SKEW_SAMPLE_FRACTION}").select("half")
+    if count == 1 or not (found := heavy.collect()):
+        return in_buckets(halves)
+    crowded = F.broadcast(small_table(artists.sparkSession, found, "half BIGINT"))
+    ordinary = in_buckets(halves.join(crowded, "half", "left_anti"))
+    return ordinary.union(_offers_by_pattern(halves.join(crowded, "half", "left_semi")))
+
+
+def _offers_in_bucket(names: pa.Table) -> pa.Table:
+    batches = names.to_batches(_NAMES_AT_ONCE)
+    patterns = pa.chunked_array([quarter_patterns(batch["spelling"], batch["quarter"]) for batch in batches])
+    owners = np.repeat(np.arange(len(names)), pc.list_value_length(patterns).to_numpy())
+    groups, different = pd.factorize(pc.list_flatten(patterns).to_numpy())
+    ids, plays, is_right = (names[column].to_numpy() for column in ("artist_id", "plays", "is_right"))
+
+    best_first = np.lexsort((ids, -plays, ~is_right))
+    best_places = np.full(len(different), len(names))
+    np.minimum.at(best_places, groups, np.argsort(best_first)[owners])
+    leaders = best_first[best_places[groups]]
+    is_better = is_right[leaders] & (plays[leaders] > plays[owners])
+    owners, leaders = owners[is_better], leaders[is_better]
+    standings = pa.StructArray.from_arrays([-plays[leaders], ids[leaders]], ["rank", "artist_id"])
+    return pa.table({"artist_id": ids[owners], "leader": standings})
+
+
+def _offers_by_pattern(halves: DataFrame) -> DataFrame:
+    """Each pattern's leader is found by a partial aggregation and joined back, which suits groups of any size."""
+    pattern = F.explode(F.arrow_udf(quarter_patterns, "array<bigint>")("spelling", "quarter"))
+    members = stage(halves.select("artist_id", "plays", "is_right", pattern.alias("pattern")))
+    leaders = (
+        members.groupBy("pattern")
+        .agg(*named(leader=f"min({_STANDING}) FILTER (WHERE is_right)", n_members="count(*)"))
+        .where("n_members > 1 AND leader IS NOT NULL")
+    )
+    return skew_join(members, leaders, "pattern").select("artist_id", "leader")

@@ -75,6 +75,7 @@ def at_scale(monkeypatch, configure):
         "VECTORS_PER_CELL": 8,
         "SKEW_SAMPLE_FRACTION": 1.0,
         "ROWS_PER_GROUP": 4,
+        "ROWS_PER_TASK": 100,
         "LINKS_PER_TASK": 3,
         "SWEPT_BYTES": 0,
     }

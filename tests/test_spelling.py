@@ -1,17 +1,19 @@
 """Finding names that are one typo apart. All names are made up."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pairplay import limits
 from pairplay.functions.spelling import typo_patterns
-from pairplay.operators import aliases
+from pairplay.operators import aliases, duplicates
 from pairplay.plans.music.artists import misspelled_artists, resolve_aliases
 from tests.checks import assert_same_rows, defined_rows
 from tests.datasets import numbered, write_folder
+from tests.traffic import measured
 
 
 def within_one_typo(one: str, other: str) -> bool:
@@ -74,3 +76,31 @@ def test_adopting_all_suggestions_makes_no_new_cycle(spark, small):
     adopted = aliases.resolve(entered.selectExpr("*", "0 AS pos").union(suggested.selectExpr("*", "1")))
     before, after = (set(aliases.closure(entries).where("is_cyclic").collect()) for entries in (entered, adopted))
     assert after <= before
+
+
+def test_a_name_is_shuffled_a_few_times_however_long_it_is(spark):
+    artists = spark.range(2000).selectExpr(
+        "id AS artist_id", "md5(string(id DIV 2)) || id % 2 AS name", "id AS plays", "bigint(NULL) AS canonical_id"
+    )
+    with measured(spark) as traffic:
+        found = duplicates.one_typo_apart(artists.selectExpr("*", "name AS spelling"), short_length=6).collect()
+    assert sorted((row.artist_id, row.suggested_id) for row in found) == [(i, i + 1) for i in range(0, 2000, 2)]
+    assert 0 < traffic.shuffled_rows < 10 * 2000
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_a_typo_is_found_at_every_place_of_a_name(spark, tmp_path, monkeypatch, crowded):
+    monkeypatch.setattr(limits, "ROWS_PER_TASK", 600)
+    monkeypatch.setattr(limits, "SKEW_SAMPLE_FRACTION", 1.0)
+    names = [f"the same beginning {i}" for i in range(50)] if crowded else []
+    for number, (size, place, width) in enumerate(product(range(1, 8), range(8), range(2))):
+        if place + width <= size:
+            name = "".join(chr(0x4E00 + 8 * number + i) for i in range(size))
+            names += [name, name[:place] + "🎵" + name[place + width :]]
+    folder = write_folder(
+        tmp_path,
+        artist_lines=numbered([f"{artist}\t{name}" for artist, name in enumerate(names)]),
+        play_counts=[(artist, 1, artist, artist * 37 % 211 - 20) for artist in range(len(names))],
+        alias_lines=numbered(["5\t6"]),
+    )
+    assert_same_rows(misspelled_artists(spark, folder), defined_rows("misspelled_artists", folder))
