@@ -1,11 +1,14 @@
 """Corrections of artist ids: resolving, applying, following and auditing them."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pairplay import limits
 from pairplay.functions.expressions import named
-from pairplay.skew import skew_join
+from pairplay.skew import hot_keys, skew_join
 from pairplay.sources.scratch import stage, stage_outcome
 
 MAP_SCHEMA = "alias_id BIGINT, canonical_id BIGINT, pos BIGINT"
@@ -31,12 +34,30 @@ def apply_aliases(plays: DataFrame, alias_map: DataFrame) -> DataFrame:
 
 
 def canonicalize(plays: DataFrame, alias_map: DataFrame) -> DataFrame:
-    """Apply the aliases and sum the rows that then share a user and artist, which conserves every user's plays."""
-    return (
-        apply_aliases(plays, alias_map)
-        .groupBy("user_id", "artist_id")
-        .agg(*named(plays="sum(plays)", n_rows="count(*)", n_remapped="count_if(remapped)"))
-    )
+    """Apply the aliases and sum the rows that then share a user and artist, which conserves every user's plays.
+
+    Few rows collide, so a task that summed before the shuffle would hold nearly all that it reads. Many rows
+    are therefore dealt to tasks of bounded size first. Only those of dominant users, who may have any number
+    of rows for one artist, are still summed where they are read.
+    """
+    key = ("user_id", "artist_id")
+    sums = named(plays="sum(plays)", n_rows="count(*)", n_remapped="count_if(remapped)")
+
+    def summed_in_place(rows: DataFrame) -> DataFrame:
+        return apply_aliases(rows, alias_map).groupBy(*key).agg(*sums)
+
+    def dealt_and_summed(rows: DataFrame) -> DataFrame:
+        cores = plays.sparkSession.sparkContext.defaultParallelism
+        return apply_aliases(rows, alias_map).repartition(max(tasks, cores), *key).groupBy(*key).agg(*sums)
+
+    tasks = math.ceil(plays.count() / limits.ROWS_PER_TASK)
+    if tasks <= 1:
+        return summed_in_place(plays)
+    hot = hot_keys(plays, "user_id")
+    if hot is None:
+        return dealt_and_summed(plays)
+    dominant, others = (plays.join(F.broadcast(hot), F.expr("user_id <=> hot_key"), how) for how in ("semi", "anti"))
+    return dealt_and_summed(others).union(summed_in_place(dominant))
 
 
 def closure(alias_map: DataFrame) -> DataFrame:
