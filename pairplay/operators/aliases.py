@@ -22,10 +22,13 @@ def resolve(aliases: DataFrame) -> DataFrame:
     return aliases.groupBy("alias_id").agg(*named(canonical_id="max_by(canonical_id, pos)", pos="max(pos)"))
 
 
-def apply_aliases(plays: DataFrame, alias_map: DataFrame) -> DataFrame:
-    """Replace each wrong ``artist_id`` by its target, one hop only, and mark the rows that changed."""
+def apply_aliases(plays: DataFrame, alias_map: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Replace each wrong ``artist_id`` by its target, one hop only, and mark the rows that changed.
+
+    ``tasks`` is as in ``skew_join``.
+    """
     targets = alias_map.selectExpr("alias_id AS artist_id", "canonical_id")
-    return skew_join(plays, targets, "artist_id", "left").selectExpr(
+    return skew_join(plays, targets, "artist_id", "left", tasks=tasks).selectExpr(
         "user_id",
         "coalesce(canonical_id, artist_id) AS artist_id",
         "plays",
@@ -38,26 +41,27 @@ def canonicalize(plays: DataFrame, alias_map: DataFrame) -> DataFrame:
 
     Few rows collide, so a task that summed before the shuffle would hold nearly all that it reads. Many rows
     are therefore dealt to tasks of bounded size first. Only those of dominant users, who may have any number
-    of rows for one artist, are still summed where they are read.
+    of rows for one artist, are still summed where they are read. Aliases that are too many to broadcast are
+    joined in as many tasks, since each of those sorts all its rows.
     """
     key = ("user_id", "artist_id")
     sums = named(plays="sum(plays)", n_rows="count(*)", n_remapped="count_if(remapped)")
 
-    def summed_in_place(rows: DataFrame) -> DataFrame:
-        return apply_aliases(rows, alias_map).groupBy(*key).agg(*sums)
+    def summed_in_place(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        return apply_aliases(rows, alias_map, tasks).groupBy(*key).agg(*sums)
 
-    def dealt_and_summed(rows: DataFrame) -> DataFrame:
-        cores = plays.sparkSession.sparkContext.defaultParallelism
-        return apply_aliases(rows, alias_map).repartition(max(tasks, cores), *key).groupBy(*key).agg(*sums)
+    def dealt_and_summed(rows: DataFrame, tasks: int) -> DataFrame:
+        return apply_aliases(rows, alias_map, tasks).repartition(tasks, *key).groupBy(*key).agg(*sums)
 
-    tasks = math.ceil(plays.count() / limits.ROWS_PER_TASK)
-    if tasks <= 1:
+    needed = math.ceil(plays.count() / limits.ROWS_PER_TASK)
+    if needed <= 1:
         return summed_in_place(plays)
+    tasks = max(needed, plays.sparkSession.sparkContext.defaultParallelism)
     hot = hot_keys(plays, "user_id")
     if hot is None:
-        return dealt_and_summed(plays)
+        return dealt_and_summed(plays, tasks)
     dominant, others = (plays.join(F.broadcast(hot), F.expr("user_id <=> hot_key"), how) for how in ("semi", "anti"))
-    return dealt_and_summed(others).union(summed_in_place(dominant))
+    return dealt_and_summed(others, tasks).union(summed_in_place(dominant, tasks))
 
 
 def closure(alias_map: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Summing many plays under their corrected artists. All plays are made up for the tests."""
 
+import pytest
+
 from pairplay import limits
 from pairplay.operators import aliases
 from tests.traffic import measured
@@ -17,3 +19,20 @@ def test_the_memory_of_a_task_does_not_grow_with_the_plays(spark, monkeypatch, c
         return traffic.task_memory
 
     assert task_memory(3_000_000) < 1.2 * task_memory(750_000)
+
+
+@pytest.mark.parametrize("artist", ["id % 1000", "IF(id % 10 = 9, -1, id % 1000)"], ids=["even", "one hot artist"])
+def test_joining_aliases_too_many_to_broadcast_takes_bounded_memory(spark, monkeypatch, configure, artist):
+    monkeypatch.setattr(limits, "ROWS_PER_TASK", 100_000)
+    chains = aliases.closure(spark.range(1, 4).selectExpr("id AS alias_id", "id + 1 AS canonical_id"))
+    alias_map = chains.withColumnRenamed("final_id", "canonical_id")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "1"})
+
+    def task_memory(count):
+        plays = spark.range(count).selectExpr("id DIV 9 AS user_id", f"{artist} AS artist_id", "1 AS plays")
+        with measured(spark) as traffic:
+            sums = aliases.canonicalize(plays, alias_map).selectExpr("sum(plays)", "sum(n_remapped)").first()
+        assert tuple(sums) == (count, count * 3 // 1000)
+        return traffic.task_memory
+
+    assert task_memory(3_000_000) < 1.2 * task_memory(750_000)
